@@ -1,0 +1,66 @@
+"""The layout of an output folder: everything that the scheduled jobs store and share."""
+
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from erario.reports.cohort import COHORT_SCHEMA
+from erario.reports.focus import AGENCY_REPORT_COLUMNS, SECTOR_REPORT_COLUMNS
+from erario.reports.transfers import STORED_TRANSFERS_SCHEMA
+from erario.schemas import FILE_YEAR, INPUT_SCHEMAS, STAMP, schema_of
+from erario.sinks.csv_snapshot import CsvSnapshot
+from erario.sinks.folders import entries, new_folder
+from erario.sinks.load_log import LoadLog
+from erario.sinks.tables import PartitionedTable, Table
+
+
+class Outputs:
+    """The tables under `folder`, or under a fresh shared folder if none is given.
+
+    `earlier_loads` is a load log that this folder's own log continues.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, earlier_loads: DataFrame | None = None
+    ):
+        self.spark = spark
+        self.folder = folder or new_folder(spark, "outputs")
+        self.log = LoadLog(spark, f"{self.folder}/load_log", earlier_loads)
+
+        sector, agency = (*SECTOR_REPORT_COLUMNS, STAMP), (*AGENCY_REPORT_COLUMNS, STAMP)
+        self.sector_report = self.snapshot("sector_report", schema_of(*sector))
+        self.agency_report = self.snapshot("agency_report", schema_of(*agency))
+        self.sector_history = self.partitioned("sector_history", schema_of(FILE_YEAR, *sector))
+        self.agency_history = self.partitioned("agency_history", schema_of(FILE_YEAR, *agency))
+        self.transfers = self.partitioned("transfers", STORED_TRANSFERS_SCHEMA)
+        self.cohort = self.table("cohort", COHORT_SCHEMA)
+        self.ledger = self.partitioned("ledger", INPUT_SCHEMAS["ledger"], by="ano_eje")
+
+    def snapshot(self, name: str, schema: StructType | None = None) -> CsvSnapshot:
+        """The CSV snapshot of this name."""
+        return CsvSnapshot(self.spark, f"{self.folder}/{name}", schema)
+
+    def table(self, name: str, schema: StructType) -> Table:
+        """The unpartitioned Parquet table of this name."""
+        return Table(self.spark, f"{self.folder}/{name}", schema)
+
+    def partitioned(self, name: str, schema: StructType, by: str = FILE_YEAR) -> PartitionedTable:
+        """The Parquet table of this name that has a folder for each value of the column `by`."""
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, by)
+
+    def publish(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Replace the table of this name, partitioned `by` a column or not, and read it back."""
+        table = self.partitioned(name, rows.schema, by) if by else self.table(name, rows.schema)
+        table.overwrite(rows)
+        return table.read()
+
+    def registry_extract(self, dataset: str) -> CsvSnapshot:
+        """The extract of a registry dataset, whose name is escaped as it comes from the data."""
+        return self.snapshot(f"registry/dataset={quote(dataset, safe='')}")
+
+    def extracted_datasets(self) -> list[str]:
+        """The registry datasets that have a complete extract."""
+        folders = entries(self.spark, f"{self.folder}/registry")
+        datasets = (unquote(folder.removeprefix("dataset=")) for folder in folders)
+        return [dataset for dataset in datasets if self.registry_extract(dataset).exists()]

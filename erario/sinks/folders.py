@@ -1,0 +1,68 @@
+"""Paths on any file system that Spark can reach, and fresh folders for intermediate tables."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+from erario.errors import ErarioError
+
+_SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system and without a final slash."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
+def literal_glob(path: str) -> str:
+    """The glob that matches just this path, since Spark's readers take every path as a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def entries(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, without markers and the leftovers of unfinished writes."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        found = (entry.getPath().getName() for entry in file_system.listStatus(location))
+        yield from (name for name in found if not name.startswith(("_", ".")))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file at the path."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location).close()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ErarioError(f"set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="erario-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path under the cluster's shared folder, `spark.checkpoint.dir`.
+
+    Only a session on a single machine may leave that unset; it gets a temporary folder.
+    """
+    return f"{_shared_folder(spark)}/erario/{purpose}-{uuid.uuid4().hex}"

@@ -1,0 +1,24 @@
+"""The library's named queries: its public functions of a session and a data folder."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+import erario
+
+
+def named_queries() -> dict[str, Callable]:
+    found = pkgutil.walk_packages(erario.__path__, "erario.")
+    modules = [importlib.import_module(module.name) for module in found]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and _required(function) == ["spark", "data_dir"]
+    }
+
+
+def _required(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
