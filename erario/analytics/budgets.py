@@ -42,6 +42,8 @@ def modifications(ledger: DataFrame) -> DataFrame:
     As far as the two cancel out, money was only `reallocated` within the unit.
     """
     opening, modified = F.col("pia"), F.col("pim")
+    increases = sum_or_zero(F.when(modified > opening, modified - opening))
+    cuts = sum_or_zero(F.when(modified < opening, opening - modified))
     return (
         unit_rows(ledger)
         .groupBy("sec_ejec", "ano_eje", trimmed("sec_func"))
@@ -50,12 +52,11 @@ def modifications(ledger: DataFrame) -> DataFrame:
         .agg(
             F.sum(opening).alias("pia"),
             F.sum(modified).alias("pim"),
-            sum_or_zero(F.when(modified > opening, modified - opening)).alias("increases"),
-            sum_or_zero(F.when(modified < opening, opening - modified)).alias("cuts"),
+            increases.alias("increases"),
+            cuts.alias("cuts"),
+            F.least(increases, cuts).alias("reallocated"),
             F.count_if((opening == 0) & (modified > 0)).alias("new_goals"),
         )
-        .withColumn("reallocated", F.least("increases", "cuts"))
-        .select("sec_ejec", "ano_eje", "pia", "pim", "increases", "cuts", "reallocated", "new_goals")
     )
 
 

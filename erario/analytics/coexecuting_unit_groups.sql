@@ -1,6 +1,7 @@
 -- Groups of units tied by shared projects, found by passing on the smallest unit seen.
 WITH RECURSIVE charges AS (
-    SELECT DISTINCT trim(sec_ejec) AS sec_ejec, cui FROM (${project_rows}) WHERE trim(sec_ejec) <> ''
+    SELECT DISTINCT trim(sec_ejec) AS sec_ejec, cui
+    FROM (${project_rows}) WHERE trim(sec_ejec) <> ''
 ),
 anchored AS (SELECT sec_ejec, min(sec_ejec) OVER (PARTITION BY cui) AS other FROM charges),
 ties AS (FROM anchored UNION SELECT other, sec_ejec FROM anchored),

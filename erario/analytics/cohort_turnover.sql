@@ -6,7 +6,8 @@ WITH sums AS (
     GROUP BY ALL
 ),
 years AS (
-    SELECT cui, ano_eje, coalesce(pim, 0)::DOUBLE AS pim, coalesce(devengado, 0)::DOUBLE AS devengado,
+    SELECT cui, ano_eje, coalesce(pim, 0)::DOUBLE AS pim,
+           coalesce(devengado, 0)::DOUBLE AS devengado,
            coalesce(sums.pim > 0 OR sums.devengado > 0, false) AS active
     FROM (SELECT DISTINCT cui, unnest(range(2020, 2028))::INT AS ano_eje FROM sums)
     LEFT JOIN sums USING (cui, ano_eje)

@@ -14,7 +14,13 @@ from erario.functions.money import (
     sum_or_zero,
     totals_or_zero,
 )
-from erario.functions.periods import MONTHS, date_month_index, in_years, ledger_month_index
+from erario.functions.periods import (
+    MONTHS,
+    all_months,
+    date_month_index,
+    in_years,
+    ledger_month_index,
+)
 from erario.functions.text import non_blank
 from erario.functions.values import parse_date, parse_number, parse_time
 from erario.operators.quantiles import exact_quantiles
@@ -35,7 +41,7 @@ def _latest_plans(followup: DataFrame, years: Sequence[int]) -> DataFrame:
         .where(in_years(years, "year") & F.isnotnull("filed"))
     )
     by_month = F.arrays_zip(
-        F.lit(list(MONTHS)).alias("mes_eje"),
+        all_months().alias("mes_eje"),
         *(
             F.array(*(f"{prefix}_{month:02}" for month in MONTHS)).alias(plan)
             for plan, prefix in _PLANS.items()
@@ -46,8 +52,8 @@ def _latest_plans(followup: DataFrame, years: Sequence[int]) -> DataFrame:
         return F.max(F.struct("filed", parse_number(plan).alias("amount")))["amount"]
 
     return (
-        filings.select("cui", F.col("year").cast("int").alias("ano_eje"), "filed", F.inline(by_month))
-        .groupBy("cui", "ano_eje", "mes_eje")
+        filings.select("cui", "year", "filed", F.inline(by_month))
+        .groupBy("cui", F.col("year").cast("int").alias("ano_eje"), "mes_eje")
         .agg(*(or_zero(greatest_of_latest(plan)).alias(plan) for plan in _PLANS))
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.functions.money import as_doubles, or_zero, ratio, totals_or_zero
-from erario.functions.periods import MONTHS, is_calendar_month, year_before
+from erario.functions.periods import MONTHS, all_months, is_calendar_month, year_before
 from erario.functions.text import trimmed
 from erario.reports.focus import is_national
 from erario.sources.catalog import read_table
@@ -53,7 +53,7 @@ def execution_curve(ledger: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("sec_ejec", "ano_eje").orderBy(month)
     return (
-        years.withColumn("mes_eje", F.explode(F.lit(list(MONTHS))))
+        years.withColumn("mes_eje", F.explode(all_months()))
         .withColumn("devengado", or_zero(F.try_element_at("by_month", month)))
         .withColumn("cumulative", F.sum("devengado").over(so_far))
         .select("sec_ejec", "ano_eje", "mes_eje", "devengado", "cumulative", "pim")

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.text import non_blank, word_set
+from erario.functions.text import is_filled_in, word_set
 from erario.operators.similarity import set_id, similar_pairs, similar_pairs_within
 from erario.operators.skew import salted_join
 from erario.reports.watchlist import watchlist_entries
@@ -24,7 +24,7 @@ def name_suggestions(
     """
     uncoded = (
         watchlist_entries(watchlist)
-        .where(F.isnull("code") & non_blank("actividad").isNotNull())
+        .where(F.isnull("code") & is_filled_in("actividad"))
         .select("actividad")
         .distinct()
         .withColumn("words", word_set("actividad"))
@@ -36,7 +36,8 @@ def name_suggestions(
     )
     best = F.min(F.struct(-F.col("similarity"), F.col("right_id").alias("cui"), "similarity"))
     suggestions = matches.groupBy(F.col("left_id").alias("id")).agg(best.alias("best"))
-    return uncoded.join(suggestions, "id", "left").select("actividad", "best.cui", "best.similarity")
+    suggested = uncoded.join(suggestions, "id", "left")
+    return suggested.select("actividad", "best.cui", "best.similarity")
 
 
 def duplicate_candidates(detail: DataFrame, threshold: Fraction = Fraction("0.8")) -> DataFrame:

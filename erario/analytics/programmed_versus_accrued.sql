@@ -18,7 +18,8 @@ plans AS (
     FROM cells
     GROUP BY ALL
 )
-SELECT cui, ano_eje, mes_eje, initial::DOUBLE AS planned_initial, planned::DOUBLE AS planned_current,
+SELECT cui, ano_eje, mes_eje, initial::DOUBLE AS planned_initial,
+       planned::DOUBLE AS planned_current,
        coalesce(t.devengado, 0)::DOUBLE AS devengado,
        sum(planned - coalesce(t.devengado, 0)::DECIMAL(28, 10))
            OVER (PARTITION BY cui, ano_eje ORDER BY mes_eje)::DOUBLE AS backlog

@@ -28,7 +28,7 @@ from erario.sources.usable import project_rows, registry_rows, status_reports
 
 
 def top_unspent(ledger: DataFrame, places: int = 10) -> DataFrame:
-    """For each year and entity, the projects with the most budget unspent, and their share of it."""
+    """Per year and entity, the projects with the most budget unspent, and their share of it."""
     entity, unspent = ["ano_eje", "pliego"], F.col("unspent")
     projects = (
         project_rows(ledger)

@@ -39,9 +39,8 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
     Filter the `yearly_sketches` first to answer for any other span of years.
     """
     spans = sketches.groupingSets([("funcion", "ano_eje"), ("funcion",)], "funcion", "ano_eje")
-    return spans.agg(
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("projects", "goals"))
-    )
+    merged = {name: F.hll_union_agg(name) for name in ("projects", "goals")}
+    return spans.agg(*(F.hll_sketch_estimate(union).alias(name) for name, union in merged.items()))
 
 
 def accrual_quantiles(ledger: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def project_status_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spending_by_project_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project spending by stage at the time, which exposes money spent on halted or closed works."""
+    """Project spending by stage at the time, exposing money spent on halted or closed works."""
     ledger = read_table(spark, data_dir, "ledger")
     return as_doubles(spending_by_stage(ledger, read_table(spark, data_dir, "registry_status")))
 

@@ -51,15 +51,15 @@ def sender_reconciliation(
         & all_of(has_code(name, code) for name, code in agreement.sender_codes.items())
     )
     receives = is_transfer(agreement) & has_agreed_funding(agreement)
-    department = F.when(is_national(), F.col("departamento_meta")).otherwise(
-        F.col("departamento_ejecutora")
+    department = F.when(is_national(), zero_stripped("departamento_meta")).otherwise(
+        zero_stripped("departamento_ejecutora")
     )
     sent = sum_or_zero(F.when(is_national(), F.col("monto_devengado")))
     budgeted = sum_or_zero(F.when(~is_national(), F.col("monto_pim")))
     spent = sum_or_zero(F.when(~is_national(), F.col("monto_devengado")))
     return (
         ledger.where(sends | receives)
-        .withColumn("department", zero_stripped(department))
+        .withColumn("department", department)
         .dropna(subset=["ano_eje", "department"])
         .groupBy("ano_eje", "department")
         .agg(

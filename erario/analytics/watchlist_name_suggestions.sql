@@ -1,6 +1,7 @@
 -- The registered project whose name shares most with each description that lacks a code.
 WITH wanted AS (
-    SELECT DISTINCT actividad FROM (${watchlist_entries}) WHERE code IS NULL AND trim(actividad) <> ''
+    SELECT DISTINCT actividad FROM (${watchlist_entries})
+    WHERE code IS NULL AND trim(actividad) <> ''
 ),
 descriptions AS (SELECT actividad, ${word_set(actividad)} AS words FROM wanted),
 names AS (

@@ -7,14 +7,7 @@ from operator import and_, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from erario.functions.text import (
-    ColumnOrName,
-    if_matches,
-    non_blank,
-    trimmed,
-    without_float_suffix,
-    zero_stripped,
-)
+from erario.functions.text import FLOAT_SUFFIX, is_when_trimmed, matched, non_blank, zero_stripped
 
 PROJECT_TYPE = "PROYECTO"
 PROJECT_CODE_PATTERN = "[0-9]{7}"
@@ -27,18 +20,17 @@ def executing_unit() -> Column:
 
 def is_project_spending() -> Column:
     """Whether a ledger row is booked to an investment project rather than an activity."""
-    return trimmed("tipo_act_proy_nombre") == PROJECT_TYPE
+    return is_when_trimmed("tipo_act_proy_nombre", PROJECT_TYPE)
 
 
 def ledger_cui() -> Column:
     """The seven-digit project code (CUI) of a ledger row, or null if it is no project row."""
-    code = if_matches(trimmed("producto_proyecto"), PROJECT_CODE_PATTERN)
-    return F.when(is_project_spending(), code)
+    return F.when(is_project_spending(), matched("producto_proyecto", PROJECT_CODE_PATTERN))
 
 
-def registry_cui(key: ColumnOrName = "codigo_unico") -> Column:
+def registry_cui(key: str = "codigo_unico") -> Column:
     """The seven-digit project code in a registry key such as ` 2000001.0`, or null."""
-    return if_matches(without_float_suffix(key), PROJECT_CODE_PATTERN)
+    return matched(key, PROJECT_CODE_PATTERN, FLOAT_SUFFIX)
 
 
 def spreadsheet_code(cell: Column) -> Column:
@@ -48,9 +40,9 @@ def spreadsheet_code(cell: Column) -> Column:
     return F.when(whole.isNotNull() & ~F.isnan(whole), F.format_string("%.0f", whole))
 
 
-def has_code(column: ColumnOrName, code: str) -> Column:
+def has_code(column: str, code: str) -> Column:
     """Whether the column holds the code, ignoring padding and leading zeros. Never null."""
-    return zero_stripped(column).eqNullSafe(code.lstrip("0"))
+    return F.equal_null(zero_stripped(column), F.lit(code.lstrip("0")))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -21,6 +21,7 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"?+'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
+_QUOTED_THEN_REST = rf'(?s)"({_INSIDE_QUOTES})"?+(.*)'
 _UNCLOSED_FIELD = rf'\A(?:[^"]++|(?<![^,])"{_INSIDE_QUOTES}"|(?<=[^,])")*+"'
 
 
@@ -56,9 +57,10 @@ def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
 
 
 def _field_value(field: Column) -> Column:
-    unquoted = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    text = F.replace(unquoted, F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), text).otherwise(field)
+    inside, after = (F.regexp_extract(field, _QUOTED_THEN_REST, group) for group in (1, 2))
+    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    is_empty = field.isin("", '"', '""')
+    return F.when(is_empty, None).when(field.startswith('"'), text).otherwise(field)
 
 
 def split_fields(record: Column) -> Column:

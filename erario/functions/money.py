@@ -13,7 +13,7 @@ from erario.schemas import MEASURES
 
 def totals(*measures: str) -> list[Column]:
     """Each measure as the sum of its ledger amount; null where every amount is null."""
-    return [F.sum(MEASURES[measure]).alias(measure) for measure in measures]
+    return [F.expr(f"sum({MEASURES[measure]}) AS {measure}") for measure in measures]
 
 
 def sum_or_zero(amount: ColumnOrName) -> Column:
@@ -52,5 +52,8 @@ def has_budget_or_spending() -> Column:
 
 def as_doubles(rows: DataFrame) -> DataFrame:
     """The rows with every decimal column as a double, as reporting tools expect."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+    columns = (
+        f"double(`{name}`) AS `{name}`" if data_type.startswith("decimal") else f"`{name}`"
+        for name, data_type in rows.dtypes
+    )
+    return rows.selectExpr(*columns)

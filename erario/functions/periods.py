@@ -1,12 +1,12 @@
 """The fiscal calendar, and the stamps that show a source's version."""
 
 from collections.abc import Iterable, Mapping
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from erario.functions.text import ColumnOrName
+from erario.functions.text import ColumnOrName, text_array
 from erario.schemas import FILE_YEAR
 
 MONTHS = range(1, 13)
@@ -16,7 +16,7 @@ _MONTH_NAMES = ["Ene", "Feb", "Mar", "Abr", "May", "Jun", "Jul", "Ago", "Set", "
 _NO_MONTH = "Sin mes"
 
 # The publisher's clock, which has no summer time.
-_PUBLISHER_OFFSET = "INTERVAL '-5' HOUR"
+_PUBLISHER_UTC_OFFSET_HOURS = -5
 
 
 def is_calendar_month(month: Column) -> Column:
@@ -24,9 +24,14 @@ def is_calendar_month(month: Column) -> Column:
     return month.between(MONTHS[0], MONTHS[-1])
 
 
+def all_months() -> Column:
+    """The array of the months January to December."""
+    return F.sequence(F.lit(MONTHS[0]), F.lit(MONTHS[-1]))
+
+
 def month_name(month: Column) -> Column:
     """The month's short name, or `Sin mes` for any other value and for null."""
-    name = F.element_at(F.lit(_MONTH_NAMES), month)
+    name = F.element_at(text_array(_MONTH_NAMES), month)
     return F.when(is_calendar_month(month), name).otherwise(_NO_MONTH)
 
 
@@ -69,8 +74,8 @@ def year_before(value: ColumnOrName, *keys: str) -> Column:
 
 def by_file_year(texts: Mapping[int, str]) -> Column:
     """The text that `texts` gives to a row's source year."""
-    lookup = F.map_from_arrays(F.lit(list(texts)).cast("array<int>"), F.lit(list(texts.values())))
-    return F.try_element_at(lookup, F.col(FILE_YEAR)).cast("string")
+    lookup = F.map_from_arrays(text_array(map(str, texts)), text_array(texts.values()))
+    return F.try_element_at(lookup.cast("map<int, string>"), FILE_YEAR)
 
 
 def stamp(version: Column) -> Column:
@@ -79,8 +84,13 @@ def stamp(version: Column) -> Column:
     `date_format` is avoided because it passes through the session's time zone, where the hour
     may not exist.
     """
-    local_time = (version + F.expr(_PUBLISHER_OFFSET)).cast("string")
-    return F.substring_index(local_time, ".", 1)
+    local_time = version + F.make_dt_interval(hours=F.lit(_PUBLISHER_UTC_OFFSET_HOURS))
+    return F.substring_index(local_time.cast("string"), ".", 1)
+
+
+def publisher_today() -> date:
+    """Today's date on the publisher's clock."""
+    return (datetime.now(UTC) + timedelta(hours=_PUBLISHER_UTC_OFFSET_HOURS)).date()
 
 
 def last_closed_year(as_of: date) -> int:

@@ -1,5 +1,8 @@
 """Cleaning and splitting of text columns."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,33 +11,53 @@ ColumnOrName = Column | str
 # The Unicode space separators. Spark's own `trim` knows only the first; tabs are not among them.
 SPACES = "".join(map(chr, [0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000]))
 
+# What a spreadsheet appends to a whole number.
+FLOAT_SUFFIX = r"\.0+"
+
+
+def trimmed(column: str) -> Column:
+    """The column's text without leading and trailing spaces, no-break spaces included."""
+    # ASCII text can only hold plain spaces, and those are trimmed many times faster.
+    text = f"`{column}`"
+    is_ascii = f"length({text}) = octet_length({text})"
+    return F.expr(f"if({is_ascii}, trim({text}), btrim({text}, '{SPACES}'))")
+
 
-def trimmed(text: ColumnOrName) -> Column:
-    """The text without leading and trailing spaces, no-break spaces included."""
-    return F.btrim(text, F.lit(SPACES))
+def is_when_trimmed(column: str, text: str) -> Column:
+    """Whether the column holds this text but for padding. The first test reaches the scan."""
+    return F.contains(column, F.lit(text)) & (trimmed(column) == text)
 
 
-def non_blank(text: ColumnOrName) -> Column:
+def non_blank(column: str) -> Column:
     """The trimmed text, or null if nothing is left."""
-    return F.nullif(trimmed(text), F.lit(""))
+    return F.nullif(trimmed(column), F.lit(""))
 
 
-def zero_stripped(code: ColumnOrName) -> Column:
+def zero_stripped(column: str) -> Column:
     """The code without padding and leading zeros, or null if nothing is left."""
-    return F.nullif(F.ltrim(trimmed(code), F.lit("0")), F.lit(""))
+    return F.nullif(F.ltrim(trimmed(column), F.lit("0")), F.lit(""))
+
+
+def is_filled_in(text: ColumnOrName) -> Column:
+    """Whether the text holds anything but spaces. Never null."""
+    return F.coalesce(F.regexp_like(text, F.lit(r"\P{Zs}")), F.lit(False))
+
 
+def matched(text: ColumnOrName, pattern: str, suffix: str = "") -> Column:
+    """The trimmed text if all of it matches the pattern, else null.
 
-def without_float_suffix(text: ColumnOrName) -> Column:
-    """The trimmed text without the `.0` that a spreadsheet appends to whole numbers."""
-    return F.regexp_replace(trimmed(text), r"\.0+\z", "")
+    What matches `suffix` may follow, and is left out.
+    """
+    padded = rf"\A\p{{Zs}}*+({pattern})(?:{suffix})?\p{{Zs}}*+\z"
+    return F.nullif(F.regexp_extract(text, padded, 1), F.lit(""))
 
 
-def if_matches(text: Column, pattern: str) -> Column:
-    """The text if the whole of it matches the regular expression, else null."""
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts, made with one call into Spark however many there are."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
 def word_set(text: ColumnOrName) -> Column:
     """The distinct runs of letters and digits in the text, upper-cased and sorted."""
     runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0)
-    return F.sort_array(F.array_distinct(F.transform(runs, lambda run: F.upper(run))))
+    return F.sort_array(F.array_distinct(F.transform(runs, F.upper)))

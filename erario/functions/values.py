@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, NumericType
 
-from erario.functions.text import ColumnOrName, if_matches, trimmed, without_float_suffix
+from erario.functions.text import FLOAT_SUFFIX, ColumnOrName, matched, trimmed
 
 # Eighteen digits on either side of the point, with room left to multiply by one digit exactly.
 NUMBER = DecimalType(36, 18)
@@ -18,18 +18,18 @@ _YEAR = "(?!0000)[0-9]{4}"
 
 def parse_number(text: ColumnOrName, as_type: NumericType = NUMBER) -> Column:
     """A plain decimal number. It is fitted to `as_type`, with halves going away from zero."""
-    return if_matches(trimmed(text), rf"{_WHOLE}(?:\.[0-9]+)?").try_cast(as_type)
+    return matched(text, rf"{_WHOLE}(?:\.[0-9]+)?").try_cast(as_type)
 
 
 def parse_int(text: ColumnOrName) -> Column:
     """A 32-bit whole number written without a fraction."""
-    return if_matches(trimmed(text), _WHOLE).try_cast("int")
+    return matched(text, _WHOLE).try_cast("int")
 
 
 def parse_time(text: ColumnOrName) -> Column:
     """A real local date and time written `yyyy-MM-dd HH:mm:ss`, without a time zone."""
     pattern = _YEAR + "-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
-    return if_matches(trimmed(text), pattern).try_cast("timestamp_ntz")
+    return matched(text, pattern).try_cast("timestamp_ntz")
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -39,11 +39,11 @@ def parse_date(text: ColumnOrName) -> Column:
 
 def parse_period(text: ColumnOrName) -> Column:
     """The first day of a month written `yyyyMM` or `yyyyMM.0`."""
-    period = if_matches(without_float_suffix(text), _YEAR + "(?:0[1-9]|1[0-2])")
+    period = matched(text, _YEAR + "(?:0[1-9]|1[0-2])", FLOAT_SUFFIX)
     return F.regexp_replace(period, "(....)(..)", "$1-$2-01").try_cast("date")
 
 
-def parse_flag(text: ColumnOrName) -> Column:
+def parse_flag(column: str) -> Column:
     """True for `SI` or `SÍ` and false for `NO`, in any case."""
-    answer = F.upper(trimmed(text))
+    answer = F.upper(trimmed(column))
     return F.when(answer.isin("SI", "SÍ"), True).when(answer == "NO", False)

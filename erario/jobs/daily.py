@@ -7,7 +7,6 @@ with nothing new, repeats only the work that is missing.
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +16,18 @@ from erario.jobs.open_years import Refresh, refresh_open_years
 from erario.jobs.outputs import Outputs
 from erario.jobs.registry import DatasetOutcome, all_failed, extract_registry
 from erario.jobs.transfers import Transfers
+from erario.operators.control import control_table
 from erario.outcomes import YearOutcome
 from erario.presets import COHORT_ENTITIES
 from erario.reports.cohort import active_projects
-from erario.sinks.load_log import COHORT_JOB, OK, SUMMARY_JOB, Load
+from erario.schemas import schema_of
+from erario.sinks.load_log import COHORT_JOB, SUMMARY_JOB, Load, successes
 from erario.sources.catalog import read_table
 from erario.sources.csv_files import CsvFiles, CsvTable
 from erario.sources.yearly import LedgerTable, YearlyLedger
 
+_MEASURES = ("pim", "devengado")
+
 
 @dataclass(frozen=True)
 class Day:
@@ -46,8 +49,8 @@ class Day:
 def refresh_cohort(outputs: Outputs, year: int, entities: Collection[str]) -> bool:
     """Derive the cohort from the stored sector report, unless it was since that last changed."""
     selection = f"{year}:{','.join(sorted(entities))}"
-    is_relevant = F.col("job_name").isin(SUMMARY_JOB, COHORT_JOB) & (F.col("outcome") == OK)
-    latest = outputs.log.read().where(is_relevant).orderBy(F.desc("run_id")).first()
+    runs = successes(outputs.log.read(), SUMMARY_JOB, COHORT_JOB)
+    latest = runs.orderBy(F.desc("run_id")).first()
     if latest and latest.load_unit == selection and outputs.cohort.exists():
         return False
     outputs.cohort.overwrite(active_projects(outputs.sector_report.read(), year, entities))
@@ -74,21 +77,30 @@ def run_day(
 
 
 def stored_totals(outputs: Outputs) -> DataFrame:
-    """The number of rows in each stored daily output, with its budget and spending if it has any."""
+    """The number of rows in each stored daily output, and its budget and spending if it has any."""
     with_money = {
         "sector_report": outputs.sector_report,
         "agency_report": outputs.agency_report,
         "transfers": outputs.transfers,
         "cohort": outputs.cohort,
     }
-    extracts = {name: outputs.registry_extract(name) for name in outputs.extracted_datasets()}
-    sums = [sum_or_zero(measure).alias(measure) for measure in ("pim", "devengado")]
-    summaries = (
-        output.read().agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"), *money)
-        for group, money in ((with_money, sums), (extracts, []))
-        for name, output in group.items()
-    )
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), summaries)
+    extracts = {
+        dataset: outputs.registry_extract(dataset, schema_of("first_field"))
+        for dataset in outputs.extracted_datasets()
+    }
+    stored = with_money | extracts
+
+    # Each output starts with a row that counts for nothing, so an empty one is listed too.
+    listed = [(name, 0) for name in stored]
+    rows = control_table(outputs.spark, listed, schema_of("output_name", "row_count"))
+    for name, output in stored.items():
+        tagged = output.read().withColumns({"output_name": F.lit(name), "row_count": F.lit(1)})
+        own = tagged.select("output_name", "row_count", *(_MEASURES if name in with_money else ()))
+        rows = rows.unionByName(own, allowMissingColumns=True)
+
+    has_money = F.col("output_name").isin(*with_money)
+    sums = (F.when(has_money, sum_or_zero(measure)).alias(measure) for measure in _MEASURES)
+    return rows.groupBy("output_name").agg(F.sum("row_count").alias("row_count"), *sums)
 
 
 def daily_run_chain(

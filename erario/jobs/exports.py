@@ -67,6 +67,6 @@ def project_portfolio(
 def approx_distinct_projects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish a sketch per function and year, and estimate distinct projects and goals from them."""
+    """Publish sketches by function and year, and estimate distinct projects and goals from them."""
     sketches = yearly_sketches(read_table(spark, data_dir, "ledger"))
     return distinct_estimates(Outputs(spark, output_dir).publish("function_sketches", sketches))

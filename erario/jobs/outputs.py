@@ -55,9 +55,9 @@ class Outputs:
         table.overwrite(rows)
         return table.read()
 
-    def registry_extract(self, dataset: str) -> CsvSnapshot:
+    def registry_extract(self, dataset: str, schema: StructType | None = None) -> CsvSnapshot:
         """The extract of a registry dataset, whose name is escaped as it comes from the data."""
-        return self.snapshot(f"registry/dataset={quote(dataset, safe='')}")
+        return self.snapshot(f"registry/dataset={quote(dataset, safe='')}", schema)
 
     def extracted_datasets(self) -> list[str]:
         """The registry datasets that have a complete extract."""

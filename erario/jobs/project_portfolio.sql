@@ -20,7 +20,8 @@ works AS (
     GROUP BY cui
 ),
 stages AS (
-    SELECT cui, last(stage ORDER BY reported_at, stage) AS stage FROM (${status_reports}) GROUP BY cui
+    SELECT cui, last(stage ORDER BY reported_at, stage) AS stage
+    FROM (${status_reports}) GROUP BY cui
 )
 SELECT cui, pim::DOUBLE AS pim, devengado::DOUBLE AS devengado, accrued_to_date, cost,
        if(cost > 0, accrued_to_date / cost, NULL) AS financial_progress, physical_progress, stage,

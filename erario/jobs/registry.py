@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from erario.jobs.outputs import Outputs
-from erario.jobs.running import SPARK_ERRORS, error_summary, submit
+from erario.jobs.running import SPARK_ERRORS, error_summary, side_by_side, submit
 from erario.operators.control import control_rows, control_table
-from erario.operators.reuse import cached
+from erario.operators.reuse import materialized
 from erario.plans.registry import plan_registry
 from erario.presets import COHORT_ENTITIES, CURRENT_YEAR
 from erario.reports.cohort import fingerprint, ledger_cohort
@@ -37,7 +37,10 @@ SKIPPED = "skipped"
 
 # A cohort of this many codes takes about 60 MB as a hash table. A larger one is joined by shuffle.
 _MAX_BROADCAST_CODES = 1_000_000
-_CONCURRENT_WRITES = 4
+_CONCURRENT_WRITES = 8
+
+# Each source's numbers of kept records and of distinct keys as written.
+Sizes = dict[str, tuple[int, int]]
 
 
 @dataclass(frozen=True, order=True)
@@ -66,11 +69,17 @@ def _cohort_records(files: CsvFiles, cohort: DataFrame, cohort_size: int) -> Dat
     if cohort_size <= _MAX_BROADCAST_CODES:
         codes = F.broadcast(codes)
     records = keyed_records(files, column_keys=column_keys()).join(codes, "cui", "left_semi")
-    return records.select("source_name", "raw_key", "column_keys", "fields")
+    # Few records are kept; gathering them spares each extract a tiny file from every task.
+    return records.select("source_name", "raw_key", "column_keys", "fields").hint("rebalance")
+
+
+def _sizes(records: DataFrame) -> Sizes:
+    counts = records.groupBy("source_name").agg(F.count("*"), F.count_distinct("raw_key"))
+    return {name: (rows, keys) for name, rows, keys in control_rows(counts)}
 
 
 def _extract(
-    planned: Row, layout: SourceLayout | None, records: DataFrame, outputs: Outputs
+    planned: Row, layout: SourceLayout | None, records: DataFrame, sizes: Sizes, outputs: Outputs
 ) -> DatasetOutcome:
     """Write one dataset's extract. A failure is returned, so that the others can go on."""
     if layout is None:
@@ -81,9 +90,9 @@ def _extract(
     try:
         extract = layout.spread(own).withColumn(STAMP, F.lit(planned.source_stamp or ""))
         outputs.registry_extract(planned.dataset).overwrite(extract)
-        kept_rows, distinct_keys = own.agg(F.count("*"), F.count_distinct("raw_key")).first()
     except SPARK_ERRORS as error:
         return _outcome(planned, ERROR, reason=error_summary(error))
+    kept_rows, distinct_keys = sizes.get(planned.source_name, (0, 0))
     return _outcome(planned, OK, kept_rows=kept_rows, distinct_keys=distinct_keys)
 
 
@@ -119,14 +128,15 @@ def extract_registry(
         return Load(result.dataset, version, cohort_hash, cohort_size, result.outcome)
 
     files = files.of_sources([planned.source_name for planned in stale.values()])
-    layouts = source_layouts(files)
-    run_id = outputs.log.next_run_id()
-    with (
-        cached(_cohort_records(files, cohort, cohort_size)) as records,
-        ThreadPoolExecutor(_CONCURRENT_WRITES) as pool,
-    ):
+    layouts, records = side_by_side(
+        outputs.spark,
+        lambda: source_layouts(files),
+        lambda: materialized(_cohort_records(files, cohort, cohort_size), "cohort-records"),
+    )
+    sizes, run_id = _sizes(records), outputs.log.next_run_id()
+    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
         actions = (
-            partial(_extract, planned, layouts.get(planned.source_name), records, outputs)
+            partial(_extract, planned, layouts.get(planned.source_name), records, sizes, outputs)
             for planned in stale.values()
         )
         for finished in _as_they_finish([submit(pool, outputs.spark, act) for act in actions]):
@@ -148,8 +158,9 @@ def registry_extraction(
     """Publish the registry extracts of a year's cohort and return each dataset's outcome."""
     files = CsvTable(read_table(spark, data_dir, "registry_files"))
     manifest = read_table(spark, data_dir, "source_manifest")
-    with cached(ledger_cohort(read_table(spark, data_dir, "ledger"), year, entities)) as cohort:
-        outcomes = extract_registry(cohort, files, manifest, Outputs(spark, output_dir), force)
+    active = ledger_cohort(read_table(spark, data_dir, "ledger"), year, entities)
+    cohort = materialized(active, "cohort")
+    outcomes = extract_registry(cohort, files, manifest, Outputs(spark, output_dir), force)
     return control_table(
         spark,
         [(o.dataset, o.outcome, o.kept_rows, o.distinct_keys, o.stamp) for o in outcomes],

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erario.functions.money import as_doubles

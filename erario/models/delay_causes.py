@@ -17,7 +17,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.text import non_blank, trimmed, word_set
+from erario.functions.text import is_filled_in, trimmed, word_set
 from erario.jobs.outputs import Outputs
 from erario.operators.control import control_table
 from erario.operators.reuse import materialized
@@ -47,7 +47,7 @@ def _notes(status: DataFrame, followup: DataFrame) -> DataFrame:
     filings = registry_rows(followup).select("cui", "fecha_registro", "problematica", F.lit(True))
     notes = reports.union(filings).toDF("cui", "written", "note", "is_problem")
     return (
-        notes.where(non_blank("note").isNotNull())
+        notes.where(is_filled_in("note"))
         .distinct()
         .select("cui", "is_problem", word_set("note").alias("words"))
     )

@@ -39,7 +39,7 @@ def _projects(detail: DataFrame) -> DataFrame:
 def overrun_risk(detail: DataFrame, first_scored_year: int = 2024) -> DataFrame:
     """The `risk` of each project registered in or after that year, learned from earlier ones.
 
-    `overran` says what has happened so far, to judge the scores by; it plays no part in them.
+    `overran` says what has happened so far, to check the scores by; it plays no part in them.
     """
     hasher = FeatureHasher(
         inputCols=["magnitude", *_TRAITS], outputCol="features", numFeatures=_HASHED_FEATURES

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.money import or_zero, ratio, totals
-from erario.functions.periods import MONTHS, is_calendar_month
+from erario.functions.periods import MONTHS, all_months, is_calendar_month
 from erario.jobs.outputs import Outputs
 from erario.models.training import training_set
 from erario.operators.control import control_rows, control_table
@@ -38,8 +38,7 @@ def spending_profiles(ledger: DataFrame, last_year: int = CURRENT_YEAR) -> DataF
     month = F.col("mes_eje")
     by_month = F.map_from_entries(F.collect_list(F.struct(month, "devengado")))
     shares = F.transform(
-        F.lit(list(MONTHS)),
-        lambda at: or_zero(ratio(F.try_element_at("by_month", at), F.col("total"))),
+        all_months(), lambda at: or_zero(ratio(F.try_element_at("by_month", at), F.col("total")))
     )
     return (
         unit_rows(ledger.where((F.col("ano_eje") <= last_year) & is_calendar_month(month)))
@@ -58,11 +57,11 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     if not size:
         return profiles.withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(
-        k=clusters, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="cluster_no"
-    )
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, solver="row")
     with training_set(points, _KEYS, size) as training:
-        return k_means.fit(training).transform(points).drop("features")
+        model = k_means.fit(training)
+    return model.transform(points).withColumnRenamed("prediction", "cluster_no").drop("features")
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> Clustering:
@@ -72,7 +71,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> Clustering:
     mean = F.array(
         *(F.avg(profile[month - 1].cast("decimal(18, 17)")).cast("double") for month in MONTHS)
     )
-    means = assigned.groupBy("cluster_no").agg(F.count("*").alias("size"), mean.alias("mean_profile"))
+    means = assigned.groupBy("cluster_no").agg(
+        F.count("*").alias("size"), mean.alias("mean_profile")
+    )
     summary = control_table(profiles.sparkSession, control_rows(means, clusters), means.schema)
 
     squares = F.zip_with(profile, "mean_profile", lambda own, usual: (own - usual) ** 2)

@@ -24,6 +24,11 @@ def control_rows(rows: DataFrame, limit: int = MAX_CONTROL_ROWS) -> list[Row]:
     return collected
 
 
+def in_one_task(rows: DataFrame) -> DataFrame:
+    """Control rows in a single partition, so that grouping them costs no shuffle."""
+    return rows.coalesce(1)
+
+
 def control_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -37,12 +37,12 @@ def exact_quantiles(
     positions = {
         name: F.ceil(F.col("total") * q.numerator / q.denominator) for name, q in quantiles.items()
     }
-    wanted = histogram.where(any_of(at.between(below + 1, below + size) for at in positions.values()))
+    is_wanted = any_of(at.between(below + 1, below + size) for at in positions.values())
 
     reached = below + F.sum("count").over(Window.partitionBy(group, "band").orderBy(value))
     found = (
         F.min(F.when(F.col("reached") >= at, F.col(value))).alias(name)
         for name, at in positions.items()
     )
-    ranked = counted.join(wanted, [group, "band"]).withColumn("reached", reached)
-    return ranked.groupBy(group).agg(*found)
+    in_wanted_bands = counted.join(histogram.where(is_wanted), [group, "band"])
+    return in_wanted_bands.withColumn("reached", reached).groupBy(group).agg(*found)

@@ -14,7 +14,9 @@ def with_run_number(rows: DataFrame, keys: Sequence[str], order: str, value: str
     return marked.withColumn("run_no", F.count_if("starts_run").over(series)).drop("starts_run")
 
 
-def runs(points: DataFrame, keys: Sequence[str], order: str, value: str, chunk: Column) -> DataFrame:
+def runs(
+    points: DataFrame, keys: Sequence[str], order: str, value: str, chunk: Column
+) -> DataFrame:
     """A row per run: the keys, `run_no`, the value, `next_value`, `started`, `ended`, `points`.
 
     A run ends where the next one starts. Keys must not be null, and `order` must be unique within

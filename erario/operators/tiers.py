@@ -35,13 +35,13 @@ def tiered_totals(
     that its tier does not use are null. The result has the columns `by`, which divide every tier,
     then `tag` with the tier's name, the dimensions and the measures.
     """
-    own_tier = F.col(tag)
-
-    def masked(name: str, value: Column) -> Column:
-        users = [tier.name for tier in tiers if name in tier.keys]
-        # A dimension that every tier uses stays bare, so that filters on it reach the scan.
-        return value if len(users) == len(tiers) else F.when(own_tier.isin(users), value)
-
-    keys = [masked(name, value).alias(name) for name, value in dimensions.items()]
-    tagged = rows.withColumn(tag, tier_name(tiers)).where(own_tier.isNotNull())
-    return tagged.groupBy(*by, tag, *keys).agg(*measures)
+    users = {name: tuple(tier.name for tier in tiers if name in tier.keys) for name in dimensions}
+    is_used = {group: F.col(tag).isin(list(group)) for group in set(users.values())}
+
+    # A dimension that every tier uses stays bare, so that filters on it reach the scan.
+    keys = {
+        name: value if len(users[name]) == len(tiers) else F.when(is_used[users[name]], value)
+        for name, value in dimensions.items()
+    }
+    tagged = rows.withColumn(tag, tier_name(tiers)).where(F.isnotnull(tag))
+    return tagged.withColumns(keys).groupBy(*by, tag, *keys).agg(*measures)

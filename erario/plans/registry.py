@@ -61,8 +61,9 @@ def registry_reload_plan(
         ~F.col("dataset").isin(list(missing_outputs)),
         force,
     )
+    sizes = landed_sizes(read_table(spark, data_dir, "registry_files"))
     return (
-        plan.join(landed_sizes(read_table(spark, data_dir, "registry_files")), "source_name", "left")
+        plan.join(sizes, "source_name", "left")
         .select("dataset", "reason", "reload", "file_count", "byte_count")
         .fillna(0)
     )

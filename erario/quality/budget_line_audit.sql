@@ -10,7 +10,8 @@ WITH lines AS (
 SELECT ano_eje, sec_ejec, count(*) AS line_count,
        count(*) FILTER (pim <> greatest_pim) AS restated_lines,
        count(*) FILTER (devengado > greatest_pim) AS overspent_lines,
-       count(*) FILTER (girado > devengado) AS overpaid_lines, sum(repeats)::BIGINT AS repeated_rows,
+       count(*) FILTER (girado > devengado) AS overpaid_lines,
+       sum(repeats)::BIGINT AS repeated_rows,
        sum(pim)::DOUBLE AS pim_summed, sum(greatest_pim)::DOUBLE AS pim_line_max
 FROM lines
 GROUP BY ALL

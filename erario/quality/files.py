@@ -27,8 +27,11 @@ def header_drift(files: CsvFiles) -> DataFrame:
     )
     lacks_purpose = (F.col("drift") == "missing") & (F.col("column_name") == "FINALIDAD")
     source_files = F.max("affected_files").over(Window.partitionBy("source_name"))
-    described = counts.withColumns({"source_files": source_files, "blocks_transfers": lacks_purpose})
-    return described.where(F.isnotnull("drift"))
+    return (
+        counts.withColumn("source_files", source_files)
+        .where(F.isnotnull("drift"))
+        .withColumn("blocks_transfers", lacks_purpose)
+    )
 
 
 def scan_registry_files(files: CsvFiles) -> DataFrame:

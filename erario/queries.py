@@ -1,15 +1,18 @@
-"""The library's named queries: its public functions of a session and a data folder."""
+"""The named queries: the library's public functions of a session and a folder of input tables."""
 
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
+
 import erario
 
 
-def named_queries() -> dict[str, Callable]:
-    found = pkgutil.walk_packages(erario.__path__, "erario.")
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every function that needs only `spark` and `data_dir`, by name."""
+    found = pkgutil.walk_packages(erario.__path__, f"{erario.__name__}.")
     modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function

@@ -13,12 +13,16 @@ from erario.sources.ledger_files import ABSENT_COLUMNS
 
 def line_columns(ledger: DataFrame) -> list[str]:
     """The columns that tell lines apart, including any that the library does not know."""
-    return ledger.drop("mes_eje", *LEDGER_AMOUNTS, ABSENT_COLUMNS).columns
+    varying = {"mes_eje", *LEDGER_AMOUNTS, ABSENT_COLUMNS}
+    return [name for name in ledger.columns if name not in varying]
 
 
 def line_id(ledger: DataFrame) -> Column:
     """A SHA-256 digest that stands for a row's line at a twentieth of the size of its columns."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*line_columns(ledger))), 256))
+    texts = ", ".join(f"string(`{name}`)" for name in line_columns(ledger))
+    # The separator and the mark for null are bytes that UTF-8 text never holds.
+    joined = F.expr(f"array_join(array({texts}), string(X'FF'), string(X'FE'))")
+    return F.unhex(F.sha2(joined, 256))
 
 
 def line_figures() -> list[Column]:

@@ -31,12 +31,15 @@ def labelled_ledger(ledger: DataFrame) -> DataFrame:
 def _yearly_names(ledger: DataFrame) -> DataFrame:
     """Each code's name in each year: the one on most rows, and of those the smallest."""
     pairs = [
-        F.struct(F.lit(kind).alias("code_kind"), F.col(kind).alias("code"), F.col(name).alias("name"))
+        F.struct(
+            F.lit(kind).alias("code_kind"),
+            non_blank(kind).alias("code"),
+            non_blank(name).alias("name"),
+        )
         for kind, name in _NAME_COLUMNS.items()
     ]
     return (
         ledger.select("ano_eje", F.inline(F.array(*pairs)))
-        .withColumns({"code": non_blank("code"), "name": non_blank("name")})
         .dropna()
         .groupBy("code_kind", "code", "ano_eje", "name")
         .count()

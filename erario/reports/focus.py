@@ -8,6 +8,7 @@ out; `erario.quality.reconciliation` accounts for them.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,18 @@ _SECTOR_DIMENSIONS = tuple(
     name for name in _AGENCY_DIMENSIONS if name not in ("finalidad", "fecha")
 )
 
+_DERIVED = {
+    "pliego": partial(label, "pliego"),
+    "ejecutora": partial(label, "ejecutora"),
+    "generica": spending_class_label,
+    "fuente_financiamiento": partial(label, "fuente_financiamiento"),
+    "producto_proyecto": project_label,
+    "programa_ppto": partial(label, "programa_ppto"),
+    "clasificador": classifier_path,
+    "mes": lambda: month_name(F.col("mes_eje")),
+    "fecha": lambda: month_start(F.col("ano_eje"), F.col("mes_eje")),
+}
+
 SECTOR_REPORT_COLUMNS = (TIER, *_SECTOR_DIMENSIONS, *MEASURES_BEFORE_PAYMENT)
 AGENCY_REPORT_COLUMNS = (TIER, *_AGENCY_DIMENSIONS, *MEASURES)
 
@@ -66,19 +79,7 @@ def in_agency(focus: AgencyFocus) -> Column:
 
 def report_dimensions(columns: Sequence[str]) -> dict[str, Column]:
     """How each of these report columns follows from a ledger row; most are copied."""
-    month = F.col("mes_eje")
-    derived = {
-        "pliego": label("pliego"),
-        "ejecutora": label("ejecutora"),
-        "generica": spending_class_label(),
-        "fuente_financiamiento": label("fuente_financiamiento"),
-        "producto_proyecto": project_label(),
-        "programa_ppto": label("programa_ppto"),
-        "clasificador": classifier_path(),
-        "mes": month_name(month),
-        "fecha": month_start(F.col("ano_eje"), month),
-    }
-    return {name: derived[name] if name in derived else F.col(name) for name in columns}
+    return {name: _DERIVED[name]() if name in _DERIVED else F.col(name) for name in columns}
 
 
 def sector_layout(focus: SectorFocus) -> ReportLayout:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.money import as_doubles
-from erario.functions.text import non_blank
+from erario.functions.text import is_filled_in
 from erario.functions.values import parse_date, parse_flag, parse_number, parse_period
 from erario.reports.cohort import ledger_cohort
 from erario.schemas import STAMP
@@ -51,12 +51,10 @@ def coverage(cohort: DataFrame, registries: Mapping[str, DataFrame]) -> DataFram
 
     `key_spellings` counts the ways its key is written, and `datasets_found` the tables it is in.
     """
-    keys = reduce(
-        DataFrame.unionByName,
-        (table.select("codigo_unico", F.lit(name).alias("in")) for name, table in registries.items()),
-    )
+    tagged = (rows.select("codigo_unico", F.lit(name)) for name, rows in registries.items())
+    keys = reduce(DataFrame.union, tagged).toDF("codigo_unico", "table")
     spellings = keys.groupBy("codigo_unico").agg(
-        *(F.count_if(F.col("in") == name).alias(name) for name in registries)
+        *(F.count_if(F.col("table") == name).alias(name) for name in registries)
     )
     found = (
         registry_rows(spellings)
@@ -78,7 +76,7 @@ def typed_closures(closure: DataFrame) -> DataFrame:
     stand for an unknown place and become null.
     """
     typed = {name: read(name) for name, read in _CLOSURE_READERS.items()}
-    filled_in = sum(non_blank(name).isNotNull().cast("int") for name in typed)
+    filled_in = sum(is_filled_in(name).cast("int") for name in typed)
     readable = sum(F.isnotnull(name).cast("int") for name in typed)
     is_unlocated = (F.col("latitud") == 0) & (F.col("longitud") == 0)
     located = {

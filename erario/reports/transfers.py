@@ -14,7 +14,7 @@ from erario.functions.codes import all_of, has_code
 from erario.functions.labels import classifier_path, label, spending_class_label
 from erario.functions.money import as_doubles, sum_or_zero, totals, totals_or_zero
 from erario.functions.periods import in_years, month_name
-from erario.functions.text import trimmed
+from erario.functions.text import is_when_trimmed, trimmed
 from erario.operators.control import year_table
 from erario.presets import REGIONAL_ENERGY_GRANT, REPORTED_YEARS, TransferAgreement
 from erario.schemas import FILE_YEAR, MEASURES, STAMP, names, schema_of
@@ -34,7 +34,9 @@ STORED_TRANSFERS_SCHEMA = schema_of(
 
 def is_transfer(agreement: TransferAgreement) -> Column:
     """Whether a ledger row is a regional government's booking under the transfer's purpose."""
-    return (trimmed("nivel_gobierno") == "R") & has_code("finalidad", agreement.purpose)
+    may_match = F.contains("finalidad", F.lit(agreement.purpose.lstrip("0")))
+    is_regional = is_when_trimmed("nivel_gobierno", "R")
+    return may_match & is_regional & has_code("finalidad", agreement.purpose)
 
 
 def follows_chain(agreement: TransferAgreement, absent: Column | None = None) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from erario.functions.codes import spreadsheet_code
 from erario.functions.money import sum_or_zero
 from erario.functions.periods import in_years
-from erario.functions.text import trimmed
+from erario.functions.text import is_when_trimmed
 from erario.presets import CURRENT_YEAR, DONATIONS_AND_TRANSFERS, WATCHLIST_YEARS
 from erario.reports.budget_lines import line_columns, line_figures, summed_lines
 from erario.schemas import MONEY_TOTAL, names, schema_of
@@ -38,9 +38,8 @@ _PERIODS = {
 
 def watchlist_entries(watchlist: DataFrame) -> DataFrame:
     """Each row's `actividad` and its `code` as text, which is null if it has none."""
-    return watchlist.select(
-        watchlist[0].alias("actividad"), spreadsheet_code(watchlist[1]).alias("code")
-    )
+    cells = watchlist.toDF(*(f"cell_{at}" for at in range(len(watchlist.columns))))
+    return cells.select(cells[0].alias("actividad"), spreadsheet_code(cells[1]).alias("code"))
 
 
 def watchlist_codes(watchlist: DataFrame) -> DataFrame:
@@ -67,7 +66,7 @@ def audit(watchlist: DataFrame) -> DataFrame:
 
 def is_funded_by(item: str) -> Column:
     """Whether a ledger row has this funding item. Padding is ignored, leading zeros are not."""
-    return trimmed("rubro") == item
+    return is_when_trimmed("rubro", item)
 
 
 def on_watchlist(rows: DataFrame, watchlist: DataFrame) -> DataFrame:

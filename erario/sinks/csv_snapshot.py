@@ -17,6 +17,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_LOSSLESS_READING = {
+    "multiLine": True,
+    # Spark reads `""` as null too, unless the word for null is one that no field spells.
+    "nullValue": uuid.uuid4().hex,
+    # The default is the NUL character, which would vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
+
 # A file with quoted line breaks is read by a single task, so none may grow without bound.
 _RECORDS_PER_FILE = 500_000
 
@@ -45,7 +53,6 @@ class CsvSnapshot:
 
     def read(self) -> DataFrame:
         """The stored rows; none if there is a schema but no complete snapshot yet."""
-        # Spark reads `""` as null too, unless the word for null is one that no field spells.
-        reader = self.spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+        reader = self.spark.read.options(**_DIALECT, **_LOSSLESS_READING)
         paths = [self.path] if self.schema is None or self.exists() else []
         return reader.csv(paths, schema=self.schema)

@@ -4,14 +4,16 @@ Jobs write their data first and the log last. A stop in between leaves work that
 doing it again replaces what was written, so nothing is lost or doubled.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import astuple, dataclass
 from datetime import datetime
+from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators.control import control_table
+from erario.operators.control import control_table, in_one_task
 from erario.schemas import INPUT_SCHEMAS
 from erario.sinks.tables import Table
 
@@ -37,13 +39,18 @@ class Load:
     outcome: str = OK
 
 
+def successes(log: DataFrame, *jobs: str) -> DataFrame:
+    """The rows in which one of these jobs stored something."""
+    return log.where(F.col("job_name").isin(*jobs) & (F.col("outcome") == OK))
+
+
 def last_loads(log: DataFrame, job: str) -> DataFrame:
     """The job's latest successful row for each `load_unit`, with its `loaded_version`."""
     load = F.struct(
         "run_id", F.col("last_modified").alias("loaded_version"), "cohort_hash", "cohort_size"
     )
     return (
-        log.where((F.col("job_name") == job) & (F.col("outcome") == OK))
+        in_one_task(successes(log, job))
         .groupBy("job_name", "load_unit")
         .agg(F.max(load).alias("load"))
         .select("job_name", "load_unit", "load.*")
@@ -51,30 +58,26 @@ def last_loads(log: DataFrame, job: str) -> DataFrame:
 
 
 class LoadLog:
-    """An append-only log at `path`, which continues `earlier_loads` if it starts out empty."""
+    """An append-only log at `path`, which continues `earlier_loads` if it starts out empty.
+
+    Like the tables that it describes, it expects one writer at a time.
+    """
 
     def __init__(self, spark: SparkSession, path: str, earlier_loads: DataFrame | None = None):
         self._table = Table(spark, path, INPUT_SCHEMAS["load_log"])
         self._earlier_loads = earlier_loads
 
-    def _inherits(self) -> bool:
-        return self._earlier_loads is not None and not self._table.exists()
-
     def read(self) -> DataFrame:
         """Every row logged so far."""
         return self._earlier_loads if self._inherits() else self._table.read()
 
-    def _is_blank(self) -> bool:
-        return self._earlier_loads is None and not self._table.exists()
-
     def has_loads(self, job: str) -> bool:
         """Whether the job has ever stored anything."""
-        return not self._is_blank() and not last_loads(self.read(), job).isEmpty()
+        return not successes(self.read(), job).isEmpty()
 
     def next_run_id(self) -> int:
-        """A run number above all that are logged."""
-        last = None if self._is_blank() else self.read().agg(F.max("run_id")).first()[0]
-        return (last or 0) + 1
+        """A run number above all that are logged or were handed out."""
+        return next(self._run_ids)
 
     def record(self, job: str, loads: Collection[Load], run_id: int | None = None) -> None:
         """Log the loads, all or none, under `run_id` or else as a new run."""
@@ -86,4 +89,12 @@ class LoadLog:
         if self._inherits():
             rows = rows.unionByName(self._earlier_loads)
         # A single file appears at once, so no reader sees half of a run.
-        rows.coalesce(1).write.mode("append").parquet(self._table.path)
+        in_one_task(rows).write.mode("append").parquet(self._table.path)
+
+    @cached_property
+    def _run_ids(self) -> Iterator[int]:
+        last = self.read().select("run_id").orderBy(F.desc("run_id")).first()
+        return count(last.run_id + 1 if last else 1)
+
+    def _inherits(self) -> bool:
+        return self._earlier_loads is not None and not self._table.exists()

@@ -33,8 +33,10 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows, with the columns in the schema's order; none before the first write."""
-        paths = [self.path] if self.exists() else []
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema)
+        if not self.exists():
+            return reader.parquet().limit(0)
+        return reader.parquet(self.path).selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -66,6 +68,10 @@ class PartitionedTable(Table):
         """The partitions into which these rows fall."""
         return [row[0] for row in control_rows(rows.select(self.partition_column).distinct())]
 
+    def files_of(self, partition: int) -> set[str]:
+        """The names of a partition's files. Every write gives its files new names."""
+        return set(entries(self.spark, self._folder_of(partition)))
+
     def require_stored_columns(self, rows: DataFrame) -> None:
         """Refuse rows whose column names or order differ from those in the stored files."""
         if not self.exists():
@@ -82,7 +88,7 @@ class PartitionedTable(Table):
     def empty_partition(self, partition: int) -> None:
         """Leave a partition without rows, which `replace_partitions` cannot do."""
         no_rows = self.read().drop(self.partition_column).limit(0)
-        no_rows.write.mode("overwrite").parquet(f"{self.path}/{self.partition_column}={partition}")
+        no_rows.write.mode("overwrite").parquet(self._folder_of(partition))
 
     def read_for_rewrite(self, partitions: Collection) -> DataFrame:
         """The stored rows of some partitions, once any interrupted `rewrite` is finished."""
@@ -113,6 +119,9 @@ class PartitionedTable(Table):
             same_key = [stored[key].eqNullSafe(rows[key]) for key in keys]
             self.rewrite(stored.join(rows, same_key, "left_anti").unionByName(rows))
 
+    def _folder_of(self, partition: int) -> str:
+        return f"{self.path}/{self.partition_column}={partition}"
+
     @property
     def _staging(self) -> Table:
         return Table(self.spark, f"{self.path}.staging", self.schema)

@@ -18,3 +18,8 @@ def stream_table(
     # A file stream accepts a single file only when the path is a glob, hence the braces.
     glob = f"{data_dir}/{{{name}.parquet}}"
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(glob)
+
+
+def read_watchlist_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A watch-list that was saved from a spreadsheet as CSV with a header."""
+    return spark.read.csv(path, header=True, escape='"', multiLine=True)

@@ -66,7 +66,8 @@ class LandingFolder:
         year = F.regexp_substr(name, F.lit(r"\A[0-9]{4}"))
         template = F.regexp_replace(name, r"\A[0-9]{4}", "{year}")
         priorities = (F.when(template == own, rank) for rank, own in LEDGER_SOURCE_NAMES.items())
-        dataset = F.coalesce(*(F.when(name == own, key) for key, own in REGISTRY_SOURCE_NAMES.items()))
+        datasets = (F.when(name == own, key) for key, own in REGISTRY_SOURCE_NAMES.items())
+        dataset = F.coalesce(*datasets)
         seconds = F.unix_seconds(F.max("modificationTime"))
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         sources = self._files(self._paths()).groupBy("source_name")

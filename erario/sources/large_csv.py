@@ -5,7 +5,7 @@ lines, in splits. A split cannot know whether it begins inside a quoted field, s
 under both assumptions; one row per split is then enough to tell which of them holds.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from erario.functions import csv_text

@@ -4,13 +4,15 @@ Header names match in any case and order, but padding makes a different name. Of
 the first counts.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.text import non_blank
+from erario.functions.text import is_filled_in, text_array
 from erario.functions.values import parse_int, parse_number
-from erario.schemas import LEDGER_AMOUNTS, LEDGER_COLUMNS, LEDGER_PERIOD, MONEY
-from erario.sources.csv_files import CsvFiles
+from erario.schemas import LEDGER_AMOUNTS, LEDGER_COLUMNS, LEDGER_PERIOD, LEDGER_TEXT, MONEY
+from erario.sources.csv_files import CsvFiles, with_computed
 
 # The ledger columns that a row's file lacks.
 ABSENT_COLUMNS = "absent_columns"
@@ -21,23 +23,25 @@ EXTRA_VALUES = "extra_values"
 # Why a record cannot be trusted; null for a good record.
 PROBLEM = "problem"
 
+_KINDS = {"period": LEDGER_PERIOD, "text": LEDGER_TEXT, "amounts": LEDGER_AMOUNTS}
+
 
-def _expected_names() -> Column:
-    return F.lit([name.upper() for name in LEDGER_COLUMNS])
+def _upper_cased(names: Iterable[str]) -> Column:
+    return text_array(name.upper() for name in names)
 
 
 def _header_names() -> Column:
-    return F.transform("header", lambda name: F.upper(name))
+    return F.transform("header", F.upper)
 
 
 def missing_names() -> Column:
     """The upper-cased ledger columns that a file's `header` lacks."""
-    return F.array_except(_expected_names(), _header_names())
+    return F.array_except(_upper_cased(LEDGER_COLUMNS), _header_names())
 
 
 def extra_names() -> Column:
     """The distinct upper-cased names in a file's `header` that are no ledger columns."""
-    return F.array_except(_header_names(), _expected_names())
+    return F.array_except(_header_names(), _upper_cased(LEDGER_COLUMNS))
 
 
 def _positions(wanted: Column) -> Column:
@@ -56,17 +60,31 @@ def _extra_values() -> Column:
     return F.filter(values, lambda extra: extra["value"].isNotNull())
 
 
+def _typed() -> Column:
+    """A struct of a record's `period`, `text` and `amounts`, each in the ledger's column order."""
+
+    def read(positions: str, parse: Callable[[Column], Column]) -> Column:
+        return F.transform(positions, lambda at: parse(F.get("fields", at)))
+
+    return F.struct(
+        read("period_positions", parse_int).alias("period"),
+        read("text_positions", lambda field: field).alias("text"),
+        read("amounts_positions", lambda field: parse_number(field, MONEY)).alias("amounts"),
+    )
+
+
 def _problem() -> Column:
     """Why a record is bad: it has the wrong length, or else its first unreadable number."""
-    wrong_length = F.when(
-        F.col("field_count") != F.col("header_count"),
-        F.format_string("%d fields under a header of %d", "field_count", "header_count"),
-    )
-    unreadable = (
-        F.when(F.isnull(f"typed_{name}") & non_blank(name).isNotNull(), f"unreadable {name}")
-        for name in (*LEDGER_PERIOD, *LEDGER_AMOUNTS)
+    field_count = F.size("fields")
+    wrong_length = F.format_string("%d fields under a header of %d", field_count, "header_count")
+    is_unreadable = F.zip_with(
+        F.concat("typed.period", "typed.amounts"),
+        F.concat("period_positions", "amounts_positions"),
+        lambda number, at: number.isNull() & is_filled_in(F.get("fields", at)),
     )
-    return F.coalesce(wrong_length, *unreadable)
+    reasons = text_array(f"unreadable {name}" for name in (*LEDGER_PERIOD, *LEDGER_AMOUNTS))
+    unreadable = F.get(reasons, (F.array_position(is_unreadable, True) - 1).cast("int"))
+    return F.when(field_count != F.col("header_count"), wrong_length).otherwise(unreadable)
 
 
 def conformed_records(files: CsvFiles) -> DataFrame:
@@ -78,26 +96,19 @@ def conformed_records(files: CsvFiles) -> DataFrame:
     sorted_extras = F.sort_array(extra_names())
     records = files.records(
         header_count=F.size("header"),
-        positions=_positions(_expected_names()),
         extra_names=sorted_extras,
         extra_positions=_positions(sorted_extras),
-        **{ABSENT_COLUMNS: F.transform(missing_names(), lambda name: F.lower(name))},
+        **{f"{kind}_positions": _positions(_upper_cased(names)) for kind, names in _KINDS.items()},
+        **{ABSENT_COLUMNS: F.transform(missing_names(), F.lower)},
     )
-    as_text = records.withColumn(EXTRA_VALUES, _extra_values()).selectExpr(
-        "file_id",
-        "source_name",
-        "record_no",
-        "record",
-        *(f"get(fields, positions[{at}]) AS {name}" for at, name in enumerate(LEDGER_COLUMNS)),
-        ABSENT_COLUMNS,
-        EXTRA_VALUES,
-        "header_count",
-        "size(fields) AS field_count",
+    ledger_columns = (
+        f"typed.{kind}[{at}] AS {name}"
+        for kind, names in _KINDS.items()
+        for at, name in enumerate(names)
     )
-    numbers = {name: parse_int(name) for name in LEDGER_PERIOD}
-    numbers |= {name: parse_number(name, MONEY) for name in LEDGER_AMOUNTS}
+    origin = ("file_id", "source_name", "record_no", "record")
     return (
-        as_text.withColumns({f"typed_{name}": number for name, number in numbers.items()})
-        .withColumns({PROBLEM: _problem(), **{name: F.col(f"typed_{name}") for name in numbers}})
-        .drop("header_count", "field_count", *(f"typed_{name}" for name in numbers))
+        with_computed(records, "typed", _typed())
+        .withColumns({PROBLEM: _problem(), EXTRA_VALUES: _extra_values()})
+        .selectExpr(*origin, *ledger_columns, PROBLEM, ABSENT_COLUMNS, EXTRA_VALUES)
     )

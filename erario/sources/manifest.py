@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.periods import stamp
-from erario.operators.control import control_rows
+from erario.operators.control import control_rows, in_one_task
 
 # The names under which a year's ledger is published, by priority: daily, monthly, plain.
 LEDGER_SOURCE_NAMES = {
@@ -50,7 +50,8 @@ def preferred_sources(manifest: DataFrame) -> DataFrame:
     The lowest priority wins, then the smallest name. Versions play no part in the choice.
     """
     best = F.min(F.struct("priority", "source_name", "last_modified"))
-    return manifest.groupBy("load_unit").agg(
+    sources = in_one_task(manifest).groupBy("load_unit")
+    return sources.agg(
         F.count("*").alias("candidates"),
         best["source_name"].alias("source_name"),
         best["last_modified"].alias("source_version"),

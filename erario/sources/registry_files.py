@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.codes import registry_cui
-from erario.functions.text import trimmed
+from erario.functions.text import SPACES, text_array
 from erario.operators.control import control_rows
 from erario.sources.csv_files import CsvFiles
 
@@ -16,12 +16,12 @@ KEY_COLUMN = "CODIGO_UNICO"
 
 def trimmed_header() -> Column:
     """The names in a file's `header` without their padding."""
-    return F.transform("header", lambda name: trimmed(name))
+    return F.transform("header", lambda name: F.btrim(name, F.lit(SPACES)))
 
 
 def comparable_header() -> Column:
     """The names in a file's `header` without their padding and in upper case."""
-    return F.transform("header", lambda name: F.upper(trimmed(name)))
+    return F.transform(trimmed_header(), F.upper)
 
 
 def key_position() -> Column:
@@ -50,7 +50,7 @@ class SourceLayout:
     def spread(self, records: DataFrame) -> DataFrame:
         """Records with their `column_keys` as a table with these columns, null where absent."""
         values = F.transform(
-            F.lit(list(self.columns)),
+            text_array(self.columns),
             lambda key: F.get("fields", (F.array_position("column_keys", key) - 1).cast("int")),
         )
         aligned = records.select(values.alias("values"))

@@ -53,7 +53,9 @@ def add_batch(table: PartitionedTable, reissues: DataFrame, batch_id: int) -> No
 def copy_totals_writer(reissues: DataFrame, outputs: Outputs) -> DataStreamWriter:
     """Maintain the totals per unit and goal of each year's newest copy."""
     table = copy_totals_table(outputs)
-    return on_each_change(reissues, table.path, lambda rows, batch: add_batch(table, rows, batch))
+    # Spark does not prune the columns of a batch once it has been handed over.
+    needed = reissues.select(*_GOAL, "last_modified", "monto_pim", "monto_devengado")
+    return on_each_change(needed, table.path, lambda rows, batch: add_batch(table, rows, batch))
 
 
 def stream_newest_copy_totals(

@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from erario.jobs.outputs import Outputs
 from erario.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support.damage import write_damaged_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +16,8 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests run many short jobs, on which the optimising compiler's work is lost.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with summer time, so that a result which depends on the session's zone fails.
             "spark.sql.session.timeZone": "America/New_York",
@@ -43,8 +45,11 @@ def large_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def damaged_dir(sample_dir, tmp_path_factory) -> str:
-    from tests.support.damage import write_damaged_tables
-
     folder = tmp_path_factory.mktemp("damaged")
     write_damaged_tables(sample_dir, folder)
     return str(folder)
+
+
+@pytest.fixture
+def outputs(spark, tmp_path) -> Outputs:
+    return Outputs(spark, str(tmp_path / "outputs"))

@@ -67,7 +67,7 @@ def at(text: str | None) -> datetime | None:
     return None if text is None else datetime.fromisoformat(text)
 
 
-def source(unit: int | str, version: str | None, priority: int = 1, name: str | None = None) -> dict:
+def source(unit: int | str, version: str | None, priority: int = 1, name: str = "") -> dict:
     """A manifest row; by default the source is named `<unit>.csv`."""
     return {
         "source_name": name or f"{unit}.csv",
