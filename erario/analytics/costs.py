@@ -86,11 +86,12 @@ def closure_reconciliation(closure: DataFrame, ledger: DataFrame, tolerance: int
     )
     closed_on, declared, accrued = F.col("closed_on"), F.col("declared"), F.col("accrued")
     late = sum_or_zero(F.when(F.col("month") > date_month_index(closed_on), F.col("devengado")))
+    # Spark would compare in cents, to the nearest; moving outward first keeps the test exact.
     verdict = (
         F.when(accrued.isNull(), "not_in_ledger")
         .when(declared.isNull(), "not_declared")
-        .when(declared > accrued + tolerance, "declared_higher")
-        .when(declared < accrued - tolerance, "ledger_higher")
+        .when(F.ceil(declared, 2) > accrued + tolerance, "declared_higher")
+        .when(F.floor(declared, 2) < accrued - tolerance, "ledger_higher")
         .otherwise("agrees")
     )
     return (

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.codes import all_of, has_code
+from erario.functions.codes import has_code
+from erario.functions.conditions import all_of
 from erario.functions.money import as_doubles, ratio, sum_or_zero, totals_or_zero
 from erario.functions.periods import year_before
 from erario.functions.text import zero_stripped

@@ -20,6 +20,7 @@ from erario.jobs.transfers import Transfers
 from erario.jobs.watchlist import WatchlistExecution
 from erario.outcomes import YearOutcome
 from erario.presets import COHORT_ENTITIES, DONATIONS_AND_TRANSFERS
+from erario.queries import named_queries
 from erario.session import build_session
 from erario.sources.catalog import read_table, read_watchlist_csv
 from erario.sources.csv_files import CsvFiles, CsvTable
@@ -114,7 +115,17 @@ def _ingest(options: argparse.Namespace, inputs: _Inputs, outputs: Outputs) -> b
     return True
 
 
+def _query(options: argparse.Namespace, inputs: _Inputs, outputs: Outputs) -> bool:
+    """Run a named query on --tables and store its result as Parquet under results/."""
+    queries = named_queries()
+    if not options.tables or options.name not in queries:
+        raise ErarioError(f"give --tables and one of these names: {', '.join(sorted(queries))}")
+    outputs.publish(f"results/{options.name}", queries[options.name](outputs.spark, options.tables))
+    return True
+
+
 _OPTIONS = {
+    "name": {"help": "the name of the query"},
     "--years": {"type": int, "nargs": "+", "metavar": "YEAR"},
     "--entities": {"nargs": "+", "default": COHORT_ENTITIES, "help": "entity codes, or TODOS"},
     "--force": {"action": "store_true", "help": "also extract datasets that have not changed"},
@@ -131,6 +142,7 @@ _JOBS = {
     "watchlist": (_watchlist, ["--watchlist", "--years", "--item"]),
     "registry": (_registry, ["--entities", "--force"]),
     "ingest": (_ingest, ["--years"]),
+    "query": (_query, ["name"]),
 }
 
 

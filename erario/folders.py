@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -43,10 +44,20 @@ def entries(spark: SparkSession, folder: str) -> Iterator[str]:
         yield from (name for name in found if not name.startswith(("_", ".")))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file at the path."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make the file at the path hold this short text."""
     file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """What `write_text` left at the path, or None if there is no file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def _shared_folder(spark: SparkSession) -> str:

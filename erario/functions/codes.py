@@ -1,9 +1,5 @@
 """The keys on which the ledger, the registry and the watch-list meet."""
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import and_, or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,13 +39,3 @@ def spreadsheet_code(cell: Column) -> Column:
 def has_code(column: str, code: str) -> Column:
     """Whether the column holds the code, ignoring padding and leading zeros. Never null."""
     return F.equal_null(zero_stripped(column), F.lit(code.lstrip("0")))
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of the conditions; true if there are none."""
-    return reduce(and_, conditions, F.lit(True))
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of the conditions; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))

@@ -4,7 +4,7 @@ Each stage compares its inputs with what it last stored, so running the day agai
 with nothing new, repeats only the work that is missing.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -21,9 +21,17 @@ from erario.outcomes import YearOutcome
 from erario.presets import COHORT_ENTITIES
 from erario.reports.cohort import active_projects
 from erario.schemas import schema_of
-from erario.sinks.load_log import COHORT_JOB, SUMMARY_JOB, Load, successes
+from erario.sinks.load_log import (
+    COHORT_JOB,
+    SUMMARY_JOB,
+    TRANSFERS_JOB,
+    Load,
+    loaded_versions,
+    successes,
+)
 from erario.sources.catalog import read_table
 from erario.sources.csv_files import CsvFiles, CsvTable
+from erario.sources.manifest import Source
 from erario.sources.yearly import LedgerTable, YearlyLedger
 
 _MEASURES = ("pim", "devengado")
@@ -46,6 +54,15 @@ class Day:
         return any(outcome.failed for outcome in self.transfers) or all_failed(self.extracts)
 
 
+def _refresh_transfers(
+    ledger: YearlyLedger, sources: Mapping[int, Source], outputs: Outputs
+) -> list[YearOutcome]:
+    """Load the open years that are not logged at the version which the reports show."""
+    logged = loaded_versions(outputs.log.read(), TRANSFERS_JOB)
+    behind = {year: own for year, own in sources.items() if logged.get(year) != own.version}
+    return Transfers(ledger, outputs).refresh(behind, force=behind)
+
+
 def refresh_cohort(outputs: Outputs, year: int, entities: Collection[str]) -> bool:
     """Derive the cohort from the stored sector report, unless it was since that last changed."""
     selection = f"{year}:{','.join(sorted(entities))}"
@@ -70,7 +87,7 @@ def run_day(
     reports = refresh_open_years(ledger, manifest, outputs, as_of)
     if not reports.sources:
         return Day(reports)
-    transfers = Transfers(ledger, outputs).refresh(reports.sources)
+    transfers = _refresh_transfers(ledger, reports.sources, outputs)
     cohort_rebuilt = refresh_cohort(outputs, max(reports.sources), entities)
     extracts = extract_registry(outputs.cohort.read(), registry_files, manifest, outputs)
     return Day(reports, transfers, cohort_rebuilt, extracts)

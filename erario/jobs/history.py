@@ -17,7 +17,7 @@ from erario.functions.periods import by_file_year, in_years, last_closed_year
 from erario.jobs.outputs import Outputs
 from erario.jobs.running import isolating_failures, reported, side_by_side, unlisted, year_loads
 from erario.operators.control import control_rows, control_table
-from erario.outcomes import Status, YearOutcome
+from erario.outcomes import Status, YearOutcome, raise_errors
 from erario.plans.history import archived_years, pending_years
 from erario.presets import ENERGY_SECTOR, PENSION_OFFICE, AgencyFocus, SectorFocus
 from erario.reports import focus
@@ -108,7 +108,9 @@ def closed_year_history_load(
     outputs = Outputs(spark, output_dir, read_table(spark, data_dir, "load_log"))
     ledger = LedgerTable(read_table(spark, data_dir, "ledger"))
     history = History(ledger, read_table(spark, data_dir, "source_manifest"), outputs)
-    added = [outcome.year for outcome in history.load_pending(as_of) if not outcome.failed]
+    outcomes = history.load_pending(as_of)
+    raise_errors(outcomes)
+    added = [outcome.year for outcome in outcomes if not outcome.failed]
     stored = focus.stack_reports(outputs.sector_history.read(), outputs.agency_history.read())
     return as_doubles(stored.where(in_years(added, FILE_YEAR)).drop(FILE_YEAR))
 

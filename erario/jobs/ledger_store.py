@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from erario.functions.money import as_doubles, totals
 from erario.functions.periods import in_years
 from erario.jobs.outputs import Outputs
-from erario.operators.control import control_rows
-from erario.sinks.load_log import LEDGER_JOB, Load, last_loads
+from erario.sinks.load_log import LEDGER_JOB, Load, loaded_versions
 from erario.sources.catalog import read_table
 from erario.sources.manifest import Source, year_sources
 from erario.sources.reissues import copy_rows, newest_copies
@@ -29,8 +28,7 @@ def _record(outputs: Outputs, sources: Mapping[int, Source]) -> None:
 
 def stored_versions(outputs: Outputs) -> Versions:
     """The version at which each year is stored."""
-    loads = control_rows(last_loads(outputs.log.read(), LEDGER_JOB))
-    return {int(load.load_unit): load.loaded_version for load in loads}
+    return loaded_versions(outputs.log.read(), LEDGER_JOB)
 
 
 def store_ledger(ledger: DataFrame, sources: Mapping[int, Source], outputs: Outputs) -> None:
@@ -65,7 +63,7 @@ def ledger_year_replace(
     """
     outputs = Outputs(spark, output_dir)
     sources = year_sources(read_table(spark, data_dir, "source_manifest"))
-    if not outputs.log.has_loads(LEDGER_JOB):
+    if not stored_versions(outputs):
         store_ledger(read_table(spark, data_dir, "ledger"), sources, outputs)
     stored = apply_reissues(read_table(spark, data_dir, "ledger_reissues"), outputs)
 

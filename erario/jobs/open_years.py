@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from erario.errors import SourceError
+from erario.folders import write_text
 from erario.functions.money import as_doubles
 from erario.jobs.outputs import Outputs
 from erario.jobs.running import side_by_side
@@ -42,6 +43,20 @@ def stored_reports(outputs: Outputs) -> DataFrame:
     return focus.stack_reports(outputs.sector_report.read(), outputs.agency_report.read())
 
 
+def _write_reports(
+    ledger: DataFrame, stamp: str, outputs: Outputs, sector: SectorFocus, agency: AgencyFocus
+) -> None:
+    def write_sector() -> None:
+        report = focus.in_reading_order(focus.sector_report(ledger, sector))
+        outputs.sector_report.overwrite(report.withColumn(STAMP, F.lit(stamp)))
+
+    def write_agency() -> None:
+        report = focus.agency_report(ledger, agency)
+        outputs.agency_report.overwrite(report.withColumn(STAMP, F.lit(stamp)))
+
+    side_by_side(outputs.spark, write_sector, write_agency)
+
+
 def refresh_open_years(
     ledger: YearlyLedger,
     manifest: DataFrame,
@@ -66,17 +81,12 @@ def refresh_open_years(
         logger.info("nothing is rebuilt: the reports of %s are current", sorted(sources))
         return Refresh(rebuilt=False, sources=sources)
 
-    stamp = F.lit(sources[max(sources)].stamp)
+    stamp = sources[max(sources)].stamp
     with ledger.load(sources, keep=focus.is_national()) as loaded:
         if loaded.failures:
             raise SourceError("; ".join(map(str, sorted(loaded.failures))))
-        sector_rows = focus.in_reading_order(focus.sector_report(loaded.rows, sector))
-        agency_rows = focus.agency_report(loaded.rows, agency)
-        side_by_side(
-            outputs.spark,
-            lambda: outputs.sector_report.overwrite(sector_rows.withColumn(STAMP, stamp)),
-            lambda: outputs.agency_report.overwrite(agency_rows.withColumn(STAMP, stamp)),
-        )
+        _write_reports(loaded.rows, stamp, outputs, sector, agency)
+    write_text(outputs.spark, outputs.current_stamp_file, stamp)
     loads = [Load(str(year), source.version) for year, source in sources.items()]
     outputs.log.record(SUMMARY_JOB, loads)
 

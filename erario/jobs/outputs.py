@@ -5,12 +5,12 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from erario.folders import entries, new_folder
 from erario.reports.cohort import COHORT_SCHEMA
 from erario.reports.focus import AGENCY_REPORT_COLUMNS, SECTOR_REPORT_COLUMNS
 from erario.reports.transfers import STORED_TRANSFERS_SCHEMA
 from erario.schemas import FILE_YEAR, INPUT_SCHEMAS, STAMP, schema_of
 from erario.sinks.csv_snapshot import CsvSnapshot
-from erario.sinks.folders import entries, new_folder
 from erario.sinks.load_log import LoadLog
 from erario.sinks.tables import PartitionedTable, Table
 
@@ -27,6 +27,7 @@ class Outputs:
         self.spark = spark
         self.folder = folder or new_folder(spark, "outputs")
         self.log = LoadLog(spark, f"{self.folder}/load_log", earlier_loads)
+        self.current_stamp_file = f"{self.folder}/current_stamp.txt"
 
         sector, agency = (*SECTOR_REPORT_COLUMNS, STAMP), (*AGENCY_REPORT_COLUMNS, STAMP)
         self.sector_report = self.snapshot("sector_report", schema_of(*sector))

@@ -4,16 +4,15 @@ Values are published as text, exactly as they came; typing is left to whoever re
 """
 
 import logging
-from collections.abc import Collection, Iterator
-from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import astuple, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.jobs.outputs import Outputs
-from erario.jobs.running import SPARK_ERRORS, error_summary, side_by_side, submit
+from erario.jobs.running import as_they_finish, guarded, isolating_failures, side_by_side
 from erario.operators.control import control_rows, control_table
 from erario.operators.reuse import materialized
 from erario.plans.registry import plan_registry
@@ -23,6 +22,7 @@ from erario.schemas import STAMP
 from erario.sinks.load_log import ERROR, OK, REGISTRY_JOB, Load
 from erario.sources.catalog import read_table
 from erario.sources.csv_files import CsvFiles, CsvTable
+from erario.sources.manifest import Source
 from erario.sources.registry_files import (
     KEY_COLUMN,
     SourceLayout,
@@ -35,12 +35,13 @@ logger = logging.getLogger(__name__)
 
 SKIPPED = "skipped"
 
-# A cohort of this many codes takes about 60 MB as a hash table. A larger one is joined by shuffle.
+# A cohort of this many codes takes some 100 MB as a hash table. A larger one is left to Spark.
 _MAX_BROADCAST_CODES = 1_000_000
-_CONCURRENT_WRITES = 8
 
-# Each source's numbers of kept records and of distinct keys as written.
-Sizes = dict[str, tuple[int, int]]
+_OUTCOME_SCHEMA = f"""
+    dataset string, outcome string, kept_rows bigint, distinct_keys bigint, {STAMP} string,
+    reason string
+"""
 
 
 @dataclass(frozen=True, order=True)
@@ -49,9 +50,9 @@ class DatasetOutcome:
 
     dataset: str
     outcome: str
-    stamp: str
     kept_rows: int | None = None
     distinct_keys: int | None = None
+    stamp: str = ""
     reason: str = ""
 
 
@@ -60,47 +61,76 @@ def all_failed(outcomes: Collection[DatasetOutcome]) -> bool:
     return all(result.outcome == ERROR for result in outcomes)
 
 
-def _outcome(planned: Row, outcome: str, **details: int | str) -> DatasetOutcome:
-    return DatasetOutcome(planned.dataset, outcome, planned.source_stamp or "", **details)
-
-
-def _cohort_records(files: CsvFiles, cohort: DataFrame, cohort_size: int) -> DataFrame:
-    codes = cohort.select("cui")
-    if cohort_size <= _MAX_BROADCAST_CODES:
-        codes = F.broadcast(codes)
-    records = keyed_records(files, column_keys=column_keys()).join(codes, "cui", "left_semi")
-    # Few records are kept; gathering them spares each extract a tiny file from every task.
-    return records.select("source_name", "raw_key", "column_keys", "fields").hint("rebalance")
-
-
-def _sizes(records: DataFrame) -> Sizes:
-    counts = records.groupBy("source_name").agg(F.count("*"), F.count_distinct("raw_key"))
-    return {name: (rows, keys) for name, rows, keys in control_rows(counts)}
-
-
-def _extract(
-    planned: Row, layout: SourceLayout | None, records: DataFrame, sizes: Sizes, outputs: Outputs
-) -> DatasetOutcome:
-    """Write one dataset's extract. A failure is returned, so that the others can go on."""
-    if layout is None:
-        return _outcome(planned, ERROR, reason=f"{planned.source_name} has not landed")
-    if not layout.is_keyed:
-        return _outcome(planned, ERROR, reason=f"a file lacks {KEY_COLUMN}")
-    own = records.where(F.col("source_name") == planned.source_name)
-    try:
-        extract = layout.spread(own).withColumn(STAMP, F.lit(planned.source_stamp or ""))
-        outputs.registry_extract(planned.dataset).overwrite(extract)
-    except SPARK_ERRORS as error:
-        return _outcome(planned, ERROR, reason=error_summary(error))
-    kept_rows, distinct_keys = sizes.get(planned.source_name, (0, 0))
-    return _outcome(planned, OK, kept_rows=kept_rows, distinct_keys=distinct_keys)
-
-
-def _as_they_finish[T](futures: Collection[Future[T]]) -> Iterator[list[T]]:
-    pending = set(futures)
-    while pending:
-        finished, pending = wait(pending, return_when=FIRST_COMPLETED)
-        yield [future.result() for future in finished]
+@dataclass(frozen=True)
+class _Run:
+    """One run's extraction of the `sources` of some datasets, for one cohort."""
+
+    sources: Mapping[str, Source]
+    files: CsvFiles
+    cohort: DataFrame
+    cohort_size: int
+    cohort_hash: str
+    outputs: Outputs
+    run_id: int
+
+    def extract(self, sources: Mapping[str, Source]) -> list[DatasetOutcome]:
+        """Parse the datasets' files in one pass, then write and log each dataset."""
+        files = self.files.of_sources([source.name for source in sources.values()])
+        spark = self.outputs.spark
+        layouts, records = side_by_side(
+            spark, lambda: source_layouts(files), lambda: self._cohort_records(files)
+        )
+        counts = records.groupBy("source_name").agg(F.count("*"), F.count_distinct("raw_key"))
+        sizes = {name: tuple(numbers) for name, *numbers in control_rows(counts)}
+
+        def write(dataset: str, name: str) -> DatasetOutcome:
+            layout, size = layouts.get(name), sizes.get(name, (0, 0))
+            action = partial(self._write, dataset, records, layout, size)
+            return guarded(action, partial(self._failure, dataset))
+
+        writes = [partial(write, dataset, source.name) for dataset, source in sources.items()]
+        return [result for some in as_they_finish(spark, writes) for result in self._logged(some)]
+
+    def give_up(self, dataset: str, reason: str) -> DatasetOutcome:
+        """Log that a dataset could not be read or written."""
+        return self._logged([self._failure(dataset, reason)])[0]
+
+    def _cohort_records(self, files: CsvFiles) -> DataFrame:
+        codes = self.cohort.select("cui")
+        if self.cohort_size <= _MAX_BROADCAST_CODES:
+            codes = F.broadcast(codes)
+        records = keyed_records(files, column_keys=column_keys()).join(codes, "cui", "left_semi")
+        kept = records.select("source_name", "raw_key", "column_keys", "fields")
+        # Few records are kept; gathering them spares each extract a tiny file from every task.
+        return materialized(kept.hint("rebalance"), "cohort-records")
+
+    def _write(
+        self, dataset: str, records: DataFrame, layout: SourceLayout | None, size: tuple[int, int]
+    ) -> DatasetOutcome:
+        source = self.sources[dataset]
+        if layout is None:
+            return self._failure(dataset, f"{source.name} has not landed")
+        if not layout.is_keyed:
+            return self._failure(dataset, f"a file of {source.name} lacks {KEY_COLUMN}")
+        stamp = source.stamp or ""
+        rows = layout.spread(records.where(F.col("source_name") == source.name))
+        self.outputs.registry_extract(dataset).overwrite(rows.withColumn(STAMP, F.lit(stamp)))
+        return DatasetOutcome(dataset, OK, *size, stamp)
+
+    def _failure(self, dataset: str, reason: str) -> DatasetOutcome:
+        stamp = self.sources[dataset].stamp or ""
+        return DatasetOutcome(dataset, ERROR, stamp=stamp, reason=reason)
+
+    def _logged(self, results: list[DatasetOutcome]) -> list[DatasetOutcome]:
+        cohort = (self.cohort_hash, self.cohort_size)
+        loads = [
+            Load(result.dataset, self.sources[result.dataset].version, *cohort, result.outcome)
+            for result in results
+        ]
+        self.outputs.log.record(REGISTRY_JOB, loads, self.run_id)
+        for result in results:
+            logger.log(logging.ERROR if result.outcome == ERROR else logging.INFO, "%s", result)
+        return results
 
 
 def extract_registry(
@@ -108,9 +138,9 @@ def extract_registry(
 ) -> list[DatasetOutcome]:
     """Publish an extract of each dataset whose source, cohort or output changed; or of all.
 
-    The files are parsed once for all datasets. Each dataset is logged as soon as it is written, so
-    a restart takes up only the rest. An empty cohort points to a broken report rather than an idle
-    sector, so it stops the run, with no outcomes and the last extracts in place.
+    Each dataset is logged as soon as it is written, so a restart takes up only the rest, and one
+    that fails does not stop the others. An empty cohort points to a broken report rather than an
+    idle sector, so it stops the run, with no outcomes and the last extracts in place.
     """
     cohort_size, cohort_hash = fingerprint(cohort).first()
     if not cohort_size:
@@ -118,33 +148,14 @@ def extract_registry(
         return []
     has_output = F.col("dataset").isin(outputs.extracted_datasets())
     plan = control_rows(plan_registry(manifest, outputs.log.read(), cohort_hash, has_output, force))
-    outcomes = [_outcome(planned, SKIPPED) for planned in plan if not planned.reload]
-    stale = {planned.dataset: planned for planned in plan if planned.reload}
-    if not stale:
-        return sorted(outcomes)
-
-    def as_load(result: DatasetOutcome) -> Load:
-        version = stale[result.dataset].source_version
-        return Load(result.dataset, version, cohort_hash, cohort_size, result.outcome)
-
-    files = files.of_sources([planned.source_name for planned in stale.values()])
-    layouts, records = side_by_side(
-        outputs.spark,
-        lambda: source_layouts(files),
-        lambda: materialized(_cohort_records(files, cohort, cohort_size), "cohort-records"),
-    )
-    sizes, run_id = _sizes(records), outputs.log.next_run_id()
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        actions = (
-            partial(_extract, planned, layouts.get(planned.source_name), records, sizes, outputs)
-            for planned in stale.values()
-        )
-        for finished in _as_they_finish([submit(pool, outputs.spark, act) for act in actions]):
-            outputs.log.record(REGISTRY_JOB, list(map(as_load, finished)), run_id)
-            outcomes += finished
-    for result in sorted(outcomes):
-        logger.log(logging.ERROR if result.outcome == ERROR else logging.INFO, "%s", result)
-    return sorted(outcomes)
+    skipped = [
+        DatasetOutcome(row.dataset, SKIPPED, stamp=row.source_stamp or "")
+        for row in plan
+        if not row.reload
+    ]
+    stale = {row.dataset: Source.from_row(row) for row in plan if row.reload}
+    run = _Run(stale, files, cohort, cohort_size, cohort_hash, outputs, outputs.log.next_run_id())
+    return sorted(skipped + isolating_failures(run.extract, stale, run.give_up))
 
 
 def registry_extraction(
@@ -161,8 +172,4 @@ def registry_extraction(
     active = ledger_cohort(read_table(spark, data_dir, "ledger"), year, entities)
     cohort = materialized(active, "cohort")
     outcomes = extract_registry(cohort, files, manifest, Outputs(spark, output_dir), force)
-    return control_table(
-        spark,
-        [(o.dataset, o.outcome, o.kept_rows, o.distinct_keys, o.stamp) for o in outcomes],
-        f"dataset string, outcome string, kept_rows bigint, distinct_keys bigint, {STAMP} string",
-    )
+    return control_table(spark, map(astuple, outcomes), _OUTCOME_SCHEMA).drop("reason")

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
@@ -13,7 +13,7 @@ from erario.functions.periods import by_file_year
 from erario.jobs.outputs import Outputs
 from erario.jobs.running import isolating_failures, reported, side_by_side, unlisted
 from erario.operators.reuse import materialized
-from erario.outcomes import Status, YearOutcome
+from erario.outcomes import Status, YearOutcome, raise_errors
 from erario.presets import CURRENT_YEAR, DONATIONS_AND_TRANSFERS, UNKNOWN_STAMP, WATCHLIST_YEARS
 from erario.reports import watchlist as reports
 from erario.schemas import FILE_YEAR, LEDGER_AMOUNTS, STAMP, schema_of
@@ -68,11 +68,13 @@ class WatchlistExecution:
         """Replace the snapshots, unless every year fails: then the last good result stays."""
         execution = self.outputs.snapshot(name, schema)
         unmatched = self.outputs.snapshot(f"{name}_unmatched", schema_of("code"))
-        audit = reports.audit(self.watchlist).first()
-        logger.info("the watch-list has %d rows, %d without a code, and %d codes", *audit)
-
         parts: list[DataFrame] = []
-        outcomes = isolating_failures(lambda some: self._compute(some, parts), sources)
+        audit, outcomes = side_by_side(
+            self.outputs.spark,
+            lambda: reports.audit(self.watchlist).first(),
+            lambda: isolating_failures(partial(self._compute, parts=parts), sources),
+        )
+        logger.info("the watch-list has %d rows, %d without a code, and %d codes", *audit)
         if parts:
             stamps = {year: source.stamp or UNKNOWN_STAMP for year, source in sources.items()}
             rows = reduce(DataFrame.unionByName, parts).withColumn(STAMP, by_file_year(stamps))
@@ -102,6 +104,11 @@ def _job(
     return WatchlistExecution(ledger, watchlist, manifest, Outputs(spark, output_dir), item)
 
 
+def _rows(published: Publication) -> DataFrame:
+    raise_errors(published.outcomes)
+    return as_doubles(published.execution.read())
+
+
 def watchlist_execution_current(
     spark: SparkSession,
     data_dir: str,
@@ -111,8 +118,7 @@ def watchlist_execution_current(
 ) -> DataFrame:
     """Publish and return one year's budget and spending of the watch-listed projects."""
     ledger = LedgerTable(read_table(spark, data_dir, "ledger"))
-    published = _job(spark, data_dir, ledger, item, output_dir).publish_year(year)
-    return as_doubles(published.execution.read())
+    return _rows(_job(spark, data_dir, ledger, item, output_dir).publish_year(year))
 
 
 def watchlist_execution_history(
@@ -124,8 +130,7 @@ def watchlist_execution_history(
 ) -> DataFrame:
     """Publish and return the watch-listed projects' closed years, from the typed ledger."""
     ledger = LedgerTable(read_table(spark, data_dir, "ledger"))
-    published = _job(spark, data_dir, ledger, item, output_dir).backfill(years)
-    return as_doubles(published.execution.read().drop(FILE_YEAR))
+    return _rows(_job(spark, data_dir, ledger, item, output_dir).backfill(years)).drop(FILE_YEAR)
 
 
 def watchlist_backfill_from_files(
@@ -137,5 +142,4 @@ def watchlist_backfill_from_files(
 ) -> DataFrame:
     """The same from yearly CSV files, in which unknown columns still tell budget lines apart."""
     ledger = LedgerFiles(CsvTable(read_table(spark, data_dir, "ledger_files")))
-    published = _job(spark, data_dir, ledger, item, output_dir).backfill(years)
-    return as_doubles(published.execution.read())
+    return _rows(_job(spark, data_dir, ledger, item, output_dir).backfill(years))

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.functions.codes import any_of
+from erario.functions.conditions import any_of
 
 _BANDS_PER_LOG_UNIT = 1000
 

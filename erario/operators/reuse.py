@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from erario.sinks.folders import new_folder
+from erario.folders import new_folder
 
 
 @contextmanager

@@ -1,8 +1,11 @@
 """What a job did with each fiscal year that it was given."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import StrEnum
 
+from erario.errors import SourceError
+
 
 class Status(StrEnum):
     """How a year fared. All but the first three are failures."""
@@ -32,3 +35,13 @@ class YearOutcome:
 
     def __str__(self) -> str:
         return f"{self.year}: {self.status}" + (f" ({self.reason})" if self.reason else "")
+
+
+def raise_errors(outcomes: Iterable[YearOutcome]) -> None:
+    """Fail if Spark failed on any year, for callers who return rows instead of outcomes.
+
+    A year that is rejected for its data is an ordinary result. One that broke off is not, and the
+    other years' rows must not pass for the whole.
+    """
+    if errors := [str(outcome) for outcome in outcomes if outcome.status is Status.ERROR]:
+        raise SourceError("; ".join(errors))

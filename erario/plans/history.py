@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.periods import in_years, last_closed_year
-from erario.operators.control import control_rows, year_table
+from erario.operators.control import year_table
 from erario.presets import FIRST_YEAR
 from erario.reports.focus import detail_row_counts
-from erario.sinks.load_log import HISTORY_JOB, last_loads
+from erario.sinks.load_log import HISTORY_JOB, last_loads, loaded_versions
 from erario.sources.catalog import read_table
-from erario.sources.manifest import is_year_unit, preferred_sources
+from erario.sources.manifest import preferred_sources
 
 
 def archived_years(log: DataFrame) -> set[int]:
     """The years that history holds."""
-    loads = last_loads(log.where(is_year_unit()), HISTORY_JOB)
-    return {int(row.load_unit) for row in control_rows(loads.select("load_unit"))}
+    return set(loaded_versions(log, HISTORY_JOB))
 
 
 def pending_years(log: DataFrame, as_of: date, first_year: int = FIRST_YEAR) -> list[int]:

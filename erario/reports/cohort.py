@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.codes import PROJECT_CODE_PATTERN, PROJECT_TYPE
+from erario.functions.conditions import each_met
 from erario.functions.money import as_doubles, has_budget_or_spending, sum_or_zero
 from erario.functions.periods import in_years
 from erario.operators.control import control_table
@@ -118,13 +119,9 @@ def cohort_fingerprint(
 ) -> DataFrame:
     """The size and hash of each year's cohort, of the usual entities and of the whole sector."""
     selections = {",".join(entities): entities for entities in (COHORT_ENTITIES, [ALL_ENTITIES])}
-    matching = F.array(*(F.when(_of_entities(codes), name) for name, codes in selections.items()))
-    ledger = read_table(spark, data_dir, "ledger").where(in_years(years))
-    projects = (
-        _project_rows(sector_detail_rows(ledger), ENERGY_SECTOR)
-        .withColumn("entities", F.explode(matching))
-        .where(F.isnotnull("entities"))
-    )
+    matching = each_met({name: _of_entities(codes) for name, codes in selections.items()})
+    report = sector_detail_rows(read_table(spark, data_dir, "ledger").where(in_years(years)))
+    projects = _project_rows(report, ENERGY_SECTOR).withColumn("entities", matching)
     keys = ["ano_eje", "entities"]
     wanted = [(year, name) for year in years for name in selections]
     return (

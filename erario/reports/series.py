@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.codes import any_of
+from erario.functions.conditions import any_of
 from erario.functions.money import as_doubles, or_zero, totals
 from erario.functions.periods import in_years
 from erario.presets import ARCHIVED_YEARS, CURRENT_YEAR

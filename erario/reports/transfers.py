@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from erario.functions.codes import all_of, has_code
+from erario.functions.codes import has_code
+from erario.functions.conditions import all_of
 from erario.functions.labels import classifier_path, label, spending_class_label
 from erario.functions.money import as_doubles, sum_or_zero, totals, totals_or_zero
 from erario.functions.periods import in_years, month_name

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.codes import spreadsheet_code
+from erario.functions.conditions import each_met
 from erario.functions.money import sum_or_zero
 from erario.functions.periods import in_years
 from erario.functions.text import is_when_trimmed
@@ -104,11 +105,9 @@ def unmatched_codes(
     item: str = DONATIONS_AND_TRANSFERS,
 ) -> DataFrame:
     """For each named period, the codes without rows of the funding item, and the `reason`."""
-    row_periods = F.array(*(F.when(in_years(years), name) for name, years in periods.items()))
     charged = (
         ledger.where(in_years({year for years in periods.values() for year in years}))
-        .withColumn("period", F.explode(row_periods))
-        .where(F.isnotnull("period"))
+        .withColumn("period", each_met({name: in_years(years) for name, years in periods.items()}))
         .groupBy("period", F.col("producto_proyecto").alias("code"))
         .agg(F.count_if(is_funded_by(item)).alias("funded_rows"))
     )

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from erario.sinks.folders import path_exists
+from erario.folders import path_exists
+from erario.operators.control import control_table
 
 _DIALECT = {
     "header": True,
@@ -53,6 +54,7 @@ class CsvSnapshot:
 
     def read(self) -> DataFrame:
         """The stored rows; none if there is a schema but no complete snapshot yet."""
+        if self.schema is not None and not self.exists():
+            return control_table(self.spark, [], self.schema)
         reader = self.spark.read.options(**_DIALECT, **_LOSSLESS_READING)
-        paths = [self.path] if self.schema is None or self.exists() else []
-        return reader.csv(paths, schema=self.schema)
+        return reader.csv(self.path, schema=self.schema)

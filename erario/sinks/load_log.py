@@ -13,9 +13,10 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators.control import control_table, in_one_task
+from erario.operators.control import control_rows, control_table, in_one_task
 from erario.schemas import INPUT_SCHEMAS
 from erario.sinks.tables import Table
+from erario.sources.manifest import is_year_unit
 
 SUMMARY_JOB = "summary"
 HISTORY_JOB = "history"
@@ -57,6 +58,12 @@ def last_loads(log: DataFrame, job: str) -> DataFrame:
     )
 
 
+def loaded_versions(log: DataFrame, job: str) -> dict[int, datetime | None]:
+    """The fiscal years that the job has loaded, each with the version of its last load."""
+    loads = control_rows(last_loads(log.where(is_year_unit()), job))
+    return {int(load.load_unit): load.loaded_version for load in loads}
+
+
 class LoadLog:
     """An append-only log at `path`, which continues `earlier_loads` if it starts out empty.
 
@@ -71,10 +78,6 @@ class LoadLog:
         """Every row logged so far."""
         return self._earlier_loads if self._inherits() else self._table.read()
 
-    def has_loads(self, job: str) -> bool:
-        """Whether the job has ever stored anything."""
-        return not successes(self.read(), job).isEmpty()
-
     def next_run_id(self) -> int:
         """A run number above all that are logged or were handed out."""
         return next(self._run_ids)

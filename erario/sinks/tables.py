@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erario.errors import ColumnMismatchError
-from erario.operators.control import control_rows
+from erario.folders import entries, path_exists, read_text, write_text
+from erario.operators.control import control_rows, control_table
 from erario.operators.reuse import cached
-from erario.sinks.folders import create_marker, entries, path_exists
 
-_STAGED, _DELIVERED = "_STAGED", "_DELIVERED"
+_STAGED, _DELIVERED = "staged", "delivered"
 
 
 @dataclass(frozen=True)
@@ -33,10 +33,10 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows, with the columns in the schema's order; none before the first write."""
-        reader = self.spark.read.schema(self.schema)
         if not self.exists():
-            return reader.parquet().limit(0)
-        return reader.parquet(self.path).selectExpr(*(f"`{name}`" for name in self.schema.names))
+            return control_table(self.spark, [], self.schema)
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        return stored.selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -92,7 +92,7 @@ class PartitionedTable(Table):
 
     def read_for_rewrite(self, partitions: Collection) -> DataFrame:
         """The stored rows of some partitions, once any interrupted `rewrite` is finished."""
-        if self._has_marker(_STAGED) and not self._has_marker(_DELIVERED):
+        if self._is_interrupted():
             self._deliver()
         return self.read_partitions(partitions)
 
@@ -103,7 +103,7 @@ class PartitionedTable(Table):
         repaired by computing them again. They are therefore staged beside the table first.
         """
         self._staging.overwrite(rows)
-        create_marker(self.spark, f"{self._staging.path}/{_STAGED}")
+        write_text(self.spark, self._state_file, _STAGED)
         self._deliver()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -111,7 +111,7 @@ class PartitionedTable(Table):
 
         The keys must determine the partition, and only the partitions touched are rewritten.
         """
-        if not self.exists() and not self._has_marker(_STAGED):
+        if not self.exists() and not self._is_interrupted():
             self.replace_partitions(rows)
             return
         with cached(rows):
@@ -126,9 +126,13 @@ class PartitionedTable(Table):
     def _staging(self) -> Table:
         return Table(self.spark, f"{self.path}.staging", self.schema)
 
-    def _has_marker(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self._staging.path}/{name}")
+    @property
+    def _state_file(self) -> str:
+        return f"{self._staging.path}/_STATE"
+
+    def _is_interrupted(self) -> bool:
+        return read_text(self.spark, self._state_file) == _STAGED
 
     def _deliver(self) -> None:
         self.replace_partitions(self._staging.read())
-        create_marker(self.spark, f"{self._staging.path}/{_DELIVERED}")
+        write_text(self.spark, self._state_file, _DELIVERED)

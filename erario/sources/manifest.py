@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from erario.functions.periods import stamp
@@ -38,6 +38,11 @@ class Source:
     version: datetime | None
     stamp: str | None
 
+    @classmethod
+    def from_row(cls, row: Row) -> "Source":
+        """The source that a row of `preferred_sources` describes."""
+        return cls(row.source_name, row.source_version, row.source_stamp)
+
 
 def is_year_unit() -> Column:
     """Whether `load_unit` is a fiscal year rather than a registry dataset."""
@@ -73,7 +78,7 @@ def year_sources(manifest: DataFrame, years: Iterable[int] | None = None) -> dic
     """The preferred source of each of these years that has one; of all years by default."""
     wanted = is_year_unit() if years is None else F.col("load_unit").isin(list(map(str, years)))
     return {
-        int(row.load_unit): Source(row.source_name, row.source_version, row.source_stamp)
+        int(row.load_unit): Source.from_row(row)
         for row in control_rows(preferred_sources(manifest.where(wanted)))
     }
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BinaryType, LongType
 
+from erario.functions.conditions import each_met
 from erario.functions.money import as_doubles, totals
 from erario.functions.text import trimmed
 from erario.jobs.outputs import Outputs
@@ -89,14 +90,14 @@ def transfer_alerts_writer(
 ) -> DataStreamWriter:
     """Append an alert the first time that a goal books the transfer off its chain or funding."""
     table = transfer_alerts_table(outputs)
-    raised = F.array(
-        F.when(~follows_chain(agreement), "off_chain"),
-        F.when(~has_agreed_funding(agreement), "other_funding"),
-    )
+    faults = {
+        "off_chain": ~follows_chain(agreement),
+        "other_funding": ~has_agreed_funding(agreement),
+    }
     goal = (trimmed(name).alias(name) for name in ("sec_ejec", "sec_func"))
     alerts = (
         ledger.where(is_transfer(agreement))
-        .select("ano_eje", *goal, F.explode(F.array_compact(raised)).alias("alert"))
+        .select("ano_eje", *goal, each_met(faults).alias("alert"))
         .dropDuplicates()
     )
     return checkpointed(alerts, table.path).format("parquet").option("path", table.path)
