@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.text import is_filled_in, word_set
-from erario.operators.similarity import set_id, similar_pairs, similar_pairs_within
-from erario.operators.skew import salted_join
+from erario.operators.similarity import best_matches, similar_pairs
 from erario.reports.watchlist import watchlist_entries
 from erario.sources.catalog import read_table
 from erario.sources.usable import registry_rows
 
-_PAIRS_PER_SLICE = 1000
-
 
 def name_suggestions(
     watchlist: DataFrame, detail: DataFrame, threshold: Fraction = Fraction("0.65")
@@ -22,52 +19,28 @@ def name_suggestions(
 
     Ties go to the smallest `cui`. Both it and the `similarity` are null below the threshold.
     """
-    uncoded = (
-        watchlist_entries(watchlist)
-        .where(F.isnull("code") & is_filled_in("actividad"))
-        .select("actividad")
-        .distinct()
-        .withColumn("words", word_set("actividad"))
-        .withColumn("id", set_id(F.col("words")))
-    )
-    names = registry_rows(detail).groupBy(word_set("nombre_inversion").alias("words"))
-    matches = similar_pairs(
-        uncoded.select("id", "words").distinct(), names.agg(F.min("cui").alias("id")), threshold
+    entries = watchlist_entries(watchlist)
+    uncoded = entries.where(F.isnull("code") & is_filled_in("actividad")).drop("code").distinct()
+    descriptions = uncoded.select("actividad", word_set("actividad")).toDF("id", "words")
+
+    # A project can have several names, so each is identified by the code followed by the name.
+    named = registry_rows(detail).select("cui", "nombre_inversion").dropna().distinct()
+    names = named.select(F.concat_ws(" ", *named.columns), word_set("nombre_inversion"))
+
+    matches = best_matches(descriptions, names.toDF("id", "words"), threshold)
+    return uncoded.join(matches, F.col("actividad") == F.col("id"), "left").select(
+        "actividad", F.substring_index("match", " ", 1).alias("cui"), "similarity"
     )
-    best = F.min(F.struct(-F.col("similarity"), F.col("right_id").alias("cui"), "similarity"))
-    suggestions = matches.groupBy(F.col("left_id").alias("id")).agg(best.alias("best"))
-    suggested = uncoded.join(suggestions, "id", "left")
-    return suggested.select("actividad", "best.cui", "best.similarity")
 
 
 def duplicate_candidates(detail: DataFrame, threshold: Fraction = Fraction("0.8")) -> DataFrame:
     """Every pair of projects, `cui_a` < `cui_b`, whose names are at least this similar.
 
-    Each distinct name is compared once, however many projects bear it. Projects are paired up only
-    in the last step, where every pair is a row of the result.
+    A project with several names goes by the smallest.
     """
-    projects = (
-        registry_rows(detail)
-        .groupBy("cui")
-        .agg(word_set(F.min("nombre_inversion")).alias("words"))
-        .where(F.size("words") > 0)
-        .withColumn("id", set_id(F.col("words")))
-    )
-    names = projects.groupBy("id", "words").count()
-    shared_names = names.where(F.col("count") > 1).select(
-        F.col("id").alias("left_id"), F.col("id").alias("right_id"), F.lit(1.0).alias("similarity")
-    )
-    name_pairs = similar_pairs_within(names, threshold).unionByName(shared_names)
-
-    bearers = projects.select("id", "cui")
-    halves = name_pairs.join(bearers.toDF("left_id", "left"), "left_id")
-    pairs = salted_join(halves, bearers.toDF("right_id", "right"), ["right_id"], _PAIRS_PER_SLICE)
-    is_once = (F.col("left_id") != F.col("right_id")) | (F.col("left") < F.col("right"))
-    return pairs.where(is_once).select(
-        F.least("left", "right").alias("cui_a"),
-        F.greatest("left", "right").alias("cui_b"),
-        "similarity",
-    )
+    projects = registry_rows(detail).groupBy("cui").agg(word_set(F.min("nombre_inversion")))
+    pairs = similar_pairs(projects.toDF("id", "words"), threshold)
+    return pairs.toDF("cui_a", "cui_b", "similarity")
 
 
 def watchlist_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

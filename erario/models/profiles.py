@@ -11,7 +11,7 @@ from erario.functions.money import or_zero, ratio, totals
 from erario.functions.periods import MONTHS, all_months, is_calendar_month
 from erario.jobs.outputs import Outputs
 from erario.models.training import training_set
-from erario.operators.control import control_rows, control_table
+from erario.operators.control import broadcast_control
 from erario.operators.reuse import materialized
 from erario.presets import CURRENT_YEAR
 from erario.sources.catalog import read_table
@@ -74,10 +74,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> Clustering:
     means = assigned.groupBy("cluster_no").agg(
         F.count("*").alias("size"), mean.alias("mean_profile")
     )
-    summary = control_table(profiles.sparkSession, control_rows(means, clusters), means.schema)
+    summary = broadcast_control(means, limit=clusters)
 
     squares = F.zip_with(profile, "mean_profile", lambda own, usual: (own - usual) ** 2)
-    members = assigned.join(F.broadcast(summary), "cluster_no").select(
+    members = assigned.join(summary, "cluster_no").select(
         *_KEYS,
         F.element_at(profile, 12).alias("december_share"),
         "cluster_no",

@@ -20,7 +20,7 @@ from erario.operators.reuse import materialized
 _TICKET_LENGTH = 8
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 250_000) -> DataFrame:
     """The `component`, named after one of its nodes, of each `node` at an end of an edge.
 
     `edges` has two non-null text columns.

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,6 +44,11 @@ def control_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def broadcast_control(rows: DataFrame, limit: int = MAX_CONTROL_ROWS) -> DataFrame:
+    """Control rows computed once, counted, and marked to be broadcast in a join."""
+    return F.broadcast(control_table(rows.sparkSession, control_rows(rows, limit), rows.schema))
+
+
 def year_table(spark: SparkSession, years: Iterable[int]) -> DataFrame:
     """A row per year: `ano_eje`, and `load_unit` as the manifest and the load log write it."""
     rows = [(year, str(year)) for year in years]

@@ -1,13 +1,23 @@
-"""Computing rows once when several actions need them. Both ways survive a lost executor."""
+"""Computing once what is needed several times, in ways that survive a lost executor."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from erario.folders import new_folder
 
 
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once for each row.
+
+    Spark would copy the expression of a plain column into every filter that mentions it; it does
+    not do so with the output of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors within a block. Lost partitions are computed again."""

@@ -24,8 +24,9 @@ def runs(
     that are condensed in parallel, and only one row per part is ever ordered by key alone.
     """
     part = [*keys, "chunk"]
+    # A struct is never null, so the join adds no filter and both its sides share their shuffles.
     pieces = (
-        with_run_number(points.withColumn("chunk", chunk), part, order, value)
+        with_run_number(points.withColumn("chunk", F.struct(chunk)), part, order, value)
         .groupBy(*part, "run_no", value)
         .agg(F.min(order).alias("started"), F.count("*").alias("points"))
     )

@@ -5,8 +5,10 @@ rare to common, two sets that must share k words share one among all but the las
 (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Since k depends on both sizes, the sizes are
 part of the join key, which keeps common words out of it. No similar pair is missed.
 
-Inputs have a unique `id` and an array of distinct `words`. Give equal sets one id beforehand, so
-that copies are compared once.
+A word that no partner has counts only toward a set's size. Sets that differ in nothing else have
+the same `shape`, and each shape is compared once, however many copies and near copies it has.
+
+Inputs have a unique `id` and an array of distinct `words`.
 """
 
 from fractions import Fraction
@@ -17,40 +19,60 @@ from pyspark.sql import functions as F
 from erario.operators.reuse import materialized
 from erario.operators.skew import salted_join
 
-# Bounds the broadcast. Other words count as equally rare, and any one order keeps the join exact.
-_MAX_RANKED_WORDS = 500_000
-_SETS_PER_SLICE = 500
-
+_ROWS_PER_SLICE = 500
 
-def set_id(words: Column) -> Column:
-    """An id that equal sorted word sets share."""
-    return F.unhex(F.sha2(F.array_join(words, " "), 256))
 
+def best_matches(queries: DataFrame, targets: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each query `id` with a target at or above the threshold, the `match` and `similarity`.
 
-def similar_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every `left_id` and `right_id` whose `similarity` is at least the threshold."""
-    both = left.select(F.col("id").alias("left_id"), "words").unionByName(
-        right.select(F.col("id").alias("right_id"), "words"), allowMissingColumns=True
+    The most similar target wins, and of equals the one with the smallest id.
+    """
+    is_query = F.col("is_query")
+    sets = _shaped(
+        queries.select("id", "words", F.lit(True).alias("is_query")).unionByName(
+            targets.select("id", "words", F.lit(False).alias("is_query"))
+        ),
+        can_be_shared=F.bool_or(is_query) & F.bool_or(~is_query),
+    )
+    shape = ("shape", "size", "words")
+    left = sets.where(is_query).select(*shape).distinct().withColumnRenamed("shape", "left")
+    right = sets.where(~is_query).groupBy("size", "words").agg(F.min("id").alias("right"))
+    best = F.min(F.struct(-F.col("similarity"), F.col("right").alias("match"), "similarity"))
+    found = _join(left, right, threshold).groupBy(F.col("left").alias("shape"))
+    matched = sets.where(is_query).join(found.agg(best.alias("best")), "shape")
+    return matched.select("id", "best.match", "best.similarity")
+
+
+def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every `id_a` < `id_b` of one table whose `similarity` is at least the threshold.
+
+    Sets are paired up only in the last step, where every pair is a row of the result.
+    """
+    sets = _shaped(sets.select("id", "words"), can_be_shared=F.count("*") > 1)
+    shapes = sets.select("shape", "size", "words").distinct()
+    left, right = (shapes.withColumnRenamed("shape", side) for side in ("left", "right"))
+    similar_shapes = _join(left, right, threshold, F.col("left") <= F.col("right"))
+
+    members = sets.select("shape", "id")
+    halves = similar_shapes.join(members.toDF("left", "a"), "left")
+    pairs = salted_join(members.toDF("right", "b"), halves, ["right"], _ROWS_PER_SLICE)
+    is_first_time = (F.col("left") != F.col("right")) | (F.col("a") < F.col("b"))
+    return pairs.where(is_first_time).select(
+        F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "similarity"
     )
-    ordered = _rare_words_first(both)
-    sides = (ordered.select(name, "words").dropna() for name in ("left_id", "right_id"))
-    return _join(*sides, threshold, F.lit(True))
-
 
-def similar_pairs_within(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every `left_id` < `right_id` of one table whose `similarity` is at least the threshold."""
-    ordered = _rare_words_first(sets.select("id", "words"))
-    sides = (ordered.withColumnRenamed("id", name) for name in ("left_id", "right_id"))
-    return _join(*sides, threshold, F.col("left_id") < F.col("right_id"))
 
+def _shaped(sets: DataFrame, can_be_shared: Column) -> DataFrame:
+    """Each set's `size`, its `shape`, and from rare to common its `words` that can be shared."""
+    own = [*sets.drop("words").columns, "size"]
+    words = sets.withColumn("size", F.size("words")).withColumn("word", F.explode_outer("words"))
+    counted = words.groupBy("word").agg(F.count("*").alias("count"), can_be_shared.alias("shared"))
+    vocabulary = materialized(counted.where("shared"), "vocabulary")
 
-def _rare_words_first(sets: DataFrame) -> DataFrame:
-    ids = sets.drop("words").columns
-    words = sets.select(*ids, F.explode("words").alias("word"))
-    common = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(_MAX_RANKED_WORDS)
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    ranked = words.join(F.broadcast(common), "word", "left")
-    return materialized(ranked.groupBy(*ids).agg(by_rarity.alias("words")), "word-sets")
+    ordered = words.join(vocabulary, "word").groupBy(*own).agg(by_rarity.alias("words"))
+    shape = F.unhex(F.sha2(F.to_json(F.struct("size", "words")), 256))
+    return materialized(ordered.withColumn("shape", shape), "word-sets")
 
 
 def _size_class(size: Column) -> Column:
@@ -59,35 +81,34 @@ def _size_class(size: Column) -> Column:
     return size - size % step
 
 
-def _signatures(sets: DataFrame, threshold: Fraction, classes: tuple[str, str]) -> DataFrame:
+def _signatures(sets: DataFrame, side: str, threshold: Fraction) -> DataFrame:
     """For each set, the keys under which it meets the sets that may be similar to it."""
     shared, either = threshold.as_integer_ratio()
-    size = F.size("words").cast("long")
+    size = F.col("size").cast("long")
     smallest, largest = F.ceil(size * shared / either), F.floor(size * either / shared)
     partners = F.array_distinct(F.transform(F.sequence(smallest, largest), _size_class))
     overlap = F.ceil((size + F.greatest("partner", smallest)) * shared / (shared + either))
+    prefix_length = F.greatest(F.size("words") - overlap + 1, F.lit(0)).cast("int")
+    classes = ("own", "partner") if side == "left" else ("partner", "own")
     return (
         sets.withColumns({"own": _size_class(size), "partner": F.explode(partners)})
-        .withColumn("word", F.explode(F.slice("words", 1, (size - overlap + 1).cast("int"))))
-        .select(sets.columns[0], F.xxhash64("word", *classes).alias("signature"))
+        .withColumn("word", F.explode(F.slice("words", 1, prefix_length)))
+        .select(side, F.xxhash64("word", *classes).alias("signature"))
     )
 
 
-def _join(left: DataFrame, right: DataFrame, threshold: Fraction, is_wanted: Column) -> DataFrame:
-    meetings = salted_join(
-        _signatures(left, threshold, ("own", "partner")),
-        _signatures(right, threshold, ("partner", "own")),
-        ["signature"],
-        _SETS_PER_SLICE,
-    )
-    shared = F.size(F.array_intersect("left_words", "right_words"))
-    either = F.size("left_words") + F.size("right_words") - shared
-    return (
-        meetings.where(is_wanted)
-        .select("left_id", "right_id")
-        .distinct()
-        .join(left.withColumnRenamed("words", "left_words"), "left_id")
-        .join(right.withColumnRenamed("words", "right_words"), "right_id")
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .select("left_id", "right_id", (shared / either).alias("similarity"))
-    )
+def _join(
+    left: DataFrame, right: DataFrame, threshold: Fraction, is_wanted: Column | None = None
+) -> DataFrame:
+    """The `left` and `right` keys of the similar sets, with their `similarity`."""
+    sides = {"left": left, "right": right}
+    signatures = (_signatures(sets, side, threshold) for side, sets in sides.items())
+    meetings = salted_join(*signatures, ["signature"], _ROWS_PER_SLICE).select(*sides)
+    pairs = (meetings if is_wanted is None else meetings.where(is_wanted)).distinct()
+    for side, sets in sides.items():
+        pairs = pairs.join(sets.select(side, F.struct("size", "words").alias(f"{side}_set")), side)
+
+    shared = F.size(F.array_intersect("left_set.words", "right_set.words"))
+    either = F.col("left_set.size") + F.col("right_set.size") - shared
+    similar = pairs.where(shared * threshold.denominator >= either * threshold.numerator)
+    return similar.select(*sides, (shared / either).alias("similarity"))

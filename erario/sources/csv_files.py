@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions import csv_text
+from erario.operators.reuse import with_computed
 
 
 class CsvFiles(Protocol):
@@ -27,15 +28,6 @@ class CsvFiles(Protocol):
         """
 
 
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once for each row.
-
-    Spark would copy the expression of a plain column into every filter that mentions it; it does
-    not do so with the output of a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_fields(records: DataFrame) -> DataFrame:
     """Add the `fields` of each `record`."""
     return with_computed(records, "fields", csv_text.split_fields(F.col("record")))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from erario.folders import entries, literal_glob, qualified
 from erario.functions import csv_text
-from erario.operators.reuse import materialized
-from erario.sources.csv_files import CsvFiles, CsvTable, with_computed, with_fields
+from erario.operators.reuse import materialized, with_computed
+from erario.sources.csv_files import CsvFiles, CsvTable, with_fields
 from erario.sources.large_csv import stitched_records
 from erario.sources.manifest import LEDGER_SOURCE_NAMES, REGISTRY_SOURCE_NAMES
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from erario.functions.text import is_filled_in, text_array
 from erario.functions.values import parse_int, parse_number
+from erario.operators.reuse import with_computed
 from erario.schemas import LEDGER_AMOUNTS, LEDGER_COLUMNS, LEDGER_PERIOD, LEDGER_TEXT, MONEY
-from erario.sources.csv_files import CsvFiles, with_computed
+from erario.sources.csv_files import CsvFiles
 
 # The ledger columns that a row's file lacks.
 ABSENT_COLUMNS = "absent_columns"

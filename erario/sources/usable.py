@@ -3,31 +3,34 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.codes import executing_unit, ledger_cui, registry_cui
-from erario.functions.text import non_blank
+from erario.functions.codes import executing_unit, is_project_spending, ledger_cui, registry_cui
+from erario.functions.text import trimmed
 from erario.functions.values import parse_time
+from erario.operators.reuse import with_computed
 
 
-def _having(rows: DataFrame, **keys: Column) -> DataFrame:
-    return rows.withColumns(keys).dropna(subset=list(keys))
+def _having(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    return with_computed(rows, name, parsed).where(F.isnotnull(name))
 
 
 def unit_rows(ledger: DataFrame) -> DataFrame:
     """The ledger rows that have a year and an executing unit, with `sec_ejec` trimmed."""
-    return _having(ledger.where(F.isnotnull("ano_eje")), sec_ejec=executing_unit())
+    rows = ledger.withColumn("sec_ejec", executing_unit())
+    return rows.where(F.isnotnull("ano_eje") & F.isnotnull("sec_ejec"))
 
 
 def project_rows(ledger: DataFrame) -> DataFrame:
     """The ledger rows that are booked to an investment project, with its `cui`."""
-    return _having(ledger, cui=ledger_cui())
+    return _having(ledger.where(is_project_spending()), "cui", ledger_cui())
 
 
 def registry_rows(registry: DataFrame) -> DataFrame:
     """The rows of a registry table whose key is usable, with the `cui` that it spells."""
-    return _having(registry, cui=registry_cui())
+    return _having(registry, "cui", registry_cui())
 
 
 def status_reports(status: DataFrame) -> DataFrame:
     """The status rows that say which project was in which `stage` at which time, `reported_at`."""
-    stage = F.upper(non_blank("etapa"))
-    return _having(registry_rows(status), reported_at=parse_time("fecha_registro"), stage=stage)
+    staged = registry_rows(status.where(trimmed("etapa") != ""))
+    timed = _having(staged, "reported_at", parse_time("fecha_registro"))
+    return timed.withColumn("stage", F.upper(trimmed("etapa")))
