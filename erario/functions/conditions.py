@@ -20,5 +20,5 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def each_met(conditions: Mapping[str, Column]) -> Column:
     """A generator that repeats a row with the name of each condition that it meets."""
-    names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
-    return F.explode(F.array_compact(names))
+    names = (F.when(condition, name).otherwise("") for name, condition in conditions.items())
+    return F.explode(F.array_remove(F.array(*names), ""))

@@ -57,10 +57,15 @@ def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
 
 
 def _field_value(field: Column) -> Column:
+    quote = F.lit('"')
+    between_ends = F.substr(field, F.lit(2), F.length(field) - 2)
+    is_simple = F.endswith(field, quote) & ~F.contains(between_ends, quote)
     inside, after = (F.regexp_extract(field, _QUOTED_THEN_REST, group) for group in (1, 2))
-    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    is_empty = field.isin("", '"', '""')
-    return F.when(is_empty, None).when(field.startswith('"'), text).otherwise(field)
+    return (
+        F.when(~F.startswith(field, quote), F.nullif(field, F.lit("")))
+        .when(is_simple, F.nullif(between_ends, F.lit("")))
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), quote), after))
+    )
 
 
 def split_fields(record: Column) -> Column:

@@ -49,7 +49,8 @@ def matched(text: ColumnOrName, pattern: str, suffix: str = "") -> Column:
     What matches `suffix` may follow, and is left out.
     """
     padded = rf"\A\p{{Zs}}*+({pattern})(?:{suffix})?\p{{Zs}}*+\z"
-    return F.nullif(F.regexp_extract(text, padded, 1), F.lit(""))
+    # Unlike `regexp_substr`, this runs the pattern only once.
+    return F.get(F.regexp_extract_all(text, F.lit(padded), 1), 0)
 
 
 def text_array(texts: Iterable[str]) -> Column:

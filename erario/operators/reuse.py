@@ -28,12 +28,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def materialized(rows: DataFrame, purpose: str) -> DataFrame:
+def materialized(rows: DataFrame, purpose: str, by: str | None = None) -> DataFrame:
     """The rows written to the shared folder and read back, which also cuts their lineage.
 
-    Unlike a checkpoint, the result has a known size and can be read a column at a time.
+    Unlike a checkpoint, the result has a known size and can be read a column at a time, or a
+    value of the column `by` at a time.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The ledger compresses about thirty-fold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # One day's jobs generate several times the 100 classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for each expression doubles the time it takes to build a wide report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

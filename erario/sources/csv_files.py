@@ -24,7 +24,7 @@ class CsvFiles(Protocol):
         """A row per record: the columns of `headers`, then `record_no`, `record` and `fields`.
 
         Records are numbered from 1 after the header. `per_file` adds columns that are computed
-        from the header once for each file instead of once for each record.
+        from the header, or from each other, once for each file instead of once for each record.
         """
 
 

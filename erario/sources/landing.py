@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from erario.folders import entries, literal_glob, qualified
 from erario.functions import csv_text
-from erario.operators.reuse import materialized, with_computed
+from erario.operators.reuse import with_computed
 from erario.sources.csv_files import CsvFiles, CsvTable, with_fields
 from erario.sources.large_csv import stitched_records
 from erario.sources.manifest import LEDGER_SOURCE_NAMES, REGISTRY_SOURCE_NAMES
@@ -20,6 +20,12 @@ from erario.sources.manifest import LEDGER_SOURCE_NAMES, REGISTRY_SOURCE_NAMES
 # The headers of this many large files take some tens of megabytes. More are joined by shuffle.
 _MAX_BROADCAST_HEADERS = 20_000
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
+
+def _as_table(files: DataFrame) -> DataFrame:
+    return files.select("file_id", "source_name", F.col("content").alias("csv_bytes"))
+
 
 @dataclass(frozen=True)
 class _MixedFiles:
@@ -77,6 +83,15 @@ class LandingFolder:
             F.timestamp_add("SECOND", seconds, epoch).alias("last_modified"),
         ).dropna()
 
+    def stream(self) -> DataFrame:
+        """The files as they land, each whole and once, as a stream for `CsvTable` to read.
+
+        For deliveries in parts. A file that is replaced under the same name does not come again.
+        """
+        options = {"format": "binaryFile", "recursiveFileLookup": True}
+        files = self.spark.readStream.load(literal_glob(self.path), schema=_BINARY_FILE, **options)
+        return _as_table(self._identified(files, "_metadata.file_path"))
+
     def of_sources(self, source_names: Collection[str]) -> CsvFiles:
         """Only the files of these sources; no other file is opened."""
         return self._open(self._paths(source_names))
@@ -112,12 +127,10 @@ class LandingFolder:
     def _open(self, paths: list[str]) -> CsvFiles:
         files = self._files(paths)
         is_large = F.col("length") > self.max_whole_bytes
-        whole = files.where(~is_large).withColumnRenamed("content", "csv_bytes")
-        small = CsvTable(whole.select("file_id", "source_name", "csv_bytes"))
+        small = CsvTable(_as_table(files.where(~is_large)))
         large_count = files.where(is_large).count()
         if not large_count:
             return small
         text = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
         records = stitched_records(text.where(F.col("_metadata.file_size") > self.max_whole_bytes))
-        large = materialized(self._identified(records, "path").drop("path"), "csv-records")
-        return _MixedFiles(small, large, large_count)
+        return _MixedFiles(small, self._identified(records, "path").drop("path"), large_count)

@@ -5,10 +5,11 @@ lines, in splits. A split cannot know whether it begins inside a quoted field, s
 under both assumptions; one row per split is then enough to tell which of them holds.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from erario.functions import csv_text
+from erario.operators.reuse import materialized
 
 # Whether a quoted field is open after a stretch of lines, if none was before it and if one was.
 _FROM_OUTSIDE, _FROM_INSIDE = "open_from_outside", "open_from_inside"
@@ -62,6 +63,13 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _without_line_end(is_open: Column) -> Column:
+    """A line's bytes without the CR of a CRLF, unless that line break is part of a field."""
+    line = F.col("line")
+    ends_in_crlf = ~is_open & F.endswith(line, F.lit(b"\r"))
+    return F.when(ends_in_crlf, F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+
+
 def stitched_records(text: DataFrame) -> DataFrame:
     """Each file's records: `path`, `charset`, `record_no` from 0 for the header, and `record`.
 
@@ -91,15 +99,19 @@ def stitched_records(text: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "record_no": F.col("first_record_no") + ended_before,
-                "is_part": is_open | was_open,
-                "record": csv_text.decoded(F.col("line"), F.col("charset")),
+                "kind": F.when(is_open | was_open, "part").otherwise("whole"),
+                "record": csv_text.decoded(_without_line_end(is_open), F.col("charset")),
             }
         )
     )
 
-    # Only the few lines that are part of a longer record are shuffled a second time.
     record = ["path", "charset", "record_no"]
-    parts = F.sort_array(F.collect_list(F.struct("split", "position", "record")))["record"]
-    joined = placed.where("is_part").groupBy(*record).agg(F.array_join(parts, "\n").alias("record"))
-    records = placed.where(~F.col("is_part")).select(*record, "record").unionByName(joined)
-    return records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+    stored = materialized(
+        placed.select(*record, "record", "split", "position", "kind"), "csv-lines", by="kind"
+    )
+
+    # Only the few lines that are part of a longer record are shuffled a second time.
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "record")))["record"]
+    parts = stored.where(F.col("kind") == "part").groupBy(*record)
+    joined = parts.agg(F.array_join(in_order, "\n").alias("record"))
+    return stored.where(F.col("kind") == "whole").select(*joined.columns).unionByName(joined)

@@ -46,10 +46,8 @@ def extra_names() -> Column:
 
 
 def _positions(wanted: Column) -> Column:
-    """Where each of the wanted names first stands in the header, from 0; -1 if nowhere."""
-    return F.transform(
-        wanted, lambda name: (F.array_position(_header_names(), name) - 1).cast("int")
-    )
+    """Where each wanted name first stands in the header's `names`, from 0; -1 if nowhere."""
+    return F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
 
 
 def _extra_values() -> Column:
@@ -62,14 +60,13 @@ def _extra_values() -> Column:
 
 
 def _typed() -> Column:
-    """A struct of a record's `period`, `text` and `amounts`, each in the ledger's column order."""
+    """A struct of a record's `period` and `amounts`, each in the ledger's column order."""
 
     def read(positions: str, parse: Callable[[Column], Column]) -> Column:
         return F.transform(positions, lambda at: parse(F.get("fields", at)))
 
     return F.struct(
         read("period_positions", parse_int).alias("period"),
-        read("text_positions", lambda field: field).alias("text"),
         read("amounts_positions", lambda field: parse_number(field, MONEY)).alias("amounts"),
     )
 
@@ -96,17 +93,18 @@ def conformed_records(files: CsvFiles) -> DataFrame:
     """
     sorted_extras = F.sort_array(extra_names())
     records = files.records(
+        names=_header_names(),
         header_count=F.size("header"),
         extra_names=sorted_extras,
         extra_positions=_positions(sorted_extras),
         **{f"{kind}_positions": _positions(_upper_cased(names)) for kind, names in _KINDS.items()},
         **{ABSENT_COLUMNS: F.transform(missing_names(), F.lower)},
     )
-    ledger_columns = (
-        f"typed.{kind}[{at}] AS {name}"
-        for kind, names in _KINDS.items()
-        for at, name in enumerate(names)
-    )
+    ledger_columns = [
+        *(f"typed.period[{at}] AS {name}" for at, name in enumerate(LEDGER_PERIOD)),
+        *(f"get(fields, text_positions[{at}]) AS {name}" for at, name in enumerate(LEDGER_TEXT)),
+        *(f"typed.amounts[{at}] AS {name}" for at, name in enumerate(LEDGER_AMOUNTS)),
+    ]
     origin = ("file_id", "source_name", "record_no", "record")
     return (
         with_computed(records, "typed", _typed())
