@@ -14,13 +14,14 @@ from erario.jobs.daily import refresh_cohort, run_day
 from erario.jobs.history import History
 from erario.jobs.ingest import ingest_ledger, ingest_registry
 from erario.jobs.open_years import refresh_open_years
-from erario.jobs.outputs import Outputs
 from erario.jobs.registry import all_failed, extract_registry
 from erario.jobs.transfers import Transfers
 from erario.jobs.watchlist import WatchlistExecution
-from erario.outcomes import YearOutcome
+from erario.outcomes import Status, YearOutcome
+from erario.outputs import Outputs
 from erario.presets import COHORT_ENTITIES, DONATIONS_AND_TRANSFERS
 from erario.queries import named_queries
+from erario.reports.transfers import control_totals, region_totals
 from erario.session import build_session
 from erario.sources.catalog import read_table, read_watchlist_csv
 from erario.sources.csv_files import CsvFiles, CsvTable
@@ -30,6 +31,8 @@ from erario.sources.yearly import LedgerFiles, LedgerTable, YearlyLedger
 
 logger = logging.getLogger(__name__)
 
+_SHOWN_ROWS = 1000
+
 
 @dataclass(frozen=True)
 class _Inputs:
@@ -86,10 +89,16 @@ def _transfers(options: argparse.Namespace, inputs: _Inputs, outputs: Outputs) -
     """Reload the given years of the transfer report, or else this year if its source changed."""
     transfers = Transfers(inputs.ledger, outputs)
     if options.years:
-        return _none_failed(transfers.reload(inputs.manifest, options.years))
-    if not (sources := year_sources(inputs.manifest, [options.as_of.year])):
+        outcomes = transfers.reload(inputs.manifest, options.years)
+    elif sources := year_sources(inputs.manifest, [options.as_of.year]):
+        outcomes = transfers.refresh(sources)
+    else:
         raise SourceError(f"no source is published for {options.as_of.year}")
-    return _none_failed(transfers.refresh(sources))
+    if replaced := [outcome.year for outcome in outcomes if outcome.status is Status.LOADED]:
+        report = outputs.transfers.read_partitions(replaced)
+        control_totals(report).orderBy("ano_eje").show(_SHOWN_ROWS)
+        region_totals(report).orderBy("ano_eje", "budget_position").show(_SHOWN_ROWS, False)
+    return _none_failed(outcomes)
 
 
 def _watchlist(options: argparse.Namespace, inputs: _Inputs, outputs: Outputs) -> bool:

@@ -75,7 +75,7 @@ def year_before(value: ColumnOrName, *keys: str) -> Column:
 def by_file_year(texts: Mapping[int, str]) -> Column:
     """The text that `texts` gives to a row's source year."""
     lookup = F.map_from_arrays(text_array(map(str, texts)), text_array(texts.values()))
-    return F.try_element_at(lookup.cast("map<int, string>"), FILE_YEAR)
+    return F.try_element_at(lookup, F.col(FILE_YEAR).cast("string"))
 
 
 def stamp(version: Column) -> Column:

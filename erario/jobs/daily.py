@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from erario.functions.money import as_doubles, sum_or_zero
 from erario.jobs.open_years import Refresh, refresh_open_years
-from erario.jobs.outputs import Outputs
 from erario.jobs.registry import DatasetOutcome, all_failed, extract_registry
 from erario.jobs.transfers import Transfers
 from erario.operators.control import control_table
-from erario.outcomes import YearOutcome
+from erario.outcomes import YearOutcome, raise_errors
+from erario.outputs import Outputs
 from erario.presets import COHORT_ENTITIES
 from erario.reports.cohort import active_projects
 from erario.schemas import schema_of
@@ -64,11 +64,11 @@ def _refresh_transfers(
 
 
 def refresh_cohort(outputs: Outputs, year: int, entities: Collection[str]) -> bool:
-    """Derive the cohort from the stored sector report, unless it was since that last changed."""
+    """Derive the cohort from the stored sector report, unless the stored cohort is current."""
     selection = f"{year}:{','.join(sorted(entities))}"
     runs = successes(outputs.log.read(), SUMMARY_JOB, COHORT_JOB)
     latest = runs.orderBy(F.desc("run_id")).first()
-    if latest and latest.load_unit == selection and outputs.cohort.exists():
+    if latest and latest.load_unit == selection and outputs.cohort.is_complete():
         return False
     outputs.cohort.overwrite(active_projects(outputs.sector_report.read(), year, entities))
     outputs.log.record(COHORT_JOB, [Load(selection, version=None)])
@@ -135,4 +135,5 @@ def daily_run_chain(
         outputs,
         as_of,
     )
+    raise_errors(day.transfers)
     return as_doubles(stored_totals(outputs).where(F.lit(bool(day.reports.sources))))

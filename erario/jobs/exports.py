@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, StringType
 from erario.analytics.projects import portfolio
 from erario.analytics.sketches import distinct_estimates, yearly_sketches
 from erario.functions.money import as_doubles
-from erario.jobs.outputs import Outputs
+from erario.outputs import Outputs
 from erario.presets import CURRENT_YEAR
 from erario.reports.dimensions import labelled_ledger, name_history
 from erario.reports.focus import SECTOR_REPORT_COLUMNS, in_reading_order, sector_report

@@ -11,13 +11,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.concurrency import side_by_side
 from erario.errors import YearNotClosedError
 from erario.functions.money import as_doubles
 from erario.functions.periods import by_file_year, in_years, last_closed_year
-from erario.jobs.outputs import Outputs
-from erario.jobs.running import isolating_failures, reported, side_by_side, unlisted, year_loads
+from erario.jobs.running import isolating_failures, reported, unlisted, year_loads
 from erario.operators.control import control_rows, control_table
 from erario.outcomes import Status, YearOutcome, raise_errors
+from erario.outputs import Outputs
 from erario.plans.history import archived_years, pending_years
 from erario.presets import ENERGY_SECTOR, PENSION_OFFICE, AgencyFocus, SectorFocus
 from erario.reports import focus

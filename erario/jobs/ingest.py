@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from erario.jobs.outputs import Outputs
+from erario.outputs import Outputs
 from erario.schemas import LEDGER_COLUMNS, schema_of
 from erario.sinks.tables import Table
 from erario.sources.catalog import read_table
@@ -39,7 +39,8 @@ class IngestedLedger:
             "record": F.when(is_bad, F.col("record")),
         }
         records = conformed_records(files).withColumns(sorted_out).to(_SCHEMA)
-        records.write.mode("overwrite").partitionBy(_AREA, "ano_eje").parquet(self.path)
+        writer = records.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(_AREA, "ano_eje").parquet(self.path)
 
     def records(self) -> DataFrame:
         """Every stored record; the bad ones have a `PROBLEM`."""

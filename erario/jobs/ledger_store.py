@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.money import as_doubles, totals
 from erario.functions.periods import in_years
-from erario.jobs.outputs import Outputs
+from erario.outputs import Outputs
 from erario.sinks.load_log import LEDGER_JOB, Load, loaded_versions
 from erario.sources.catalog import read_table
 from erario.sources.manifest import Source, year_sources

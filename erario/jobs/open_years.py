@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from erario.concurrency import side_by_side
 from erario.errors import SourceError
 from erario.folders import write_text
 from erario.functions.money import as_doubles
-from erario.jobs.outputs import Outputs
-from erario.jobs.running import side_by_side
 from erario.operators.control import control_rows
+from erario.outputs import Outputs
 from erario.plans.open_years import plan_open_years
 from erario.presets import ENERGY_SECTOR, PENSION_OFFICE, AgencyFocus, SectorFocus
 from erario.reports import focus

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from erario.functions.money import as_doubles, or_zero, totals_or_zero
 from erario.functions.periods import in_years
-from erario.jobs.outputs import Outputs
 from erario.operators.reuse import cached
+from erario.outputs import Outputs
 from erario.schemas import MONEY_TOTAL, schema_of
 from erario.sinks.tables import PartitionedTable
 from erario.sources.catalog import read_table

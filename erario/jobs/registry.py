@@ -11,10 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.jobs.outputs import Outputs
-from erario.jobs.running import as_they_finish, guarded, isolating_failures, side_by_side
+from erario.concurrency import as_they_finish, side_by_side
+from erario.jobs.running import guarded, isolating_failures
 from erario.operators.control import control_rows, control_table
 from erario.operators.reuse import materialized
+from erario.outputs import Outputs
 from erario.plans.registry import plan_registry
 from erario.presets import COHORT_ENTITIES, CURRENT_YEAR
 from erario.reports.cohort import fingerprint, ledger_cohort

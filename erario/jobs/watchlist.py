@@ -3,21 +3,23 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from erario.concurrency import side_by_side
+from erario.folders import new_folder
 from erario.functions.money import as_doubles
 from erario.functions.periods import by_file_year
-from erario.jobs.outputs import Outputs
-from erario.jobs.running import isolating_failures, reported, side_by_side, unlisted
-from erario.operators.reuse import materialized
+from erario.jobs.running import isolating_failures, reported, unlisted
 from erario.outcomes import Status, YearOutcome, raise_errors
+from erario.outputs import Outputs
 from erario.presets import CURRENT_YEAR, DONATIONS_AND_TRANSFERS, UNKNOWN_STAMP, WATCHLIST_YEARS
 from erario.reports import watchlist as reports
 from erario.schemas import FILE_YEAR, LEDGER_AMOUNTS, STAMP, schema_of
 from erario.sinks.csv_snapshot import CsvSnapshot
+from erario.sinks.tables import PartitionedTable
 from erario.sources.catalog import read_table
 from erario.sources.csv_files import CsvTable
 from erario.sources.manifest import Source, daily_only, daily_source_name, year_sources
@@ -25,9 +27,12 @@ from erario.sources.yearly import LedgerFiles, LedgerTable, YearlyLedger
 
 logger = logging.getLogger(__name__)
 
-# Without any one of these columns, lines would merge or their months would count as lines.
+# A file that lacks one of these has another layout, in which lines cannot be told apart safely.
 _REQUIRED_COLUMNS = (*reports.DIMENSIONS, "mes_eje", *LEDGER_AMOUNTS)
 
+_STAMPED_SCHEMA = StructType([*reports.EXECUTION_SCHEMA, *schema_of(STAMP)])
+_BY_YEAR_SCHEMA = StructType([*schema_of(FILE_YEAR), *reports.EXECUTION_SCHEMA])
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -53,14 +58,12 @@ class WatchlistExecution:
         """Publish an open year from its daily source, with that source's stamp."""
         unlisted_source = {year: Source(daily_source_name(year), None, None)}
         sources = year_sources(daily_only(self.manifest), [year]) or unlisted_source
-        schema = StructType([*reports.EXECUTION_SCHEMA, *schema_of(STAMP)])
-        return self._publish(f"watchlist_{year}", [year], sources, schema)
+        return self._publish(f"watchlist_{year}", [year], sources, _STAMPED_SCHEMA)
 
     def backfill(self, years: Sequence[int]) -> Publication:
         """Publish closed years as one result, leaving out those that fail."""
-        schema = StructType([*schema_of(FILE_YEAR), *reports.EXECUTION_SCHEMA])
         name = f"watchlist_{min(years)}_{max(years)}"
-        return self._publish(name, years, year_sources(self.manifest, years), schema)
+        return self._publish(name, years, year_sources(self.manifest, years), _BY_YEAR_SCHEMA)
 
     def _publish(
         self, name: str, years: Sequence[int], sources: Mapping[int, Source], schema: StructType
@@ -68,31 +71,32 @@ class WatchlistExecution:
         """Replace the snapshots, unless every year fails: then the last good result stays."""
         execution = self.outputs.snapshot(name, schema)
         unmatched = self.outputs.snapshot(f"{name}_unmatched", schema_of("code"))
-        parts: list[DataFrame] = []
+        spark = self.outputs.spark
+        computed = PartitionedTable(spark, new_folder(spark, name), _BY_YEAR_SCHEMA, FILE_YEAR)
         audit, outcomes = side_by_side(
-            self.outputs.spark,
+            spark,
             lambda: reports.audit(self.watchlist).first(),
-            lambda: isolating_failures(partial(self._compute, parts=parts), sources),
+            lambda: isolating_failures(partial(self._compute, into=computed), sources),
         )
         logger.info("the watch-list has %d rows, %d without a code, and %d codes", *audit)
-        if parts:
+
+        if not all(outcome.failed for outcome in outcomes):
             stamps = {year: source.stamp or UNKNOWN_STAMP for year, source in sources.items()}
-            rows = reduce(DataFrame.unionByName, parts).withColumn(STAMP, by_file_year(stamps))
+            rows = computed.read().withColumn(STAMP, by_file_year(stamps))
             side_by_side(
-                self.outputs.spark,
+                spark,
                 lambda: execution.overwrite(rows),
                 lambda: unmatched.overwrite(reports.codes_without_execution(self.watchlist, rows)),
             )
         outcomes = reported(name, outcomes + unlisted(years, sources))
         return Publication(execution, unmatched, outcomes, audit)
 
-    def _compute(self, sources: Mapping[int, Source], parts: list[DataFrame]) -> list[YearOutcome]:
-        """Add the readable years' rows to `parts`, computed in full before anything is replaced."""
+    def _compute(self, sources: Mapping[int, Source], into: PartitionedTable) -> list[YearOutcome]:
+        """Compute the years in full, so that a failure shows before any snapshot is replaced."""
         keep = reports.is_funded_by(self.item)
         with self.ledger.load(sources, keep, _REQUIRED_COLUMNS) as loaded:
-            if loaded.years:
-                rows = reports.execution(loaded.rows, self.watchlist, self.item, [FILE_YEAR])
-                parts.append(materialized(rows, "watchlist"))
+            rows = reports.execution(loaded.rows, self.watchlist, self.item, [FILE_YEAR])
+            into.replace_partitions(rows)
         return loaded.failures + [YearOutcome(year, Status.LOADED) for year in loaded.years]
 
 

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.text import is_filled_in, trimmed, word_set
-from erario.jobs.outputs import Outputs
 from erario.operators.control import control_table
 from erario.operators.reuse import materialized
+from erario.outputs import Outputs
 from erario.sources.catalog import read_table
 from erario.sources.usable import registry_rows
 

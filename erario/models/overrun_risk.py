@@ -20,7 +20,6 @@ from erario.sources.usable import registry_rows
 
 _TRAITS = ("nivel", "sector", "funcion", "tipo_inversion", "des_modalidad", "departamento")
 _HASHED_FEATURES = 2**14
-_RIDGE = 0.01
 
 
 def _projects(detail: DataFrame) -> DataFrame:
@@ -55,7 +54,8 @@ def overrun_risk(detail: DataFrame, first_scored_year: int = 2024) -> DataFrame:
 
     examples = earlier.select("cui", "features", F.col("overran").cast("double").alias("label"))
     with training_set(examples, ["cui"], size) as training:
-        model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(training)
+        # A standard normal prior on every weight, so that a rare value cannot earn a large one.
+        model = LogisticRegression(regParam=1 / size, standardization=False, tol=1e-4).fit(training)
     risk = F.round(vector_to_array(F.col("probability"))[1], STABLE_DIGITS)
     return model.transform(recent).select("cui", "overran", risk.alias("risk"))
 

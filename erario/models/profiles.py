@@ -1,24 +1,26 @@
 """Executing units grouped by the shape of their spending: even, early, a year-end rush."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.concurrency import side_by_side
 from erario.functions.money import or_zero, ratio, totals
 from erario.functions.periods import MONTHS, all_months, is_calendar_month
-from erario.jobs.outputs import Outputs
-from erario.models.training import training_set
+from erario.models.training import STABLE_DIGITS, training_set
 from erario.operators.control import broadcast_control
 from erario.operators.reuse import materialized
+from erario.outputs import Outputs
 from erario.presets import CURRENT_YEAR
 from erario.sources.catalog import read_table
 from erario.sources.usable import unit_rows
 
 _KEYS = ("sec_ejec", "ano_eje")
-_SEED = 7
+_STARTS = 3
 _MAX_ITERATIONS = 50
 
 # Training stops once no cluster's mean profile moves by more than this share of a year's spending.
@@ -51,17 +53,31 @@ def spending_profiles(ledger: DataFrame, last_year: int = CURRENT_YEAR) -> DataF
     )
 
 
+def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    k_means = KMeans(
+        k=clusters,
+        seed=seed,
+        maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
+        # Enough steps to find a start for every cluster, even if each step finds only one.
+        initSteps=clusters - 1,
+        # The block solver fails when there are fewer distinct points than clusters.
+        solver="row",
+    )
+    return k_means.fit(points)
+
+
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Add each profile's `cluster_no`, found by k-means."""
+    """Add each profile's `cluster_no`, from the tightest of a few starts of k-means."""
     size = profiles.count()
     if not size:
         return profiles.withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    # The block solver fails when there are fewer distinct points than clusters.
-    k_means = KMeans(k=clusters, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, solver="row")
     with training_set(points, _KEYS, size) as training:
-        model = k_means.fit(training)
-    return model.transform(points).withColumnRenamed("prediction", "cluster_no").drop("features")
+        starts = (partial(_fit, training, clusters, seed) for seed in range(_STARTS))
+        models = side_by_side(profiles.sparkSession, *starts)
+    best = min(models, key=lambda model: round(model.summary.trainingCost / size, STABLE_DIGITS))
+    return best.transform(points).withColumnRenamed("prediction", "cluster_no").drop("features")
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> Clustering:

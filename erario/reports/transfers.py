@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType
 from erario.functions.codes import has_code
 from erario.functions.conditions import all_of
 from erario.functions.labels import classifier_path, label, spending_class_label
-from erario.functions.money import as_doubles, sum_or_zero, totals, totals_or_zero
+from erario.functions.money import as_doubles, sum_or_zero, totals
 from erario.functions.periods import in_years, month_name
 from erario.functions.text import is_when_trimmed, trimmed
 from erario.operators.control import year_table
@@ -93,15 +93,12 @@ def in_reading_order(report: DataFrame) -> DataFrame:
     return report.orderBy(*map(F.asc_nulls_last, keys))
 
 
-def region_totals(
-    ledger: DataFrame, agreement: TransferAgreement = REGIONAL_ENERGY_GRANT
-) -> DataFrame:
-    """Each region's budget and spending of the transfer, numbered by budget within its year."""
+def region_totals(report: DataFrame) -> DataFrame:
+    """Each region's budget and spending in a transfer report, numbered by budget within a year."""
     by_budget = Window.partitionBy("ano_eje").orderBy(F.desc("pim"), F.asc_nulls_last("gore"))
     return (
-        ledger.where(is_transfer(agreement))
-        .groupBy("ano_eje", label("pliego").alias("gore"))
-        .agg(*totals_or_zero("pim", "devengado"))
+        report.groupBy("ano_eje", "gore")
+        .agg(*(sum_or_zero(measure).alias(measure) for measure in ("pim", "devengado")))
         .withColumn("budget_position", F.row_number().over(by_budget))
     )
 
@@ -126,7 +123,11 @@ def transfer_region_totals(
     spark: SparkSession, data_dir: str, years: Iterable[int] = REPORTED_YEARS
 ) -> DataFrame:
     """The regions ranked by their budget for the earmarked transfer, year by year."""
-    return as_doubles(region_totals(read_table(spark, data_dir, "ledger").where(in_years(years))))
+    ledger = read_table(spark, data_dir, "ledger")
+    rows = ledger.where(in_years(years) & is_transfer(REGIONAL_ENERGY_GRANT))
+    # Ledger rows under the report's names add up to the same, without its wide grouping.
+    renamed = rows.withColumnsRenamed({amount: measure for measure, amount in MEASURES.items()})
+    return as_doubles(region_totals(renamed.withColumn("gore", label("pliego"))))
 
 
 def transfer_control_totals(

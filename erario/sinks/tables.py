@@ -12,6 +12,7 @@ from erario.folders import entries, path_exists, read_text, write_text
 from erario.operators.control import control_rows, control_table
 from erario.operators.reuse import cached
 
+_OVERWRITE_MODE = "partitionOverwriteMode"
 _STAGED, _DELIVERED = "staged", "delivered"
 
 
@@ -43,7 +44,7 @@ class Table:
         self._writer(rows).parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.to(self.schema).write.mode("overwrite")
+        return rows.to(self.schema).write.mode("overwrite").option(_OVERWRITE_MODE, "static")
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ class PartitionedTable(Table):
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into and keep all others."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._writer(rows).option(_OVERWRITE_MODE, "dynamic").parquet(self.path)
 
     def empty_partition(self, partition: int) -> None:
         """Leave a partition without rows, which `replace_partitions` cannot do."""

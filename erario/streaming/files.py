@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType
 
 from erario.functions.money import as_doubles
 from erario.jobs.ingest import IngestedLedger
-from erario.jobs.outputs import Outputs
+from erario.outputs import Outputs
 from erario.schemas import MEASURES, schema_of
 from erario.sinks.tables import PartitionedTable
 from erario.sources.catalog import stream_table

@@ -12,8 +12,8 @@ from pyspark.sql.types import BinaryType, LongType
 from erario.functions.conditions import each_met
 from erario.functions.money import as_doubles, totals
 from erario.functions.text import trimmed
-from erario.jobs.outputs import Outputs
 from erario.operators.reuse import cached
+from erario.outputs import Outputs
 from erario.presets import DONATIONS_AND_TRANSFERS, REGIONAL_ENERGY_GRANT, TransferAgreement
 from erario.reports.budget_lines import line_figures, line_id, summed_lines
 from erario.reports.focus import is_national

@@ -11,8 +11,8 @@ from pyspark.sql.types import LongType
 
 from erario.functions.money import as_doubles, totals
 from erario.functions.periods import in_years, stamp
-from erario.jobs.outputs import Outputs
 from erario.operators.reuse import cached
+from erario.outputs import Outputs
 from erario.schemas import schema_of
 from erario.sinks.tables import PartitionedTable
 from erario.sources.catalog import stream_table

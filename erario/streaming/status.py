@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, LongType, TimestampNTZType
 
-from erario.jobs.outputs import Outputs
+from erario.outputs import Outputs
 from erario.schemas import schema_of
 from erario.sinks.tables import PartitionedTable
 from erario.sources.catalog import stream_table

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from erario.jobs.outputs import Outputs
+from erario.outputs import Outputs
 from erario.session import build_session
 from tests.support.damage import write_damaged_tables
 
