@@ -1,9 +1,11 @@
 """The keys on which the ledger, the registry and the watch-list meet."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from erario.functions.text import FLOAT_SUFFIX, is_when_trimmed, matched, non_blank, zero_stripped
+from erario.functions.text import FLOAT_SUFFIX, is_when_trimmed, matched, matches, non_blank
 
 PROJECT_TYPE = "PROYECTO"
 PROJECT_CODE_PATTERN = "[0-9]{7}"
@@ -38,4 +40,4 @@ def spreadsheet_code(cell: Column) -> Column:
 
 def has_code(column: str, code: str) -> Column:
     """Whether the column holds the code, ignoring padding and leading zeros. Never null."""
-    return F.equal_null(zero_stripped(column), F.lit(code.lstrip("0")))
+    return matches(column, "0*" + re.escape(code.lstrip("0")))

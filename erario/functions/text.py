@@ -15,12 +15,15 @@ SPACES = "".join(map(chr, [0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0
 FLOAT_SUFFIX = r"\.0+"
 
 
-def trimmed(column: str) -> Column:
-    """The column's text without leading and trailing spaces, no-break spaces included."""
+def _trimming(column: str) -> str:
     # ASCII text can only hold plain spaces, and those are trimmed many times faster.
     text = f"`{column}`"
-    is_ascii = f"length({text}) = octet_length({text})"
-    return F.expr(f"if({is_ascii}, trim({text}), btrim({text}, '{SPACES}'))")
+    return f"if(length({text}) = octet_length({text}), trim({text}), btrim({text}, '{SPACES}'))"
+
+
+def trimmed(column: str) -> Column:
+    """The column's text without leading and trailing spaces, no-break spaces included."""
+    return F.expr(_trimming(column))
 
 
 def is_when_trimmed(column: str, text: str) -> Column:
@@ -30,17 +33,30 @@ def is_when_trimmed(column: str, text: str) -> Column:
 
 def non_blank(column: str) -> Column:
     """The trimmed text, or null if nothing is left."""
-    return F.nullif(trimmed(column), F.lit(""))
+    return F.expr(f"nullif({_trimming(column)}, '')")
 
 
 def zero_stripped(column: str) -> Column:
     """The code without padding and leading zeros, or null if nothing is left."""
-    return F.nullif(F.ltrim(trimmed(column), F.lit("0")), F.lit(""))
+    return F.expr(f"nullif(trim(LEADING '0' FROM {_trimming(column)}), '')")
+
+
+def _has(text: ColumnOrName, pattern: str) -> Column:
+    return F.coalesce(F.regexp_like(text, F.lit(pattern)), F.lit(False))
+
+
+def _padded(pattern: str) -> str:
+    return rf"\A\p{{Zs}}*+(?:{pattern})\p{{Zs}}*+\z"
 
 
 def is_filled_in(text: ColumnOrName) -> Column:
     """Whether the text holds anything but spaces. Never null."""
-    return F.coalesce(F.regexp_like(text, F.lit(r"\P{Zs}")), F.lit(False))
+    return _has(text, r"\P{Zs}")
+
+
+def matches(text: ColumnOrName, pattern: str) -> Column:
+    """Whether all of the trimmed text matches the pattern. Never null."""
+    return _has(text, _padded(pattern))
 
 
 def matched(text: ColumnOrName, pattern: str, suffix: str = "") -> Column:
@@ -48,7 +64,7 @@ def matched(text: ColumnOrName, pattern: str, suffix: str = "") -> Column:
 
     What matches `suffix` may follow, and is left out.
     """
-    padded = rf"\A\p{{Zs}}*+({pattern})(?:{suffix})?\p{{Zs}}*+\z"
+    padded = _padded(f"({pattern})(?:{suffix})?")
     # Unlike `regexp_substr`, this runs the pattern only once.
     return F.get(F.regexp_extract_all(text, F.lit(padded), 1), 0)
 

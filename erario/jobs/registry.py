@@ -56,6 +56,11 @@ class DatasetOutcome:
     stamp: str = ""
     reason: str = ""
 
+    def __str__(self) -> str:
+        counts = f"{self.kept_rows} rows, {self.distinct_keys} keys"
+        detail = counts if self.outcome == OK else self.reason
+        return f"{self.dataset}: {self.outcome}" + (f" ({detail})" if detail else "")
+
 
 def all_failed(outcomes: Collection[DatasetOutcome]) -> bool:
     """Whether a run as a whole has failed: it stopped at once, or every dataset failed."""
@@ -130,7 +135,8 @@ class _Run:
         ]
         self.outputs.log.record(REGISTRY_JOB, loads, self.run_id)
         for result in results:
-            logger.log(logging.ERROR if result.outcome == ERROR else logging.INFO, "%s", result)
+            level = logging.ERROR if result.outcome == ERROR else logging.INFO
+            logger.log(level, "%s %s", REGISTRY_JOB, result)
         return results
 
 

@@ -34,9 +34,9 @@ def best_matches(queries: DataFrame, targets: DataFrame, threshold: Fraction) ->
         ),
         can_be_shared=F.bool_or(is_query) & F.bool_or(~is_query),
     )
-    shape = ("shape", "size", "words")
-    left = sets.where(is_query).select(*shape).distinct().withColumnRenamed("shape", "left")
-    right = sets.where(~is_query).groupBy("size", "words").agg(F.min("id").alias("right"))
+    shapes = _one_per_shape(sets)
+    left = shapes.where(is_query).withColumnRenamed("shape", "left")
+    right = shapes.where(~is_query).withColumnRenamed("id", "right")
     best = F.min(F.struct(-F.col("similarity"), F.col("right").alias("match"), "similarity"))
     found = _join(left, right, threshold).groupBy(F.col("left").alias("shape"))
     matched = sets.where(is_query).join(found.agg(best.alias("best")), "shape")
@@ -49,7 +49,7 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     Sets are paired up only in the last step, where every pair is a row of the result.
     """
     sets = _shaped(sets.select("id", "words"), can_be_shared=F.count("*") > 1)
-    shapes = sets.select("shape", "size", "words").distinct()
+    shapes = _one_per_shape(sets)
     left, right = (shapes.withColumnRenamed("shape", side) for side in ("left", "right"))
     similar_shapes = _join(left, right, threshold, F.col("left") <= F.col("right"))
 
@@ -75,6 +75,12 @@ def _shaped(sets: DataFrame, can_be_shared: Column) -> DataFrame:
     return materialized(ordered.withColumn("shape", shape), "word-sets")
 
 
+def _one_per_shape(sets: DataFrame) -> DataFrame:
+    """Of the sets that are alike in everything else, the one with the smallest `id`."""
+    alike = sets.groupBy(*sets.drop("id").columns)
+    return materialized(alike.agg(F.min("id").alias("id")), "word-shapes")
+
+
 def _size_class(size: Column) -> Column:
     """The size cut down to its four leading bits, so a long set has few partner classes too."""
     step = F.pow(2, F.greatest(F.length(F.bin(size)) - 4, F.lit(0))).cast("long")

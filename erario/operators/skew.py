@@ -30,6 +30,8 @@ def salted_join(
     sliced = left.join(hot, list(keys), "left").withColumn("salt", own_slice).drop("slices")
     copied = right.join(hot, list(keys), "left").withColumn("salt", every_slice).drop("slices")
 
-    # A stated number of tasks keeps adaptive execution from merging the small slices again.
+    # A stated number of tasks keeps adaptive execution from merging the small slices again, and
+    # the hint keeps Spark from broadcasting copies that it has not counted.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sliced.repartition(tasks, *keys, "salt").join(copied, [*keys, "salt"]).drop("salt")
+    salted = [*keys, "salt"]
+    return sliced.repartition(tasks, *salted).join(copied.hint("merge"), salted).drop("salt")

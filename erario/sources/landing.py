@@ -59,13 +59,18 @@ class _MixedFiles:
 class LandingFolder:
     """The `CsvFiles` under `path`. A file over `max_whole_bytes` is read by many tasks.
 
-    A file's `file_id` is a hash of its path within the folder. Spark does not see empty files.
+    A file's `file_id` is a hash of its path within the folder, which `listing` leads back to. Spark
+    does not see empty files.
     """
 
     spark: SparkSession
     path: str
     max_whole_bytes: int = 64 * 2**20
 
+    def listing(self) -> DataFrame:
+        """A row per file: `file_id`, `source_name`, `path`, `length` and `modificationTime`."""
+        return self._files(self._paths()).drop("content")
+
     def manifest(self) -> DataFrame:
         """The manifest of the ledger and registry sources here, versioned by modification time."""
         name = F.col("source_name")
@@ -76,7 +81,7 @@ class LandingFolder:
         dataset = F.coalesce(*datasets)
         seconds = F.unix_seconds(F.max("modificationTime"))
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        sources = self._files(self._paths()).groupBy("source_name")
+        sources = self.listing().groupBy("source_name")
         return sources.agg(
             F.coalesce(dataset, year).alias("load_unit"),
             F.coalesce(*priorities, F.when(dataset.isNotNull(), 1)).alias("priority"),
