@@ -21,17 +21,21 @@ def name_suggestions(
     """
     entries = watchlist_entries(watchlist)
     uncoded = entries.where(F.isnull("code") & is_filled_in("actividad")).drop("code").distinct()
-    descriptions = uncoded.select("actividad", word_set("actividad")).toDF("id", "words")
-
-    # A project can have several names, so each is identified by the code followed by the name.
-    named = registry_rows(detail).select("cui", "nombre_inversion").dropna().distinct()
-    names = named.select(F.concat_ws(" ", *named.columns), word_set("nombre_inversion"))
+    descriptions = uncoded.withColumns(
+        {"id": F.sha2("actividad", 256), "words": word_set("actividad")}
+    )
 
-    matches = best_matches(descriptions, names.toDF("id", "words"), threshold)
-    return uncoded.join(matches, F.col("actividad") == F.col("id"), "left").select(
-        "actividad", F.substring_index("match", " ", 1).alias("cui"), "similarity"
+    # A project can have several names. Their ids start with its code, so ties follow the code.
+    name = "nombre_inversion"
+    named = registry_rows(detail).select("cui", name).dropna().distinct()
+    names = named.withColumns(
+        {"id": F.concat_ws(" ", "cui", F.sha2(name, 256)), "words": word_set(name)}
     )
 
+    suggested = descriptions.join(best_matches(descriptions, names, threshold), "id", "left")
+    cui = F.substring_index("match", " ", 1)
+    return suggested.select("actividad", cui.alias("cui"), "similarity")
+
 
 def duplicate_candidates(detail: DataFrame, threshold: Fraction = Fraction("0.8")) -> DataFrame:
     """Every pair of projects, `cui_a` < `cui_b`, whose names are at least this similar.

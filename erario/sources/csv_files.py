@@ -1,7 +1,7 @@
 """Landed CSV files, each read under its own header and in its own character set."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from erario.functions import csv_text
 from erario.operators.reuse import with_computed
 
+_RECORDS_PER_BLOCK = 1000
+
 
 class CsvFiles(Protocol):
     """A delivery of CSV files, in which a source comes as one file or as many."""
@@ -42,13 +44,19 @@ def landed_sizes(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CsvTable:
-    """`CsvFiles` held in a table with a row per file: `file_id`, `source_name`, `csv_bytes`."""
+    """`CsvFiles` held in a table with a row per file: `file_id`, `source_name`, `csv_bytes`.
+
+    Files are parsed in parallel where they are read. Only the records of a file that is longer
+    than `max_task_bytes` are shuffled, to be shared among many tasks. None spares the pass that
+    looks for such files.
+    """
 
     files: DataFrame
+    max_task_bytes: int | None = 16 * 2**20
 
     def of_sources(self, source_names: Collection[str]) -> "CsvTable":
         """Only the files of these sources."""
-        return CsvTable(self.files.where(F.col("source_name").isin(list(source_names))))
+        return replace(self, files=self.files.where(F.col("source_name").isin(list(source_names))))
 
     def headers(self) -> DataFrame:
         """A row per file, as `CsvFiles.headers` describes."""
@@ -56,9 +64,19 @@ class CsvTable:
 
     def records(self, **per_file: Column) -> DataFrame:
         """A row per record, as `CsvFiles.records` describes."""
-        numbered = F.posexplode(csv_text.split_records(F.col("text"))).alias("record_no", "record")
-        records = _opened(_on_all_cores(self.files)).withColumns(per_file).select("*", numbered)
-        return with_fields(records.drop("text").where(F.col("record_no") > 0))
+        is_long = F.octet_length("csv_bytes") > self.max_task_bytes
+        if self.max_task_bytes is None or not self.files.where(is_long).count():
+            return with_fields(_records(_on_all_cores(self.files), per_file))
+        short = _records(_on_all_cores(self.files.where(~is_long)), per_file)
+        long = _records(self.files.where(is_long), per_file)
+        shared = long.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_BLOCK))
+        return with_fields(short.unionByName(shared))
+
+
+def _records(files: DataFrame, per_file: dict[str, Column]) -> DataFrame:
+    numbered = F.posexplode(csv_text.split_records(F.col("text"))).alias("record_no", "record")
+    records = _opened(files).withColumns(per_file).select("*", numbered)
+    return records.drop("text").where(F.col("record_no") > 0)
 
 
 def _opened(files: DataFrame) -> DataFrame:

@@ -132,7 +132,7 @@ class LandingFolder:
     def _open(self, paths: list[str]) -> CsvFiles:
         files = self._files(paths)
         is_large = F.col("length") > self.max_whole_bytes
-        small = CsvTable(_as_table(files.where(~is_large)))
+        small = CsvTable(_as_table(files.where(~is_large)), max_task_bytes=None)
         large_count = files.where(is_large).count()
         if not large_count:
             return small

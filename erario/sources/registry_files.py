@@ -31,13 +31,16 @@ def key_position() -> Column:
 
 def column_keys() -> Column:
     """What identifies each column of a `header` across files: `NAME#1`, or `NAME#2` if repeated."""
-    names = comparable_header()
 
-    def key(name: Column, position: Column) -> Column:
-        so_far = F.slice(names, 1, position + 1)
-        return F.concat_ws("#", name, position + 1 - F.size(F.array_remove(so_far, name)))
+    def key(names: Column, name: Column, position: Column) -> Column:
+        others_so_far = F.size(F.array_remove(F.slice(names, 1, position + 1), name))
+        return F.concat_ws("#", name, position + 1 - others_so_far)
 
-    return F.transform(names, key)
+    def keys(names: Column) -> Column:
+        return F.transform(names, lambda name, position: key(names, name, position))
+
+    # As the argument of a function, the header is cleaned once rather than once for each name.
+    return F.transform(F.array(comparable_header()), keys)[0]
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,14 @@
 """Running a stream over whatever has arrived, and resuming it from its checkpoint next time."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+# PySpark sets up its callbacks at the first `foreachBatch`, which two threads must not do at once.
+_CALLBACK_SETUP = Lock()
+
 
 def checkpointed(rows: DataFrame, table_path: str) -> DataStreamWriter:
     """A writer whose progress and state are kept beside the table that it maintains."""
@@ -18,7 +22,8 @@ def on_each_change(
 
     The last batch is handed over again after a stop, so `apply` must be safe to repeat.
     """
-    return checkpointed(rows, table_path).outputMode("update").foreachBatch(apply)
+    with _CALLBACK_SETUP:
+        return checkpointed(rows, table_path).outputMode("update").foreachBatch(apply)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
