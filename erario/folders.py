@@ -44,11 +44,16 @@ def entries(spark: SparkSession, folder: str) -> Iterator[str]:
         yield from (name for name in found if not name.startswith(("_", ".")))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make the file at the path hold this short text."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make the file at the path hold this small content."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make the file at the path hold this short text."""
+    write_bytes(spark, path, text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

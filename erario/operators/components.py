@@ -7,59 +7,64 @@ many of them is no burden, and a task follows its edges as far as they lead, whi
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.operators.reuse import materialized
-
-_TICKET_LENGTH = 8
+from erario.operators.skew import lookup_join
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = 250_000) -> DataFrame:
     """The `component`, named after one of its nodes, of each `node` at an end of an edge.
 
-    `edges` has two non-null text columns.
+    `edges` has two non-null columns of one type, text or whole numbers. The first pass is shared
+    among all cores, and later ones among as many tasks as the edges that are left need.
     """
+    join = partial(lookup_join, max_broadcast_rows=edges_per_task, rows_per_slice=edges_per_task)
     edges = materialized(edges.toDF("a", "b").distinct(), "edges")
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(edges.count() / edges_per_task))
     merges: list[DataFrame] = []
-    while True:
-        tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        merges.append(materialized(_merge_nodes(edges, tasks, seed=len(merges)), "merges"))
+    while tasks:
+        dealt = deal_edges(edges, tasks, seed=len(merges))
+        merges.append(materialized(_merge_nodes(dealt), "merges"))
         if tasks == 1:
             break
-        edges = materialized(_contract(edges, merges[-1]), "edges")
+        edges = materialized(_contract(edges, merges[-1], join), "edges")
+        tasks = math.ceil(edges.count() / edges_per_task)
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        later = labels.toDF("component", "merged_into")
-        labels = earlier.join(later, "component", "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
+        merged = join(earlier, labels.toDF("component", "merged_into"), ["component"], "left")
+        component = F.coalesce("merged_into", "component").alias("component")
+        labels = materialized(merged.select("node", component), "components")
     return labels
 
 
-def _merge_nodes(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """For each node, the first in a random order of those that some one task connects it to."""
+def deal_edges(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """The edges `a`, `b` spread evenly over tasks, with each end's place in a random order."""
+    tickets = {f"ticket_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    return edges.withColumns(tickets).repartition(tasks, *tickets)
 
-    def with_ticket(node: str) -> Column:
-        ticket = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), node)), 1, _TICKET_LENGTH)
-        return F.concat(ticket, node).alias(node)
 
-    def without_ticket(node: Column) -> Column:
-        return F.substr(node, F.lit(_TICKET_LENGTH + 1))
+def _merge_nodes(dealt: DataFrame) -> DataFrame:
+    """For each node, the first in the random order of those that some one task connects it to."""
 
     # Nested so that it is shipped whole, and executors need not have this package installed.
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (own := list(batches)):
             return
         table = pa.Table.from_batches(own)
-        nodes = pc.unique(pa.chunked_array(table["a"].chunks + table["b"].chunks)).sort()
-        ends = np.stack([pc.index_in(table[end], nodes).to_numpy() for end in ("a", "b")])
+        sides = (pa.table({"node": table[end], "ticket": table[f"ticket_{end}"]}) for end in "ab")
+        nodes = pa.concat_tables(sides).group_by(["node", "ticket"]).aggregate([])
+        nodes = nodes.sort_by([("ticket", "ascending"), ("node", "ascending")])
+        ends = np.stack([pc.index_in(table[end], nodes["node"]).to_numpy() for end in "ab"])
         first = np.arange(len(nodes))
         while ends.size:
             np.minimum.at(first, ends.max(axis=0), ends.min(axis=0))
@@ -67,24 +72,24 @@ def _merge_nodes(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
                 first = first[first]
             ends = first[ends]
             ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes, "first": nodes.take(first)})
+        firsts = nodes.take(first).rename_columns(["first", "ticket"])
+        yield from firsts.append_column("node", nodes["node"]).to_batches()
 
+    node_type = dealt.schema["a"].dataType.simpleString()
     return (
-        edges.repartition(tasks, with_ticket("a"), with_ticket("b"))
-        .select(with_ticket("a"), with_ticket("b"))
-        .mapInArrow(link, "node string, first string")
-        .groupBy(without_ticket(F.col("node")).alias("node"))
-        .agg(without_ticket(F.min("first")).alias("component"))
+        dealt.mapInArrow(link, f"first {node_type}, ticket long, node {node_type}")
+        .groupBy("node")
+        .agg(F.min(F.struct("ticket", "first"))["first"].alias("component"))
     )
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """The distinct edges that still join different nodes once the merges are made."""
+    for end in ("a", "b"):
+        edges = join(edges, merges.toDF(end, f"merged_{end}"), [end])
     ends = ("merged_a", "merged_b")
     return (
-        edges.join(merges.toDF("a", "merged_a"), "a")
-        .join(merges.toDF("b", "merged_b"), "b")
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .where(F.col("a") != F.col("b"))
         .distinct()
     )

@@ -1,21 +1,29 @@
-"""A join that spreads each hot key over many tasks."""
+"""Joins that spread each hot key over many tasks."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+ROWS_PER_SLICE = 100_000
+
 # Bounds the broadcast. A key beyond this many of the hottest is joined whole, with the same result.
 _MAX_HOT_KEYS = 100_000
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_slice: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    rows_per_slice: int = ROWS_PER_SLICE,
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner join in which a key's left rows are cut into slices that each meet its right rows.
+    """A join in which a key's left rows are cut into slices that each meet its right rows.
 
-    Adaptive execution splits only partitions whose input is large. This also spreads a key whose
-    output is large, and one that is joined to an aggregate, where Spark cannot split.
+    `how` is inner, left, semi or anti. Adaptive execution splits only partitions whose input is
+    large. This also spreads a key whose output is large, and one that is joined to an aggregate,
+    where Spark cannot split.
     """
     hot = F.broadcast(
         left.groupBy(*keys)
@@ -34,4 +42,26 @@ def salted_join(
     # the hint keeps Spark from broadcasting copies that it has not counted.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = [*keys, "salt"]
-    return sliced.repartition(tasks, *salted).join(copied.hint("merge"), salted).drop("salt")
+    return sliced.repartition(tasks, *salted).join(copied.hint("merge"), salted, how).drop("salt")
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Narrow rows, marked to be broadcast if a count shows them to be few."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def lookup_join(
+    left: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """Join rows whose keys may be hot to a narrow table that is cheap to count.
+
+    The table is broadcast while it is small. Beyond that the join is salted.
+    """
+    if lookup.count() <= max_broadcast_rows:
+        return left.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(left, lookup, keys, rows_per_slice, how)

@@ -7,13 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import erario
+_PACKAGES = ("analytics", "jobs", "models", "plans", "quality", "reports", "streaming")
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function that needs only `spark` and `data_dir`, by name."""
-    found = pkgutil.walk_packages(erario.__path__, f"{erario.__name__}.")
-    modules = [importlib.import_module(module.name) for module in found]
+    """Every budget and project function that needs only `spark` and `data_dir`, by name."""
+    packages = [importlib.import_module(f"erario.{name}") for name in _PACKAGES]
+    modules = [
+        importlib.import_module(module.name)
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
     return {
         name: function
         for module in modules
