@@ -96,3 +96,9 @@ def with_quality_verdicts(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             "kept": ~base_failed & rejected_by.isNull(),
         }
     )
+
+
+def keep_by_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that `with_quality_verdicts` keeps, with exactly the columns that they came with."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return with_quality_verdicts(rows, rules).where("kept").select("row.*")

@@ -1,16 +1,37 @@
 """The corpus operators as named queries: functions of a session and a folder of input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.llm.arrays import little_endian
+from erario.llm.block_max_search import build_block_index, quantize, search_top_k
 from erario.llm.byte_pairs import with_decoded, with_token_ids
+from erario.llm.license_scans import with_licenses
+from erario.llm.ngram_jaccard import JaccardJoin
+from erario.llm.packing import cut_pieces, pack_pieces
 from erario.llm.quality_rules import learn_quality_rules, with_quality_verdicts
+from erario.llm.secret_scans import BASE_PATTERNS, with_secret_spans
 from erario.llm.token_counts import with_token_counts
+from erario.llm.url_filters import (
+    ALLOW,
+    BLOCK,
+    UrlRule,
+    host_edges,
+    host_verdicts,
+    seed_hosts,
+    with_url_verdicts,
+)
 from erario.llm.workers import arrow_function, tokenizer_file
 
 TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +74,63 @@ def byte_pair_round_trip(
         F.sha2(arrow_function(spark, little_endian, "binary")("ids"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linked by four-word shingles at a Jaccard similarity of 0.85."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return JaccardJoin(docs, width=4, percent=85).components()
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece's place in a sequence of 2048 tokens, with a checksum in place of its ids."""
+    pieces = cut_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The packing plan of all the documents."""
+    return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
+    """The k greatest inner products, among all embeddings, of each whose id `every` divides."""
+    vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"))
+    return search_top_k(build_block_index(vectors), vectors.where(F.col("vec_id") % every == 0), k)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's confirmed licenses, between commas, and all its findings as JSON."""
+    return with_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        F.size("findings").cast("long").alias("n_findings"),
+        F.to_json("findings").alias("findings"),
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of the fixed patterns' spans, and all spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listing(spans: Column) -> Column:
+        parts = F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"]))
+        return F.array_join(parts, ",")
+
+    return with_secret_spans(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_PATTERNS),
+        F.sha2(listing(of_kind(*BASE_PATTERNS)), 256).alias("base_sha256"),
+        listing(F.col("secrets")).alias("spans"),
+    )
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page allowed or blocked, by the rules or else by the trust that reaches its host."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    hosts = host_verdicts(host_edges(pages), seed_hosts(pages, URL_RULES))
+    return with_url_verdicts(pages.select("page_id", "url"), URL_RULES, hosts).drop("url")
