@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.conditions import all_of
+
 MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SLICE = 100_000
 
 # Bounds the broadcast. A key beyond this many of the hottest is joined whole, with the same result.
 _MAX_HOT_KEYS = 100_000
+_STREAM_SLICES = 64
 
 
 def salted_join(
@@ -23,20 +26,29 @@ def salted_join(
 
     `how` is inner, left, semi or anti. Adaptive execution splits only partitions whose input is
     large. This also spreads a key whose output is large, and one that is joined to an aggregate,
-    where Spark cannot split.
+    where Spark cannot split. A stream cannot be counted beforehand, so all its keys are sliced.
     """
-    hot = F.broadcast(
-        left.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"), *keys)
-        .limit(_MAX_HOT_KEYS)
-    )
+    if left.isStreaming:
+        sides = (side.withColumn("slices", F.lit(_STREAM_SLICES)) for side in (left, right))
+    else:
+        hot = F.broadcast(
+            left.groupBy(*keys)
+            .agg(F.ceil(F.count("*") / rows_per_slice).alias("slices"))
+            .where(F.col("slices") > 1)
+            .orderBy(F.desc("slices"), *keys)
+            .limit(_MAX_HOT_KEYS)
+        )
+        sides = (side.join(hot, list(keys), "left") for side in (left, right))
     slices = F.coalesce("slices", F.lit(1))
-    own_slice = F.pmod(F.xxhash64(*left.columns), slices)
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    sliced = left.join(hot, list(keys), "left").withColumn("salt", own_slice).drop("slices")
-    copied = right.join(hot, list(keys), "left").withColumn("salt", every_slice).drop("slices")
+    row_hash = F.xxhash64(*(f"`{name}`" for name in left.columns))
+    # A row with a null key meets nothing, so it can go anywhere.
+    has_key = all_of(F.isnotnull(key) for key in keys)
+    own_slice = F.when(has_key, F.pmod(row_hash, slices)).otherwise(row_hash)
+    every_slice = F.explode(F.sequence(F.lit(0).cast("long"), slices - 1))
+    sliced, copied = (
+        side.withColumn("salt", salt).drop("slices")
+        for side, salt in zip(sides, (own_slice, every_slice))
+    )
 
     # A stated number of tasks keeps adaptive execution from merging the small slices again, and
     # the hint keeps Spark from broadcasting copies that it has not counted.
@@ -57,11 +69,12 @@ def lookup_join(
     how: str = "inner",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     rows_per_slice: int = ROWS_PER_SLICE,
+    size: int | None = None,
 ) -> DataFrame:
-    """Join rows whose keys may be hot to a narrow table that is cheap to count.
+    """Join rows whose keys may be hot to a narrow table, which is counted unless its `size` is given.
 
     The table is broadcast while it is small. Beyond that the join is salted.
     """
-    if lookup.count() <= max_broadcast_rows:
+    if (lookup.count() if size is None else size) <= max_broadcast_rows:
         return left.join(F.broadcast(lookup), list(keys), how)
     return salted_join(left, lookup, keys, rows_per_slice, how)
