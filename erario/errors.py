@@ -19,7 +19,3 @@ class SourceError(ErarioError):
 
 class ControlTableTooLargeError(ErarioError):
     """A table that should hold a row per year, dataset or column holds far more."""
-
-
-class NotConvergedError(ErarioError):
-    """An iterative computation did not settle within its allowed number of passes."""

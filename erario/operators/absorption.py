@@ -1,78 +1,77 @@
-"""Where a random walk over counted moves comes to rest."""
+"""Where a random walk over counted moves comes to rest, exactly, by eliminating states.
 
-from collections.abc import Mapping, Sequence
+A state is eliminated by leading every move into it straight on to wherever it is left for. Each pass
+does that for many states at once, no two of them neighbours, until every move ends a walk. A loop
+only delays a walk, so it is dropped and the other moves are scaled up. Nothing is ever subtracted,
+which keeps even very slow walks accurate (Grassmann, Taksar and Heyman, 1985).
+"""
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from collections.abc import Mapping
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.errors import NotConvergedError
 from erario.operators.control import control_table
 from erario.operators.reuse import materialized
 
-_TOLERANCE = 1e-12
-_MAX_STEPS = 10_000
-
 
-def absorption_probabilities(
-    moves: DataFrame, ends: Mapping[str, str], max_direct_moves: int = 4000
-) -> DataFrame:
+def absorption_probabilities(moves: DataFrame, ends: Mapping[str, str]) -> DataFrame:
     """For each `state` that can reach an end, the probability of stopping at each of the ends.
 
     `moves` has a row per `origin` and `target` with its `count`, and `ends` names a result column
-    for each end state. A walk leaves a state along its moves in proportion to their counts. Few
-    moves are solved directly as a linear system; more are followed step by step in Spark.
+    for each end state. A walk leaves a state along its moves in proportion to their counts.
     """
-    onward = moves.where(~F.col("origin").isin(list(ends.values())))
+    onward = moves.where(~F.col("origin").isin(*ends.values()))
+    steps = _as_odds(onward.select("origin", "target", F.col("count").alias("odds")))
+    for seed in count():
+        pivots = materialized(_independent_states(steps, seed), "pivots")
+        if pivots.isEmpty():
+            break
+        steps = _as_odds(_bypass(steps, pivots))
+
+    # Rounding must not lift the probabilities' sum above 1.
+    whole = F.greatest(F.sum("odds"), F.lit(1.0))
+    shares = (F.sum(F.col("odds") * (F.col("target") == end).cast("int")) for end in ends.values())
+    arriving = steps.where(F.col("target").isin(*ends.values())).groupBy("origin")
     schema = ", ".join(["state string", *(f"{name} double" for name in ends)])
     at_rest = [(end, *(float(end == other) for other in ends.values())) for end in ends.values()]
-
-    few = onward.take(max_direct_moves + 1)
-    if len(few) > max_direct_moves:
-        return _follow(onward, control_table(moves.sparkSession, at_rest, schema), list(ends))
-    return control_table(moves.sparkSession, at_rest + _solve(few, list(ends.values())), schema)
+    resting = control_table(moves.sparkSession, at_rest, schema)
+    return resting.union(arriving.agg(*(share / whole for share in shares)))
 
 
-def _solve(moves: Sequence[Row], ends: Sequence[str]) -> list[tuple]:
-    """Solve only for states that can reach an end, as a closed loop makes the system singular."""
-    states = sorted({move.origin for move in moves})
-    index = {state: at for at, state in enumerate([*states, *ends])}
-    counts = np.zeros((len(states), len(index) + 1))
-    for move in moves:
-        counts[index[move.origin], index.get(move.target, -1)] += move["count"]
-    odds = counts / counts.sum(axis=1, keepdims=True)
-    between = odds[:, : len(states)]
+def _as_odds(weighted: DataFrame) -> DataFrame:
+    """One stored step for each origin and other target, scaled to add up to 1 for each origin."""
+    pairs = weighted.where(F.col("origin") != F.col("target")).groupBy("origin", "target")
+    steps = pairs.agg(F.sum("odds").alias("odds"))
+    leaving = steps.groupBy("origin").agg(F.sum("odds").alias("leaving"))
+    odds = F.try_divide("odds", "leaving").alias("odds")
+    return materialized(steps.join(leaving, "origin").select("origin", "target", odds), "steps")
 
-    result = np.zeros((len(states), len(ends)))
-    for column, end in enumerate(ends):
-        direct = odds[:, index[end]]
-        reaches = newly = direct > 0
-        while newly.any():
-            newly = between[:, newly].any(axis=1) & ~reaches
-            reaches = reaches | newly
-        system = np.eye(reaches.sum()) - between[np.ix_(reaches, reaches)]
-        result[reaches, column] = np.linalg.solve(system, direct[reaches])
-    result /= np.maximum(result.sum(axis=1, keepdims=True), 1)
-    return [(state, *row.tolist()) for state, row in zip(states, result) if row.any()]
 
+def _independent_states(steps: DataFrame, seed: int) -> DataFrame:
+    """The states that walks pass through and whose elimination adds fewer steps than a neighbour's."""
+    sides = F.stack(F.lit(2), "origin", F.lit(True), "target", F.lit(False))
+    paths = F.count_if("leaves") * F.count_if(~F.col("leaves"))
+    passed = (
+        steps.select(sides.alias("state", "leaves"))
+        .groupBy("state")
+        .agg(F.struct(paths.alias("paths"), F.xxhash64("state", F.lit(seed)), "state").alias("rank"))
+        .where(F.col("rank.paths") > 0)
+    )
+    waiting = (
+        steps.join(passed.toDF("origin", "origin_rank"), "origin")
+        .join(passed.toDF("target", "target_rank"), "target")
+        .select(F.greatest("origin_rank", "target_rank")["state"].alias("state"))
+    )
+    return passed.select("state").join(waiting, "state", "anti")
 
-def _follow(moves: DataFrame, at_rest: DataFrame, ends: Sequence[str]) -> DataFrame:
-    """Add up the probability of stopping after 0, 1, 2, ... steps until it no longer grows."""
-    leaving = moves.groupBy("origin").agg(F.sum("count").alias("leaving"))
-    odds = moves.join(leaving, "origin").withColumn("odds", F.col("count") / F.col("leaving"))
-    steps = materialized(odds.select("origin", F.col("target").alias("state"), "odds"), "steps")
 
-    gains = {f"gain_{name}": name for name in ends}
-    walk = at_rest.withColumns({gain: F.col(name) for gain, name in gains.items()})
-    for _ in range(_MAX_STEPS):
-        one_more = walk.join(steps, "state").select(
-            F.col("origin").alias("state"),
-            *((F.col(gain) * F.col("odds")).alias(name) for gain, name in gains.items()),
-            *((F.col(gain) * F.col("odds")).alias(gain) for gain in gains),
-        )
-        so_far = one_more.unionByName(walk.drop(*gains), allowMissingColumns=True)
-        sums = (F.sum(name).alias(name) for name in (*ends, *gains))
-        walk = materialized(so_far.groupBy("state").agg(*sums), "walk")
-        if walk.where(F.array_max(F.array(*gains)) > _TOLERANCE).isEmpty():
-            return walk.drop(*gains)
-    raise NotConvergedError(f"the walk has not settled after {_MAX_STEPS} steps")
+def _bypass(steps: DataFrame, pivots: DataFrame) -> DataFrame:
+    """The steps, with each that enters a pivot continued along each that leaves it."""
+    exits = steps.toDF("target", "exit", "exit_odds").join(pivots.toDF("target"), "target", "semi")
+    return steps.join(exits, "target", "left").select(
+        "origin",
+        F.coalesce("exit", "target").alias("target"),
+        (F.col("odds") * F.coalesce("exit_odds", F.lit(1.0))).alias("odds"),
+    )
