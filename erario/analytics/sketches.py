@@ -1,6 +1,6 @@
 """Estimates from sketches, whose size does not grow with the rows that they summarise."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.codes import executing_unit, ledger_cui
@@ -10,6 +10,9 @@ from erario.sources.catalog import read_table
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
+_REGISTERS = 2**_HLL_PRECISION
+_RANK_BITS = 48
+_COUNTED = ("projects", "goals")
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -18,29 +21,61 @@ _QUANTILE_ACCURACY = 1000
 
 
 def yearly_sketches(ledger: DataFrame) -> DataFrame:
-    """For each function and year, HyperLogLog sketches of its `projects` and its `goals`."""
+    """For each function and year, HyperLogLog sketches of its `projects` and its `goals`.
+
+    A sketch is a map from register to the greatest rank seen there. Spark's own sketches also keep
+    a running estimate, which depends on the order of the rows; maxima alone do not.
+    """
     unit, separator = executing_unit(), F.lit(":")
     # The length keeps unit 1, goal 23 apart from unit 12, goal 3, whatever the codes contain.
     goal = F.concat(F.length(unit), separator, unit, non_blank("sec_func"))
+    hashed = F.when(F.isnotnull("value"), F.xxhash64("value"))
+    register = F.shiftrightunsigned(hashed, 64 - _HLL_PRECISION).cast("short")
+    rank = (_RANK_BITS + 1 - F.length(F.bin(F.pmod(hashed, 2**_RANK_BITS)))).cast("byte")
+
+    def sketch(name: str) -> Column:
+        is_own = (F.col("counted") == name) & F.isnotnull("register")
+        entries = F.collect_list(F.when(is_own, F.struct("register", "rank")))
+        return F.map_from_entries(F.sort_array(entries)).alias(name)
+
     return (
-        ledger.withColumn("funcion", zero_stripped("funcion"))
+        ledger.select(zero_stripped("funcion"), "ano_eje", ledger_cui(), goal)
+        .toDF("funcion", "ano_eje", *_COUNTED)
         .dropna(subset=["funcion", "ano_eje"])
+        .unpivot(["funcion", "ano_eje"], list(_COUNTED), "counted", "value")
+        .groupBy("funcion", "ano_eje", "counted", register.alias("register"))
+        .agg(F.max(rank).alias("rank"))
         .groupBy("funcion", "ano_eje")
-        .agg(
-            F.hll_sketch_agg(ledger_cui(), _HLL_PRECISION).alias("projects"),
-            F.hll_sketch_agg(goal, _HLL_PRECISION).alias("goals"),
-        )
+        .agg(*map(sketch, _COUNTED))
     )
 
 
+def _estimate(rank: Column) -> Column:
+    """The count that a group of filled registers points to. Its sum is of whole numbers, so exact."""
+    empty = _REGISTERS - F.count(rank)
+    weights = F.zeroifnull(F.sum(F.pow(2, _RANK_BITS - rank).cast("long"))) / 2**_RANK_BITS
+    by_ranks = 0.7213 * _REGISTERS**2 / (weights + empty)
+    by_gaps = _REGISTERS * F.log(_REGISTERS / F.greatest(empty, F.lit(1)))
+    # While a thirtieth of the registers are still empty, their number is the better guide.
+    return F.round(F.when(empty > _REGISTERS / 30, by_gaps).otherwise(by_ranks)).cast("long")
+
+
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct projects and goals per function: by year, and under a null year for all of them.
 
     Filter the `yearly_sketches` first to answer for any other span of years.
     """
-    spans = sketches.groupingSets([("funcion", "ano_eje"), ("funcion",)], "funcion", "ano_eje")
-    merged = {name: F.hll_union_agg(name) for name in ("projects", "goals")}
-    return spans.agg(*(F.hll_sketch_estimate(union).alias(name) for name, union in merged.items()))
+    spans = F.explode(F.array("ano_eje", F.lit(None)))
+    ranks = {name: F.when(F.col("counted") == name, F.col("rank")) for name in _COUNTED}
+    return (
+        sketches.unpivot(["funcion", "ano_eje"], list(_COUNTED), "counted", "sketch")
+        .withColumn("ano_eje", spans)
+        .select("funcion", "ano_eje", "counted", F.explode_outer("sketch").alias("register", "rank"))
+        .groupBy("funcion", "ano_eje", "counted", "register")
+        .agg(F.max("rank").alias("rank"))
+        .groupBy("funcion", "ano_eje")
+        .agg(*(_estimate(rank).alias(name) for name, rank in ranks.items()))
+    )
 
 
 def accrual_quantiles(ledger: DataFrame) -> DataFrame:

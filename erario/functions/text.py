@@ -74,7 +74,12 @@ def text_array(texts: Iterable[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
-def word_set(text: ColumnOrName) -> Column:
-    """The distinct runs of letters and digits in the text, upper-cased and sorted."""
+def distinct_words(text: ColumnOrName) -> Column:
+    """The distinct runs of letters and digits in the text, upper-cased, in the text's order."""
     runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0)
-    return F.sort_array(F.array_distinct(F.transform(runs, F.upper)))
+    return F.array_distinct(F.transform(runs, F.upper))
+
+
+def word_set(text: ColumnOrName) -> Column:
+    """The `distinct_words` of the text, sorted."""
+    return F.sort_array(distinct_words(text))

@@ -1,112 +1,167 @@
 """The recurring causes of delay, discovered in projects' status and follow-up notes.
 
 1. Problem notes, those on halted works and the problems filed in follow-ups, are contrasted with
-   the rest. Words that are no more common in them are boilerplate or good news, and are dropped.
-2. Words of one cause turn up in the same notes and words of different causes do not. Spark
-   correlates the remaining words over all notes, and groups of them are merged for as long as they
-   correlate, so the number of causes comes from the notes.
-3. Each project is tagged with the cause that its notes mention most.
+   the rest: routine reports and planned next steps. Words that are no more common in problem notes
+   are boilerplate or good news. Every other word takes part, however many there are.
+2. Words of one cause turn up in the same notes and words of different causes do not. In each pass
+   every group of words joins the one that it correlates with best on average, until no two
+   correlate (affinity clustering; Bateni et al., 2017). So the notes set the number of causes.
+3. Each project is tagged with the cause that its notes, of any kind, mention most.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erario.functions.text import is_filled_in, trimmed, word_set
-from erario.operators.control import control_table
+from erario.functions.text import distinct_words, is_filled_in, text_array, trimmed
+from erario.operators.components import connected_components
+from erario.operators.numbering import with_block_numbers
 from erario.operators.reuse import materialized
+from erario.operators.skew import lookup_join
 from erario.outputs import Outputs
 from erario.sources.catalog import read_table
 from erario.sources.usable import registry_rows
 
 _HALTED = "PARALIZADA"
-_MAX_WORDS = 1000
 _MIN_NOTES = 3
 _MIN_LIFT = 1.3
 _MIN_CORRELATION = 0.02
+# A word is a cause by itself only if its excess in problem notes is this many standard deviations.
+_MIN_LONE_EXCESS = 3
+# Two problem words go together in a note if fewer than this many others lie between them.
+_NEIGHBOURS = 12
 _LABEL_WORDS = 5
 
 
 @dataclass(frozen=True)
 class DelayCauses:
-    """The `causes` with their words, and the `projects` tagged with them."""
+    """The `causes`, with a row for each of their words, and the `projects` tagged with them."""
 
     causes: DataFrame
     projects: DataFrame
 
 
 def _notes(status: DataFrame, followup: DataFrame) -> DataFrame:
-    """Each project's distinct notes as sets of `words`, and whether each `is_problem`."""
+    """Each project's distinct notes as `words` in their order, and whether each `is_problem`."""
     is_halted = F.upper(trimmed("etapa")).eqNullSafe(_HALTED)
     reports = registry_rows(status).select("cui", "fecha_registro", "descripcion", is_halted)
-    filings = registry_rows(followup).select("cui", "fecha_registro", "problematica", F.lit(True))
-    notes = reports.union(filings).toDF("cui", "written", "note", "is_problem")
+    both_notes = F.stack(F.lit(2), "problematica", F.lit(True), "proximos_pasos", F.lit(False))
+    filings = registry_rows(followup).select("cui", "fecha_registro", both_notes)
+    stop_words = text_array(map(str.upper, StopWordsRemover.loadDefaultStopWords("spanish")))
+    words = F.array_except(distinct_words("note"), stop_words)
     return (
-        notes.where(is_filled_in("note"))
+        reports.union(filings)
+        .toDF("cui", "written", "note", "is_problem")
+        .where(is_filled_in("note"))
         .distinct()
-        .select("cui", "is_problem", word_set("note").alias("words"))
+        .select(F.monotonically_increasing_id(), "cui", "is_problem", words)
+        .toDF("note_no", "cui", "is_problem", "words")
     )
 
 
-def _problem_words(notes: DataFrame) -> list[str]:
-    """The words that mark problem notes, the most frequent first."""
+def _problem_words(notes: DataFrame) -> DataFrame:
+    """Each `word` that marks problem notes, its number of `notes`, and if it `stands_alone`.
+
+    Two words that share n notes correlate by n times their `scale`s less the product of their `base`s.
+    """
     counts = (F.count_if("is_problem").alias("problems"), F.count("*").alias("notes"))
-    problems, total = notes.agg(*counts).first()
-    in_problems = F.col("problems") / max(problems, 1)
-    in_others = (F.col("notes") - F.col("problems")) / max(total - problems, 1)
-    stop_words = [word.upper() for word in StopWordsRemover.loadDefaultStopWords("spanish")]
-    marked = (
+    all_problems, total = notes.agg(*counts).first()
+    problems, own = F.col("problems"), F.col("notes")
+    in_others = (own - problems) / max(total - all_problems, 1)
+    is_marked = (own >= _MIN_NOTES) & (problems / max(all_problems, 1) > in_others * _MIN_LIFT)
+    odds = all_problems / max(total, 1)
+    stands_alone = problems - own * odds >= _MIN_LONE_EXCESS * F.sqrt(own * odds * (1 - odds))
+    scale = F.zeroifnull(F.try_divide(F.lit(1), F.sqrt(own * (1 - own / max(total, 1)))))
+    return (
         notes.select("is_problem", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(*counts)
-        .where((F.col("notes") >= _MIN_NOTES) & (in_problems > in_others * _MIN_LIFT))
-        .orderBy(F.desc("notes"), "word")
+        .where(is_marked)
+        .select("word", "notes", stands_alone, scale, own * scale / max(total, 1) ** 0.5)
+        .toDF("word", "notes", "stands_alone", "scale", "base")
+    )
+
+
+def _word_pairs(notes: DataFrame, words: DataFrame) -> DataFrame:
+    """The problem words `a`, `b` that go together in some note, with their scaled `overlap`."""
+    placed = notes.select("note_no", F.posexplode("words").alias("place", "word"))
+    following = Window.partitionBy("note_no").orderBy("place").rowsBetween(1, _NEIGHBOURS)
+    return (
+        lookup_join(placed, words.select("word", "scale"), ["word"])
+        .withColumn("others", F.collect_list(F.struct("word", "scale")).over(following))
+        .withColumn("other", F.explode("others"))
+        .select("word", "other.word", F.col("scale") * F.col("other.scale"))
+        .toDF("a", "b", "overlap")
     )
-    found = (row.word for row in marked.take(_MAX_WORDS + len(stop_words)))
-    return [word for word in found if word not in stop_words][:_MAX_WORDS]
-
-
-def _correlations(notes: DataFrame, words: Sequence[str]) -> np.ndarray:
-    vectorizer = CountVectorizerModel.from_vocabulary(list(words), "words", "mentions")
-    matrix = Correlation.corr(vectorizer.transform(notes), "mentions").first()[0]
-    return np.nan_to_num(matrix.toArray()).round(9)
-
-
-def _merge_correlated(correlations: np.ndarray) -> list[list[int]]:
-    """Average-linkage clustering that stops when no two groups correlate."""
-    linkage = correlations.copy()
-    np.fill_diagonal(linkage, -np.inf)
-    groups = {at: [at] for at in range(len(linkage))}
-    while linkage.max() > _MIN_CORRELATION:
-        kept, merged = sorted(np.unravel_index(linkage.argmax(), linkage.shape))
-        sizes = [len(groups[kept]), len(groups[merged])]
-        linkage[kept] = linkage[:, kept] = np.average(linkage[[kept, merged]], 0, sizes)
-        linkage[merged] = linkage[:, merged] = -np.inf
-        groups[kept] += groups.pop(merged)
-    return [sorted(group) for group in groups.values() if len(group) > 1]
-
-
-def _discover(notes: DataFrame) -> DataFrame:
-    words = _problem_words(notes)
-    groups = _merge_correlated(_correlations(notes, words)) if words else []
-    causes = [[words[at] for at in group] for group in groups]
-    return control_table(
-        notes.sparkSession,
-        [(no, ", ".join(own[:_LABEL_WORDS]).lower(), own) for no, own in enumerate(causes)],
-        "cause_no int, cause string, words array<string>",
+
+
+def _summed_pairs(pairs: DataFrame) -> DataFrame:
+    ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    apart = pairs.where(F.col("a") != F.col("b")).groupBy(*ends)
+    return materialized(apart.agg(F.sum("overlap").alias("overlap")), "word-pairs")
+
+
+def _best_partners(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Each group of words that correlates with another, and the one that it correlates with best."""
+    groups = words.groupBy("group").agg(F.struct(F.count("*").alias("n"), F.sum("base").alias("base")))
+    groups = materialized(groups.toDF("group", "sums"), "word-groups")
+    for end in ("a", "b"):
+        pairs = lookup_join(pairs, groups.toDF(end, f"of_{end}"), [end])
+    excess = F.col("overlap") - F.col("of_a.base") * F.col("of_b.base")
+    correlation = F.round(excess / F.col("of_a.n") / F.col("of_b.n"), 9).alias("correlation")
+    return (
+        pairs.select(correlation, F.stack(F.lit(2), "a", "b", "b", "a").alias("group", "partner"))
+        .where(F.col("correlation") > _MIN_CORRELATION)
+        .groupBy("group")
+        .agg(F.max(F.struct("correlation", "partner"))["partner"].alias("partner"))
+    )
+
+
+def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    joined = lookup_join(rows, merges.toDF(column, "merged"), [column], "left")
+    return joined.withColumn(column, F.coalesce("merged", column)).drop("merged")
+
+
+def _grouped_words(notes: DataFrame) -> DataFrame:
+    """The problem words, each with its `group`. A pass at least halves the groups that can merge."""
+    words = materialized(_problem_words(notes).withColumn("group", F.col("word")), "words")
+    pairs = _summed_pairs(_word_pairs(notes, words))
+    while not (partners := materialized(_best_partners(pairs, words), "partners")).isEmpty():
+        merges = connected_components(partners)
+        words = materialized(_renamed(words, "group", merges), "words")
+        pairs = _summed_pairs(_renamed(_renamed(pairs, "a", merges), "b", merges))
+    return words
+
+
+def _causes(words: DataFrame) -> DataFrame:
+    """The groups that are causes, numbered from the most mentioned and named by their top words."""
+    commonest_first = Window.partitionBy("group").orderBy(F.desc("notes"), "word")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    labels = (
+        words.withColumn("place", F.row_number().over(commonest_first))
+        .where(F.col("place") <= _LABEL_WORDS)
+        .groupBy("group")
+        .agg(
+            F.lower(F.array_join(in_order, ", ")).alias("cause"),
+            F.sum("notes").alias("weight"),
+            ((F.count("*") > 1) | F.bool_or("stands_alone")).alias("is_cause"),
+        )
+        .where("is_cause")
+        .orderBy(F.desc("weight"), "cause")
+        .withColumns({"chunk": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
     )
+    numbered = with_block_numbers(materialized(labels, "causes"), "number", F.col("group"))
+    named = numbered.select("group", (F.col("number") - 1).cast("int").alias("cause_no"), "cause")
+    members = lookup_join(words, materialized(named, "causes"), ["group"])
+    return materialized(members.select("cause_no", "cause", "word", "notes"), "cause-words")
 
 
 def _tag(notes: DataFrame, causes: DataFrame) -> DataFrame:
-    word_causes = causes.select(F.explode("words").alias("word"), "cause_no", "cause")
+    mentioned = notes.select("note_no", "cui", F.explode_outer("words").alias("word"))
     mentions = (
-        notes.select("cui", F.explode_outer("words").alias("word"))
-        .join(F.broadcast(word_causes), "word", "left")
+        lookup_join(mentioned, causes, ["word"], "left")
         .groupBy("cui", "cause_no", "cause")
         .agg(F.count("cause_no").alias("mentions"))
     )
@@ -124,7 +179,7 @@ def delay_causes(status: DataFrame, followup: DataFrame) -> DelayCauses:
     all its mentions of causes. A project whose notes mention none has a null cause.
     """
     notes = materialized(_notes(status, followup), "notes")
-    causes = _discover(notes)
+    causes = _causes(_grouped_words(notes))
     return DelayCauses(causes, _tag(notes, causes))
 
 
