@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import IntegerType, LongType, TimestampNTZType
+from pyspark.sql.types import LongType, TimestampNTZType
 
 from erario.outputs import Outputs
 from erario.schemas import schema_of
-from erario.sinks.tables import PartitionedTable
+from erario.sinks.change_table import ChangeTable
 from erario.sources.catalog import stream_table
 from erario.sources.usable import status_reports
 from erario.streaming.running import catch_up, on_each_change
@@ -15,15 +15,10 @@ from erario.streaming.running import catch_up, on_each_change
 _REPORT = ("reported_at", "stage", "descripcion")
 
 
-def latest_status_table(outputs: Outputs) -> PartitionedTable:
-    """The table that `latest_status_writer` maintains.
-
-    It is partitioned by the first two digits of the code. Codes are issued in order, so the ranges
-    of old projects, which get no reports, are not rewritten.
-    """
-    types = {"reported_at": TimestampNTZType(), "reports": LongType(), "code_range": IntegerType()}
-    schema = schema_of("cui", *_REPORT, "reports", "code_range", **types)
-    return outputs.partitioned("project_status", schema, by="code_range")
+def latest_status_table(outputs: Outputs) -> ChangeTable:
+    """The table that `latest_status_writer` maintains. A batch writes only the projects it changes."""
+    schema = schema_of("cui", *_REPORT, "reports", reported_at=TimestampNTZType(), reports=LongType())
+    return ChangeTable(outputs.spark, f"{outputs.folder}/project_status", schema, ["cui"])
 
 
 def latest_status_writer(status: DataFrame, outputs: Outputs) -> DataStreamWriter:
@@ -37,9 +32,8 @@ def latest_status_writer(status: DataFrame, outputs: Outputs) -> DataStreamWrite
         .groupBy("cui")
         .agg(F.max(F.struct(*_REPORT)).alias("latest"), F.count("*").alias("reports"))
         .select("cui", "latest.*", "reports")
-        .withColumn("code_range", F.substring("cui", 1, 2).cast("int"))
     )
-    return on_each_change(running, table.path, lambda rows, _: table.upsert(rows, ["cui"]))
+    return on_each_change(running, table.path, table.upsert)
 
 
 def stream_project_latest_status(
@@ -48,4 +42,4 @@ def stream_project_latest_status(
     """Bring every project's current stage up to date, and return them all."""
     outputs = Outputs(spark, output_dir)
     catch_up(latest_status_writer(stream_table(spark, data_dir, "registry_status"), outputs))
-    return latest_status_table(outputs).read().drop("code_range")
+    return latest_status_table(outputs).read()
