@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from erario.errors import ErarioError, SourceError
 from erario.functions.periods import publisher_today
 from erario.jobs.daily import refresh_cohort, run_day
+from erario.jobs.exports import export_history, export_transfers
 from erario.jobs.history import History
-from erario.jobs.ingest import ingest_ledger, ingest_registry
+from erario.jobs.ingest import ingest_registry
 from erario.jobs.open_years import refresh_open_years
 from erario.jobs.registry import all_failed, extract_registry
 from erario.jobs.transfers import Transfers
 from erario.jobs.watchlist import WatchlistExecution
+from erario.jobs.yearly import YearlyOutputs
 from erario.outcomes import Status, YearOutcome
 from erario.outputs import Outputs
 from erario.presets import COHORT_ENTITIES, DONATIONS_AND_TRANSFERS
@@ -37,18 +39,20 @@ _SHOWN_ROWS = 1000
 @dataclass(frozen=True)
 class _Inputs:
     ledger: YearlyLedger
-    ledger_files: CsvFiles
+    ledger_files: LedgerFiles
     registry_files: CsvFiles
     manifest: DataFrame
 
 
-def _open_inputs(spark: SparkSession, options: argparse.Namespace) -> _Inputs:
+def _open_inputs(options: argparse.Namespace, outputs: Outputs) -> _Inputs:
+    spark, staged = outputs.spark, outputs.staged_ledger
     if options.landing:
         folder = LandingFolder(spark, options.landing)
-        return _Inputs(LedgerFiles(folder), folder, folder, folder.manifest())
+        ledger = LedgerFiles(folder, staged)
+        return _Inputs(ledger, ledger, folder, folder.manifest())
     return _Inputs(
         LedgerTable(read_table(spark, options.tables, "ledger")),
-        CsvTable(read_table(spark, options.tables, "ledger_files")),
+        LedgerFiles(CsvTable(read_table(spark, options.tables, "ledger_files")), staged),
         CsvTable(read_table(spark, options.tables, "registry_files")),
         read_table(spark, options.tables, "source_manifest"),
     )
@@ -111,19 +115,36 @@ def _watchlist(options: argparse.Namespace, inputs: _Inputs, outputs: Outputs) -
 
 def _registry(options: argparse.Namespace, inputs: _Inputs, outputs: Outputs) -> bool:
     """Extract the registry records of the projects that the stored sector report shows active."""
-    refresh_cohort(outputs, options.as_of.year, options.entities)
+    refresh_cohort(outputs, options.entities)
     cohort, files = outputs.cohort.read(), inputs.registry_files
     return not all_failed(extract_registry(cohort, files, inputs.manifest, outputs, options.force))
 
 
 def _ingest(options: argparse.Namespace, inputs: _Inputs, outputs: Outputs) -> bool:
     """Stage the preferred ledger files of the given years, or of all, and the registry files."""
-    names = [source.name for source in year_sources(inputs.manifest, options.years).values()]
-    ingest_ledger(inputs.ledger_files.of_sources(names), outputs)
+    sources = year_sources(inputs.manifest, options.years)
+    if unpublished := sorted(set(options.years or ()) - sources.keys()):
+        raise SourceError(f"no source is published for {unpublished}")
+    inputs.ledger_files.stage(sources)
     ingest_registry(inputs.registry_files.of_sources(REGISTRY_SOURCE_NAMES.values()), outputs)
     return True
 
 
+def _yearly(options: argparse.Namespace, inputs: _Inputs, outputs: Outputs) -> bool:
+    """Build every report of the given years, or of all, from one staging of their files."""
+    watchlist = read_watchlist_csv(outputs.spark, options.watchlist)
+    years = options.years or year_sources(inputs.manifest).keys()
+    outcomes = YearlyOutputs(inputs.ledger_files, watchlist, outputs).rebuild(inputs.manifest, years)
+    return all(map(_none_failed, outcomes.values()))
+
+
+def _export(options: argparse.Namespace, inputs: _Inputs, outputs: Outputs) -> bool:
+    """Export the stored history and transfer report as CSV for the reporting tool."""
+    export_history(outputs)
+    export_transfers(outputs)
+    return True
+
+
 def _query(options: argparse.Namespace, inputs: _Inputs, outputs: Outputs) -> bool:
     """Run a named query on --tables and store its result as Parquet under results/."""
     queries = named_queries()
@@ -151,6 +172,8 @@ _JOBS = {
     "watchlist": (_watchlist, ["--watchlist", "--years", "--item"]),
     "registry": (_registry, ["--entities", "--force"]),
     "ingest": (_ingest, ["--years"]),
+    "yearly": (_yearly, ["--watchlist", "--years"]),
+    "export": (_export, []),
     "query": (_query, ["name"]),
 }
 
@@ -178,8 +201,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("erario").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        inputs, outputs = _open_inputs(spark, options), Outputs(spark, options.output)
-        return 0 if options.job(options, inputs, outputs) else 1
+        outputs = Outputs(spark, options.output)
+        return 0 if options.job(options, _open_inputs(options, outputs), outputs) else 1
     except ErarioError as error:
         logger.error("%s", error)
         return 1

@@ -36,9 +36,16 @@ def without_byte_order_mark(content: Column) -> Column:
     return F.when(F.startswith(content, F.lit(_BYTE_ORDER_MARK)), rest).otherwise(content)
 
 
-def decoded(content: Column, charset: Column) -> Column:
-    """Bytes as text in the character set that `charset_name` chose."""
-    return F.when(charset == UTF_8, content.cast("string")).otherwise(F.decode(content, LATIN_1))
+def decoded(content: Column, charset: Column, as_utf8: bool = False) -> Column:
+    """Bytes as text in the charset that `charset_name` chose, or as UTF-8 with bad bytes replaced."""
+    text = content.cast("string")
+    repaired = F.make_valid_utf8(text) if as_utf8 else F.decode(content, LATIN_1)
+    return F.when(charset == UTF_8, text).otherwise(repaired)
+
+
+def split_blocks(text: Column, records: int) -> Column:
+    """A CSV text cut after every so many records."""
+    return F.regexp_extract_all(text, F.lit(rf"(?:{_RECORD}(?:\r?\n)*+){{1,{records}}}+"), 0)
 
 
 def split_records(text: Column) -> Column:
@@ -56,25 +63,38 @@ def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     return (F.concat(F.lit('"'), line) if starts_inside else line).rlike(_UNCLOSED_FIELD)
 
 
-def _field_value(field: Column) -> Column:
+def _field_text(field: Column) -> Column:
     quote = F.lit('"')
     between_ends = F.substr(field, F.lit(2), F.length(field) - 2)
     is_simple = F.endswith(field, quote) & ~F.contains(between_ends, quote)
     inside, after = (F.regexp_extract(field, _QUOTED_THEN_REST, group) for group in (1, 2))
     return (
-        F.when(~F.startswith(field, quote), F.nullif(field, F.lit("")))
-        .when(is_simple, F.nullif(between_ends, F.lit("")))
+        F.when(~F.startswith(field, quote), field)
+        .when(is_simple, between_ends)
         .otherwise(F.concat(F.replace(inside, F.lit('""'), quote), after))
     )
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record without their quoting. An empty field, quoted or not, is null."""
+def field_texts(record: Column) -> Column:
+    """The fields of a record without their quoting. A record without quotes is simply split."""
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.transform(written, _field_value)
+    unquoted = F.transform(written, _field_text)
+    return F.when(F.contains(record, F.lit('"')), unquoted).otherwise(F.split(record, ","))
+
+
+def split_fields(record: Column) -> Column:
+    """The `field_texts` of a record, with null for an empty field, quoted or not."""
+    return F.transform(field_texts(record), lambda text: F.nullif(text, F.lit("")))
+
+
+def field_at(record: Column, position: Column) -> Column:
+    """One of `split_fields`, counted from 1. The others are not cut out unless a quote comes first."""
+    leading = F.call_function("substring_index", record, F.lit(","), position)
+    quoted = F.try_element_at(field_texts(record), position)
+    plain = F.split_part(leading, F.lit(","), position)
+    return F.nullif(F.when(F.contains(leading, F.lit('"')), quoted).otherwise(plain), F.lit(""))
 
 
 def header_names(record: Column) -> Column:
     """The names in a header record, with `''` for an empty one; none if the record is null."""
-    written = F.transform(split_fields(record), lambda name: F.coalesce(name, F.lit("")))
-    return F.coalesce(written, F.array())
+    return F.coalesce(field_texts(record), F.array())

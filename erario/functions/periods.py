@@ -93,6 +93,11 @@ def publisher_today() -> date:
     return (datetime.now(UTC) + timedelta(hours=_PUBLISHER_UTC_OFFSET_HOURS)).date()
 
 
+def closing_day(year: int) -> date:
+    """The day on which a fiscal year closes: 1 February of the next."""
+    return date(year + 1, 2, 1)
+
+
 def last_closed_year(as_of: date) -> int:
-    """The latest fiscal year that is closed: each closes on 1 February of the next."""
-    return as_of.year - 1 - (as_of < date(as_of.year, 2, 1))
+    """The latest fiscal year that is closed."""
+    return as_of.year - 1 - (as_of < closing_day(as_of.year - 1))

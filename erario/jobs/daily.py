@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.errors import SourceError
 from erario.functions.money import as_doubles, sum_or_zero
 from erario.jobs.open_years import Refresh, refresh_open_years
 from erario.jobs.registry import DatasetOutcome, all_failed, extract_registry
@@ -63,10 +64,18 @@ def _refresh_transfers(
     return Transfers(ledger, outputs).refresh(behind, force=behind)
 
 
-def refresh_cohort(outputs: Outputs, year: int, entities: Collection[str]) -> bool:
-    """Derive the cohort from the stored sector report, unless the stored cohort is current."""
+def refresh_cohort(outputs: Outputs, entities: Collection[str]) -> bool:
+    """Derive the cohort from the stored sector report's latest year, unless it is current.
+
+    Without a complete report this raises `SourceError` and changes nothing.
+    """
+    log = outputs.log.read()
+    report = successes(log, SUMMARY_JOB).orderBy(F.desc("run_id"), F.desc("load_unit")).first()
+    if not report or not outputs.sector_report.exists():
+        raise SourceError("there is no sector report to derive the cohort from")
+    year = int(report.load_unit)
     selection = f"{year}:{','.join(sorted(entities))}"
-    runs = successes(outputs.log.read(), SUMMARY_JOB, COHORT_JOB)
+    runs = successes(log, SUMMARY_JOB, COHORT_JOB)
     latest = runs.orderBy(F.desc("run_id")).first()
     if latest and latest.load_unit == selection and outputs.cohort.is_complete():
         return False
@@ -88,7 +97,7 @@ def run_day(
     if not reports.sources:
         return Day(reports)
     transfers = _refresh_transfers(ledger, reports.sources, outputs)
-    cohort_rebuilt = refresh_cohort(outputs, max(reports.sources), entities)
+    cohort_rebuilt = refresh_cohort(outputs, entities)
     extracts = extract_registry(outputs.cohort.read(), registry_files, manifest, outputs)
     return Day(reports, transfers, cohort_rebuilt, extracts)
 

@@ -1,23 +1,56 @@
 """Tables that are published whole for the reporting tool."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from erario.analytics.projects import portfolio
 from erario.analytics.sketches import distinct_estimates, yearly_sketches
+from erario.concurrency import side_by_side
 from erario.functions.money import as_doubles
+from erario.jobs.history import History
+from erario.jobs.transfers import regional_transfer_refresh
+from erario.operators.numbering import with_block_numbers
+from erario.outcomes import raise_errors
 from erario.outputs import Outputs
 from erario.presets import CURRENT_YEAR
+from erario.reports import focus, transfers
 from erario.reports.dimensions import labelled_ledger, name_history
-from erario.reports.focus import SECTOR_REPORT_COLUMNS, in_reading_order, sector_report
-from erario.schemas import LEDGER_PERIOD, MEASURES, schema_of
+from erario.schemas import FILE_YEAR, MEASURES
+from erario.sinks.csv_snapshot import CsvSnapshot
 from erario.sources.catalog import read_table
+from erario.sources.yearly import LedgerTable
+
 
-_AS_THE_TOOL_READS_IT = schema_of(
-    *SECTOR_REPORT_COLUMNS,
-    **dict.fromkeys(LEDGER_PERIOD, StringType()),
-    **dict.fromkeys(MEASURES, DoubleType()),
-)
+def _as_the_tool_sees_it(export: CsvSnapshot) -> CsvSnapshot:
+    """The same files, to be read with measures as numbers and everything else as text."""
+    fields = (
+        StructField(name, DoubleType() if name in MEASURES else StringType())
+        for name in export.schema.names
+    )
+    return CsvSnapshot(export.spark, export.path, StructType(list(fields)))
+
+
+def export_history(outputs: Outputs) -> tuple[CsvSnapshot, CsvSnapshot]:
+    """Export the sector and agency history as CSV, under the headers of their daily reports."""
+    sector = outputs.snapshot("sector_history_csv", outputs.sector_report.schema)
+    agency = outputs.snapshot("agency_history_csv", outputs.agency_report.schema)
+    side_by_side(
+        outputs.spark,
+        lambda: sector.overwrite(outputs.sector_history.read()),
+        lambda: agency.overwrite(outputs.agency_history.read()),
+    )
+    return sector, agency
+
+
+def export_transfers(outputs: Outputs) -> CsvSnapshot:
+    """Export all stored years of the transfer report as CSV, in reading order across the files."""
+    report = outputs.transfers.read().drop(FILE_YEAR)
+    export = outputs.snapshot("transfers_csv", report.schema)
+    export.overwrite(transfers.in_reading_order(report))
+    return export
 
 
 def report_csv_round_trip(
@@ -27,10 +60,40 @@ def report_csv_round_trip(
 
     Dimensions come back as text, with `''` for null, and measures as numbers.
     """
+    report = focus.sector_report(read_table(spark, data_dir, "ledger"))
+    export = Outputs(spark, output_dir).snapshot("sector_report_all_years", report.schema)
+    export.overwrite(focus.in_reading_order(report))
+    return _as_the_tool_sees_it(export).read().fillna("")
+
+
+def history_csv_export(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = date(2027, 1, 15),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load the pending closed years, export all of history, and return it as a tool reads it."""
+    outputs = Outputs(spark, output_dir)
+    ledger = LedgerTable(read_table(spark, data_dir, "ledger"))
+    history = History(ledger, read_table(spark, data_dir, "source_manifest"), outputs)
+    raise_errors(history.load_pending(as_of))
+    exports = map(_as_the_tool_sees_it, export_history(outputs))
+    return focus.stack_reports(*(export.read().fillna("") for export in exports))
+
+
+def transfer_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the transfer report, export it sorted, and return it as a tool reads it.
+
+    `block_no` shows the written order: it rises wherever one of the sort columns changes.
+    """
     outputs = Outputs(spark, output_dir)
-    report = sector_report(read_table(spark, data_dir, "ledger"))
-    outputs.snapshot("sector_report_all_years").overwrite(in_reading_order(report))
-    return outputs.snapshot("sector_report_all_years", _AS_THE_TOOL_READS_IT).read().fillna("")
+    regional_transfer_refresh(spark, data_dir, outputs.folder)
+    export = _as_the_tool_sees_it(export_transfers(outputs))
+    rows = export.read_with_places().fillna("")
+    numbered = with_block_numbers(rows, "block_no", F.struct(*transfers.READING_ORDER))
+    return numbered.select("block_no", *export.schema.names)
 
 
 def labelled_ledger_table(

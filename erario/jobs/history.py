@@ -4,23 +4,31 @@ History has the daily reports' columns, so a reporting tool can put one after th
 frozen once it is logged; later corrections to its source are ignored.
 """
 
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from erario.concurrency import side_by_side
 from erario.errors import YearNotClosedError
 from erario.functions.money import as_doubles
-from erario.functions.periods import by_file_year, in_years, last_closed_year
+from erario.functions.periods import by_file_year, closing_day, in_years, last_closed_year
 from erario.jobs.running import isolating_failures, reported, unlisted, year_loads
 from erario.operators.control import control_rows, control_table
 from erario.outcomes import Status, YearOutcome, raise_errors
 from erario.outputs import Outputs
 from erario.plans.history import archived_years, pending_years
-from erario.presets import ENERGY_SECTOR, PENSION_OFFICE, AgencyFocus, SectorFocus
+from erario.presets import (
+    CURRENT_YEAR,
+    ENERGY_SECTOR,
+    FIRST_YEAR,
+    PENSION_OFFICE,
+    AgencyFocus,
+    SectorFocus,
+)
 from erario.reports import focus
 from erario.schemas import FILE_YEAR, STAMP, schema_of
 from erario.sinks.load_log import HISTORY_JOB
@@ -29,7 +37,14 @@ from erario.sources.csv_files import CsvTable
 from erario.sources.manifest import Source, preferred_sources, year_sources
 from erario.sources.yearly import LedgerFiles, LedgerTable, LoadedYears, YearlyLedger
 
-_CLOSING_DAY = date(2027, 2, 1)
+logger = logging.getLogger(__name__)
+
+_CLOSING_DAY = closing_day(CURRENT_YEAR)
+
+
+def stored_history(outputs: Outputs) -> DataFrame:
+    """Both history tables as one."""
+    return focus.stack_reports(outputs.sector_history.read(), outputs.agency_history.read())
 
 
 @dataclass(frozen=True)
@@ -58,19 +73,30 @@ class History:
             raise YearNotClosedError(f"{year} is still open on {as_of}")
         return self._load([year])[0]
 
+    def tier_counts(self, years: Collection[int]) -> list[Row]:
+        """The number of stored rows by report, tier and source year, for some years."""
+        stored = stored_history(self.outputs).where(in_years(years, FILE_YEAR))
+        return sorted(control_rows(focus.tier_counts(stored, FILE_YEAR))) if years else []
+
     def _load(self, years: Collection[int]) -> list[YearOutcome]:
         sources = year_sources(self.manifest, years)
         outcomes = unlisted(years, sources) + isolating_failures(self._store, sources)
-        self.outputs.log.record(HISTORY_JOB, year_loads(outcomes, sources))
+        _, tier_counts = side_by_side(
+            self.outputs.spark,
+            lambda: self.outputs.log.record(HISTORY_JOB, year_loads(outcomes, sources)),
+            lambda: self.tier_counts([outcome.year for outcome in outcomes if not outcome.failed]),
+        )
+        for count in tier_counts:
+            logger.info("%s history, %s, %d: %d rows", *count)
         return reported(HISTORY_JOB, outcomes)
 
     def _store(self, sources: Mapping[int, Source]) -> list[YearOutcome]:
-        with self.ledger.load(sources, keep=focus.is_national()) as loaded:
-            rejected = self._without_detail(loaded)
-            valid = set(loaded.years) - {outcome.year for outcome in rejected}
-            if valid:
-                stamps = by_file_year({year: sources[year].stamp or "" for year in valid})
-                self._write(loaded.rows.where(in_years(valid, FILE_YEAR)), stamps)
+        loaded = self.ledger.load(sources)
+        rejected = self._without_detail(loaded)
+        valid = set(loaded.years) - {outcome.year for outcome in rejected}
+        if valid:
+            stamps = by_file_year({year: sources[year].stamp or "" for year in valid})
+            self._write(loaded.rows.where(in_years(valid, FILE_YEAR)), stamps)
         return loaded.failures + rejected + [YearOutcome(year, Status.LOADED) for year in valid]
 
     def _without_detail(self, loaded: LoadedYears) -> list[YearOutcome]:
@@ -112,22 +138,26 @@ def closed_year_history_load(
     outcomes = history.load_pending(as_of)
     raise_errors(outcomes)
     added = [outcome.year for outcome in outcomes if not outcome.failed]
-    stored = focus.stack_reports(outputs.sector_history.read(), outputs.agency_history.read())
-    return as_doubles(stored.where(in_years(added, FILE_YEAR)).drop(FILE_YEAR))
+    return as_doubles(stored_history(outputs).where(in_years(added, FILE_YEAR)).drop(FILE_YEAR))
 
 
 def history_backfill_from_files(
     spark: SparkSession, data_dir: str, as_of: date = _CLOSING_DAY, output_dir: str | None = None
 ) -> DataFrame:
-    """Fill history from the yearly CSV files and return each year's outcome and stored totals."""
+    """Fill history from the yearly CSV files and return each closed year's outcome and totals.
+
+    A year that an earlier run stored is not read again, and shows as loaded.
+    """
     outputs = Outputs(spark, output_dir)
     manifest = read_table(spark, data_dir, "source_manifest")
-    ledger = LedgerFiles(CsvTable(read_table(spark, data_dir, "ledger_files")))
-    outcomes = History(ledger, manifest, outputs).load_pending(as_of)
+    files = CsvTable(read_table(spark, data_dir, "ledger_files"))
+    history = History(LedgerFiles(files, outputs.staged_ledger), manifest, outputs)
+    tried = {outcome.year: outcome.status for outcome in history.load_pending(as_of)}
 
+    closed = range(FIRST_YEAR, last_closed_year(as_of) + 1)
     years = control_table(
         spark,
-        [(outcome.year, str(outcome.year), outcome.status.value) for outcome in outcomes],
+        [(year, str(year), tried.get(year, Status.LOADED).value) for year in closed],
         schema_of(FILE_YEAR, "load_unit", "outcome"),
     )
     sector = outputs.sector_history.read().groupBy(FILE_YEAR).agg(F.count("*").alias("sector_rows"))

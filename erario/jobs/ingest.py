@@ -1,66 +1,18 @@
 """Landed CSV files staged as Parquet: the ledger typed, the registry as one long table."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from erario.outputs import Outputs
-from erario.schemas import LEDGER_COLUMNS, schema_of
-from erario.sinks.tables import Table
 from erario.sources.catalog import read_table
 from erario.sources.csv_files import CsvFiles, CsvTable
-from erario.sources.ledger_files import PROBLEM, conformed_records
 from erario.sources.registry_files import cells
-
-_AREA, _TYPED, _QUARANTINE = "area", "typed", "quarantine"
-_ORIGIN = ("file_id", "source_name")
-_SCHEMA = schema_of(
-    *_ORIGIN, "record_no", PROBLEM, "record", *LEDGER_COLUMNS, _AREA, record_no=LongType()
-)
-
-
-@dataclass(frozen=True)
-class IngestedLedger:
-    """Ledger records stored by year: good ones under `area=typed`, bad under `area=quarantine`.
-
-    One write fills both areas, so the files are parsed once and every record lands in exactly one.
-    """
-
-    spark: SparkSession
-    path: str
-
-    def overwrite(self, files: CsvFiles) -> None:
-        """Replace both areas by the records of these files, so that a rerun adds no rows."""
-        is_bad = F.isnotnull(PROBLEM)
-        sorted_out = {
-            _AREA: F.when(is_bad, _QUARANTINE).otherwise(_TYPED),
-            "record": F.when(is_bad, F.col("record")),
-        }
-        records = conformed_records(files).withColumns(sorted_out).to(_SCHEMA)
-        writer = records.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(_AREA, "ano_eje").parquet(self.path)
-
-    def records(self) -> DataFrame:
-        """Every stored record; the bad ones have a `PROBLEM`."""
-        return Table(self.spark, self.path, _SCHEMA).read()
-
-    def typed(self) -> DataFrame:
-        """The good records: their file and the ledger's columns."""
-        return self.records().where(F.col(_AREA) == _TYPED).select(*_ORIGIN, *LEDGER_COLUMNS)
-
-    def quarantined(self) -> DataFrame:
-        """The bad records: where each stands, what is wrong with it, and its text as written."""
-        bad = self.records().where(F.col(_AREA) == _QUARANTINE)
-        return bad.select(*_ORIGIN, "record_no", PROBLEM, "record")
+from erario.sources.staged import StagedLedger
 
 
-def ingest_ledger(files: CsvFiles, outputs: Outputs) -> IngestedLedger:
-    """Stage ledger files in the output folder."""
-    ingested = IngestedLedger(outputs.spark, f"{outputs.folder}/ingested_ledger")
-    ingested.overwrite(files)
-    return ingested
+def ingest_ledger(files: CsvFiles, outputs: Outputs) -> StagedLedger:
+    """Stage a whole delivery of ledger files in the output folder, in place of any earlier one."""
+    outputs.staged_ledger.overwrite(files)
+    return outputs.staged_ledger
 
 
 def ingest_registry(files: CsvFiles, outputs: Outputs) -> DataFrame:

@@ -1,6 +1,7 @@
 """The daily job: rebuild both focus reports for the open fiscal years when anything changed."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -12,6 +13,7 @@ from erario.errors import SourceError
 from erario.folders import write_text
 from erario.functions.money import as_doubles
 from erario.operators.control import control_rows
+from erario.operators.reuse import cached
 from erario.outputs import Outputs
 from erario.plans.open_years import plan_open_years
 from erario.presets import ENERGY_SECTOR, PENSION_OFFICE, AgencyFocus, SectorFocus
@@ -45,16 +47,24 @@ def stored_reports(outputs: Outputs) -> DataFrame:
 
 def _write_reports(
     ledger: DataFrame, stamp: str, outputs: Outputs, sector: SectorFocus, agency: AgencyFocus
-) -> None:
-    def write_sector() -> None:
-        report = focus.in_reading_order(focus.sector_report(ledger, sector))
-        outputs.sector_report.overwrite(report.withColumn(STAMP, F.lit(stamp)))
+) -> list[Row]:
+    """Publish both reports and return their tier counts. Each report is computed only once."""
 
-    def write_agency() -> None:
-        report = focus.agency_report(ledger, agency)
-        outputs.agency_report.overwrite(report.withColumn(STAMP, F.lit(stamp)))
+    def publish(name: str, report: DataFrame, write: Callable[[DataFrame], None]) -> list[Row]:
+        with cached(report):
+            counts = focus.tier_counts(report.withColumn("report", F.lit(name)))
+            stamped = report.withColumn(STAMP, F.lit(stamp))
+            return side_by_side(outputs.spark, lambda: control_rows(counts), lambda: write(stamped))[0]
 
-    side_by_side(outputs.spark, write_sector, write_agency)
+    def write_sector(rows: DataFrame) -> None:
+        outputs.sector_report.overwrite(focus.in_reading_order(rows))
+
+    sector_counts, agency_counts = side_by_side(
+        outputs.spark,
+        lambda: publish("sector", focus.sector_report(ledger, sector), write_sector),
+        lambda: publish("agency", focus.agency_report(ledger, agency), outputs.agency_report.overwrite),
+    )
+    return sorted(sector_counts + agency_counts)
 
 
 def refresh_open_years(
@@ -82,15 +92,14 @@ def refresh_open_years(
         return Refresh(rebuilt=False, sources=sources)
 
     stamp = sources[max(sources)].stamp
-    with ledger.load(sources, keep=focus.is_national()) as loaded:
-        if loaded.failures:
-            raise SourceError("; ".join(map(str, sorted(loaded.failures))))
-        _write_reports(loaded.rows, stamp, outputs, sector, agency)
+    loaded = ledger.load(sources)
+    if loaded.failures:
+        raise SourceError("; ".join(map(str, sorted(loaded.failures))))
+    tier_counts = _write_reports(loaded.rows, stamp, outputs, sector, agency)
     write_text(outputs.spark, outputs.current_stamp_file, stamp)
     loads = [Load(str(year), source.version) for year, source in sources.items()]
     outputs.log.record(SUMMARY_JOB, loads)
 
-    tier_counts = sorted(control_rows(focus.tier_counts(stored_reports(outputs))))
     for count in tier_counts:
         logger.info("%s report, %s, %d: %d rows", *count)
     return Refresh(rebuilt=True, sources=sources, tier_counts=tier_counts)

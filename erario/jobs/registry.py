@@ -8,13 +8,14 @@ from collections.abc import Collection, Mapping
 from dataclasses import astuple, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.concurrency import as_they_finish, side_by_side
 from erario.jobs.running import guarded, isolating_failures
 from erario.operators.control import control_rows, control_table
 from erario.operators.reuse import materialized
+from erario.operators.skew import lookup_join
 from erario.outputs import Outputs
 from erario.plans.registry import plan_registry
 from erario.presets import COHORT_ENTITIES, CURRENT_YEAR
@@ -22,13 +23,14 @@ from erario.reports.cohort import fingerprint, ledger_cohort
 from erario.schemas import STAMP
 from erario.sinks.load_log import ERROR, OK, REGISTRY_JOB, Load
 from erario.sources.catalog import read_table
-from erario.sources.csv_files import CsvFiles, CsvTable
+from erario.sources.csv_files import CsvFiles, CsvTable, is_header, with_fields
 from erario.sources.manifest import Source
 from erario.sources.registry_files import (
     KEY_COLUMN,
     SourceLayout,
     column_keys,
-    keyed_records,
+    comparable_header,
+    keyed_rows,
     source_layouts,
 )
 
@@ -36,9 +38,6 @@ logger = logging.getLogger(__name__)
 
 SKIPPED = "skipped"
 
-# A cohort of this many codes takes some 100 MB as a hash table. A larger one is left to Spark.
-_MAX_BROADCAST_CODES = 1_000_000
-
 _OUTCOME_SCHEMA = f"""
     dataset string, outcome string, kept_rows bigint, distinct_keys bigint, {STAMP} string,
     reason string
@@ -80,14 +79,16 @@ class _Run:
     run_id: int
 
     def extract(self, sources: Mapping[str, Source]) -> list[DatasetOutcome]:
-        """Parse the datasets' files in one pass, then write and log each dataset."""
+        """Read the datasets' files in one pass, then write and log each dataset."""
         files = self.files.of_sources([source.name for source in sources.values()])
         spark = self.outputs.spark
-        layouts, records = side_by_side(
-            spark, lambda: source_layouts(files), lambda: self._cohort_records(files)
-        )
+        rows = self._headers_and_cohort_records(files)
+        records = rows.where(~is_header())
         counts = records.groupBy("source_name").agg(F.count("*"), F.count_distinct("raw_key"))
-        sizes = {name: tuple(numbers) for name, *numbers in control_rows(counts)}
+        layouts, counted = side_by_side(
+            spark, lambda: source_layouts(rows.where(is_header())), lambda: control_rows(counts)
+        )
+        sizes = {name: tuple(numbers) for name, *numbers in counted}
 
         def write(dataset: str, name: str) -> DatasetOutcome:
             layout, size = layouts.get(name), sizes.get(name, (0, 0))
@@ -101,12 +102,12 @@ class _Run:
         """Log that a dataset could not be read or written."""
         return self._logged([self._failure(dataset, reason)])[0]
 
-    def _cohort_records(self, files: CsvFiles) -> DataFrame:
-        codes = self.cohort.select("cui")
-        if self.cohort_size <= _MAX_BROADCAST_CODES:
-            codes = F.broadcast(codes)
-        records = keyed_records(files, column_keys=column_keys()).join(codes, "cui", "left_semi")
-        kept = records.select("source_name", "raw_key", "column_keys", "fields")
+    def _headers_and_cohort_records(self, files: CsvFiles) -> DataFrame:
+        rows = keyed_rows(files, column_keys=column_keys())
+        rows = rows.withColumn("header", F.when(is_header(), F.col("header")))
+        codes = self.cohort.select("cui", F.lit(True).alias("is_active")).distinct()
+        joined = lookup_join(rows, codes, ["cui"], "left", size=self.cohort_size)
+        kept = joined.where(is_header() | F.col("is_active"))
         # Few records are kept; gathering them spares each extract a tiny file from every task.
         return materialized(kept.hint("rebalance"), "cohort-records")
 
@@ -120,7 +121,8 @@ class _Run:
             return self._failure(dataset, f"a file of {source.name} lacks {KEY_COLUMN}")
         stamp = source.stamp or ""
         rows = layout.spread(records.where(F.col("source_name") == source.name))
-        self.outputs.registry_extract(dataset).overwrite(rows.withColumn(STAMP, F.lit(stamp)))
+        stamped = rows.select("*", F.lit(stamp).alias(STAMP))
+        self.outputs.registry_extract(dataset).overwrite(stamped)
         return DatasetOutcome(dataset, OK, *size, stamp)
 
     def _failure(self, dataset: str, reason: str) -> DatasetOutcome:
@@ -165,6 +167,38 @@ def extract_registry(
     return sorted(skipped + isolating_failures(run.extract, stale, run.give_up))
 
 
+def extract_records(outputs: Outputs, datasets: Collection[str]) -> DataFrame:
+    """Each record of some stored extracts: its dataset, key, filled fields as one text, and stamp.
+
+    `cells` lists `NAME=value` in text order between bars. Of a repeated name the first counts, and
+    fields without a name are left out.
+    """
+
+    def cell(name: Column, at: Column) -> Column:
+        is_own = (name != "") & (F.array_position("names", name) == at + 1)
+        return F.when(is_own, F.concat(name, F.lit("="), F.get("fields", at)))
+
+    own_names = F.slice(comparable_header(), 1, F.greatest(F.size("header") - 1, F.lit(0)))
+    rows = keyed_rows(outputs.registry_extract_files(datasets), names=own_names)
+    return with_fields(rows.where(~is_header())).select(
+        F.url_decode(F.substring_index("source_name", "=", -1)).alias("dataset"),
+        "cui",
+        F.col("raw_key").alias("codigo_unico"),
+        F.array_join(F.sort_array(F.transform("names", cell)), "|").alias("cells"),
+        F.coalesce(F.element_at("fields", -1), F.lit("")).alias(STAMP),
+    )
+
+
+def _extract_from_tables(
+    data_dir: str, year: int, entities: Collection[str], outputs: Outputs, force: bool = False
+) -> list[DatasetOutcome]:
+    spark = outputs.spark
+    files = CsvTable(read_table(spark, data_dir, "registry_files"))
+    manifest = read_table(spark, data_dir, "source_manifest")
+    active = ledger_cohort(read_table(spark, data_dir, "ledger"), year, entities)
+    return extract_registry(materialized(active, "cohort"), files, manifest, outputs, force)
+
+
 def registry_extraction(
     spark: SparkSession,
     data_dir: str,
@@ -174,9 +208,18 @@ def registry_extraction(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish the registry extracts of a year's cohort and return each dataset's outcome."""
-    files = CsvTable(read_table(spark, data_dir, "registry_files"))
-    manifest = read_table(spark, data_dir, "source_manifest")
-    active = ledger_cohort(read_table(spark, data_dir, "ledger"), year, entities)
-    cohort = materialized(active, "cohort")
-    outcomes = extract_registry(cohort, files, manifest, Outputs(spark, output_dir), force)
+    outcomes = _extract_from_tables(data_dir, year, entities, Outputs(spark, output_dir), force)
     return control_table(spark, map(astuple, outcomes), _OUTCOME_SCHEMA).drop("reason")
+
+
+def registry_extract_rows(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = CURRENT_YEAR,
+    entities: Collection[str] = COHORT_ENTITIES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the registry extracts and read every record back, to show that it is untouched."""
+    outputs = Outputs(spark, output_dir)
+    outcomes = _extract_from_tables(data_dir, year, entities, outputs)
+    return extract_records(outputs, [own.dataset for own in outcomes if own.outcome != ERROR])

@@ -17,7 +17,7 @@ from erario.outcomes import Status, YearOutcome, raise_errors
 from erario.outputs import Outputs
 from erario.presets import CURRENT_YEAR, DONATIONS_AND_TRANSFERS, UNKNOWN_STAMP, WATCHLIST_YEARS
 from erario.reports import watchlist as reports
-from erario.schemas import FILE_YEAR, LEDGER_AMOUNTS, STAMP, schema_of
+from erario.schemas import FILE_YEAR, STAMP, schema_of
 from erario.sinks.csv_snapshot import CsvSnapshot
 from erario.sinks.tables import PartitionedTable
 from erario.sources.catalog import read_table
@@ -27,11 +27,7 @@ from erario.sources.yearly import LedgerFiles, LedgerTable, YearlyLedger
 
 logger = logging.getLogger(__name__)
 
-# A file that lacks one of these has another layout, in which lines cannot be told apart safely.
-_REQUIRED_COLUMNS = (*reports.DIMENSIONS, "mes_eje", *LEDGER_AMOUNTS)
-
 _STAMPED_SCHEMA = StructType([*reports.EXECUTION_SCHEMA, *schema_of(STAMP)])
-_BY_YEAR_SCHEMA = StructType([*schema_of(FILE_YEAR), *reports.EXECUTION_SCHEMA])
 
 
 @dataclass(frozen=True)
@@ -63,7 +59,8 @@ class WatchlistExecution:
     def backfill(self, years: Sequence[int]) -> Publication:
         """Publish closed years as one result, leaving out those that fail."""
         name = f"watchlist_{min(years)}_{max(years)}"
-        return self._publish(name, years, year_sources(self.manifest, years), _BY_YEAR_SCHEMA)
+        sources = year_sources(self.manifest, years)
+        return self._publish(name, years, sources, reports.YEARLY_EXECUTION_SCHEMA)
 
     def _publish(
         self, name: str, years: Sequence[int], sources: Mapping[int, Source], schema: StructType
@@ -72,7 +69,8 @@ class WatchlistExecution:
         execution = self.outputs.snapshot(name, schema)
         unmatched = self.outputs.snapshot(f"{name}_unmatched", schema_of("code"))
         spark = self.outputs.spark
-        computed = PartitionedTable(spark, new_folder(spark, name), _BY_YEAR_SCHEMA, FILE_YEAR)
+        scratch = new_folder(spark, name)
+        computed = PartitionedTable(spark, scratch, reports.YEARLY_EXECUTION_SCHEMA, FILE_YEAR)
         audit, outcomes = side_by_side(
             spark,
             lambda: reports.audit(self.watchlist).first(),
@@ -93,19 +91,16 @@ class WatchlistExecution:
 
     def _compute(self, sources: Mapping[int, Source], into: PartitionedTable) -> list[YearOutcome]:
         """Compute the years in full, so that a failure shows before any snapshot is replaced."""
-        keep = reports.is_funded_by(self.item)
-        with self.ledger.load(sources, keep, _REQUIRED_COLUMNS) as loaded:
-            rows = reports.execution(loaded.rows, self.watchlist, self.item, [FILE_YEAR])
-            into.replace_partitions(rows)
+        loaded = self.ledger.load(sources, reports.REQUIRED_COLUMNS)
+        rows = reports.execution(loaded.rows, self.watchlist, self.item, [FILE_YEAR])
+        into.replace_partitions(rows)
         return loaded.failures + [YearOutcome(year, Status.LOADED) for year in loaded.years]
 
 
-def _job(
-    spark: SparkSession, data_dir: str, ledger: YearlyLedger, item: str, output_dir: str | None
-) -> WatchlistExecution:
-    watchlist = read_table(spark, data_dir, "watchlist")
-    manifest = read_table(spark, data_dir, "source_manifest")
-    return WatchlistExecution(ledger, watchlist, manifest, Outputs(spark, output_dir), item)
+def _job(data_dir: str, ledger: YearlyLedger, item: str, outputs: Outputs) -> WatchlistExecution:
+    watchlist = read_table(outputs.spark, data_dir, "watchlist")
+    manifest = read_table(outputs.spark, data_dir, "source_manifest")
+    return WatchlistExecution(ledger, watchlist, manifest, outputs, item)
 
 
 def _rows(published: Publication) -> DataFrame:
@@ -122,7 +117,7 @@ def watchlist_execution_current(
 ) -> DataFrame:
     """Publish and return one year's budget and spending of the watch-listed projects."""
     ledger = LedgerTable(read_table(spark, data_dir, "ledger"))
-    return _rows(_job(spark, data_dir, ledger, item, output_dir).publish_year(year))
+    return _rows(_job(data_dir, ledger, item, Outputs(spark, output_dir)).publish_year(year))
 
 
 def watchlist_execution_history(
@@ -134,7 +129,8 @@ def watchlist_execution_history(
 ) -> DataFrame:
     """Publish and return the watch-listed projects' closed years, from the typed ledger."""
     ledger = LedgerTable(read_table(spark, data_dir, "ledger"))
-    return _rows(_job(spark, data_dir, ledger, item, output_dir).backfill(years)).drop(FILE_YEAR)
+    job = _job(data_dir, ledger, item, Outputs(spark, output_dir))
+    return _rows(job.backfill(years)).drop(FILE_YEAR)
 
 
 def watchlist_backfill_from_files(
@@ -145,5 +141,7 @@ def watchlist_backfill_from_files(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The same from yearly CSV files, in which unknown columns still tell budget lines apart."""
-    ledger = LedgerFiles(CsvTable(read_table(spark, data_dir, "ledger_files")))
-    return _rows(_job(spark, data_dir, ledger, item, output_dir).backfill(years))
+    outputs = Outputs(spark, output_dir)
+    files = CsvTable(read_table(spark, data_dir, "ledger_files"))
+    job = _job(data_dir, LedgerFiles(files, outputs.staged_ledger), item, outputs)
+    return _rows(job.backfill(years))

@@ -1,5 +1,6 @@
 """The layout of an output folder: everything that the scheduled jobs store and share."""
 
+from collections.abc import Iterable
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,14 @@ from erario.schemas import FILE_YEAR, INPUT_SCHEMAS, STAMP, schema_of
 from erario.sinks.csv_snapshot import CsvSnapshot
 from erario.sinks.load_log import LoadLog
 from erario.sinks.tables import PartitionedTable, Table
+from erario.sources.csv_files import CsvFiles
+from erario.sources.landing import LandingFolder
+from erario.sources.staged import StagedLedger
+
+
+def _extract_folder(dataset: str) -> str:
+    """The name is escaped, as it comes from the data."""
+    return f"dataset={quote(dataset, safe='')}"
 
 
 class Outputs:
@@ -37,6 +46,7 @@ class Outputs:
         self.transfers = self.partitioned("transfers", STORED_TRANSFERS_SCHEMA)
         self.cohort = self.table("cohort", COHORT_SCHEMA)
         self.ledger = self.partitioned("ledger", INPUT_SCHEMAS["ledger"], by="ano_eje")
+        self.staged_ledger = StagedLedger(spark, f"{self.folder}/ingested_ledger")
 
     def snapshot(self, name: str, schema: StructType | None = None) -> CsvSnapshot:
         """The CSV snapshot of this name."""
@@ -57,8 +67,13 @@ class Outputs:
         return table.read()
 
     def registry_extract(self, dataset: str, schema: StructType | None = None) -> CsvSnapshot:
-        """The extract of a registry dataset, whose name is escaped as it comes from the data."""
-        return self.snapshot(f"registry/dataset={quote(dataset, safe='')}", schema)
+        """The extract of a registry dataset."""
+        return self.snapshot(f"registry/{_extract_folder(dataset)}", schema)
+
+    def registry_extract_files(self, datasets: Iterable[str]) -> CsvFiles:
+        """The files of some extracts, with each extract's folder as a source."""
+        extracts = LandingFolder(self.spark, f"{self.folder}/registry")
+        return extracts.of_sources([_extract_folder(dataset) for dataset in datasets])
 
     def extracted_datasets(self) -> list[str]:
         """The registry datasets that have a complete extract."""

@@ -20,7 +20,7 @@ def header_drift(files: CsvFiles) -> DataFrame:
     # Every file also gives one null finding, so the same pass counts the source's files.
     drifts = F.concat(findings(missing_names(), "missing"), findings(extra_names(), "extra"))
     counts = (
-        files.headers()
+        files.headers(as_utf8=True)
         .select("source_name", F.inline(F.array_append(drifts, None)))
         .groupBy("source_name", "column_name", "drift")
         .agg(F.count("*").alias("affected_files"))

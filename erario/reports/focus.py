@@ -166,10 +166,10 @@ def stack_reports(sector: DataFrame, agency: DataFrame) -> DataFrame:
     )
 
 
-def tier_counts(stacked: DataFrame) -> DataFrame:
+def tier_counts(stacked: DataFrame, year: str = "ano_eje") -> DataFrame:
     """The number of rows that stacked reports hold in each tier and known year."""
-    dated = stacked.where(F.isnotnull("ano_eje"))
-    return dated.groupBy("report", TIER, "ano_eje").agg(F.count("*").alias("row_count"))
+    dated = stacked.where(F.isnotnull(year))
+    return dated.groupBy("report", TIER, year).agg(F.count("*").alias("row_count"))
 
 
 def sector_focus_report(

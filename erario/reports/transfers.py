@@ -28,6 +28,11 @@ _DIMENSIONS = names("""
     rubro rubro_nombre generica clasificador cadena_completa es_dyt mes_eje mes
 """)
 
+# Without the purpose, a file would seem to have no transfers.
+REQUIRED_COLUMNS = ("finalidad",)
+
+READING_ORDER = ("ano_eje", "gore", "ejecutora", "meta", "mes_eje")
+
 STORED_TRANSFERS_SCHEMA = schema_of(
     FILE_YEAR, *_DIMENSIONS, *MEASURES, STAMP, cadena_completa=IntegerType(), es_dyt=IntegerType()
 )
@@ -89,8 +94,7 @@ def transfer_report(
 
 def in_reading_order(report: DataFrame) -> DataFrame:
     """A transfer report by year, region, unit, goal and month."""
-    keys = ("ano_eje", "gore", "ejecutora", "meta", "mes_eje")
-    return report.orderBy(*map(F.asc_nulls_last, keys))
+    return report.orderBy(*map(F.asc_nulls_last, READING_ORDER))
 
 
 def region_totals(report: DataFrame) -> DataFrame:

@@ -7,15 +7,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from erario.functions.codes import spreadsheet_code
 from erario.functions.conditions import each_met
 from erario.functions.money import sum_or_zero
 from erario.functions.periods import in_years
 from erario.functions.text import is_when_trimmed
+from erario.operators.skew import MAX_BROADCAST_ROWS, lookup_join
 from erario.presets import CURRENT_YEAR, DONATIONS_AND_TRANSFERS, WATCHLIST_YEARS
 from erario.reports.budget_lines import line_columns, line_figures, summed_lines
-from erario.schemas import MONEY_TOTAL, names, schema_of
+from erario.schemas import FILE_YEAR, LEDGER_AMOUNTS, MONEY_TOTAL, names, schema_of
 from erario.sources.catalog import read_table
 
 DIMENSIONS = names("""
@@ -30,6 +32,10 @@ DIMENSIONS = names("""
 EXECUTION_SCHEMA = schema_of(
     *DIMENSIONS, "monto_pim", "monto_devengado", monto_pim=MONEY_TOTAL, monto_devengado=MONEY_TOTAL
 )
+YEARLY_EXECUTION_SCHEMA = StructType([*schema_of(FILE_YEAR), *EXECUTION_SCHEMA])
+
+# A file that lacks one of these has another layout, in which lines cannot be told apart safely.
+REQUIRED_COLUMNS = (*DIMENSIONS, "mes_eje", *LEDGER_AMOUNTS)
 
 _PERIODS = {
     str(CURRENT_YEAR): [CURRENT_YEAR],
@@ -70,10 +76,16 @@ def is_funded_by(item: str) -> Column:
     return is_when_trimmed("rubro", item)
 
 
-def on_watchlist(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """The rows whose `producto_proyecto` is, exactly as written, a code on the watch-list."""
-    entries = watchlist_entries(watchlist)
-    return rows.join(entries, rows["producto_proyecto"] == entries["code"], "left_semi")
+def on_watchlist(
+    rows: DataFrame, watchlist: DataFrame, max_broadcast_codes: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """The rows whose `producto_proyecto` is, exactly as written, a code on the watch-list.
+
+    The codes are counted and broadcast. If they are too many the join is salted, since one product
+    can hold a large part of the rows. The rows may be a stream.
+    """
+    codes = watchlist_codes(watchlist).toDF("producto_proyecto")
+    return lookup_join(rows, codes, codes.columns, "semi", max_broadcast_codes)
 
 
 def execution(
@@ -81,15 +93,12 @@ def execution(
     watchlist: DataFrame,
     item: str = DONATIONS_AND_TRANSFERS,
     by: Sequence[str] = (),
+    max_broadcast_codes: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """The watch-listed projects' budget and spending by `DIMENSIONS` and the columns `by`.
-
-    The watch-list is joined to budget lines rather than to rows, so a much-charged project is
-    already reduced when it is shuffled. Spark moves the join down to the scan by itself when the
-    watch-list is small enough to broadcast.
-    """
-    lines = ledger.where(is_funded_by(item)).groupBy(*line_columns(ledger)).agg(*line_figures())
-    return on_watchlist(lines, watchlist).groupBy(*by, *DIMENSIONS).agg(*summed_lines())
+    """The watch-listed projects' budget and spending by `DIMENSIONS` and the columns `by`."""
+    listed = on_watchlist(ledger.where(is_funded_by(item)), watchlist, max_broadcast_codes)
+    lines = listed.groupBy(*line_columns(ledger)).agg(*line_figures())
+    return lines.groupBy(*by, *DIMENSIONS).agg(*summed_lines())
 
 
 def codes_without_execution(watchlist: DataFrame, report: DataFrame) -> DataFrame:

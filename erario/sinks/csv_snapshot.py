@@ -4,6 +4,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erario.folders import path_exists
@@ -29,6 +30,9 @@ _LOSSLESS_READING = {
 # A file with quoted line breaks is read by a single task, so none may grow without bound.
 _RECORDS_PER_FILE = 500_000
 
+# Where a file's name holds the number of its task, and its own number within that task.
+_FILE_NUMBERS = ("^part-([0-9]+)", r"c([0-9]+)\.csv$")
+
 
 @dataclass(frozen=True)
 class CsvSnapshot:
@@ -58,3 +62,11 @@ class CsvSnapshot:
             return control_table(self.spark, [], self.schema)
         reader = self.spark.read.options(**_DIALECT, **_LOSSLESS_READING)
         return reader.csv(self.path, schema=self.schema)
+
+    def read_with_places(self) -> DataFrame:
+        """The rows of a stored snapshot, with a `chunk` and `position` that sort them as written."""
+        name = F.col("_metadata.file_name")
+        numbers = (F.regexp_extract(name, own, 1).cast("int") for own in _FILE_NUMBERS)
+        # One task reads a file from start to end, so these ids rise along it.
+        position = F.monotonically_increasing_id()
+        return self.read().select("*", F.array(*numbers).alias("chunk"), position.alias("position"))

@@ -1,8 +1,8 @@
 """Landed CSV files, each read under its own header and in its own character set."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Collection
 from dataclasses import dataclass, replace
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,22 +13,38 @@ from erario.operators.reuse import with_computed
 _RECORDS_PER_BLOCK = 1000
 
 
-class CsvFiles(Protocol):
+class CsvFiles(ABC):
     """A delivery of CSV files, in which a source comes as one file or as many."""
 
+    @abstractmethod
     def of_sources(self, source_names: Collection[str]) -> "CsvFiles":
         """Only the files of these sources."""
 
-    def headers(self) -> DataFrame:
-        """A row per file: `file_id`, `source_name`, `charset` and the names in its `header`."""
+    @abstractmethod
+    def headers(self, as_utf8: bool = False) -> DataFrame:
+        """A row per file: `file_id`, `source_name`, `charset` and the names in its `header`.
 
-    def records(self, **per_file: Column) -> DataFrame:
-        """A row per record: the columns of `headers`, then `record_no`, `record` and `fields`.
+        The charset is Latin-1 if the file is not valid UTF-8. With `as_utf8` such a file is read as
+        UTF-8 all the same, and only its invalid bytes are replaced.
+        """
+
+    @abstractmethod
+    def rows(self, as_utf8: bool = False, **per_file: Column) -> DataFrame:
+        """Headers and records in one pass: the columns of `headers`, `record_no` and `record`.
 
-        Records are numbered from 1 after the header. `per_file` adds columns that are computed
-        from the header, or from each other, once for each file instead of once for each record.
+        Every file has a row 0 for its header, even an empty file. `per_file` adds columns that are
+        computed from the header, or from each other, ahead of the records instead of for each.
         """
 
+    def records(self, **per_file: Column) -> DataFrame:
+        """The `rows` after the headers, with their `fields`."""
+        return with_fields(self.rows(**per_file).where(~is_header()))
+
+
+def is_header() -> Column:
+    """Whether one of `CsvFiles.rows` stands for a file's header."""
+    return F.col("record_no") == 0
+
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add the `fields` of each `record`."""
@@ -43,53 +59,56 @@ def landed_sizes(files: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class CsvTable:
+class CsvTable(CsvFiles):
     """`CsvFiles` held in a table with a row per file: `file_id`, `source_name`, `csv_bytes`.
 
-    Files are parsed in parallel where they are read. Only the records of a file that is longer
-    than `max_task_bytes` are shuffled, to be shared among many tasks. None spares the pass that
-    looks for such files.
+    Parsing costs far more than reading, and files are of uneven size. The table is therefore read
+    once and dealt out to the tasks, with a file over `max_task_bytes` cut into blocks of records.
     """
 
     files: DataFrame
-    max_task_bytes: int | None = 16 * 2**20
+    max_task_bytes: int = 4 * 2**20
 
     def of_sources(self, source_names: Collection[str]) -> "CsvTable":
         """Only the files of these sources."""
         return replace(self, files=self.files.where(F.col("source_name").isin(list(source_names))))
 
-    def headers(self) -> DataFrame:
+    def headers(self, as_utf8: bool = False) -> DataFrame:
         """A row per file, as `CsvFiles.headers` describes."""
-        return _opened(self.files).drop("text")
-
-    def records(self, **per_file: Column) -> DataFrame:
-        """A row per record, as `CsvFiles.records` describes."""
-        is_long = F.octet_length("csv_bytes") > self.max_task_bytes
-        if self.max_task_bytes is None or not self.files.where(is_long).count():
-            return with_fields(_records(_on_all_cores(self.files), per_file))
-        short = _records(_on_all_cores(self.files.where(~is_long)), per_file)
-        long = _records(self.files.where(is_long), per_file)
-        shared = long.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_BLOCK))
-        return with_fields(short.unionByName(shared))
-
-
-def _records(files: DataFrame, per_file: dict[str, Column]) -> DataFrame:
-    numbered = F.posexplode(csv_text.split_records(F.col("text"))).alias("record_no", "record")
-    records = _opened(files).withColumns(per_file).select("*", numbered)
-    return records.drop("text").where(F.col("record_no") > 0)
-
-
-def _opened(files: DataFrame) -> DataFrame:
-    content = F.col("csv_bytes")
-    text = csv_text.decoded(csv_text.without_byte_order_mark(content), F.col("charset"))
-    texts = files.withColumn(
-        "charset", csv_text.charset_name(F.is_valid_utf8(content.cast("string")))
-    ).select("file_id", "source_name", "charset", text.alias("text"))
-    header = csv_text.header_names(csv_text.first_record(F.col("text")))
-    return with_computed(texts, "header", header)
-
-
-def _on_all_cores(files: DataFrame) -> DataFrame:
-    """Deal the files out if they compressed into too few splits to keep every core busy."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_id")
+        header = csv_text.header_names(csv_text.first_record(F.col("text")))
+        return with_computed(self._texts(as_utf8), "header", header).drop("text")
+
+    def rows(self, as_utf8: bool = False, **per_file: Column) -> DataFrame:
+        """A row per header and record, as `CsvFiles.rows` describes."""
+        records = csv_text.split_records(F.col("block"))
+        blocks = with_computed(self._blocks(as_utf8), "records", records)
+        header = csv_text.header_names(F.coalesce("header", F.get("records", 0)))
+        return (
+            with_computed(blocks, "header", header)
+            .withColumns(per_file)
+            .select("*", F.posexplode_outer("records").alias("in_block", "record"))
+            .withColumn("record_no", F.col("first_record_no") + F.zeroifnull("in_block"))
+            .drop("block", "records", "first_record_no", "in_block")
+        )
+
+    def _texts(self, as_utf8: bool) -> DataFrame:
+        content = F.col("csv_bytes")
+        charset = csv_text.charset_name(F.is_valid_utf8(content.cast("string")))
+        text = csv_text.decoded(csv_text.without_byte_order_mark(content), F.col("charset"), as_utf8)
+        files = self.files.withColumn("charset", charset)
+        return files.select("file_id", "source_name", "charset", text.alias("text"))
+
+    def _blocks(self, as_utf8: bool) -> DataFrame:
+        """Each `block` with its `first_record_no`, and the `header` as written if its file is cut."""
+        text = F.col("text")
+        is_cut = F.octet_length(text) > self.max_task_bytes
+        cut = csv_text.split_blocks(text, _RECORDS_PER_BLOCK)
+        blocks = F.posexplode_outer(F.when(is_cut, cut).otherwise(F.array(text)))
+        cores = self.files.sparkSession.sparkContext.defaultParallelism
+        return (
+            with_computed(self._texts(as_utf8), "header", F.when(is_cut, csv_text.first_record(text)))
+            .select("*", blocks.alias("block_no", "block"))
+            .withColumn("first_record_no", F.zeroifnull("block_no") * _RECORDS_PER_BLOCK)
+            .drop("text", "block_no")
+            .repartition(max(cores, self.files.rdd.getNumPartitions()), "file_id", "first_record_no")
+        )

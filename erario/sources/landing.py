@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from erario.folders import entries, literal_glob, qualified
 from erario.functions import csv_text
 from erario.operators.reuse import with_computed
-from erario.sources.csv_files import CsvFiles, CsvTable, with_fields
+from erario.sources.csv_files import CsvFiles, CsvTable, is_header
 from erario.sources.large_csv import stitched_records
 from erario.sources.manifest import LEDGER_SOURCE_NAMES, REGISTRY_SOURCE_NAMES
 
@@ -28,7 +28,7 @@ def _as_table(files: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _MixedFiles:
+class _MixedFiles(CsvFiles):
     """`CsvFiles` of which the small ones are read whole and the large ones come as records."""
 
     small: CsvTable
@@ -39,24 +39,28 @@ class _MixedFiles:
         large = self.large.where(F.col("source_name").isin(list(source_names)))
         return _MixedFiles(self.small.of_sources(source_names), large, self.large_count)
 
-    def headers(self) -> DataFrame:
-        return self.small.headers().unionByName(self._large_headers())
+    def headers(self, as_utf8: bool = False) -> DataFrame:
+        return self.small.headers(as_utf8).unionByName(self._large_headers(as_utf8))
 
-    def records(self, **per_file: Column) -> DataFrame:
-        headers = self._large_headers().withColumns(per_file).drop("source_name", "charset")
+    def rows(self, as_utf8: bool = False, **per_file: Column) -> DataFrame:
+        headers = self._large_headers(as_utf8).withColumns(per_file).drop("source_name", "charset")
         if self.large_count <= _MAX_BROADCAST_HEADERS:
             headers = F.broadcast(headers)
-        large = self.large.where(F.col("record_no") > 0).join(headers, "file_id")
-        return self.small.records(**per_file).unionByName(with_fields(large))
+        large = self._large_records(as_utf8).join(headers, "file_id")
+        return self.small.rows(as_utf8, **per_file).unionByName(large)
 
-    def _large_headers(self) -> DataFrame:
-        first = self.large.where(F.col("record_no") == 0)
+    def _large_records(self, as_utf8: bool) -> DataFrame:
+        text = csv_text.decoded(F.col("record"), F.col("charset"), as_utf8)
+        return self.large.withColumn("record", text)
+
+    def _large_headers(self, as_utf8: bool) -> DataFrame:
+        first = self._large_records(as_utf8).where(is_header())
         headers = with_computed(first, "header", csv_text.header_names(F.col("record")))
         return headers.drop("record_no", "record")
 
 
 @dataclass(frozen=True)
-class LandingFolder:
+class LandingFolder(CsvFiles):
     """The `CsvFiles` under `path`. A file over `max_whole_bytes` is read by many tasks.
 
     A file's `file_id` is a hash of its path within the folder, which `listing` leads back to. Spark
@@ -101,13 +105,13 @@ class LandingFolder:
         """Only the files of these sources; no other file is opened."""
         return self._open(self._paths(source_names))
 
-    def headers(self) -> DataFrame:
+    def headers(self, as_utf8: bool = False) -> DataFrame:
         """A row per file, as `CsvFiles.headers` describes."""
-        return self._everything.headers()
+        return self._everything.headers(as_utf8)
 
-    def records(self, **per_file: Column) -> DataFrame:
-        """A row per record, as `CsvFiles.records` describes."""
-        return self._everything.records(**per_file)
+    def rows(self, as_utf8: bool = False, **per_file: Column) -> DataFrame:
+        """A row per header and record, as `CsvFiles.rows` describes."""
+        return self._everything.rows(as_utf8, **per_file)
 
     @cached_property
     def _everything(self) -> CsvFiles:
@@ -132,7 +136,8 @@ class LandingFolder:
     def _open(self, paths: list[str]) -> CsvFiles:
         files = self._files(paths)
         is_large = F.col("length") > self.max_whole_bytes
-        small = CsvTable(_as_table(files.where(~is_large)), max_task_bytes=None)
+        small = CsvTable(_as_table(files.where(~is_large)))
+        # The lengths come with the listing, so this opens no file.
         large_count = files.where(is_large).count()
         if not large_count:
             return small

@@ -8,6 +8,7 @@ under both assumptions; one row per split is then enough to tell which of them h
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from erario.errors import SourceError
 from erario.functions import csv_text
 from erario.operators.reuse import materialized
 
@@ -16,6 +17,8 @@ _FROM_OUTSIDE, _FROM_INSIDE = "open_from_outside", "open_from_inside"
 
 _SPLIT = ["path", "split"]
 
+MAX_RECORD_BYTES = 64 * 2**20
+
 
 def _in_split() -> WindowSpec:
     return Window.partitionBy(*_SPLIT).orderBy("position")
@@ -70,10 +73,12 @@ def _without_line_end(is_open: Column) -> Column:
     return F.when(ends_in_crlf, F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def stitched_records(text: DataFrame) -> DataFrame:
-    """Each file's records: `path`, `charset`, `record_no` from 0 for the header, and `record`.
+def stitched_records(text: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """Each file's records: `path`, `charset`, `record_no` from 0 for the header, `record` as bytes.
 
-    `text` is what `spark.read.text` gives with LF as the line separator.
+    `text` is what `spark.read.text` gives with LF as the line separator. A quote that is never
+    closed could make one record of the rest of a file, so lines are not joined beyond
+    `max_record_bytes`: such a file raises `SourceError`.
     """
     line = F.col("value")
     lines = text.select(
@@ -100,7 +105,7 @@ def stitched_records(text: DataFrame) -> DataFrame:
             {
                 "record_no": F.col("first_record_no") + ended_before,
                 "kind": F.when(is_open | was_open, "part").otherwise("whole"),
-                "record": csv_text.decoded(_without_line_end(is_open), F.col("charset")),
+                "record": _without_line_end(is_open),
             }
         )
     )
@@ -111,7 +116,11 @@ def stitched_records(text: DataFrame) -> DataFrame:
     )
 
     # Only the few lines that are part of a longer record are shuffled a second time.
-    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "record")))["record"]
     parts = stored.where(F.col("kind") == "part").groupBy(*record)
-    joined = parts.agg(F.array_join(in_order, "\n").alias("record"))
+    sizes = parts.agg(F.sum(F.length("record") + 1).alias("size"))
+    if runaway := sizes.where(F.col("size") > max_record_bytes).first():
+        raise SourceError(f"record {runaway.record_no} of {runaway.path} has an unclosed quote")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "record")))["record"]
+    whole = F.array_join(in_order.cast("array<string>"), "\n").cast("binary")
+    joined = parts.agg(whole.alias("record"))
     return stored.where(F.col("kind") == "whole").select(*joined.columns).unionByName(joined)

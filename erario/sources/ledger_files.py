@@ -1,7 +1,7 @@
 """Ledger CSV files conformed to the ledger's columns, whatever their headers have become.
 
 Header names match in any case and order, but padding makes a different name. Of a repeated name
-the first counts.
+the first counts. Every file is read as UTF-8, with any invalid bytes replaced.
 """
 
 from collections.abc import Callable, Iterable
@@ -9,11 +9,12 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.csv_text import field_texts
 from erario.functions.text import is_filled_in, text_array
 from erario.functions.values import parse_int, parse_number
 from erario.operators.reuse import with_computed
 from erario.schemas import LEDGER_AMOUNTS, LEDGER_COLUMNS, LEDGER_PERIOD, LEDGER_TEXT, MONEY
-from erario.sources.csv_files import CsvFiles
+from erario.sources.csv_files import CsvFiles, is_header
 
 # The ledger columns that a row's file lacks.
 ABSENT_COLUMNS = "absent_columns"
@@ -56,7 +57,7 @@ def _extra_values() -> Column:
         "extra_positions",
         lambda name, at: F.struct(name.alias("name"), F.get("fields", at).alias("value")),
     )
-    return F.filter(values, lambda extra: extra["value"].isNotNull())
+    return F.filter(values, lambda extra: extra["value"] != "")
 
 
 def _typed() -> Column:
@@ -85,14 +86,16 @@ def _problem() -> Column:
     return F.when(field_count != F.col("header_count"), wrong_length).otherwise(unreadable)
 
 
-def conformed_records(files: CsvFiles) -> DataFrame:
+def conformed_rows(files: CsvFiles) -> DataFrame:
     """Every record of the files under the typed ledger columns; absent columns are null.
 
-    Each row also has its `file_id`, `source_name`, `record_no` and `record` as written, and the
-    columns `PROBLEM`, `ABSENT_COLUMNS` and `EXTRA_VALUES`.
+    Each row also has its `file_id`, `source_name`, `charset`, `record_no` and `record` as written,
+    and the columns `PROBLEM`, `ABSENT_COLUMNS` and `EXTRA_VALUES`. So that one pass tells all about
+    a file, its header is a row too, with `record_no` 0 and no values.
     """
     sorted_extras = F.sort_array(extra_names())
-    records = files.records(
+    rows = files.rows(
+        as_utf8=True,
         names=_header_names(),
         header_count=F.size("header"),
         extra_names=sorted_extras,
@@ -100,12 +103,14 @@ def conformed_records(files: CsvFiles) -> DataFrame:
         **{f"{kind}_positions": _positions(_upper_cased(names)) for kind, names in _KINDS.items()},
         **{ABSENT_COLUMNS: F.transform(missing_names(), F.lower)},
     )
+    records = with_computed(rows, "fields", F.when(~is_header(), field_texts(F.col("record"))))
+    text = "nullif(get(fields, text_positions[{}]), '') AS {}"
     ledger_columns = [
         *(f"typed.period[{at}] AS {name}" for at, name in enumerate(LEDGER_PERIOD)),
-        *(f"get(fields, text_positions[{at}]) AS {name}" for at, name in enumerate(LEDGER_TEXT)),
+        *(text.format(at, name) for at, name in enumerate(LEDGER_TEXT)),
         *(f"typed.amounts[{at}] AS {name}" for at, name in enumerate(LEDGER_AMOUNTS)),
     ]
-    origin = ("file_id", "source_name", "record_no", "record")
+    origin = ("file_id", "source_name", "charset", "record_no", "record")
     return (
         with_computed(records, "typed", _typed())
         .withColumns({PROBLEM: _problem(), EXTRA_VALUES: _extra_values()})

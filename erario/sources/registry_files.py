@@ -1,15 +1,16 @@
 """Registry CSV files: all text, of any schema, with only the project key in common."""
 
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.codes import registry_cui
+from erario.functions.csv_text import field_at
 from erario.functions.text import SPACES, text_array
 from erario.operators.control import control_rows
-from erario.sources.csv_files import CsvFiles
+from erario.operators.reuse import with_computed
+from erario.sources.csv_files import CsvFiles, is_header, with_fields
 
 KEY_COLUMN = "CODIGO_UNICO"
 
@@ -48,7 +49,11 @@ class SourceLayout:
     """The columns that a source's files have between them, as `column_keys` and trimmed names."""
 
     columns: dict[str, str]
-    is_keyed: bool
+
+    @property
+    def is_keyed(self) -> bool:
+        """Whether every file has the project key. Otherwise no columns are listed."""
+        return bool(self.columns)
 
     def spread(self, records: DataFrame) -> DataFrame:
         """Records with their `column_keys` as a table with these columns, null where absent."""
@@ -56,45 +61,48 @@ class SourceLayout:
             text_array(self.columns),
             lambda key: F.get("fields", (F.array_position("column_keys", key) - 1).cast("int")),
         )
-        aligned = records.select(values.alias("values"))
+        aligned = with_fields(records).select(values.alias("values"))
         spread = aligned.selectExpr(*(f"values[{at}]" for at in range(len(self.columns))))
         return spread.toDF(*self.columns.values())
 
 
-def source_layouts(files: CsvFiles) -> dict[str, SourceLayout]:
-    """The layout of each source that has files, with columns in the order of first appearance."""
+def source_layouts(headers: DataFrame) -> dict[str, SourceLayout]:
+    """The layout of each source, with columns in the order of first appearance.
+
+    `headers` are those of `keyed_rows`. A file without the key may have no header at all, and then
+    its first record would pass for column names, so those of its source are not collected.
+    """
+    sources = headers.groupBy("source_name").agg(F.bool_and(F.isnotnull("key_position")).alias("ok"))
     columns = F.arrays_zip(column_keys().alias("key"), trimmed_header().alias("name"))
     seen = (
-        files.headers()
-        .withColumn("is_keyed", key_position().isNotNull())
-        .select("*", F.posexplode_outer(columns))
+        headers.groupBy("source_name", "header")
+        .agg(F.min("file_id").alias("file_id"))
+        .join(sources, "source_name")
+        .select("*", F.posexplode_outer(F.when(F.col("ok"), columns)))
         .groupBy("source_name", "col.key")
-        .agg(
-            F.min(F.struct("file_id", "pos", "col.name")).alias("first"),
-            F.bool_and("is_keyed").alias("is_keyed"),
-        )
+        .agg(F.min(F.struct("file_id", "pos", "col.name")).alias("first"))
     )
-    ordered = sorted(control_rows(seen), key=lambda row: (row.source_name, row.first))
-    layouts = {}
-    for source_name, group in groupby(ordered, key=lambda row: row.source_name):
-        rows = list(group)
-        names = {row.key: row.first.name for row in rows if row.key}
-        layouts[source_name] = SourceLayout(names, all(row.is_keyed for row in rows))
+    layouts: dict[str, SourceLayout] = {}
+    for row in sorted(control_rows(seen), key=lambda row: (row.source_name, row.first)):
+        layout = layouts.setdefault(row.source_name, SourceLayout({}))
+        if row.key:
+            layout.columns[row.key] = row.first.name
     return layouts
 
 
-def keyed_records(files: CsvFiles, **per_file: Column) -> DataFrame:
-    """The files' records with their key as written, `raw_key`, and the `cui` that it spells."""
-    return (
-        files.records(key_position=key_position(), **per_file)
-        .withColumn("raw_key", F.try_element_at("fields", "key_position"))
-        .withColumn("cui", registry_cui("raw_key"))
-    )
+def keyed_rows(files: CsvFiles, **per_file: Column) -> DataFrame:
+    """The files' `rows` with their key as written, `raw_key`, and the `cui` that it spells.
+
+    Only the key is cut out of a record, so the few that are wanted can be picked before the rest.
+    """
+    rows = files.rows(key_position=key_position(), **per_file)
+    keyed = with_computed(rows, "raw_key", field_at(F.col("record"), F.col("key_position")))
+    return keyed.withColumn("cui", registry_cui("raw_key"))
 
 
 def cells(files: CsvFiles) -> DataFrame:
     """A row for each non-empty field that has a header column, with its value untouched."""
-    records = keyed_records(files, column_names=trimmed_header())
+    records = with_fields(keyed_rows(files, column_names=trimmed_header()).where(~is_header()))
     fields = records.select("*", F.posexplode("fields").alias("position", "cell_value"))
     position = F.col("position")
     return fields.where(F.isnotnull("cell_value") & (position < F.size("column_names"))).select(

@@ -9,22 +9,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType
 
 from erario.functions.money import as_doubles
-from erario.jobs.ingest import IngestedLedger
 from erario.outputs import Outputs
 from erario.schemas import MEASURES, schema_of
 from erario.sinks.tables import PartitionedTable
 from erario.sources.catalog import stream_table
-from erario.sources.csv_files import CsvTable
+from erario.sources.csv_files import CsvTable, is_header
 from erario.sources.ledger_files import PROBLEM
+from erario.sources.staged import StagedLedger
 from erario.streaming.running import catch_up, on_each_change
 
 _COUNTS = ("file_count", "good_records", "bad_records")
 _MEASURES = ("pim", "devengado", "girado")
 
 
-def loaded_ledger(outputs: Outputs) -> IngestedLedger:
+def loaded_ledger(outputs: Outputs) -> StagedLedger:
     """The typed and the quarantined records of all the files loaded so far."""
-    return IngestedLedger(outputs.spark, f"{outputs.folder}/loaded_ledger")
+    return StagedLedger(outputs.spark, f"{outputs.folder}/loaded_ledger")
 
 
 def _batch_totals_table(outputs: Outputs) -> PartitionedTable:
@@ -33,15 +33,14 @@ def _batch_totals_table(outputs: Outputs) -> PartitionedTable:
     return outputs.partitioned("loaded_ledger_totals", schema, by="batch_id")
 
 
-def _source_totals(files: DataFrame, records: DataFrame) -> DataFrame:
-    is_good = F.isnull(PROBLEM)
-    contents = records.groupBy("source_name").agg(
+def _source_totals(staged: DataFrame) -> DataFrame:
+    is_good = ~is_header() & F.isnull(PROBLEM)
+    return staged.groupBy("source_name").agg(
+        F.count_if(is_header()).alias("file_count"),
         F.count_if(is_good).alias("good_records"),
         F.count(PROBLEM).alias("bad_records"),
         *(F.sum(F.when(is_good, F.col(MEASURES[name]))).alias(name) for name in _MEASURES),
     )
-    landed = files.groupBy("source_name").agg(F.count("*").alias("file_count"))
-    return landed.join(contents, "source_name", "left").fillna(0, _COUNTS)
 
 
 def file_loads_writer(files: DataFrame, outputs: Outputs) -> DataStreamWriter:
@@ -49,9 +48,9 @@ def file_loads_writer(files: DataFrame, outputs: Outputs) -> DataStreamWriter:
     path = loaded_ledger(outputs).path
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        stored = IngestedLedger(batch.sparkSession, f"{path}/batch_id={batch_id}")
+        stored = StagedLedger(batch.sparkSession, f"{path}/batch_id={batch_id}")
         stored.overwrite(CsvTable(batch))
-        totals = _source_totals(batch, stored.records()).withColumn("batch_id", F.lit(batch_id))
+        totals = _source_totals(stored.rows()).withColumn("batch_id", F.lit(batch_id))
         _batch_totals_table(outputs).replace_partitions(totals)
 
     return on_each_change(files, path, load)

@@ -7,6 +7,8 @@ from unittest.mock import patch
 
 import pytest
 
+from erario.sources.staged import StagedLedger
+
 
 class Stopped(Exception):
     """Stands for the job's process being killed."""
@@ -32,3 +34,17 @@ def stopped_at(
 def files_under(folder: str | Path) -> dict[Path, int]:
     """Every file below the folder with its modification time."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def stagings() -> Iterator[list[set[str]]]:
+    """The sources of every pass over ledger files within the block."""
+    original, passes = StagedLedger._write, []
+
+    def write_and_note(*arguments: object) -> tuple[str, set[str]]:
+        write_id, sources = original(*arguments)
+        passes.append(sources)
+        return write_id, sources
+
+    with patch.object(StagedLedger, "_write", write_and_note):
+        yield passes
