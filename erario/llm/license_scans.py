@@ -31,6 +31,8 @@ CUES = (
 _CONTEXT = 300
 _BLOCK, _BLOCK_OVERLAP = 8000, 3000
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+# A wording is a rival if it saves this share of what the best does, give or take some bytes.
+_RIVAL_SHARE, _NOISE_BYTES = 0.8, 20
 _MIN_MATCHED_SHARE = 0.6
 _MAX_GAP_WORDS = 60
 # Words that change the terms wherever they are added or removed.
@@ -85,15 +87,14 @@ class _Wording:
             self.words += map(_spelling, _WORD.findall(part))
             if at % 2:
                 self.phrases.append((start, len(self.words)))
-        content = " ".join(self.words).encode()
-        self.compress = _compressor(content).compress
-        # Prose compresses by half anyway, and a reference to the dictionary costs a few bytes.
-        self.least_saving = max(1, len(content) // 5 - 5)
+        self.compress = _compressor(" ".join(self.words).encode()).compress
 
     def compare(self, places: Sequence[re.Match], words: list[str], saved: int) -> Finding | None:
         """Where most of these words stand in a block, if they do, and what differs there."""
-        runs = self._shared_runs(words)
-        if sum(run.size for run in runs) < _MIN_MATCHED_SHARE * len(self.words):
+        needed = _MIN_MATCHED_SHARE * len(self.words)
+        has_the_words = sum(map(set(words).__contains__, self.words)) >= needed
+        runs = self._shared_runs(words) if has_the_words else []
+        if sum(run.size for run in runs) < needed:
             return None
         first, last = runs[0].b, runs[-1].b + runs[-1].size
         edges = [Match(0, first, 0), *runs, Match(len(self.words), last, 0)]
@@ -158,12 +159,11 @@ class LicenseMatcher:
         return kept
 
     def rank(self, words: Sequence[str]) -> list[tuple[int, _Wording]]:
-        """The wordings that help to compress these words, with the bytes saved, best first."""
+        """Each wording with the bytes that it saves in compressing these words, best first."""
         content = " ".join(words).encode()
         alone = len(self._compress_alone(content))
         savings = ((alone - len(own.compress(content)), own) for own in self._wordings)
-        helpful = ((saved, own) for saved, own in savings if saved >= own.least_saving)
-        return sorted(helpful, key=lambda ranked: -ranked[0])
+        return sorted(savings, key=lambda ranked: -ranked[0])
 
     def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
         """The stretches around cues. A long one is cut into blocks that overlap by a template."""
@@ -192,7 +192,7 @@ class LicenseMatcher:
         words = [_spelling(place[0]) for place in places]
         rivals: list[Finding] = []
         for saved, wording in self.rank(words):
-            if rivals and saved < rivals[0].saved_bytes * 0.8 - 8:
+            if rivals and saved < rivals[0].saved_bytes * _RIVAL_SHARE - _NOISE_BYTES:
                 break
             if finding := wording.compare(places, words, saved):
                 rivals.append(finding)

@@ -39,7 +39,7 @@ ALPHABETS = {
 # The most random that an ordinary string is taken to be: the share of the alphabet that it uses in
 # effect, its share of a random string's runs, and the correlation of neighbouring symbols.
 _ORDINARY_ALPHABET, _ORDINARY_RUNS, _ORDINARY_CORRELATION = 0.4, 0.5, 0.3
-# Three squared deviations exceed this for one random string in ten thousand.
+# The squares of its positive scores exceed this for under one random string in ten thousand.
 _BATTERY_LIMIT = 21.1
 
 _WORD_OR_NUMBER = "^(?:[A-Z]*[a-z]*|[0-9]+)$"
@@ -146,7 +146,7 @@ def evidence_level(token: Column) -> Column:
     def level(seen: Column, ordinary: Column) -> Column:
         # The most powerful test weighs each score by how far ordinary strings lie in it.
         gap = F.sqrt(dot(ordinary, ordinary))
-        is_random = dot(seen, seen) <= _BATTERY_LIMIT
+        is_random = dot(seen, F.transform(seen, lambda z: F.greatest(z, F.lit(0)))) <= _BATTERY_LIMIT
         halvings = let(
             gap - dot(ordinary, seen) / gap,
             lambda z: F.when(is_random & (z > 0), _normal_tail_halvings(z)).otherwise(0),
