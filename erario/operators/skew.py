@@ -21,19 +21,21 @@ def salted_join(
     keys: Sequence[str],
     rows_per_slice: int = ROWS_PER_SLICE,
     how: str = "inner",
+    left_counts: DataFrame | None = None,
 ) -> DataFrame:
     """A join in which a key's left rows are cut into slices that each meet its right rows.
 
     `how` is inner, left, semi or anti. Adaptive execution splits only partitions whose input is
     large. This also spreads a key whose output is large, and one that is joined to an aggregate,
     where Spark cannot split. A stream cannot be counted beforehand, so all its keys are sliced.
+    `left_counts` spares the counting if the `count` of each frequent left key is already known.
     """
     if left.isStreaming:
         sides = (side.withColumn("slices", F.lit(_STREAM_SLICES)) for side in (left, right))
     else:
+        counts = left.groupBy(*keys).count() if left_counts is None else left_counts
         hot = F.broadcast(
-            left.groupBy(*keys)
-            .agg(F.ceil(F.count("*") / rows_per_slice).alias("slices"))
+            counts.select(*keys, F.ceil(F.col("count") / rows_per_slice).alias("slices"))
             .where(F.col("slices") > 1)
             .orderBy(F.desc("slices"), *keys)
             .limit(_MAX_HOT_KEYS)
