@@ -1,6 +1,6 @@
 """Estimates from sketches, whose size does not grow with the rows that they summarise."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.functions.codes import executing_unit, ledger_cui
@@ -8,11 +8,11 @@ from erario.functions.periods import is_calendar_month
 from erario.functions.text import non_blank, trimmed, zero_stripped
 from erario.sources.catalog import read_table
 
-# 2^14 registers give a standard error of 0.8%.
-_HLL_PRECISION = 14
-_REGISTERS = 2**_HLL_PRECISION
-_RANK_BITS = 48
-_COUNTED = ("projects", "goals")
+# A sketch of this many hashes is exact up to that count, and off by about 0.8% beyond it.
+_SKETCH_SIZE = 2**14
+_PARTS = 256
+_SPAN = ["funcion", "ano_eje"]
+_COUNTED = ["projects", "goals"]
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -21,43 +21,39 @@ _QUANTILE_ACCURACY = 1000
 
 
 def yearly_sketches(ledger: DataFrame) -> DataFrame:
-    """For each function and year, HyperLogLog sketches of its `projects` and its `goals`.
+    """For each function and year, sketches of its `projects` and its `goals`.
 
-    A sketch is a map from register to the greatest rank seen there. Spark's own sketches also keep
-    a running estimate, which depends on the order of the rows; maxima alone do not.
+    A sketch is the smallest distinct hashes of the values (Beyer et al., 2007). Unlike Spark's own
+    sketches, it depends on nothing but the set of values: not on repeats, order or partitions.
     """
     unit, separator = executing_unit(), F.lit(":")
     # The length keeps unit 1, goal 23 apart from unit 12, goal 3, whatever the codes contain.
     goal = F.concat(F.length(unit), separator, unit, non_blank("sec_func"))
-    hashed = F.when(F.isnotnull("value"), F.xxhash64("value"))
-    register = F.shiftrightunsigned(hashed, 64 - _HLL_PRECISION).cast("short")
-    rank = (_RANK_BITS + 1 - F.length(F.bin(F.pmod(hashed, 2**_RANK_BITS)))).cast("byte")
-
-    def sketch(name: str) -> Column:
-        is_own = (F.col("counted") == name) & F.isnotnull("register")
-        entries = F.collect_list(F.when(is_own, F.struct("register", "rank")))
-        return F.map_from_entries(F.sort_array(entries)).alias(name)
-
-    return (
+    return _smallest_hashes(
         ledger.select(zero_stripped("funcion"), "ano_eje", ledger_cui(), goal)
-        .toDF("funcion", "ano_eje", *_COUNTED)
-        .dropna(subset=["funcion", "ano_eje"])
-        .unpivot(["funcion", "ano_eje"], list(_COUNTED), "counted", "value")
-        .groupBy("funcion", "ano_eje", "counted", register.alias("register"))
-        .agg(F.max(rank).alias("rank"))
-        .groupBy("funcion", "ano_eje")
-        .agg(*map(sketch, _COUNTED))
+        .toDF(*_SPAN, *_COUNTED)
+        .dropna(subset=_SPAN)
+        .unpivot(_SPAN, _COUNTED, "counted", "value")
+        .withColumn("hash", F.when(F.isnotnull("value"), F.xxhash64("value")))
     )
 
 
-def _estimate(rank: Column) -> Column:
-    """The count that a group of filled registers points to. Its sum is of whole numbers, so exact."""
-    empty = _REGISTERS - F.count(rank)
-    weights = F.zeroifnull(F.sum(F.pow(2, _RANK_BITS - rank).cast("long"))) / 2**_RANK_BITS
-    by_ranks = 0.7213 * _REGISTERS**2 / (weights + empty)
-    by_gaps = _REGISTERS * F.log(_REGISTERS / F.greatest(empty, F.lit(1)))
-    # While a thirtieth of the registers are still empty, their number is the better guide.
-    return F.round(F.when(empty > _REGISTERS / 30, by_gaps).otherwise(by_ranks)).cast("long")
+def _smallest_hashes(rows: DataFrame) -> DataFrame:
+    """The sketches of each `hash` of what is `counted`. A large group is first cut in parts."""
+    rows = rows.select(*_SPAN, "counted", "hash").distinct()
+    for parts in (_PARTS, 1):
+        in_part = Window.partitionBy(*_SPAN, "counted", F.pmod("hash", F.lit(parts)))
+        place = F.row_number().over(in_part.orderBy("hash"))
+        rows = rows.withColumn("place", place).where(F.col("place") <= _SKETCH_SIZE)
+    own = {name: F.when(F.col("counted") == name, F.col("hash")) for name in _COUNTED}
+    sketches = (F.sort_array(F.collect_list(hashes)).alias(name) for name, hashes in own.items())
+    return rows.groupBy(_SPAN).agg(*sketches)
+
+
+def _estimate(sketch: str) -> Column:
+    covered = F.array_max(sketch) / 2.0**64 + 0.5
+    scaled = F.round((_SKETCH_SIZE - 1) / covered)
+    return F.when(F.size(sketch) < _SKETCH_SIZE, F.size(sketch)).otherwise(scaled).cast("long")
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
@@ -65,17 +61,11 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
     Filter the `yearly_sketches` first to answer for any other span of years.
     """
-    spans = F.explode(F.array("ano_eje", F.lit(None)))
-    ranks = {name: F.when(F.col("counted") == name, F.col("rank")) for name in _COUNTED}
-    return (
-        sketches.unpivot(["funcion", "ano_eje"], list(_COUNTED), "counted", "sketch")
-        .withColumn("ano_eje", spans)
-        .select("funcion", "ano_eje", "counted", F.explode_outer("sketch").alias("register", "rank"))
-        .groupBy("funcion", "ano_eje", "counted", "register")
-        .agg(F.max("rank").alias("rank"))
-        .groupBy("funcion", "ano_eje")
-        .agg(*(_estimate(rank).alias(name) for name, rank in ranks.items()))
-    )
+    stacked = sketches.unpivot(_SPAN, _COUNTED, "counted", "sketch")
+    all_years = stacked.withColumn("ano_eje", F.lit(None).cast("int"))
+    merged = _smallest_hashes(all_years.withColumn("hash", F.explode_outer("sketch")))
+    estimates = (_estimate(name).alias(name) for name in _COUNTED)
+    return sketches.unionByName(merged).select(*_SPAN, *estimates)
 
 
 def accrual_quantiles(ledger: DataFrame) -> DataFrame:
