@@ -134,8 +134,8 @@ def _yearly(options: argparse.Namespace, inputs: _Inputs, outputs: Outputs) -> b
     """Build every report of the given years, or of all, from one staging of their files."""
     watchlist = read_watchlist_csv(outputs.spark, options.watchlist)
     years = options.years or year_sources(inputs.manifest).keys()
-    outcomes = YearlyOutputs(inputs.ledger_files, watchlist, outputs).rebuild(inputs.manifest, years)
-    return all(map(_none_failed, outcomes.values()))
+    job = YearlyOutputs(inputs.ledger_files, watchlist, outputs)
+    return all(map(_none_failed, job.rebuild(inputs.manifest, years).values()))
 
 
 def _export(options: argparse.Namespace, inputs: _Inputs, outputs: Outputs) -> bool:

@@ -37,7 +37,7 @@ def without_byte_order_mark(content: Column) -> Column:
 
 
 def decoded(content: Column, charset: Column, as_utf8: bool = False) -> Column:
-    """Bytes as text in the charset that `charset_name` chose, or as UTF-8 with bad bytes replaced."""
+    """Bytes as text in their `charset_name`, or else as UTF-8 with invalid bytes replaced."""
     text = content.cast("string")
     repaired = F.make_valid_utf8(text) if as_utf8 else F.decode(content, LATIN_1)
     return F.when(charset == UTF_8, text).otherwise(repaired)
@@ -88,7 +88,7 @@ def split_fields(record: Column) -> Column:
 
 
 def field_at(record: Column, position: Column) -> Column:
-    """One of `split_fields`, counted from 1. The others are not cut out unless a quote comes first."""
+    """One of `split_fields`, counted from 1. Only a quote up to there makes it split the rest."""
     leading = F.call_function("substring_index", record, F.lit(","), position)
     quoted = F.try_element_at(field_texts(record), position)
     plain = F.split_part(leading, F.lit(","), position)

@@ -52,17 +52,17 @@ def _write_reports(
 
     def publish(name: str, report: DataFrame, write: Callable[[DataFrame], None]) -> list[Row]:
         with cached(report):
-            counts = focus.tier_counts(report.withColumn("report", F.lit(name)))
-            stamped = report.withColumn(STAMP, F.lit(stamp))
-            return side_by_side(outputs.spark, lambda: control_rows(counts), lambda: write(stamped))[0]
+            write(report.withColumn(STAMP, F.lit(stamp)))
+            return control_rows(focus.tier_counts(report.withColumn("report", F.lit(name))))
 
     def write_sector(rows: DataFrame) -> None:
         outputs.sector_report.overwrite(focus.in_reading_order(rows))
 
+    write_agency = outputs.agency_report.overwrite
     sector_counts, agency_counts = side_by_side(
         outputs.spark,
         lambda: publish("sector", focus.sector_report(ledger, sector), write_sector),
-        lambda: publish("agency", focus.agency_report(ledger, agency), outputs.agency_report.overwrite),
+        lambda: publish("agency", focus.agency_report(ledger, agency), write_agency),
     )
     return sorted(sector_counts + agency_counts)
 

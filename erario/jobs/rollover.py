@@ -44,7 +44,7 @@ def stored_tiers(outputs: Outputs, written: Column) -> DataFrame:
 def year_close_rollover(
     spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
-    """Run both jobs on the eve and the day of a year's closing; show what each run leaves stored."""
+    """Run both jobs on the eve and the day of a year's closing; show what each run leaves."""
     outputs = Outputs(spark, output_dir)
     ledger = LedgerTable(read_table(spark, data_dir, "ledger"))
     manifest = read_table(spark, data_dir, "source_manifest")

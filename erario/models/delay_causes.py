@@ -64,7 +64,8 @@ def _notes(status: DataFrame, followup: DataFrame) -> DataFrame:
 def _problem_words(notes: DataFrame) -> DataFrame:
     """Each `word` that marks problem notes, its number of `notes`, and if it `stands_alone`.
 
-    Two words that share n notes correlate by n times their `scale`s less the product of their `base`s.
+    Two words that share n notes correlate by n times their `scale`s less the product of their
+    `base`s.
     """
     counts = (F.count_if("is_problem").alias("problems"), F.count("*").alias("notes"))
     all_problems, total = notes.agg(*counts).first()
@@ -104,9 +105,9 @@ def _summed_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def _best_partners(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """Each group of words that correlates with another, and the one that it correlates with best."""
-    groups = words.groupBy("group").agg(F.struct(F.count("*").alias("n"), F.sum("base").alias("base")))
-    groups = materialized(groups.toDF("group", "sums"), "word-groups")
+    """Each group of words that correlates with others, and its best partner among them."""
+    sums = F.struct(F.count("*").alias("n"), F.sum("base").alias("base"))
+    groups = materialized(words.groupBy("group").agg(sums.alias("sums")), "word-groups")
     for end in ("a", "b"):
         pairs = lookup_join(pairs, groups.toDF(end, f"of_{end}"), [end])
     excess = F.col("overlap") - F.col("of_a.base") * F.col("of_b.base")
@@ -125,7 +126,7 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 
 def _grouped_words(notes: DataFrame) -> DataFrame:
-    """The problem words, each with its `group`. A pass at least halves the groups that can merge."""
+    """The problem words, each with its `group`. A pass at least halves those that merge."""
     words = materialized(_problem_words(notes).withColumn("group", F.col("word")), "words")
     pairs = _summed_pairs(_word_pairs(notes, words))
     while not (partners := materialized(_best_partners(pairs, words), "partners")).isEmpty():

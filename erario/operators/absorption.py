@@ -1,9 +1,9 @@
 """Where a random walk over counted moves comes to rest, exactly, by eliminating states.
 
-A state is eliminated by leading every move into it straight on to wherever it is left for. Each pass
-does that for many states at once, no two of them neighbours, until every move ends a walk. A loop
-only delays a walk, so it is dropped and the other moves are scaled up. Nothing is ever subtracted,
-which keeps even very slow walks accurate (Grassmann, Taksar and Heyman, 1985).
+A state is eliminated by leading every move into it straight on to wherever it is left for. Each
+pass does that for many states at once, no two of them neighbours, until every move ends a walk. A
+loop only delays a walk, so it is dropped and the other moves are scaled up. Nothing is ever
+subtracted, which keeps even very slow walks accurate (Grassmann, Taksar and Heyman, 1985).
 """
 
 from collections.abc import Mapping
@@ -50,13 +50,14 @@ def _as_odds(weighted: DataFrame) -> DataFrame:
 
 
 def _independent_states(steps: DataFrame, seed: int) -> DataFrame:
-    """The states that walks pass through and whose elimination adds fewer steps than a neighbour's."""
+    """The states that walks pass through and that are cheaper to remove than their neighbours."""
     sides = F.stack(F.lit(2), "origin", F.lit(True), "target", F.lit(False))
     paths = F.count_if("leaves") * F.count_if(~F.col("leaves"))
+    rank = F.struct(paths.alias("paths"), F.xxhash64("state", F.lit(seed)), "state")
     passed = (
         steps.select(sides.alias("state", "leaves"))
         .groupBy("state")
-        .agg(F.struct(paths.alias("paths"), F.xxhash64("state", F.lit(seed)), "state").alias("rank"))
+        .agg(rank.alias("rank"))
         .where(F.col("rank.paths") > 0)
     )
     waiting = (

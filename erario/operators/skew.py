@@ -73,7 +73,7 @@ def lookup_join(
     rows_per_slice: int = ROWS_PER_SLICE,
     size: int | None = None,
 ) -> DataFrame:
-    """Join rows whose keys may be hot to a narrow table, which is counted unless its `size` is given.
+    """Join rows whose keys may be hot to a narrow table, counted unless its `size` is given.
 
     The table is broadcast while it is small. Beyond that the join is salted.
     """

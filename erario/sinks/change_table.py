@@ -1,4 +1,4 @@
-"""A table of keyed rows that takes a batch of changes without rewriting the rows it leaves alone."""
+"""A table of keyed rows that takes a batch of changes without rewriting the others."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -28,7 +28,7 @@ class ChangeTable:
     slots: int = 32
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, one for each key. Batches come in order; the last may come again."""
+        """Store a batch's rows, one for each key. Batches come in order; the last may repeat."""
         slot = batch_id % self.slots
         if batch_id and not slot:
             everything = self._stored.read_for_rewrite(range(_BASE, self.slots))

@@ -64,7 +64,7 @@ class CsvSnapshot:
         return reader.csv(self.path, schema=self.schema)
 
     def read_with_places(self) -> DataFrame:
-        """The rows of a stored snapshot, with a `chunk` and `position` that sort them as written."""
+        """The rows of a stored snapshot, with a `chunk` and `position` that give their order."""
         name = F.col("_metadata.file_name")
         numbers = (F.regexp_extract(name, own, 1).cast("int") for own in _FILE_NUMBERS)
         # One task reads a file from start to end, so these ids rise along it.

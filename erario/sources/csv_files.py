@@ -94,21 +94,24 @@ class CsvTable(CsvFiles):
     def _texts(self, as_utf8: bool) -> DataFrame:
         content = F.col("csv_bytes")
         charset = csv_text.charset_name(F.is_valid_utf8(content.cast("string")))
-        text = csv_text.decoded(csv_text.without_byte_order_mark(content), F.col("charset"), as_utf8)
+        data = csv_text.without_byte_order_mark(content)
+        text = csv_text.decoded(data, F.col("charset"), as_utf8)
         files = self.files.withColumn("charset", charset)
         return files.select("file_id", "source_name", "charset", text.alias("text"))
 
     def _blocks(self, as_utf8: bool) -> DataFrame:
-        """Each `block` with its `first_record_no`, and the `header` as written if its file is cut."""
+        """Each `block` with its `first_record_no`, and the raw `header` if its file is cut."""
         text = F.col("text")
         is_cut = F.octet_length(text) > self.max_task_bytes
         cut = csv_text.split_blocks(text, _RECORDS_PER_BLOCK)
         blocks = F.posexplode_outer(F.when(is_cut, cut).otherwise(F.array(text)))
         cores = self.files.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, self.files.rdd.getNumPartitions())
+        header = F.when(is_cut, csv_text.first_record(text))
         return (
-            with_computed(self._texts(as_utf8), "header", F.when(is_cut, csv_text.first_record(text)))
+            with_computed(self._texts(as_utf8), "header", header)
             .select("*", blocks.alias("block_no", "block"))
             .withColumn("first_record_no", F.zeroifnull("block_no") * _RECORDS_PER_BLOCK)
             .drop("text", "block_no")
-            .repartition(max(cores, self.files.rdd.getNumPartitions()), "file_id", "first_record_no")
+            .repartition(tasks, "file_id", "first_record_no")
         )

@@ -72,13 +72,14 @@ def source_layouts(headers: DataFrame) -> dict[str, SourceLayout]:
     `headers` are those of `keyed_rows`. A file without the key may have no header at all, and then
     its first record would pass for column names, so those of its source are not collected.
     """
-    sources = headers.groupBy("source_name").agg(F.bool_and(F.isnotnull("key_position")).alias("ok"))
+    is_keyed = F.bool_and(F.isnotnull("key_position")).alias("is_keyed")
+    sources = headers.groupBy("source_name").agg(is_keyed)
     columns = F.arrays_zip(column_keys().alias("key"), trimmed_header().alias("name"))
     seen = (
         headers.groupBy("source_name", "header")
         .agg(F.min("file_id").alias("file_id"))
         .join(sources, "source_name")
-        .select("*", F.posexplode_outer(F.when(F.col("ok"), columns)))
+        .select("*", F.posexplode_outer(F.when(F.col("is_keyed"), columns)))
         .groupBy("source_name", "col.key")
         .agg(F.min(F.struct("file_id", "pos", "col.name")).alias("first"))
     )

@@ -32,7 +32,8 @@ _SCHEMA = schema_of(
     *(*_ORIGIN, "charset", "record_no", PROBLEM, "record", *LEDGER_COLUMNS),
     *(ABSENT_COLUMNS, EXTRA_VALUES, "write_id", _AREA),
     record_no=LongType(),
-    **{ABSENT_COLUMNS: ArrayType(StringType()), EXTRA_VALUES: ArrayType(schema_of("name", "value"))},
+    **{ABSENT_COLUMNS: ArrayType(StringType())},
+    **{EXTRA_VALUES: ArrayType(schema_of("name", "value"))},
 )
 
 
@@ -48,8 +49,8 @@ class StagedLedger:
         self._write(files, "static")
 
     def refresh(self, files: CsvFiles, sources: Collection[Source]) -> None:
-        """Stage those of the sources whose version is new, changed or unknown, and keep all others."""
-        stale = [own for own in sources if not own.version or self._version(own) != str(own.version)]
+        """Stage the sources whose version is new, changed or unknown, and keep all others."""
+        stale = [own for own in sources if not self._is_current(own)]
         if not stale:
             return
         for source in stale:
@@ -67,7 +68,7 @@ class StagedLedger:
         return self._table.read()
 
     def typed(self, *others: str) -> DataFrame:
-        """The good records: their file, the ledger's columns and any `others` of `conformed_rows`."""
+        """The good records: their file, the ledger's columns and any `others` that are stored."""
         return self._area(_TYPED).select(*_ORIGIN, *LEDGER_COLUMNS, *others)
 
     def quarantined(self) -> DataFrame:
@@ -75,7 +76,7 @@ class StagedLedger:
         return self._area(_QUARANTINE).select(*_ORIGIN, "record_no", PROBLEM, "record")
 
     def conditions(self, source_names: Collection[str]) -> dict[str, Row]:
-        """For each source with files: columns `absent` from some, `bad_records` and the `first_bad`."""
+        """For each source with files: its `absent` columns, `bad_records` and the `first_bad`."""
         is_bad = F.isnotnull(PROBLEM)
         found = (
             self._area(_FILES, _QUARANTINE)
@@ -113,11 +114,11 @@ class StagedLedger:
         landed = dict(control_rows(headers.groupBy("source_name").agg(invalid)))
         for name, count in landed.items():
             if count:
-                logger.warning("%d files of %s are not valid UTF-8; bad bytes replaced", count, name)
+                logger.warning("%d files of %s are not valid UTF-8; bytes replaced", count, name)
         return write_id, set(landed)
 
     def _empty_leftovers(self, source_names: Collection[str], write_id: str) -> None:
-        """Empty the sources' folders that an earlier version filled and the new one has no rows for."""
+        """Empty the sources' folders in which only an earlier version has rows."""
         is_left = F.col("source_name").isin(list(source_names)) & (F.col("write_id") != write_id)
         folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
         no_rows = self.rows().drop(*_FOLDERS).limit(0)
@@ -127,8 +128,9 @@ class StagedLedger:
     def _version_file(self, source: Source) -> str:
         return f"{self.path}/_versions/{quote(source.name, safe='')}.txt"
 
-    def _version(self, source: Source) -> str | None:
-        return read_text(self.spark, self._version_file(source))
+    def _is_current(self, source: Source) -> bool:
+        staged = read_text(self.spark, self._version_file(source))
+        return source.version is not None and staged == str(source.version)
 
     def _set_version(self, source: Source, version: str) -> None:
         write_text(self.spark, self._version_file(source), version)

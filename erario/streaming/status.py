@@ -16,8 +16,9 @@ _REPORT = ("reported_at", "stage", "descripcion")
 
 
 def latest_status_table(outputs: Outputs) -> ChangeTable:
-    """The table that `latest_status_writer` maintains. A batch writes only the projects it changes."""
-    schema = schema_of("cui", *_REPORT, "reports", reported_at=TimestampNTZType(), reports=LongType())
+    """The table that `latest_status_writer` maintains. A batch writes only what it changes."""
+    types = {"reported_at": TimestampNTZType(), "reports": LongType()}
+    schema = schema_of("cui", *_REPORT, "reports", **types)
     return ChangeTable(outputs.spark, f"{outputs.folder}/project_status", schema, ["cui"])
 
 
