@@ -15,7 +15,7 @@ _DISSOLVED_BINS = 8
 
 
 class Packing(NamedTuple):
-    """The bin of each item, and how full each bin is. Bins are numbered from 0 and none is empty."""
+    """The bin of each item, and how full each bin is. Bins count from 0 and none is empty."""
 
     bins: np.ndarray
     fills: np.ndarray

@@ -24,11 +24,12 @@ from erario.operators.reuse import materialized, with_computed
 _BLOCKS = "ids array<long>, maxima array<long>, forward array<long>"
 _HITS = pa.schema([(name, pa.int64()) for name in ("query_id", "ticket", "vec_id", "score")])
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+_TILE = ("shard", "group")
 _QUERIES_AT_ONCE = 128
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """The `vec_id` of each usable `embedding`, and as `weights` its components times scale, floored.
+    """Each `vec_id`, and as `weights` the components of its `embedding` times scale, floored.
 
     A row is left out if its id or vector is null, or a component is null or not finite.
     """
@@ -42,7 +43,7 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 def build_block_index(
     vectors: DataFrame, block_size: int = 32, vectors_per_shard: int = 65_536
 ) -> DataFrame:
-    """A stored row for each block of `vec_id` and `weights`: `shard`, `ids`, `maxima`, `forward`."""
+    """A stored row for each block of the vectors: its `ids`, `maxima`, `forward` and `shard`."""
 
     def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,10 +107,8 @@ def search_top_k(
         .withColumns({"ticket": ticket, "group": F.pmod(ticket, F.lit(groups)).cast("int")})
     )
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks, asked = (
-        side.repartition(tasks, "shard", "group").groupBy("shard", "group")
-        for side in (index.withColumn("group", every(groups)), asked.withColumn("shard", every(shards)))
-    )
+    sides = (index.withColumn("group", every(groups)), asked.withColumn("shard", every(shards)))
+    blocks, asked = (side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in sides)
     best_first = Window.partitionBy("query_id", "ticket").orderBy(F.desc("score"), "vec_id")
     return (
         blocks.cogroup(asked)
@@ -124,7 +123,7 @@ class Shard:
 
     def __init__(self, blocks: pa.Table):
         blocks = blocks.take(np.argsort(_matrix(blocks["ids"].combine_chunks())[:, 0]))
-        ids, maxima, forward = (blocks[name].combine_chunks() for name in ("ids", "maxima", "forward"))
+        ids, maxima, forward = (own.combine_chunks() for own in blocks.columns[:3])
         sizes = ids.value_lengths().to_numpy()
         self._ids, self._maxima = _matrix(ids), _matrix(maxima)
         self._is_vector = np.arange(self._ids.shape[1]) < sizes[:, None]
@@ -159,7 +158,8 @@ class Shard:
 
             gains = scores.max(axis=1) >= best[active, -1]
             rows = active[gains]
-            scores, ids = np.hstack([best[rows], scores[gains]]), np.hstack([best_ids[rows], ids[gains]])
+            scores = np.hstack([best[rows], scores[gains]])
+            ids = np.hstack([best_ids[rows], ids[gains]])
             top = np.lexsort((ids, ~scores))[:, :k]
             best[rows], best_ids[rows] = (np.take_along_axis(own, top, 1) for own in (scores, ids))
         return best_ids, best, visited

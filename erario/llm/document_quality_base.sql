@@ -23,4 +23,4 @@ SELECT doc_id,
        coalesce(covered, 0) AS n_repeat_words,
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM texts
-LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS covered FROM repeated GROUP BY ALL) USING (doc_id)
+LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS covered FROM repeated GROUP BY 1) USING (doc_id)

@@ -63,7 +63,7 @@ class MerkleForest:
             last_node //= fan_out
 
     def roots(self) -> DataFrame:
-        """Each `archive` and `replica` with its `root`, its intact `records` and its `damaged` parts."""
+        """The `root` of each `archive` and `replica`, with counts of `records` and `damaged`."""
         root = F.col("hash").alias("root")
         return self.levels[-1].select("archive", "replica", root, "records", "damaged")
 
@@ -80,10 +80,11 @@ class MerkleForest:
     def faults(self) -> DataFrame:
         """Where the replicas differ: `archive`, `replica`, `fault`, and the `offset` and `length`.
 
-        A stretch is `damaged` if it is no record or fails its own digest. A record is `missing` from
-        a replica without an intact copy, `altered` if its bytes are not those of most replicas, and
-        `moved` if only its place is not; a tie goes to the most trusted replica. These three give
-        the `record_id` and `url`, and a `good_replica` and `good_offset` to restore from.
+        A stretch is `damaged` if it is no record or fails its own digest. A record is `missing`
+        from a replica without an intact copy, `altered` if its bytes are not those of most
+        replicas, and `moved` if only its place is not; a tie goes to the most trusted replica.
+        These three give the `record_id` and `url`, and a `good_replica` and `good_offset` to
+        restore from.
 
         An absent or empty file misses all its records. Records of one id are matched in order.
         Identical or empty replicas have no faults; damage that all share shows only in the roots.
@@ -92,7 +93,8 @@ class MerkleForest:
         damaged = suspects.where(~F.col("intact")).select(
             "archive", "replica", F.lit("damaged").alias("fault"), "offset", "length"
         )
-        return self._outvoted(suspects.where("intact")).unionByName(damaged, allowMissingColumns=True)
+        outvoted = self._outvoted(suspects.where("intact"))
+        return outvoted.unionByName(damaged, allowMissingColumns=True)
 
     def _outvoted(self, records: DataFrame) -> DataFrame:
         replicas = F.lit(list(self.replicas))
@@ -105,6 +107,7 @@ class MerkleForest:
 
         same_id = Window.partitionBy("archive", "record_id", "replica").orderBy("offset")
         copy = F.struct("replica", "offset", "length", "digest", "url")
+        held_here = F.filter("copies", lambda copy: copy["replica"] == F.col("replica"))
         own, good = F.col("own"), F.col("good")
         fault = (
             F.when(own.isNull(), "missing")
@@ -117,7 +120,7 @@ class MerkleForest:
             .agg(F.collect_list(copy).alias("copies"))
             .withColumn("good", F.array_max(F.transform("copies", with_votes))["copy"])
             .withColumn("replica", F.explode(replicas))
-            .withColumn("own", F.get(F.filter("copies", lambda c: c["replica"] == F.col("replica")), 0))
+            .withColumn("own", F.get(held_here, 0))
             .select(
                 "archive",
                 "replica",

@@ -1,8 +1,8 @@
 """Personalised PageRank over a graph of hosts: trust along links, and distrust against them.
 
 Trust follows TrustRank (Gyöngyi, Garcia-Molina and Pedersen, 2004): good hosts seldom link to bad
-ones. Distrust is the same walk on reversed edges (Krishnan and Raj, 2006): who links to bad hosts is
-suspect. Both walks share each step's join.
+ones. Distrust is the same walk on reversed edges (Krishnan and Raj, 2006): who links to bad hosts
+is suspect. Both walks share each step's join.
 """
 
 from pyspark.sql import DataFrame
@@ -27,12 +27,12 @@ def trust_scores(
     """The `trust` and `distrust` of each `host` that a walk from a seed reaches.
 
     `edges` has a `source` and a `target`, and `seeds` a `host` and whether it is `trusted`. Each
-    seed starts one unit. A host keeps the share 1 - `damping` of what reaches it, and deals the rest
-    evenly among its edges, so a score does not shrink as the graph or the seed list grows. The walks
-    end once the scores together lack less than `tolerance` for each seed.
+    seed starts one unit. A host keeps the share 1 - `damping` of what reaches it, and deals the
+    rest evenly among its edges, so a score does not shrink as the graph or the seed list grows. The
+    walks end once the scores together lack less than `tolerance` for each seed.
 
-    Loops and rows with a null are ignored, repeated rows count once, and other columns play no part.
-    Without edges only the seeds have scores, and without seeds no host has.
+    Loops and rows with a null are ignored, repeated rows count once, and other columns play no
+    part. Without edges only the seeds have scores, and without seeds no host has.
     """
     moves = materialized(_moves(edges, edges_per_slice), "host-moves")
     starts = seeds.select(_NODE).dropna().distinct().withColumn("score", F.lit(1 - damping))

@@ -88,7 +88,8 @@ def with_quality_verdicts(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     columns pass through, but any named like the four new ones are replaced.
     """
     counts = F.col("statistics")
-    base_failed, rejected_by = _fails_base_rules(counts), first_rule(rules, quality_features(counts))
+    base_failed = _fails_base_rules(counts)
+    rejected_by = first_rule(rules, quality_features(counts))
     return _with_statistics(docs).withColumns(
         {
             "base_failed": base_failed,

@@ -146,7 +146,8 @@ def evidence_level(token: Column) -> Column:
     def level(seen: Column, ordinary: Column) -> Column:
         # The most powerful test weighs each score by how far ordinary strings lie in it.
         gap = F.sqrt(dot(ordinary, ordinary))
-        is_random = dot(seen, F.transform(seen, lambda z: F.greatest(z, F.lit(0)))) <= _BATTERY_LIMIT
+        excesses = F.filter(seen, lambda z: z > 0)
+        is_random = dot(excesses, excesses) <= _BATTERY_LIMIT
         halvings = let(
             gap - dot(ordinary, seen) / gap,
             lambda z: F.when(is_random & (z > 0), _normal_tail_halvings(z)).otherwise(0),

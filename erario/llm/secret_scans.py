@@ -73,7 +73,7 @@ def _secret_spans(docs: DataFrame, false_discovery_rate: float) -> Column:
 def with_secret_spans(
     docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE
 ) -> DataFrame:
-    """Add `secrets`: the `start`, `end`, `kind` and `secret_start` of each find in the whole `text`.
+    """Add `secrets`: the `start`, `end`, `kind` and `secret_start` of each one in `text`.
 
     The kinds are `assign` (a value of six or more characters given to a name such as password),
     `access`, `hex`, and `random_` with an encoding's name. Places count code points from 0, ends

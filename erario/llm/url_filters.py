@@ -16,7 +16,7 @@ ALLOW, BLOCK = "allow", "block"
 MIN_DISTRUST = 0.01
 
 # Parts of host names that mark gambling, adult, pill-selling, spamming and tracking sites.
-BLOCKED_WORDS = ("casino", "poker", "bets", "adult", "porn", "xxx", "pills", "viagra", "spam", "ads")
+BLOCKED_WORDS = tuple("casino poker bets adult porn xxx pills viagra spam ads".split())
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""<[aA]\s(?i)(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -61,7 +61,8 @@ def host_edges(pages: DataFrame) -> DataFrame:
     linked = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
     links = pages.select(host.alias("source"), F.explode_outer(linked).alias("target"))
     domain = F.regexp_extract(host, r"^[^.]+\.([^.]+\..*[^0-9])$", 1)
-    edges = links.withColumn("target", _lower_ascii(F.col("target"))).union(pages.select(domain, host))
+    links = links.withColumn("target", _lower_ascii(F.col("target")))
+    edges = links.union(pages.select(domain, host))
     return edges.where((F.col("source") != "") & (F.col("target") != ""))
 
 
@@ -75,7 +76,8 @@ def seed_hosts(
     """
     host = F.col("host")
     is_named = F.arrays_overlap(F.split(host, "[.-]"), F.lit(list(blocked_words)))
-    trusted = F.when(is_named, False).otherwise(_fitting_rule(rules, host, F.lit("/"))["verdict"] == ALLOW)
+    is_allowed = _fitting_rule(rules, host, F.lit("/"))["verdict"] == ALLOW
+    trusted = F.when(is_named, False).otherwise(is_allowed)
     hosts = pages.select(_host_and_path()["host"].alias("host")).distinct()
     return hosts.withColumn("trusted", trusted).dropna()
 
@@ -85,8 +87,8 @@ def host_verdicts(
 ) -> DataFrame:
     """A stored row for each `host` with a score: `trust`, `distrust` and whether it `is_blocked`.
 
-    A seed keeps its standing, and one that is listed both ways is blocked. Any other host is blocked
-    if its distrust reaches `min_distrust` and exceeds its trust.
+    A seed keeps its standing, and one that is listed both ways is blocked. Any other host is
+    blocked if its distrust reaches `min_distrust` and exceeds its trust.
     """
     standing = materialized(seeds.groupBy("host").agg(F.min("trusted").alias("trusted")), "seeds")
     is_suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
@@ -107,7 +109,7 @@ def with_url_verdicts(pages: DataFrame, rules: Sequence[UrlRule], hosts: DataFra
     """
     parts = _host_and_path()
     passed = pages.drop(*parts, "rule", "verdict", "trust", "distrust")
-    rows = passed.select(F.struct("*").alias("row"), *(own.alias(name) for name, own in parts.items()))
+    rows = passed.select(F.struct("*").alias("row"), "url").withColumns(parts).drop("url")
     rule = _fitting_rule(rules, F.col("host"), F.col("path"))
     by_host = F.when(F.col("is_blocked"), BLOCK).otherwise(ALLOW)
     return lookup_join(rows, hosts, ["host"], "left").select(

@@ -71,9 +71,9 @@ def write_warc(
     """Store each `page_id`, `url` and `html` as a gzipped record in a new folder of archives.
 
     Nothing is shuffled: each task starts another file whenever one reaches `archive_bytes`. A file
-    gets its name only when it is whole, so a lost task leaves none half written. Null html is empty,
-    a null url is left out of the header, and repeated rows are each stored. Returns each `archive`
-    and its `records`, which is no rows for an empty table.
+    gets its name only when it is whole, so a lost task leaves none half written. Null html is
+    empty, a null url is left out of the header, and repeated rows are each stored. Returns each
+    `archive` and its `records`, which is no rows for an empty table.
     """
     spark = pages.sparkSession
     if path_exists(spark, folder := qualified(spark, folder)):
@@ -102,10 +102,10 @@ def write_warc(
 def read_warc(spark: SparkSession, folder: str, with_content: bool = True) -> DataFrame:
     """A row for each record or unreadable stretch of the .warc and .warc.gz files under a folder.
 
-    `archive` is the file's path in the folder. `offset`, `length` and the SHA-256 `digest` are of the
-    bytes as stored. A record has its `record_id`, `record_type`, `url` and, if asked for, `content`;
-    it is `intact` unless it fails its own block digest. A gzip member must hold a single record of
-    at most `MAX_RECORD_BYTES`, or it counts as unreadable. An absent folder has no rows.
+    `archive` is the file's path in the folder. `offset`, `length` and the SHA-256 `digest` are of
+    the bytes as stored. A record has its `record_id`, `record_type`, `url` and, if asked for,
+    `content`; it is `intact` unless it fails its own block digest. A gzip member must hold a single
+    record of at most `MAX_RECORD_BYTES`, or it counts as unreadable. An absent folder has no rows.
     """
     folder = qualified(spark, folder)
     schema = to_arrow_schema(StructType.fromDDL(_STRETCHES))
@@ -114,7 +114,8 @@ def read_warc(spark: SparkSession, folder: str, with_content: bool = True) -> Da
         files, root = file_system(folder)
         rows, held_bytes = [], 0
         for name in (name for batch in batches for name in batch["archive"].to_pylist()):
-            with io.BufferedReader(files.open_input_file(f"{root}/{name}"), _BUFFER_BYTES) as stream:
+            file = files.open_input_file(f"{root}/{name}")
+            with io.BufferedReader(file, _BUFFER_BYTES) as stream:
                 for row in scan_archive(stream, name.endswith(".gz")):
                     content = row["content"] if with_content else None
                     rows.append(row | {"archive": name, "content": content})
