@@ -7,11 +7,10 @@ end in the middle of a long text, and lets each distinct word be encoded only on
 
 import math
 import os
-from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +21,10 @@ import tokenizers
 from erario.llm.arrays import lists_of, offsets_of, utf8_bytes
 from erario.llm.workers import Vocabulary
 
-BATCH_BYTES = 2**20
+BATCH_BYTES = 24 * 2**20
 
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_LENGTH = 32
+_REMEMBERED_BYTES = 64 * 2**20
+_WORDS_PER_CALL = 10_000
 _PROBE = " It's one  of the\tbest,\n\nin the U.S. - 1 000 años\r\n é   中文。\nend; \n}\n "
 
 
@@ -81,10 +80,9 @@ class BatchTokenizer:
     """
 
     def __init__(self, suffix: str, content: bytes):
-        self._library = _library(suffix, content)
-        self._known: dict[str, bytes] = {}
-        if self.ids(pa.array([_PROBE])).to_pylist() != self._library.encode([_PROBE]):
-            self._library = replace(self._library, cut_before=b"")
+        self._use(library := _library(suffix, content))
+        if self.ids(pa.array([_PROBE])).to_pylist() != library.encode([_PROBE]):
+            self._use(replace(library, cut_before=b""))
 
     def lengths(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> pa.Array:
         """The number of tokens in each text. The texts' ids are never put together."""
@@ -99,6 +97,11 @@ class BatchTokenizer:
             lengths += counts
         return lists_of(pa.concat_arrays(parts), lengths)
 
+    def _use(self, library: _Library) -> None:
+        self._library = library
+        self._words = pa.array([], pa.large_string())
+        self._word_ids = pa.array([], pa.list_(pa.int32()))
+
     def _encoded_batches(
         self, texts: pa.Array, batch_bytes: int
     ) -> Iterator[tuple[pa.DictionaryArray, np.ndarray]]:
@@ -110,11 +113,9 @@ class BatchTokenizer:
         for bounds in self._batch_bounds(data, text_bounds, batch_bytes):
             buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
             words = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
-            coded = words.dictionary_encode()
-            ids = self._encode_words(coded.dictionary.to_numpy(zero_copy_only=False))
-            tokens_before = offsets_of(ids.value_lengths().take(coded.indices).to_numpy())
-            counts = np.diff(tokens_before[np.searchsorted(bounds[:-1], text_bounds)])
-            yield pa.DictionaryArray.from_arrays(coded.indices, ids), counts
+            ids = self._encode_words(words)
+            tokens_before = offsets_of(ids.dictionary.value_lengths().take(ids.indices).to_numpy())
+            yield ids, np.diff(tokens_before[np.searchsorted(bounds[:-1], text_bounds)])
 
     def _batch_bounds(
         self, data: np.ndarray, text_bounds: np.ndarray, batch_bytes: int
@@ -132,20 +133,19 @@ class BatchTokenizer:
                 yield np.concatenate([[reached], cuts])
                 reached = cuts[-1]
 
-    def _encode_words(self, words: np.ndarray) -> pa.ListArray:
-        """The ids of distinct words, with one batch call for those that were not met before."""
-        if len(self._known) > _REMEMBERED_WORDS:
+    def _encode_words(self, words: pa.Array) -> pa.DictionaryArray:
+        """The ids of each word. Only the words that were not met before go to the library."""
+        while self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             # The words that were met first are the common ones.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
-        packed = list(map(self._known.get, words))
-        new = [at for at, ids in enumerate(packed) if ids is None]
-        inputs = [word.removeprefix(self._library.prefix) for word in words[new]]
-        for at, ids in zip(new, self._library.encode(inputs)):
-            packed[at] = array("i", ids).tobytes()
-            if len(words[at]) <= _REMEMBERED_LENGTH:
-                self._known[words[at]] = packed[at]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return lists_of(ids, np.fromiter(map(len, packed), np.int64) // ids.itemsize)
+            kept = len(self._words) * 3 // 4
+            self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new = pc.utf8_replace_slice(coded.dictionary[known:], 0, len(self._library.prefix), "")
+        calls = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids = [pa.array(self._library.encode(list(call)), self._word_ids.type) for call in calls]
+        self._words, self._word_ids = coded.dictionary, pa.concat_arrays([self._word_ids, *ids])
+        return pa.DictionaryArray.from_arrays(coded.indices[known:], self._word_ids)
 
 
 @lru_cache(maxsize=2)
