@@ -33,14 +33,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row, with its secrets replaced by a marker and `n_chars`, if there, counted again.
+    """Every row, with its secrets replaced by a marker and its `n_chars` then counted again.
 
-    A null text stays null, and so has a null length.
+    A row without secrets, as one with a null or empty text is, stays exactly as it was.
     """
-    redacted = redact_secrets(docs)
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    rows = redact_secrets(docs.select(F.struct("*").alias("row"), "text"))
+    row, text = F.col("row"), F.col("text")
+    redacted = row.withField("text", text)
+    if "n_chars" in docs.columns:
+        redacted = redacted.withField("n_chars", F.length(text))
+    either = F.when(text != row["text"], redacted).otherwise(row)
+    return rows.select(either.alias("row")).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from erario.operators.skew import ROWS_PER_SLICE, salted_join
 DAMPING = 0.85
 
 _NODE = ["trusted", "host"]
-_STEPS_PER_ROUND = 4
+_STEPS_PER_PASS = 4
 
 
 def trust_scores(
@@ -44,13 +44,13 @@ def trust_scores(
 
     scores, reached = starts, total(starts)
     lacking = n_seeds = reached / (1 - damping)
-    fading = damping**_STEPS_PER_ROUND
+    fading = damping**_STEPS_PER_PASS
     while lacking > tolerance * n_seeds:
-        for _ in range(_STEPS_PER_ROUND):
+        for _ in range(_STEPS_PER_PASS):
             scores = _step(scores, starts, moves, damping)
         scores = materialized(scores, "host-scores")
         before, reached = reached, total(scores)
-        # Scores only rise, and each round adds at most `fading` times what the one before did.
+        # Scores only rise, and each pass adds at most `fading` times what the one before did.
         lacking = (reached - before) * fading / (1 - fading)
 
     sides = {"trust": F.col("trusted"), "distrust": ~F.col("trusted")}

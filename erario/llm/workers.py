@@ -1,7 +1,6 @@
 """Getting this package and its vocabulary files to the Python workers of a cluster."""
 
 import hashlib
-import io
 import os
 import threading
 import weakref
@@ -10,12 +9,11 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from pathlib import Path
 
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from erario.errors import ErarioError
-from erario.folders import new_folder, qualified, write_bytes
 
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
@@ -36,19 +34,19 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     with _supplying:
         if spark.sparkContext not in _supplied:
-            archive = f"{new_folder(spark, 'library')}.zip"
-            write_bytes(spark, archive, _zipped_library())
-            spark.sparkContext.addPyFile(qualified(spark, archive))
+            spark.sparkContext.addPyFile(_zipped_library())
             _supplied.add(spark.sparkContext)
 
 
-def _zipped_library() -> bytes:
+def _zipped_library() -> str:
+    """The library's code, put among the files that Spark serves for as long as the job runs."""
     package = Path(__file__).parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    path = Path(SparkFiles.getRootDirectory(), "library", "erario-workers.zip")
+    path.parent.mkdir(exist_ok=True)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    return content.getvalue()
+    return str(path)
 
 
 def arrow_function(spark: SparkSession, function: Callable, returns: str) -> Callable[..., Column]:
