@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.operators.reuse import materialized
-from erario.operators.skew import salted_join
+from erario.operators.skew import lookup_join, salted_join
 
 _ROWS_PER_SLICE = 500
 
@@ -54,7 +54,7 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     similar_shapes = _join(left, right, threshold, F.col("left") <= F.col("right"))
 
     members = sets.select("shape", "id")
-    halves = similar_shapes.join(members.toDF("left", "a"), "left")
+    halves = salted_join(members.toDF("left", "a"), similar_shapes, ["left"], _ROWS_PER_SLICE)
     pairs = salted_join(members.toDF("right", "b"), halves, ["right"], _ROWS_PER_SLICE)
     is_first_time = (F.col("left") != F.col("right")) | (F.col("a") < F.col("b"))
     return pairs.where(is_first_time).select(
@@ -70,7 +70,7 @@ def _shaped(sets: DataFrame, can_be_shared: Column) -> DataFrame:
     vocabulary = materialized(counted.where("shared"), "vocabulary")
 
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    ordered = words.join(vocabulary, "word").groupBy(*own).agg(by_rarity.alias("words"))
+    ordered = lookup_join(words, vocabulary, ["word"]).groupBy(*own).agg(by_rarity.alias("words"))
     shape = F.unhex(F.sha2(F.to_json(F.struct("size", "words")), 256))
     return materialized(ordered.withColumn("shape", shape), "word-sets")
 

@@ -10,6 +10,7 @@ from erario.functions.money import as_doubles
 from erario.functions.text import is_filled_in
 from erario.functions.values import parse_date, parse_flag, parse_number, parse_period
 from erario.operators.reuse import materialized
+from erario.operators.skew import lookup_join
 from erario.reports.cohort import ledger_cohort
 from erario.schemas import STAMP
 from erario.sources.catalog import read_table
@@ -43,13 +44,9 @@ _CLOSURE_READERS = {
 
 
 def cohort_rows(registry: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The rows of a registry table that belong to the cohort, untouched and with their repeats.
-
-    The codes are stored first. Knowing their size, Spark either broadcasts them or splits the rows
-    of a much-reported project; against an unfinished aggregate it could plan neither.
-    """
+    """The rows of a registry table that belong to the cohort, untouched and with their repeats."""
     codes = materialized(cohort.select("cui"), "cohort")
-    return registry_rows(registry).join(codes, "cui", "left_semi").drop("cui")
+    return lookup_join(registry_rows(registry), codes, ["cui"], "semi").drop("cui")
 
 
 def coverage(cohort: DataFrame, registries: Mapping[str, DataFrame]) -> DataFrame:

@@ -27,6 +27,7 @@ from erario.streaming.running import catch_up, checkpointed, on_each_change
 _SECTOR_MONTH = ("sector_nombre", "tipo_act_proy_nombre", "ano_eje", "mes_eje")
 _PROJECT = ("ano_eje", "producto_proyecto")
 _LINE = (*_PROJECT, "line_id")
+_ALERT_SLICES = 16
 _FIGURES = {"monto_pim": MONEY_TOTAL, "monto_devengado": MONEY_TOTAL}
 
 
@@ -95,9 +96,13 @@ def transfer_alerts_writer(
         "other_funding": ~has_agreed_funding(agreement),
     }
     goal = (trimmed(name).alias(name) for name in ("sec_ejec", "sec_func"))
+    # A stream drops no repeats before its shuffle, so a much-used goal is first thinned in slices.
+    own_slice = F.pmod(F.xxhash64("mes_eje", "monto_devengado"), F.lit(_ALERT_SLICES))
     alerts = (
         ledger.where(is_transfer(agreement))
-        .select("ano_eje", *goal, each_met(faults).alias("alert"))
+        .select("ano_eje", *goal, each_met(faults).alias("alert"), own_slice.alias("slice"))
+        .dropDuplicates()
+        .drop("slice")
         .dropDuplicates()
     )
     return checkpointed(alerts, table.path).format("parquet").option("path", table.path)
