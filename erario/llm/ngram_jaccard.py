@@ -8,10 +8,10 @@ Four steps keep the pairs few, and none of them can lose a link:
 1. Equal texts are one set.
 2. The leading fragments alone show that most sets have too many n-grams of their own for any link.
 3. Two of the remaining sets can only link if they share one of their rarest n-grams, early enough
-   in both. A passage that many documents quote is common, and so pairs nothing.
-4. For components, the holders of such an n-gram are first compared with one leader among them, and
-   then with each other only if that left them apart. A large group of near copies thus costs a few
-   comparisons for each member rather than one for each pair.
+   in both, and their parity bitmaps are close. A much-quoted passage therefore pairs nothing.
+4. For components, the holders of such an n-gram are first compared with the most typical of them,
+   and then with each other only if that left them apart. A large group of near copies thus costs a
+   few comparisons for each member rather than one for each pair.
 """
 
 import math
@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.llm.shingles import FRAGMENTS, fragment_of, shingle_set
+from erario.llm.shingles import FRAGMENTS, fragment_of, least_difference, shingle_set
 from erario.operators.components import connected_components
 from erario.operators.reuse import materialized, with_computed
 from erario.operators.skew import broadcast_if_small, lookup_join, salted_join
@@ -49,6 +49,10 @@ def _row_keys() -> dict[str, Column]:
     }
 
 
+def _ordered(*ends: str) -> tuple[Column, Column]:
+    return F.least(*ends).alias("a"), F.greatest(*ends).alias("b")
+
+
 class JaccardJoin:
     """The documents whose sets of `width`-word shingles overlap by `percent` of their union.
 
@@ -69,14 +73,13 @@ class JaccardJoin:
         suspects = _stored_alone(self._screen(), "suspects")
         self._sets = _stored_alone(self._whole_sets(suspects), "shingle-sets")
         prefixes = _stored_alone(self._rarest_shingles(), "prefixes")
-        self._holders = materialized(_distinct_lists(prefixes), "holders")
+        self._holders = materialized(self._holder_lists(prefixes), "holders")
 
     def copies(self) -> DataFrame:
         """Each row's `doc_id`, and as its `representative` the smallest id with the same text."""
         smallest = self._texts.where(F.col("rows") > 1).select("digest", "representative")
-        return lookup_join(self._rows.select("doc_id", "digest"), smallest, ["digest"], "left").select(
-            "doc_id", F.coalesce("representative", "doc_id").alias("representative")
-        )
+        rows = lookup_join(self._rows.select("doc_id", "digest"), smallest, ["digest"], "left")
+        return rows.select("doc_id", F.coalesce("representative", "doc_id").alias("representative"))
 
     def links(self) -> DataFrame:
         """Every link between different texts: representatives `doc_a` <= `doc_b`, and `jaccard`."""
@@ -84,8 +87,7 @@ class JaccardJoin:
         for end in ("a", "b"):
             ids = self._texts.select("set", "representative").toDF(end, f"id_{end}")
             links = lookup_join(links, ids, [end])
-        ends = ("id_a", "id_b")
-        return links.select(F.least(*ends).alias("doc_a"), F.greatest(*ends).alias("doc_b"), "jaccard")
+        return links.select(*_ordered("id_a", "id_b"), "jaccard").toDF("doc_a", "doc_b", "jaccard")
 
     def components(self) -> DataFrame:
         """Each row's `doc_id`, `n_shingles` and `component_id`, the smallest id it can reach."""
@@ -124,8 +126,9 @@ class JaccardJoin:
         """For each row a number, its keys, its set's size and the set's leading fragments."""
         leading = math.ceil(FRAGMENTS * _SCREEN_MARGIN * (100 - self._percent) / 100)
         profile = shingle_set(self._docs.sparkSession, "text", self._width, max(leading, 1))
+        row_no = F.monotonically_increasing_id().alias("row_no")
         return with_computed(self._keyed_texts(), "profile", profile).select(
-            F.monotonically_increasing_id().alias("row_no"), "doc_id", *_row_keys(), "profile.*"
+            row_no, "doc_id", *_row_keys(), "profile.size", "profile.shingles"
         )
 
     def _distinct_texts(self) -> DataFrame:
@@ -165,56 +168,92 @@ class JaccardJoin:
     def _rarest_shingles(self) -> DataFrame:
         """The shingles that can be the rarest which a set shares with a partner.
 
-        `reach` counts the set's shingles from that one on, and so bounds the overlap.
+        `reach` counts the set's shingles from that one on, and so bounds the overlap. A set is the
+        more `typical`, the more company its shingles have.
         """
         held = self._sets.select("set", "size", F.explode("shingles").alias("shingle"))
-        shared = held.groupBy("shingle").count().where(F.col("count") > 1)
-        commonest_first = Window.partitionBy("set").orderBy(F.desc("count"), "shingle")
+        counts = held.groupBy("shingle").count()
+        shared = _stored_alone(counts.where(F.col("count") > 1), "shared-shingles")
+        by_count = Window.partitionBy("set").orderBy(F.desc("count"), "shingle")
+        whole_set = by_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        reach = F.row_number().over(by_count).cast("long")
+        typical = F.sum(1 - 1 / F.col("count")).over(whole_set) / F.col("size")
         return (
-            salted_join(held, shared, ["shingle"])
-            .select("shingle", "set", "size", F.row_number().over(commonest_first).alias("reach"))
-            .withColumn("reach", F.col("reach").cast("long"))
+            salted_join(held, shared, ["shingle"], left_counts=shared)
+            .select("shingle", "set", "size", reach.alias("reach"), typical.alias("typical"))
             .where(100 * F.col("reach") >= self._percent * F.col("size"))
         )
 
-    def _is_enough(self, overlap: Column, both_sizes: Column) -> Column:
-        return 100 * overlap >= self._percent * (both_sizes - overlap)
+    def _holder_lists(self, prefixes: DataFrame) -> DataFrame:
+        """The holders of each shingle who may link through it, beside the most typical as `leader`.
 
-    def _possible_pairs(self, meetings: DataFrame) -> DataFrame:
-        """The distinct pairs `a`, `b` of a holder and an `other` one that both reach far enough."""
-        reach, sizes = F.least("reach", "other.reach"), F.col("size") + F.col("other.size")
+        Of shingles with the very same holders only the rarest is kept, as it allows the most.
+        """
+        holders = F.struct(F.count("*").alias("n"), F.min("set"), F.bit_xor(F.xxhash64("set")))
+        facts = F.struct(
+            F.sum("reach").alias("rarity"),
+            "shingle",
+            F.max(F.struct("typical", "set"))["set"].alias("leader"),
+            F.min("size").alias("smallest"),
+        )
+        lists = (
+            prefixes.groupBy("shingle")
+            .agg(holders.alias("holders"), facts.alias("facts"))
+            .where(F.col("holders.n") > 1)
+            .groupBy("holders")
+            .agg(F.max("facts").alias("facts"))
+            .select("facts.*")
+        )
         return (
-            meetings.where((F.col("set") != F.col("other.set")) & self._is_enough(reach, sizes))
-            .select(F.least("set", "other.set").alias("a"), F.greatest("set", "other.set").alias("b"))
-            .distinct()
+            lookup_join(prefixes, materialized(lists, "lists"), ["shingle"])
+            .where(self._is_enough(F.col("reach"), F.col("size") + F.col("smallest")))
+            .select("shingle", "set", "size", "reach", "leader")
         )
 
+    def _is_enough(self, overlap: Column, both_sizes: Column) -> Column:
+        return 100 * overlap >= self._percent * (both_sizes - overlap)
+
     def _pairs_apart(self, holders: DataFrame) -> DataFrame:
-        """The possible pairs whose ends lie in different components.
+        """The pairs `a`, `b` that may link and whose ends lie in different components.
 
-        Such a pair has an end outside the component that most holders of the shingle are in.
+        Such a pair has an end outside the component that most holders of its shingle are in.
         """
-        holders = holders.drop("leader")
+        parities = self._sets.select("set", "parity")
+        holders = materialized(holders.drop("leader").join(parities, "set"), "holders")
         main = holders.groupBy("shingle", "component").count().groupBy("shingle")
         main = main.agg(F.max(F.struct("count", "component"))["component"].alias("component"))
-        strays = salted_join(holders, main, ["shingle", "component"], how="anti").select(
-            "shingle", F.struct("set", "size", "reach", "component").alias("other")
+        strays = lookup_join(holders, materialized(main, "main"), main.columns, "anti").select(
+            "shingle", F.struct("*").alias("other")
+        )
+        sizes = F.col("size") + F.col("other.size")
+        by_parity = (sizes - least_difference(F.col("parity"), F.col("other.parity"))) / 2
+        return (
+            salted_join(holders, strays, ["shingle"], _HOLDERS_PER_SLICE)
+            .where(F.col("component") != F.col("other.component"))
+            .where(self._is_enough(F.least("reach", "other.reach"), sizes))
+            .where(self._is_enough(by_parity, sizes))
+            .select(*_ordered("set", "other.set"))
+            .distinct()
         )
-        meetings = salted_join(holders, strays, ["shingle"], _HOLDERS_PER_SLICE)
-        return self._possible_pairs(meetings.where(F.col("component") != F.col("other.component")))
 
-    def _verify(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that link, from their partial overlaps in each fragment."""
+    def _segments(self, pairs: DataFrame, end: str) -> DataFrame:
+        """The sets at one end of the pairs, each cut into a row for each fragment."""
+        sets = self._sets.drop("parity").toDF(end, f"size_{end}", "shingles")
+        wanted = sets.join(broadcast_if_small(pairs.select(end).distinct()), end, "semi")
         segments = F.transform(
             F.sequence(F.lit(0), F.lit(FRAGMENTS - 1)),
             lambda fragment: F.filter("shingles", lambda own: fragment_of(own) == fragment),
         )
-        cut = self._sets.select("set", "size", F.posexplode(segments))
-        side_a, side_b = (cut.toDF(end, f"size_{end}", "fragment", f"of_{end}") for end in "ab")
+        cut = F.posexplode(segments).alias("fragment", f"of_{end}")
+        return wanted.select(end, f"size_{end}", cut)
+
+    def _verify(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that link, from their partial overlaps in each fragment."""
+        pairs = materialized(pairs, "candidates")
         overlap, sizes = F.col("overlap"), F.col("size_a") + F.col("size_b")
         links = (
-            salted_join(materialized(pairs, "candidates"), side_a, ["a"], _HOLDERS_PER_SLICE)
-            .join(side_b.hint("merge"), ["b", "fragment"])
+            salted_join(pairs, self._segments(pairs, "a"), ["a"], _HOLDERS_PER_SLICE)
+            .join(self._segments(pairs, "b").hint("merge"), ["b", "fragment"])
             .groupBy("a", "b", "size_a", "size_b")
             .agg(F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("overlap"))
             .where(self._is_enough(overlap, sizes))
@@ -224,9 +263,11 @@ class JaccardJoin:
 
     def _connect(self) -> DataFrame:
         """The `component` of every `set` that has a link."""
-        with_leaders = self._possible_pairs(self._holders.withColumnRenamed("leader", "other"))
+        followers = self._holders.where(F.col("set") != F.col("leader"))
+        with_leaders = followers.select("leader", "set").toDF("a", "b").distinct()
         labels = connected_components(self._verify(with_leaders).select("a", "b"))
-        holders = materialized(_with_components(self._holders, labels), "holders")
+        holders = lookup_join(self._holders, labels.toDF("set", "component"), ["set"], "left")
+        holders = holders.withColumn("component", F.coalesce("component", "set"))
         bridges = self._verify(self._pairs_apart(holders)).select("a", "b")
         return labels if bridges.isEmpty() else connected_components(labels.union(bridges))
 
@@ -245,29 +286,3 @@ class JaccardJoin:
             (F.col("digest") == F.col("first.digest")).alias("is_first"),
         )
         return materialized(groups, "groups")
-
-
-def _distinct_lists(prefixes: DataFrame) -> DataFrame:
-    """The holders of each shingle with several, beside the `leader` that it is earliest in.
-
-    Of shingles with the very same holders only the rarest is kept, as it allows the most.
-    """
-    holder = F.struct("set", "size", "reach")
-    lists = (
-        prefixes.groupBy("shingle")
-        .agg(
-            F.struct(F.count("*").alias("n"), F.min("set"), F.bit_xor(F.xxhash64("set"))).alias("who"),
-            F.max(F.struct(F.col("reach") / F.col("size"), holder.alias("holder"))).alias("best"),
-            F.sum("reach").alias("rarity"),
-        )
-        .where(F.col("who.n") > 1)
-        .groupBy("who")
-        .agg(F.max(F.struct("rarity", "shingle", F.col("best.holder").alias("leader"))).alias("kept"))
-        .select("kept.shingle", "kept.leader")
-    )
-    return lookup_join(prefixes, materialized(lists, "lists"), ["shingle"])
-
-
-def _with_components(holders: DataFrame, labels: DataFrame) -> DataFrame:
-    labelled = lookup_join(holders, labels.toDF("set", "component"), ["set"], "left")
-    return labelled.withColumn("component", F.coalesce("component", "set"))

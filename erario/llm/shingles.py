@@ -14,6 +14,7 @@ from erario.llm.workers import arrow_function
 
 _FRAGMENT_BITS = 3
 FRAGMENTS = 2**_FRAGMENT_BITS
+_PARITY_WORDS = 8
 
 # 2^64 over the golden ratio, a multiplier that spreads bits well.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -24,19 +25,26 @@ def fragment_of(shingle: Column) -> Column:
     return F.shiftrightunsigned(shingle, 64 - _FRAGMENT_BITS)
 
 
+def least_difference(parity: Column, other: Column) -> Column:
+    """A lower bound on the shingles that only one of two sets has (Sandes et al., 2020)."""
+    return sum(F.bit_count(parity[at].bitwiseXOR(other[at])) for at in range(_PARITY_WORDS))
+
+
 def shingle_set(
     spark: SparkSession, text: Column | str, width: int, fragments: int = FRAGMENTS
 ) -> Column:
-    """A struct of the `size` of a text's set and its `shingles` in the leading `fragments`.
+    """A struct of a text's set: its `size`, `parity`, and `shingles` in the leading `fragments`.
 
     Words are divided by ASCII white space, with A-Z lower-cased. A text of fewer than `width` words
-    has the one shingle of all of them, and a text that is null or has no words has none.
+    has the one shingle of all of them, and a text that is null or has no words has none. Each
+    shingle flips one bit of the parity.
     """
 
     def shingle(texts: pa.Array) -> pa.Array:
         return in_portions(lambda portion: shingle_sets(portion, width, fragments), texts)
 
-    return arrow_function(spark, shingle, "struct<size: long, shingles: array<long>>")(text)
+    returns = "struct<size: long, parity: array<long>, shingles: array<long>>"
+    return arrow_function(spark, shingle, returns)(text)
 
 
 def shingle_sets(texts: pa.Array, width: int, fragments: int = FRAGMENTS) -> pa.StructArray:
@@ -48,8 +56,18 @@ def shingle_sets(texts: pa.Array, width: int, fragments: int = FRAGMENTS) -> pa.
     is_new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
     is_listed = is_new & (hashes >> np.uint64(64 - _FRAGMENT_BITS) < fragments)
     sizes, listed = (np.bincount(rows[own], minlength=len(texts)) for own in (is_new, is_listed))
-    shingles = lists_of(hashes[is_listed].view(np.int64), listed)
-    return pa.StructArray.from_arrays([sizes, shingles], ["size", "shingles"])
+    fields = {
+        "size": sizes,
+        "parity": _parities(hashes[is_new], rows[is_new], len(texts)),
+        "shingles": lists_of(hashes[is_listed].view(np.int64), listed),
+    }
+    return pa.StructArray.from_arrays(fields.values(), list(fields))
+
+
+def _parities(hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.ListArray:
+    bits = 64 * _PARITY_WORDS
+    flips = np.bincount(rows * bits + hashes.view(np.int64) % bits, minlength=n_rows * bits)
+    return lists_of(np.packbits(flips & 1).view(np.int64), np.full(n_rows, _PARITY_WORDS))
 
 
 def _hash_windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
