@@ -50,7 +50,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = 250_000) -> Dat
 def deal_edges(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """The edges `a`, `b` spread evenly over tasks, with each end's place in a random order."""
     tickets = {f"ticket_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
-    return edges.withColumns(tickets).repartition(tasks, *tickets)
+    placed = edges.withColumns(tickets)
+    # The last pass is only complete if its few edges really meet in one task.
+    return placed.coalesce(1) if tasks == 1 else placed.repartition(tasks, *tickets)
 
 
 def _merge_nodes(dealt: DataFrame) -> DataFrame:
