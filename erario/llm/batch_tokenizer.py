@@ -21,9 +21,9 @@ import tokenizers
 from erario.llm.arrays import lists_of, offsets_of, utf8_bytes
 from erario.llm.workers import Vocabulary
 
-BATCH_BYTES = 24 * 2**20
+BATCH_BYTES = 6 * 2**20
 
-_REMEMBERED_BYTES = 64 * 2**20
+_REMEMBERED_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 10_000
 _PROBE = " It's one  of the\tbest,\n\nin the U.S. - 1 000 años\r\n é   中文。\nend; \n}\n "
 
@@ -139,13 +139,22 @@ class BatchTokenizer:
             # The words that were met first are the common ones.
             kept = len(self._words) * 3 // 4
             self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = pc.utf8_replace_slice(coded.dictionary[known:], 0, len(self._library.prefix), "")
-        calls = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        coded = words.dictionary_encode()
+        # Looking the known words up among the batch's keeps the hash table small.
+        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(coded.dictionary), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._learn(coded.dictionary.take(new))
+        return pa.DictionaryArray.from_arrays(coded.indices, self._word_ids.take(entries))
+
+    def _learn(self, words: pa.Array) -> None:
+        inputs = pc.utf8_replace_slice(words, 0, len(self._library.prefix), "")
+        calls = batched(inputs.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
         ids = [pa.array(self._library.encode(list(call)), self._word_ids.type) for call in calls]
-        self._words, self._word_ids = coded.dictionary, pa.concat_arrays([self._word_ids, *ids])
-        return pa.DictionaryArray.from_arrays(coded.indices[known:], self._word_ids)
+        self._words = pa.concat_arrays([self._words, words])
+        self._word_ids = pa.concat_arrays([self._word_ids, *ids])
 
 
 @lru_cache(maxsize=2)
