@@ -1,5 +1,6 @@
 """Joins that spread each hot key over many tasks."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -42,7 +43,8 @@ def salted_join(
         )
         sides = (side.join(hot, list(keys), "left") for side in (left, right))
     slices = F.coalesce("slices", F.lit(1))
-    row_hash = F.xxhash64(*(f"`{name}`" for name in left.columns))
+    hashable = (name for name, kind in left.dtypes if not re.search(r"\b(map<|variant)", kind))
+    row_hash = F.xxhash64(*(f"`{name}`" for name in hashable))
     # A row with a null key meets nothing, so it can go anywhere.
     has_key = all_of(F.isnotnull(key) for key in keys)
     own_slice = F.when(has_key, F.pmod(row_hash, slices)).otherwise(row_hash)
