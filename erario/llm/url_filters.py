@@ -109,7 +109,7 @@ def with_url_verdicts(pages: DataFrame, rules: Sequence[UrlRule], hosts: DataFra
     """
     parts = _host_and_path()
     passed = pages.drop(*parts, "rule", "verdict", "trust", "distrust")
-    rows = passed.select(F.struct("*").alias("row"), "url").withColumns(parts).drop("url")
+    rows = passed.select(F.struct("*").alias("row"), "url").withColumns(parts)
     rule = _fitting_rule(rules, F.col("host"), F.col("path"))
     by_host = F.when(F.col("is_blocked"), BLOCK).otherwise(ALLOW)
     return lookup_join(rows, hosts, ["host"], "left").select(
