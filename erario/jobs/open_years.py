@@ -52,8 +52,10 @@ def _write_reports(
 
     def publish(name: str, report: DataFrame, write: Callable[[DataFrame], None]) -> list[Row]:
         with cached(report):
-            write(report.withColumn(STAMP, F.lit(stamp)))
-            return control_rows(focus.tier_counts(report.withColumn("report", F.lit(name))))
+            counts = focus.tier_counts(report.withColumn("report", F.lit(name)))
+            stamped = report.withColumn(STAMP, F.lit(stamp))
+            actions = (lambda: control_rows(counts), lambda: write(stamped))
+            return side_by_side(outputs.spark, *actions)[0]
 
     def write_sector(rows: DataFrame) -> None:
         outputs.sector_report.overwrite(focus.in_reading_order(rows))

@@ -12,6 +12,9 @@ from erario.operators.reuse import with_computed
 
 _RECORDS_PER_BLOCK = 1000
 
+# Small files with neighbouring ids go to one task, which then writes few files of few sources.
+_NEIGHBOUR_BITS = 5
+
 
 class CsvFiles(ABC):
     """A delivery of CSV files, in which a source comes as one file or as many."""
@@ -112,6 +115,7 @@ class CsvTable(CsvFiles):
             with_computed(self._texts(as_utf8), "header", header)
             .select("*", blocks.alias("block_no", "block"))
             .withColumn("first_record_no", F.zeroifnull("block_no") * _RECORDS_PER_BLOCK)
-            .drop("text", "block_no")
-            .repartition(tasks, "file_id", "first_record_no")
+            .withColumn("file_id_range", F.shiftright("file_id", _NEIGHBOUR_BITS))
+            .repartition(tasks, "file_id_range", "source_name", "first_record_no")
+            .drop("text", "block_no", "file_id_range")
         )
