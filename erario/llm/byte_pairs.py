@@ -14,8 +14,8 @@ import base64
 import heapq
 from array import array
 from collections.abc import Callable, Mapping, Sequence
-from functools import lru_cache
-from itertools import groupby
+from functools import lru_cache, partial
+from itertools import groupby, islice, repeat
 from operator import add
 
 import numpy as np
@@ -23,18 +23,19 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from erario.llm.arrays import lists_of
+from erario.llm.arrays import lists_of, little_endian
 from erario.llm.workers import Vocabulary, arrow_function
 from erario.operators.reuse import with_computed
 
 # The pattern by which the 50k byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_SIZE = 1024
+LEAF_SIZE = 2048
 
 _WALL = b"\xff"
 _WALL_AS_TEXT = _WALL.decode(errors="surrogateescape")
-_REMEMBERED_PIECES = 400_000
-_REMEMBERED_LENGTH = 48
+_REMEMBERED_PIECES = 1_000_000
+_SHORT_PIECE = 48
+_NO_RANK = 2**30 - 1
 
 
 def reduce_halves[T](
@@ -50,6 +51,26 @@ def reduce_halves[T](
 
 def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> array:
     """The tokens left by always merging the neighbours of lowest rank, leftmost first."""
+    merge = _merge_by_scanning if len(piece) <= _SHORT_PIECE else _merge_by_heap
+    return array("i", [ranks[part] for part in merge(piece, ranks)])
+
+
+def _merge_by_scanning(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
+    """Quadratic in the length, and yet the faster way for a word."""
+    parts = [piece[at : at + 1] for at in range(len(piece))]
+    offers = [*map(ranks.get, map(add, parts, parts[1:]), repeat(_NO_RANK)), _NO_RANK]
+    while (best := min(offers)) != _NO_RANK:
+        at = offers.index(best)
+        parts[at] = merged = parts[at] + parts.pop(at + 1)
+        del offers[at]
+        if at:
+            offers[at - 1] = ranks.get(parts[at - 1] + merged, _NO_RANK)
+        if at + 1 < len(parts):
+            offers[at] = ranks.get(merged + parts[at + 1], _NO_RANK)
+    return parts
+
+
+def _merge_by_heap(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     size = len(piece)
     # For the part that starts at each byte: where it ends, and where the one before it starts.
     ends, earlier = list(range(1, size + 2)), list(range(-1, size))
@@ -64,7 +85,7 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> array:
         for first, last in ((earlier[start], stop), (start, ends[stop])):
             if first >= 0 and last <= size and (rank := ranks.get(piece[first:last])) is not None:
                 heapq.heappush(offers, (rank, first, last))
-    return array("i", [ranks[piece[start:end]] for start, end in enumerate(ends[:size]) if end])
+    return [piece[start:end] for start, end in enumerate(ends[:size]) if end]
 
 
 class _MergedPieces(dict):
@@ -76,8 +97,10 @@ class _MergedPieces(dict):
     def __missing__(self, piece: bytes) -> bytes:
         tokens = merge_pairs(piece, self._ranks).tobytes()
         if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _REMEMBERED_LENGTH:
+            # The pieces that were met first are the common ones.
+            for rare in list(islice(self, _REMEMBERED_PIECES * 3 // 4, None)):
+                del self[rare]
+        if len(piece) <= _SHORT_PIECE:
             self[piece] = tokens
         return tokens
 
@@ -89,7 +112,8 @@ class TreeCodec:
         self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, leaf_size: int = LEAF_SIZE
     ):
         self._bytes_of = {rank: token for token, rank in ranks.items()}
-        self._split = regex.compile(pattern).findall
+        # Letting other threads run around each match would take longer than the match.
+        self._split = partial(regex.compile(pattern).findall, concurrent=False)
         self._leaf_size = leaf_size
         self._merged = _MergedPieces(ranks)
         self._wall = array("i", [ranks[_WALL]])
@@ -103,7 +127,8 @@ class TreeCodec:
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text."""
         pieces, tokens = self._split(text), array("i")
-        for is_whole, run in groupby(pieces, self._unmergeable.__contains__):
+        whole = self._unmergeable
+        for is_whole, run in groupby(pieces, whole.__contains__) if whole else [(False, pieces)]:
             if is_whole:
                 tokens.extend(self._unmergeable[piece] for piece in run)
             else:
@@ -139,6 +164,19 @@ class TreeCodec:
         except KeyError:
             return None
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of each text. Null is empty."""
+        ids = [self.encode(text.as_py() or "") for text in texts]
+        return lists_of(np.concatenate(ids), np.array([len(own) for own in ids]))
+
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids, or null if it is or holds a null or an unknown id."""
+        decoded = [
+            None if ids is None or ids.null_count else self.decode(ids.to_numpy().tolist())
+            for ids in (row.values for row in lists)
+        ]
+        return pa.array(decoded, pa.binary())
+
     def _concatenate(self, ids: Sequence[int]) -> bytes:
         return b"".join(map(self._bytes_of.__getitem__, ids))
 
@@ -167,9 +205,7 @@ def with_token_ids(
     vocabulary = Vocabulary.broadcast(spark, ranks_path)
 
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary, pattern, leaf_size)
-        ids = [codec.encode(text.as_py() or "") for text in texts]
-        return lists_of(np.concatenate(ids), np.array([len(own) for own in ids]))
+        return _codec(vocabulary, pattern, leaf_size).encode_all(texts)
 
     return with_computed(docs, "ids", arrow_function(spark, encode, "array<int>")("text"))
 
@@ -184,11 +220,26 @@ def with_decoded(rows: DataFrame, ranks_path: str, leaf_size: int = LEAF_SIZE) -
     vocabulary = Vocabulary.broadcast(spark, ranks_path)
 
     def decode(lists: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary, SPLIT_PATTERN, leaf_size)
-        decoded = [
-            None if ids is None or ids.null_count else codec.decode(ids.to_numpy().tolist())
-            for ids in (row.values for row in lists)
-        ]
-        return pa.array(decoded, pa.binary())
+        return _codec(vocabulary, SPLIT_PATTERN, leaf_size).decode_all(lists)
 
     return rows.withColumn("decoded", arrow_function(spark, decode, "binary")("ids"))
+
+
+def with_round_trip(
+    docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, leaf_size: int = LEAF_SIZE
+) -> DataFrame:
+    """Add `round_trip`: the `ids` and `decoded` of the two functions above, from one Python worker.
+
+    Here the ids are packed as little-endian unsigned 32-bit integers. Odd rows fare as above.
+    """
+    spark = docs.sparkSession
+    vocabulary = Vocabulary.broadcast(spark, ranks_path)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        codec = _codec(vocabulary, pattern, leaf_size)
+        ids = codec.encode_all(texts)
+        fields = [little_endian(ids), codec.decode_all(ids)]
+        return pa.StructArray.from_arrays(fields, ["ids", "decoded"])
+
+    both = arrow_function(spark, there_and_back, "struct<ids: binary, decoded: binary>")
+    return with_computed(docs, "round_trip", both("text"))

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm.arrays import little_endian
 from erario.llm.block_max_search import build_block_index, quantize, search_top_k
-from erario.llm.byte_pairs import with_decoded, with_token_ids
+from erario.llm.byte_pairs import with_round_trip
 from erario.llm.license_scans import with_licenses
 from erario.llm.ngram_jaccard import JaccardJoin
 from erario.llm.packing import cut_pieces, pack_pieces
@@ -21,7 +20,7 @@ from erario.llm.url_filters import (
     seed_hosts,
     with_url_verdicts,
 )
-from erario.llm.workers import arrow_function, tokenizer_file
+from erario.llm.workers import tokenizer_file
 
 TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
@@ -66,13 +65,12 @@ def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document encoded and decoded again, with digests of its ids and of the decoded bytes."""
-    ranks = tokenizer_file(RANKS, tokenizer_dir)
-    encoded = with_token_ids(read_corpus_table(spark, data_dir, "documents"), ranks)
-    return with_decoded(encoded, ranks).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return with_round_trip(docs, tokenizer_file(RANKS, tokenizer_dir)).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(arrow_function(spark, little_endian, "binary")("ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(round_trip.ids) div 4 AS n_tokens",
+        "sha2(round_trip.ids, 256) AS ids_sha256",
+        "sha2(round_trip.decoded, 256) AS decoded_sha256",
     )
 
 
@@ -118,7 +116,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listing(spans: Column) -> Column:
-        parts = F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"]))
+        parts = F.transform(
+            spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])
+        )
         return F.array_join(parts, ",")
 
     return with_secret_spans(read_corpus_table(spark, data_dir, "documents")).select(
