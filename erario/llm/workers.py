@@ -18,7 +18,7 @@ from erario.errors import ErarioError
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 16 * 2**20
+_BATCH_BYTES = 5 * 2**20
 
 _supplied = weakref.WeakSet()
 _supplying = threading.Lock()
