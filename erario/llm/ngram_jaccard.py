@@ -279,8 +279,8 @@ class JaccardJoin:
             "digest", "representative", F.coalesce("component", "set").alias("component")
         )
         first = F.min(F.struct(F.isnull("representative"), "representative", "digest"))
-        firsts = texts.groupBy("component").agg(first.alias("first"))
-        groups = salted_join(texts, firsts, ["component"]).select(
+        firsts = materialized(texts.groupBy("component").agg(first.alias("first")), "firsts")
+        groups = lookup_join(texts, firsts, ["component"]).select(
             "digest",
             F.col("first.representative").alias("component_id"),
             (F.col("digest") == F.col("first.digest")).alias("is_first"),
