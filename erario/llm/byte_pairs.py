@@ -14,13 +14,14 @@ import base64
 import heapq
 from array import array
 from collections.abc import Callable, Mapping, Sequence
-from functools import lru_cache, partial
+from functools import cache, lru_cache
 from itertools import groupby, islice, repeat
 from operator import add
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 
 from erario.llm.arrays import lists_of, little_endian
@@ -37,6 +38,28 @@ _REMEMBERED_PIECES = 1_000_000
 _SHORT_PIECE = 48
 _NO_RANK = 2**30 - 1
 
+_DROP_UNASSIGNED = tokenizers.normalizers.Replace(tokenizers.Regex(r"\p{Cn}"), "")
+_NEVER_ASSIGNED = "\uffff"
+
+
+@cache
+def _is_unassigned(character: str) -> bool:
+    return not _DROP_UNASSIGNED.normalize_str(character)
+
+
+def split_text(text: str, pattern: regex.Pattern) -> list[str]:
+    """The pattern's matches, by the Unicode tables that the tokenizer libraries use.
+
+    The `regex` module follows Unicode sooner than they do, and would take a newly assigned
+    character for a letter or digit. It is shown one that will never be assigned instead.
+    """
+    unassigned = [] if text.isascii() else list(filter(_is_unassigned, set(text)))
+    if not unassigned:
+        # Letting other threads run around each match would take longer than the match.
+        return pattern.findall(text, concurrent=False)
+    masked = text.translate(dict.fromkeys(map(ord, unassigned), _NEVER_ASSIGNED))
+    return [text[match.start() : match.end()] for match in pattern.finditer(masked)]
+
 
 def reduce_halves[T](
     items: Sequence, leaf: Callable[[Sequence], T], join: Callable[[T, T], T], leaf_size: int
@@ -112,8 +135,7 @@ class TreeCodec:
         self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, leaf_size: int = LEAF_SIZE
     ):
         self._bytes_of = {rank: token for token, rank in ranks.items()}
-        # Letting other threads run around each match would take longer than the match.
-        self._split = partial(regex.compile(pattern).findall, concurrent=False)
+        self._pattern = regex.compile(pattern)
         self._leaf_size = leaf_size
         self._merged = _MergedPieces(ranks)
         self._wall = array("i", [ranks[_WALL]])
@@ -126,7 +148,7 @@ class TreeCodec:
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text."""
-        pieces, tokens = self._split(text), array("i")
+        pieces, tokens = split_text(text, self._pattern), array("i")
         whole = self._unmergeable
         for is_whole, run in groupby(pieces, whole.__contains__) if whole else [(False, pieces)]:
             if is_whole:
