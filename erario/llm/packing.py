@@ -18,6 +18,7 @@ from erario.llm.batch_tokenizer import batch_tokenizer
 from erario.llm.bin_evolution import Island
 from erario.llm.workers import Vocabulary, arrow_function, prepare_workers
 from erario.operators.reuse import materialized
+from erario.operators.skew import lookup_join
 
 CAPACITY = 2048
 
@@ -73,17 +74,13 @@ def pack_pieces(
 
     No sequence exceeds `capacity` or has a gap, and no pool takes more of them than best-fit
     decreasing would. A piece whose length is null or not from 1 to `capacity` gets nulls. Ties in
-    length are broken by a hash of the row, so the result does not depend on the order of the rows.
-    Repeated rows are each placed, and an empty table stays empty. Other columns pass through, but
-    any named like the two new ones are replaced.
+    length are broken by a hash of the row, so distinct rows are placed alike in whatever order they
+    come. Repeated rows are each placed, and an empty table stays empty. Other columns pass through,
+    but any named like the two new ones are replaced.
     """
-    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
-    rows = materialized(rows, "pieces")
+    pooled, pools = _deal_into_pools(pieces.drop("sequence_id", "offset"), evolution)
     length = F.col("row.length")
     short_length = F.when(length.between(1, capacity - 1), length.cast("int"))
-    pools = max(1, math.ceil(rows.count() / evolution.pieces_per_pool))
-    ticket = F.xxhash64(F.to_json("row"))
-    pooled = rows.withColumns({"ticket": ticket, "pool": F.pmod(ticket, F.lit(pools))})
 
     lengths = F.sort_array(F.collect_list(short_length), asc=False).alias("lengths")
     problems = pooled.where(short_length.isNotNull()).groupBy("pool").agg(lengths)
@@ -129,6 +126,21 @@ def migrate(population: DataFrame, islands: int) -> DataFrame:
     return population.withColumn("island", F.explode(homes))
 
 
+def _deal_into_pools(pieces: DataFrame, evolution: Evolution) -> tuple[DataFrame, int]:
+    """Each piece as a `row` with its hash as `ticket` and its `pool`, and the number of pools.
+
+    Copies of a row would all fall into one pool, so they are dealt by a row number instead. The
+    numbers are stored, and so stay the same when a task is repeated.
+    """
+    marks = {"ticket": F.xxhash64(F.to_json("row")), "row_no": F.monotonically_increasing_id()}
+    rows = materialized(pieces.select(F.struct("*").alias("row")).withColumns(marks), "pieces")
+    pools = max(1, math.ceil(rows.count() / evolution.pieces_per_pool))
+    repeated = materialized(rows.groupBy("ticket").count().where(F.col("count") > 1), "repeated")
+    lot = F.when(F.isnull("count"), F.col("ticket")).otherwise(F.xxhash64("row_no"))
+    counted = lookup_join(rows, repeated, ["ticket"], "left")
+    return counted.select("row", "ticket", F.pmod(lot, F.lit(pools)).alias("pool")), pools
+
+
 def _evolve(problems: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     """The `bins` of the best packing that any island finds for each `pool` of `lengths`."""
     prepare_workers(problems.sparkSession)
