@@ -43,7 +43,10 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 def build_block_index(
     vectors: DataFrame, block_size: int = 32, vectors_per_shard: int = 65_536
 ) -> DataFrame:
-    """A stored row for each block of the vectors: its `ids`, `maxima`, `forward` and `shard`."""
+    """A stored row for each block of the vectors: its `ids`, `maxima`, `forward` and `shard`.
+
+    The vectors are stored once with a row number, which lets a shard end among copies of a row.
+    """
 
     def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,10 +64,11 @@ def build_block_index(
     spark = vectors.sparkSession
     prepare_workers(spark)
     cores = spark.sparkContext.defaultParallelism
-    shards = max(cores, math.ceil(vectors.count() / vectors_per_shard))
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    numbered = materialized(vectors.select("vec_id", "weights", row_no), "vectors")
+    shards = max(cores, math.ceil(numbered.count() / vectors_per_shard))
     blocks = (
-        vectors.select("vec_id", "weights")
-        .repartitionByRange(shards, "vec_id", F.xxhash64("weights"))
+        numbered.repartitionByRange(shards, "vec_id", "row_no")
         .sortWithinPartitions("vec_id")
         .mapInArrow(cut_blocks, _BLOCKS)
     )
