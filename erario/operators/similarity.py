@@ -39,7 +39,8 @@ def best_matches(queries: DataFrame, targets: DataFrame, threshold: Fraction) ->
     right = shapes.where(~is_query).withColumnRenamed("id", "right")
     best = F.min(F.struct(-F.col("similarity"), F.col("right").alias("match"), "similarity"))
     found = _join(left, right, threshold).groupBy(F.col("left").alias("shape"))
-    matched = sets.where(is_query).join(found.agg(best.alias("best")), "shape")
+    asking = sets.where(is_query).select("id", "shape")
+    matched = salted_join(asking, found.agg(best.alias("best")), ["shape"])
     return matched.select("id", "best.match", "best.similarity")
 
 
@@ -110,9 +111,11 @@ def _join(
     sides = {"left": left, "right": right}
     signatures = (_signatures(sets, side, threshold) for side, sets in sides.items())
     meetings = salted_join(*signatures, ["signature"], _ROWS_PER_SLICE).select(*sides)
-    pairs = (meetings if is_wanted is None else meetings.where(is_wanted)).distinct()
+    wanted = meetings if is_wanted is None else meetings.where(is_wanted)
+    pairs = candidates = materialized(wanted.distinct(), "word-candidates")
     for side, sets in sides.items():
-        pairs = pairs.join(sets.select(side, F.struct("size", "words").alias(f"{side}_set")), side)
+        words = sets.select(side, F.struct("size", "words").alias(f"{side}_set"))
+        pairs = salted_join(pairs, words, [side], left_counts=candidates.groupBy(side).count())
 
     shared = F.size(F.array_intersect("left_set.words", "right_set.words"))
     either = F.col("left_set.size") + F.col("right_set.size") - shared
