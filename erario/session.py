@@ -12,6 +12,10 @@ _SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # One day's jobs generate several times the 100 classes that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Java never compiles a longer method, so a stage over the ledger's many columns is split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One application is one session, and isolating it slows the compilation of every new stage.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for each expression doubles the time it takes to build a wide report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
