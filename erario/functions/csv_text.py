@@ -63,38 +63,37 @@ def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     return (F.concat(F.lit('"'), line) if starts_inside else line).rlike(_UNCLOSED_FIELD)
 
 
-def _field_text(field: Column) -> Column:
-    quote = F.lit('"')
-    between_ends = F.substr(field, F.lit(2), F.length(field) - 2)
-    is_simple = F.endswith(field, quote) & ~F.contains(between_ends, quote)
-    inside, after = (F.regexp_extract(field, _QUOTED_THEN_REST, group) for group in (1, 2))
-    return (
-        F.when(~F.startswith(field, quote), field)
-        .when(is_simple, between_ends)
-        .otherwise(F.concat(F.replace(inside, F.lit('""'), quote), after))
-    )
-
-
-def field_texts(record: Column) -> Column:
-    """The fields of a record without their quoting. A record without quotes is simply split."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
-    unquoted = F.transform(written, _field_text)
-    return F.when(F.contains(record, F.lit('"')), unquoted).otherwise(F.split(record, ","))
-
-
-def split_fields(record: Column) -> Column:
+def field_texts(record: str) -> Column:
+    """The fields of a record without their quoting. A record without quotes is simply split.
+
+    `record` is a column's name or any other SQL. As text, this long expression takes one call into
+    Spark rather than a hundred.
+    """
+    between_ends = "substr(field, 2, length(field) - 2)"
+    inside, after = (f"regexp_extract(field, r'{_QUOTED_THEN_REST}', {group})" for group in (1, 2))
+    unquoted = f"""CASE
+        WHEN NOT startswith(field, '"') THEN field
+        WHEN endswith(field, '"') AND NOT contains({between_ends}, '"') THEN {between_ends}
+        ELSE replace({inside}, '""', '"') || {after}
+    END"""
+    written = f"regexp_extract_all(',' || {record}, r'{_FIELD_AFTER_COMMA}', 1)"
+    fields = f"transform({written}, field -> {unquoted})"
+    return F.expr(f"""if(contains({record}, '"'), {fields}, split({record}, ','))""")
+
+
+def split_fields(record: str) -> Column:
     """The `field_texts` of a record, with null for an empty field, quoted or not."""
-    return F.transform(field_texts(record), lambda text: F.nullif(text, F.lit("")))
+    return F.transform(field_texts(record), lambda text: F.when(text != "", text))
 
 
-def field_at(record: Column, position: Column) -> Column:
+def field_at(record: str, position: Column) -> Column:
     """One of `split_fields`, counted from 1. Only a quote up to there makes it split the rest."""
-    leading = F.call_function("substring_index", record, F.lit(","), position)
+    leading = F.call_function("substring_index", F.expr(record), F.lit(","), position)
     quoted = F.try_element_at(field_texts(record), position)
     plain = F.split_part(leading, F.lit(","), position)
     return F.nullif(F.when(F.contains(leading, F.lit('"')), quoted).otherwise(plain), F.lit(""))
 
 
-def header_names(record: Column) -> Column:
+def header_names(record: str) -> Column:
     """The names in a header record, with `''` for an empty one; none if the record is null."""
     return F.coalesce(field_texts(record), F.array())

@@ -89,10 +89,11 @@ class _Run:
             spark, lambda: source_layouts(rows.where(is_header())), lambda: control_rows(counts)
         )
         sizes = {name: tuple(numbers) for name, *numbers in counted}
+        split = with_fields(records)
 
         def write(dataset: str, name: str) -> DatasetOutcome:
             layout, size = layouts.get(name), sizes.get(name, (0, 0))
-            action = partial(self._write, dataset, records, layout, size)
+            action = partial(self._write, dataset, split, layout, size)
             return guarded(action, partial(self._failure, dataset))
 
         writes = [partial(write, dataset, source.name) for dataset, source in sources.items()]

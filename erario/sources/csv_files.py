@@ -12,8 +12,9 @@ from erario.operators.reuse import with_computed
 
 _RECORDS_PER_BLOCK = 1000
 
-# Small files with neighbouring ids go to one task, which then writes few files of few sources.
-_NEIGHBOUR_BITS = 5
+# A few files with neighbouring ids go to one task, which then writes fewer sources. More of them
+# together would leave the tasks with uneven shares of the bytes.
+_NEIGHBOUR_BITS = 3
 
 
 class CsvFiles(ABC):
@@ -51,7 +52,7 @@ def is_header() -> Column:
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add the `fields` of each `record`."""
-    return with_computed(records, "fields", csv_text.split_fields(F.col("record")))
+    return with_computed(records, "fields", csv_text.split_fields("record"))
 
 
 def landed_sizes(files: DataFrame) -> DataFrame:
@@ -78,14 +79,14 @@ class CsvTable(CsvFiles):
 
     def headers(self, as_utf8: bool = False) -> DataFrame:
         """A row per file, as `CsvFiles.headers` describes."""
-        header = csv_text.header_names(csv_text.first_record(F.col("text")))
-        return with_computed(self._texts(as_utf8), "header", header).drop("text")
+        files = with_computed(self._texts(as_utf8), "header", csv_text.first_record(F.col("text")))
+        return with_computed(files.drop("text"), "header", csv_text.header_names("header"))
 
     def rows(self, as_utf8: bool = False, **per_file: Column) -> DataFrame:
         """A row per header and record, as `CsvFiles.rows` describes."""
         records = csv_text.split_records(F.col("block"))
         blocks = with_computed(self._blocks(as_utf8), "records", records)
-        header = csv_text.header_names(F.coalesce("header", F.get("records", 0)))
+        header = csv_text.header_names("coalesce(header, get(records, 0))")
         return (
             with_computed(blocks, "header", header)
             .withColumns(per_file)

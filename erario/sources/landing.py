@@ -55,7 +55,7 @@ class _MixedFiles(CsvFiles):
 
     def _large_headers(self, as_utf8: bool) -> DataFrame:
         first = self._large_records(as_utf8).where(is_header())
-        headers = with_computed(first, "header", csv_text.header_names(F.col("record")))
+        headers = with_computed(first, "header", csv_text.header_names("record"))
         return headers.drop("record_no", "record")
 
 

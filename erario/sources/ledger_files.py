@@ -33,7 +33,7 @@ def _upper_cased(names: Iterable[str]) -> Column:
 
 
 def _header_names() -> Column:
-    return F.transform("header", F.upper)
+    return F.expr("transform(header, name -> upper(name))")
 
 
 def missing_names() -> Column:
@@ -46,18 +46,20 @@ def extra_names() -> Column:
     return F.array_except(_header_names(), _upper_cased(LEDGER_COLUMNS))
 
 
-def _positions(wanted: Column) -> Column:
-    """Where each wanted name first stands in the header's `names`, from 0; -1 if nowhere."""
-    return F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+def _positions(wanted: str) -> Column:
+    """Where each name of an array first stands in the header's `names`, from 0; -1 if nowhere."""
+    return F.expr(f"transform({wanted}, name -> int(array_position(names, name) - 1))")
+
+
+def _ledger_positions(columns: Iterable[str]) -> Column:
+    names = ", ".join(f"'{column.upper()}'" for column in columns)
+    return _positions(f"array({names})")
 
 
 def _extra_values() -> Column:
-    values = F.zip_with(
-        "extra_names",
-        "extra_positions",
-        lambda name, at: F.struct(name.alias("name"), F.get("fields", at).alias("value")),
-    )
-    return F.filter(values, lambda extra: extra["value"] != "")
+    named = "(name, place) -> named_struct('name', name, 'value', get(fields, place))"
+    values = f"zip_with(extra_names, extra_positions, {named})"
+    return F.expr(f"filter({values}, extra -> extra.value != '')")
 
 
 def _typed() -> Column:
@@ -93,17 +95,16 @@ def conformed_rows(files: CsvFiles) -> DataFrame:
     and the columns `PROBLEM`, `ABSENT_COLUMNS` and `EXTRA_VALUES`. So that one pass tells all about
     a file, its header is a row too, with `record_no` 0 and no values.
     """
-    sorted_extras = F.sort_array(extra_names())
     rows = files.rows(
         as_utf8=True,
         names=_header_names(),
         header_count=F.size("header"),
-        extra_names=sorted_extras,
-        extra_positions=_positions(sorted_extras),
-        **{f"{kind}_positions": _positions(_upper_cased(names)) for kind, names in _KINDS.items()},
+        extra_names=F.sort_array(extra_names()),
+        extra_positions=_positions("extra_names"),
+        **{f"{kind}_positions": _ledger_positions(names) for kind, names in _KINDS.items()},
         **{ABSENT_COLUMNS: F.transform(missing_names(), F.lower)},
     )
-    records = with_computed(rows, "fields", F.when(~is_header(), field_texts(F.col("record"))))
+    records = with_computed(rows, "fields", F.when(~is_header(), field_texts("record")))
     text = "nullif(get(fields, text_positions[{}]), '') AS {}"
     ledger_columns = [
         *(f"typed.period[{at}] AS {name}" for at, name in enumerate(LEDGER_PERIOD)),

@@ -14,15 +14,18 @@ from erario.sources.csv_files import CsvFiles, is_header, with_fields
 
 KEY_COLUMN = "CODIGO_UNICO"
 
+_TRIMMED_NAME = f"btrim(written, '{SPACES}')"
+_COMPARABLE_HEADER = f"transform(header, written -> upper({_TRIMMED_NAME}))"
+
 
 def trimmed_header() -> Column:
     """The names in a file's `header` without their padding."""
-    return F.transform("header", lambda name: F.btrim(name, F.lit(SPACES)))
+    return F.expr(f"transform(header, written -> {_TRIMMED_NAME})")
 
 
 def comparable_header() -> Column:
     """The names in a file's `header` without their padding and in upper case."""
-    return F.transform(trimmed_header(), F.upper)
+    return F.expr(_COMPARABLE_HEADER)
 
 
 def key_position() -> Column:
@@ -32,16 +35,10 @@ def key_position() -> Column:
 
 def column_keys() -> Column:
     """What identifies each column of a `header` across files: `NAME#1`, or `NAME#2` if repeated."""
-
-    def key(names: Column, name: Column, position: Column) -> Column:
-        others_so_far = F.size(F.array_remove(F.slice(names, 1, position + 1), name))
-        return F.concat_ws("#", name, position + 1 - others_so_far)
-
-    def keys(names: Column) -> Column:
-        return F.transform(names, lambda name, position: key(names, name, position))
-
+    others_so_far = "size(array_remove(slice(cleaned, 1, place + 1), name))"
+    keys = f"transform(cleaned, (name, place) -> concat_ws('#', name, place + 1 - {others_so_far}))"
     # As the argument of a function, the header is cleaned once rather than once for each name.
-    return F.transform(F.array(comparable_header()), keys)[0]
+    return F.expr(f"transform(array({_COMPARABLE_HEADER}), cleaned -> {keys})[0]")
 
 
 @dataclass(frozen=True)
@@ -56,38 +53,37 @@ class SourceLayout:
         return bool(self.columns)
 
     def spread(self, records: DataFrame) -> DataFrame:
-        """Records with their `column_keys` as a table with these columns, null where absent."""
-        values = F.transform(
-            text_array(self.columns),
-            lambda key: F.get("fields", (F.array_position("column_keys", key) - 1).cast("int")),
+        """Records' `fields` and `column_keys` as a table with these columns, null where absent."""
+        value = "key -> get(fields, int(array_position(column_keys, key) - 1))"
+        values = ", ".join(f"aligned[{at}]" for at in range(len(self.columns)))
+        return (
+            records.withColumn("wanted", text_array(self.columns))
+            .selectExpr(f"transform(wanted, {value}) AS aligned")
+            .selectExpr(f"inline(array(struct({values})))")
+            .toDF(*self.columns.values())
         )
-        aligned = with_fields(records).select(values.alias("values"))
-        spread = aligned.selectExpr(*(f"values[{at}]" for at in range(len(self.columns))))
-        return spread.toDF(*self.columns.values())
 
 
 def source_layouts(headers: DataFrame) -> dict[str, SourceLayout]:
     """The layout of each source, with columns in the order of first appearance.
 
     `headers` are those of `keyed_rows`. A file without the key may have no header at all, and then
-    its first record would pass for column names, so those of its source are not collected.
+    its first record would pass for column names, so its names are not collected.
     """
-    is_keyed = F.bool_and(F.isnotnull("key_position")).alias("is_keyed")
-    sources = headers.groupBy("source_name").agg(is_keyed)
     columns = F.arrays_zip(column_keys().alias("key"), trimmed_header().alias("name"))
-    seen = (
-        headers.groupBy("source_name", "header")
+    keyed_header = F.when(F.isnotnull("key_position"), F.col("header")).alias("header")
+    seen = control_rows(
+        headers.groupBy("source_name", keyed_header)
         .agg(F.min("file_id").alias("file_id"))
-        .join(sources, "source_name")
-        .select("*", F.posexplode_outer(F.when(F.col("is_keyed"), columns)))
+        .select("*", F.posexplode_outer(columns))
         .groupBy("source_name", "col.key")
         .agg(F.min(F.struct("file_id", "pos", "col.name")).alias("first"))
     )
-    layouts: dict[str, SourceLayout] = {}
-    for row in sorted(control_rows(seen), key=lambda row: (row.source_name, row.first)):
-        layout = layouts.setdefault(row.source_name, SourceLayout({}))
-        if row.key:
-            layout.columns[row.key] = row.first.name
+    layouts = {row.source_name: SourceLayout({}) for row in seen}
+    keyless = {row.source_name for row in seen if row.key is None}
+    listed = (row for row in seen if row.source_name not in keyless)
+    for row in sorted(listed, key=lambda row: row.first):
+        layouts[row.source_name].columns[row.key] = row.first.name
     return layouts
 
 
@@ -97,7 +93,7 @@ def keyed_rows(files: CsvFiles, **per_file: Column) -> DataFrame:
     Only the key is cut out of a record, so the few that are wanted can be picked before the rest.
     """
     rows = files.rows(key_position=key_position(), **per_file)
-    keyed = with_computed(rows, "raw_key", field_at(F.col("record"), F.col("key_position")))
+    keyed = with_computed(rows, "raw_key", field_at("record", F.col("key_position")))
     return keyed.withColumn("cui", registry_cui("raw_key"))
 
 
