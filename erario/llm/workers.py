@@ -9,6 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -50,9 +51,19 @@ def _zipped_library() -> str:
 
 
 def arrow_function(spark: SparkSession, function: Callable, returns: str) -> Callable[..., Column]:
-    """A function from Arrow arrays to an Arrow array, as a function of columns."""
+    """A function from one Arrow array to another, as a function of a column.
+
+    Workers outlive their tasks, so each gives back the memory that a batch needed once it is done.
+    """
+
+    def on_batch(values: pa.Array) -> pa.Array:
+        result = function(values)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        return result
+
     prepare_workers(spark)
-    return F.arrow_udf(function, returns)
+    return F.arrow_udf(on_batch, returns)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
