@@ -47,6 +47,6 @@ def in_portions(
 def little_endian(ids: pa.Array) -> pa.Array:
     """Each list of token ids as the bytes of unsigned 32-bit integers, lowest byte first."""
     lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
-    buffers = (4 * offsets_of(lengths), ids.flatten().to_numpy().astype("<u4"))
+    buffers = (4 * offsets_of(lengths), ids.flatten().to_numpy().astype("<i4", copy=False))
     packed = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, *map(pa.py_buffer, buffers)])
     return packed.cast(pa.binary())

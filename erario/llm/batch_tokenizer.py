@@ -9,8 +9,8 @@ import math
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
-from itertools import batched, pairwise
+from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +21,23 @@ import tokenizers
 from erario.llm.arrays import lists_of, offsets_of, utf8_bytes
 from erario.llm.workers import Vocabulary
 
-BATCH_BYTES = 6 * 2**20
+BATCH_BYTES = 2**20
 
-_REMEMBERED_BYTES = 48 * 2**20
-_WORDS_PER_CALL = 10_000
+_REMEMBERED_BYTES = 32 * 2**20
+_BLOCK_BYTES = 2**20
+_WORDS_PER_CALL = 2_000
 _PROBE = " It's one  of the\tbest,\n\nin the U.S. - 1 000 años\r\n é   中文。\nend; \n}\n "
 
 
 @dataclass(frozen=True)
 class _Library:
-    """A tokenizer's batch call, and the white space before which its texts may be cut.
+    """A tokenizer's batch call and largest id, and the white space before which texts may be cut.
 
     `prefix` is what the tokenizer puts before every text of its own accord.
     """
 
     encode: Callable[[list[str]], list[list[int]]]
+    largest_id: int
     cut_before: bytes
     prefix: str = ""
 
@@ -43,7 +45,7 @@ class _Library:
 def _library(suffix: str, content: bytes) -> _Library:
     if suffix == ".model":
         model = sentencepiece.SentencePieceProcessor(model_proto=content)
-        return _Library(lambda texts: model.encode(texts, num_threads=1), b" ", prefix=" ")
+        return _Library(partial(model.encode, num_threads=1), len(model) - 1, b" ", prefix=" ")
     # Spark already runs a worker on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
@@ -57,7 +59,7 @@ def _library(suffix: str, content: bytes) -> _Library:
         token.rstrip or any(map(str.isspace, token.content.lstrip()))
         for token in tokenizer.get_added_tokens_decoder().values()
     )
-    return _Library(encode, b"" if eats_space else b" \n")
+    return _Library(encode, max(tokenizer.get_vocab().values()), b"" if eats_space else b" \n")
 
 
 def _word_ends(data: np.ndarray, start: int, stop: int, spaces: bytes) -> np.ndarray:
@@ -73,6 +75,54 @@ def _word_ends(data: np.ndarray, start: int, stop: int, spaces: bytes) -> np.nda
     return found[is_safe]
 
 
+class _KnownWords:
+    """The ids of the words met so far, in a bounded amount of memory.
+
+    They lie in blocks, so that adding or forgetting some words never copies the others.
+    """
+
+    def __init__(self, library: _Library):
+        self._library = library
+        self.id_type = pa.from_numpy_dtype(np.min_scalar_type(library.largest_id))
+        self._schema = pa.schema({"word": pa.string(), "ids": pa.list_(self.id_type)})
+        self._blocks: list[pa.RecordBatch] = []
+
+    @property
+    def nbytes(self) -> int:
+        """The memory that the words and their ids take."""
+        return sum(block.nbytes for block in self._blocks)
+
+    def ids(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of each of some distinct words. Only the unknown ones go to the library."""
+        known = pa.Table.from_batches(self._blocks, self._schema)
+        # Looking the known words up among the given ones keeps the hash table small.
+        places = pc.index_in(known["word"], words)
+        met = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), met)
+        learned = self._encode(words.take(new))
+        self._remember(learned)
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, learned["ids"]])
+        entries = np.empty(len(words), np.int32)
+        entries[np.concatenate([met, new])] = np.arange(len(words))
+        return ids.take(entries)
+
+    def _encode(self, words: pa.StringArray) -> pa.RecordBatch:
+        inputs = pc.utf8_replace_slice(words, 0, len(self._library.prefix), "")
+        calls = (inputs.slice(at, _WORDS_PER_CALL) for at in range(0, len(inputs), _WORDS_PER_CALL))
+        texts = (call.to_numpy(zero_copy_only=False).tolist() for call in calls)
+        lists = self._schema.field("ids").type
+        ids = pa.chunked_array([pa.array(self._library.encode(own), lists) for own in texts], lists)
+        return pa.record_batch([words, ids.combine_chunks()], self._schema)
+
+    def _remember(self, block: pa.RecordBatch) -> None:
+        if self._blocks and self._blocks[-1].nbytes < _BLOCK_BYTES:
+            block = pa.concat_batches([self._blocks.pop(), block])
+        self._blocks.append(block)
+        while self.nbytes > _REMEMBERED_BYTES:
+            # The words that were met first are the common ones, and the latest may come again soon.
+            del self._blocks[len(self._blocks) * 3 // 4]
+
+
 class BatchTokenizer:
     """A `tokenizers` file (.json) or a SentencePiece model (.model), adding no special tokens.
 
@@ -91,16 +141,14 @@ class BatchTokenizer:
 
     def ids(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> pa.ListArray:
         """The token ids of each text."""
-        parts, lengths = [pa.array([], pa.int32())], np.zeros(len(texts), np.int64)
+        parts, lengths = [pa.array([], self._known.id_type)], np.zeros(len(texts), np.int64)
         for word_ids, counts in self._encoded_batches(texts, batch_bytes):
             parts.append(word_ids.dictionary_decode().flatten())
             lengths += counts
-        return lists_of(pa.concat_arrays(parts), lengths)
+        return lists_of(pa.concat_arrays(parts).cast(pa.int32()), lengths)
 
     def _use(self, library: _Library) -> None:
-        self._library = library
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
+        self._library, self._known = library, _KnownWords(library)
 
     def _encoded_batches(
         self, texts: pa.Array, batch_bytes: int
@@ -113,7 +161,9 @@ class BatchTokenizer:
         for bounds in self._batch_bounds(data, text_bounds, batch_bytes):
             buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
             words = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
-            ids = self._encode_words(words)
+            coded = words.dictionary_encode()
+            distinct_ids = self._known.ids(coded.dictionary.cast(pa.string()))
+            ids = pa.DictionaryArray.from_arrays(coded.indices, distinct_ids)
             tokens_before = offsets_of(ids.dictionary.value_lengths().take(ids.indices).to_numpy())
             yield ids, np.diff(tokens_before[np.searchsorted(bounds[:-1], text_bounds)])
 
@@ -133,29 +183,6 @@ class BatchTokenizer:
                 yield np.concatenate([[reached], cuts])
                 reached = cuts[-1]
 
-    def _encode_words(self, words: pa.Array) -> pa.DictionaryArray:
-        """The ids of each word. Only the words that were not met before go to the library."""
-        while self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
-            # The words that were met first are the common ones.
-            kept = len(self._words) * 3 // 4
-            self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
-        coded = words.dictionary_encode()
-        # Looking the known words up among the batch's keeps the hash table small.
-        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
-        entries = np.full(len(coded.dictionary), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        self._learn(coded.dictionary.take(new))
-        return pa.DictionaryArray.from_arrays(coded.indices, self._word_ids.take(entries))
-
-    def _learn(self, words: pa.Array) -> None:
-        inputs = pc.utf8_replace_slice(words, 0, len(self._library.prefix), "")
-        calls = batched(inputs.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        ids = [pa.array(self._library.encode(list(call)), self._word_ids.type) for call in calls]
-        self._words = pa.concat_arrays([self._words, words])
-        self._word_ids = pa.concat_arrays([self._word_ids, *ids])
-
 
 @lru_cache(maxsize=2)
 def batch_tokenizer(vocabulary: Vocabulary) -> BatchTokenizer:
