@@ -12,6 +12,7 @@ from erario.operators.reuse import materialized
 from erario.operators.skew import ROWS_PER_SLICE, salted_join
 
 DAMPING = 0.85
+TOLERANCE = 1e-5
 
 _NODE = ["trusted", "host"]
 _STEPS_PER_PASS = 4
@@ -21,7 +22,7 @@ def trust_scores(
     edges: DataFrame,
     seeds: DataFrame,
     damping: float = DAMPING,
-    tolerance: float = 0.005,
+    tolerance: float = TOLERANCE,
     edges_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """The `trust` and `distrust` of each `host` that a walk from a seed reaches.
@@ -29,7 +30,7 @@ def trust_scores(
     `edges` has a `source` and a `target`, and `seeds` a `host` and whether it is `trusted`. Each
     seed starts one unit. A host keeps the share 1 - `damping` of what reaches it, and deals the
     rest evenly among its edges, so a score does not shrink as the graph or the seed list grows. The
-    walks end once the scores together lack less than `tolerance` for each seed.
+    walks end once all scores together lack at most `tolerance`, however many seeds there are.
 
     Loops and rows with a null are ignored, repeated rows count once, and other columns play no
     part. Without edges only the seeds have scores, and without seeds no host has.
@@ -43,9 +44,9 @@ def trust_scores(
         return scores.agg(F.sum("score")).first()[0] or 0.0
 
     scores, reached = starts, total(starts)
-    lacking = n_seeds = reached / (1 - damping)
+    lacking = reached * damping / (1 - damping)
     fading = damping**_STEPS_PER_PASS
-    while lacking > tolerance * n_seeds:
+    while lacking > tolerance:
         for _ in range(_STEPS_PER_PASS):
             scores = _step(scores, starts, moves, damping)
         scores = materialized(scores, "host-scores")

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.link_graph import trust_scores
+from erario.llm.link_graph import TOLERANCE, trust_scores
 from erario.operators.reuse import materialized
 from erario.operators.skew import lookup_join
 
@@ -88,12 +88,14 @@ def host_verdicts(
     """A stored row for each `host` with a score: `trust`, `distrust` and whether it `is_blocked`.
 
     A seed keeps its standing, and one that is listed both ways is blocked. Any other host is
-    blocked if its distrust reaches `min_distrust` and exceeds its trust.
+    blocked if its distrust reaches `min_distrust` and exceeds its trust. No score lacks more than a
+    thousandth of a positive `min_distrust`.
     """
+    tolerance = min(TOLERANCE, min_distrust / 1000) if min_distrust > 0 else TOLERANCE
     standing = materialized(seeds.groupBy("host").agg(F.min("trusted").alias("trusted")), "seeds")
     is_suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     verdicts = (
-        trust_scores(edges, standing)
+        trust_scores(edges, standing, tolerance=tolerance)
         .join(standing, "host", "left")
         .withColumn("is_blocked", F.coalesce(~F.col("trusted"), is_suspect))
     )
