@@ -69,16 +69,18 @@ def host_edges(pages: DataFrame) -> DataFrame:
 def seed_hosts(
     pages: DataFrame, rules: Sequence[UrlRule], blocked_words: Sequence[str] = BLOCKED_WORDS
 ) -> DataFrame:
-    """Seeds among the pages' hosts, for want of a curated list: each `host` and if it is `trusted`.
+    """Seeds for want of a curated list: each `host` and whether it is `trusted`.
 
-    A host is distrusted if a part of its name is a blocked word. Otherwise a rule that covers the
-    whole host decides, and without one the host is no seed.
+    Every host that has a page or is linked to is tested, from the pages' `url` and `html`. It is
+    distrusted if a part of its name is a blocked word. Otherwise a rule that covers the whole host
+    decides, and without one the host is no seed.
     """
     host = F.col("host")
     is_named = F.arrays_overlap(F.split(host, "[.-]"), F.lit(list(blocked_words)))
     is_allowed = _fitting_rule(rules, host, F.lit("/"))["verdict"] == ALLOW
     trusted = F.when(is_named, False).otherwise(is_allowed)
-    hosts = pages.select(_host_and_path()["host"].alias("host")).distinct()
+    crawled = pages.select(_host_and_path()["host"].alias("host"))
+    hosts = crawled.union(host_edges(pages).select("target")).distinct()
     return hosts.withColumn("trusted", trusted).dropna()
 
 
