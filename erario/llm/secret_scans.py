@@ -25,6 +25,44 @@ FALSE_DISCOVERY_RATE = 0.05
 MARKER = "[REDACTED]"
 
 _ENCODED_STRING = "([A-Za-z0-9+/_-]{16,})={0,2}"
+# No encoding has both `+/` and `-_`, so a string that mixes them, as a path may, is tested in
+# parts: those between `+/`, those between `-_`, and those with one sort of separator at each end.
+_PARTS = (
+    "([A-Za-z0-9_-]{16,})={0,2}",
+    "([A-Za-z0-9+/]{16,})={0,2}",
+    "((?<=[+/])[A-Za-z0-9]{16,}(?=[_-])|(?<=[_-])[A-Za-z0-9]{16,}(?=[+/]))",
+)
+
+
+def _is_mixed(token: Column) -> Column:
+    return token.rlike("[+/]") & token.rlike("[_-]")
+
+
+def _candidates(text: Column) -> Column:
+    """The strings to test for randomness, without their padding."""
+
+    def tested(token: Column) -> Column:
+        parts = F.concat(*(F.regexp_extract_all(token, F.lit(part), 1) for part in _PARTS))
+        return F.when(_is_mixed(token), parts).otherwise(F.array(token))
+
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_ENCODED_STRING), 1), tested))
+
+
+def _candidate_spans(text: Column) -> Column:
+    """The spans of the `_candidates`, with their padding."""
+
+    def matches(within: Column, pattern: str) -> Column:
+        return find_spans(within, pattern, lambda _: F.lit("candidate"))
+
+    def tested(span: Column) -> Column:
+        def in_text(part: Column) -> Column:
+            start, end = (span["start"] + part[place] for place in ("start", "end"))
+            return part.withField("start", start).withField("end", end)
+
+        parts = F.transform(F.concat(*(matches(span["value"], part) for part in _PARTS)), in_text)
+        return F.when(_is_mixed(span["value"]), parts).otherwise(F.array(span))
+
+    return F.flatten(F.transform(matches(text, _ENCODED_STRING), tested))
 
 
 def _secret_part(kind: str, match: Column) -> Column:
@@ -43,6 +81,9 @@ def _all_spans(text: Column, cutoffs: Mapping[int, int]) -> Column:
         kind = F.concat(F.lit("random_"), encoding_of(token)["name"])
         return F.when(is_discovery(token, cutoffs), kind)
 
+    def judged(span: Column) -> Column:
+        return span.withField("kind", let(F.rtrim(span["value"], F.lit("=")), random_kind))
+
     def listed(spans: Column, source: str, order: int) -> Column:
         return F.transform(
             spans,
@@ -56,8 +97,8 @@ def _all_spans(text: Column, cutoffs: Mapping[int, int]) -> Column:
         )
 
     found = {kind: base(kind) for kind in BASE_PATTERNS}
-    found["random"] = find_spans(
-        text, _ENCODED_STRING, lambda match: let(F.rtrim(match, F.lit("=")), random_kind)
+    found["random"] = F.filter(
+        F.transform(_candidate_spans(text), judged), lambda span: span["kind"].isNotNull()
     )
     merged = F.concat(*(listed(found[source], source, at) for at, source in enumerate(found)))
     return F.transform(F.sort_array(merged), lambda span: span.dropFields("order"))
@@ -65,7 +106,7 @@ def _all_spans(text: Column, cutoffs: Mapping[int, int]) -> Column:
 
 def _secret_spans(docs: DataFrame, false_discovery_rate: float) -> Column:
     text = F.coalesce("text", F.lit(""))
-    tokens = F.explode_outer(F.regexp_extract_all(text, F.lit(_ENCODED_STRING), 1))
+    tokens = F.explode_outer(_candidates(text))
     cutoffs = discovery_cutoffs(docs.select(tokens.alias("token")), false_discovery_rate)
     return _all_spans(text, cutoffs)
 
