@@ -30,8 +30,8 @@ _MIN_LIFT = 1.3
 _MIN_CORRELATION = 0.02
 # A word is a cause by itself only if its excess in problem notes is this many standard deviations.
 _MIN_LONE_EXCESS = 3
-# Two problem words go together in a note if fewer than this many others lie between them.
-_NEIGHBOURS = 12
+# A note is paired up in blocks of this many words, so that many tasks share a long one.
+_BLOCK_WORDS = 128
 _LABEL_WORDS = 5
 
 
@@ -86,14 +86,27 @@ def _problem_words(notes: DataFrame) -> DataFrame:
 
 
 def _word_pairs(notes: DataFrame, words: DataFrame) -> DataFrame:
-    """The problem words `a`, `b` that go together in some note, with their scaled `overlap`."""
-    placed = notes.select("note_no", F.posexplode("words").alias("place", "word"))
-    following = Window.partitionBy("note_no").orderBy("place").rowsBetween(1, _NEIGHBOURS)
-    return (
+    """Every two problem words `a`, `b` of each note, once, with their scaled `overlap`."""
+    last = F.floor((F.size("words") - 1) / _BLOCK_WORDS).alias("last")
+    placed = notes.select("note_no", last, F.posexplode("words").alias("place", "word"))
+    blocks = (
         lookup_join(placed, words.select("word", "scale"), ["word"])
-        .withColumn("others", F.collect_list(F.struct("word", "scale")).over(following))
-        .withColumn("other", F.explode("others"))
-        .select("word", "other.word", F.col("scale") * F.col("other.scale"))
+        .groupBy("note_no", "last", F.floor(F.col("place") / _BLOCK_WORDS).alias("block"))
+        .agg(F.collect_list(F.struct("word", "scale")).alias("words"))
+    )
+    meeting = ["note_no", "block_a", "block_b"]
+    earlier = blocks.select("note_no", "block", F.explode(F.sequence("block", "last")), "words")
+    later = blocks.select("note_no", F.explode(F.sequence(F.lit(0), "block")), "block", "words")
+    # Blocks are far smaller than their pairs, so Spark must neither merge tasks nor broadcast them.
+    tasks = int(notes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        earlier.toDF(*meeting, "words_a")
+        .repartition(tasks, *meeting)
+        .join(later.toDF(*meeting, "words_b").hint("merge"), meeting)
+        .withColumn("a", F.explode("words_a"))
+        .withColumn("b", F.explode("words_b"))
+        .where((F.col("block_a") < F.col("block_b")) | (F.col("a.word") < F.col("b.word")))
+        .select("a.word", "b.word", F.col("a.scale") * F.col("b.scale"))
         .toDF("a", "b", "overlap")
     )
 
