@@ -1,5 +1,7 @@
 """Checks of the ledger's own rows: dirty text columns and inconsistent budget lines."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from erario.reports.budget_lines import line_id
 from erario.schemas import LEDGER_AMOUNTS, LEDGER_TEXT, MEASURES
 from erario.sources.catalog import read_table
 
+ROWS_PER_TASK = 250_000
+
 
 def column_profile(ledger: DataFrame) -> DataFrame:
     """For each year and text column, how many values are null, empty, padded and distinct.
@@ -34,16 +38,22 @@ def column_profile(ledger: DataFrame) -> DataFrame:
     )
 
 
-def line_audit(ledger: DataFrame) -> DataFrame:
+def line_audit(ledger: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """For each year and unit, how many budget lines are restated, overspent or overpaid.
 
     `pim_summed` and `pim_line_max` are the unit's budget as the focus reports and as the watch-list
     reports would give it; restated lines are why the two differ.
+
+    Nearly every row is distinct, so a task that looked for repeats as it read would hold its whole
+    split in memory. Whole lines are dealt out first, about `rows_per_task` rows to each task.
     """
+    cores = ledger.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(ledger.count() / rows_per_task))
     line = ("ano_eje", "sec_ejec", "line_id")
     copies = F.col("count")
     distinct_rows = (
         ledger.withColumn("line_id", line_id(ledger))
+        .repartition(tasks, *line)
         .groupBy(*line, "mes_eje", *LEDGER_AMOUNTS)
         .count()
     )
