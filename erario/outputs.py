ledger_year_replace: store the ledger without sorting its rows

Symptom: Storing the ledger by year filled each task's memory and spilled to disk.
Evidence: Spark sorted every task's 56-column rows by year before writing. On 0.09 GB of input that stage held 470 MB in a task and spilled 248 MB; swapping in the republished years held 193 MB.
Fix: A task keeps one file open per year and streams rows into it, sorting only once it has met 16 years. The setting lives in a session of the write's own, so queries running beside it are untouched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 965 -> 1100 s, shuffle 0.08 -> 0.08 GB, spill 2.83 -> 0.00 GB, read 1.08 -> 1.07 GB, longest task 63 -> 69 s, peak JVM execution memory of a task 1107 -> 75 MB; at 6 GB of input CPU 4028 -> 4175 s, shuffle 0.50 -> 0.49 GB, spill 23.02 -> 0.00 GB, read 6.45 -> 6.40 GB, longest task 85 -> 91 s, peak JVM execution memory of a task 940 -> 235 MB; with hot keys, at 1 GB of input CPU 769 -> 902 s, shuffle 0.08 -> 0.08 GB, spill 3.11 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 49 -> 59 s, peak JVM execution memory of a task 1074 -> 75 MB.

@@ -13,7 +13,7 @@ from erario.reports.transfers import STORED_TRANSFERS_SCHEMA
 from erario.schemas import FILE_YEAR, INPUT_SCHEMAS, STAMP, schema_of
 from erario.sinks.csv_snapshot import CsvSnapshot
 from erario.sinks.load_log import LoadLog
-from erario.sinks.tables import PartitionedTable, Table
+from erario.sinks.tables import BulkTable, PartitionedTable, Table
 from erario.sources.csv_files import CsvFiles
 from erario.sources.landing import LandingFolder
 from erario.sources.staged import StagedLedger
@@ -45,7 +45,7 @@ class Outputs:
         self.agency_history = self.partitioned("agency_history", schema_of(FILE_YEAR, *agency))
         self.transfers = self.partitioned("transfers", STORED_TRANSFERS_SCHEMA)
         self.cohort = self.table("cohort", COHORT_SCHEMA)
-        self.ledger = self.partitioned("ledger", INPUT_SCHEMAS["ledger"], by="ano_eje")
+        self.ledger = self.partitioned("ledger", INPUT_SCHEMAS["ledger"], by="ano_eje", bulk=True)
         self.staged_ledger = StagedLedger(spark, f"{self.folder}/ingested_ledger")
 
     def snapshot(self, name: str, schema: StructType | None = None) -> CsvSnapshot:
@@ -56,9 +56,15 @@ class Outputs:
         """The unpartitioned Parquet table of this name."""
         return Table(self.spark, f"{self.folder}/{name}", schema)
 
-    def partitioned(self, name: str, schema: StructType, by: str = FILE_YEAR) -> PartitionedTable:
-        """The Parquet table of this name that has a folder for each value of the column `by`."""
-        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, by)
+    def partitioned(
+        self, name: str, schema: StructType, by: str = FILE_YEAR, bulk: bool = False
+    ) -> PartitionedTable:
+        """The Parquet table of this name that has a folder for each value of the column `by`.
+
+        `bulk` is for many rows in few folders, which are then written without being sorted.
+        """
+        kind = BulkTable if bulk else PartitionedTable
+        return kind(self.spark, f"{self.folder}/{name}", schema, by)
 
     def publish(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Replace the table of this name, partitioned `by` a column or not, and read it back."""

@@ -1,8 +1,9 @@
 """A Spark session with settings that suit the library. Any other session works too."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,3 +26,21 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. `settings` add to and override the library's."""
     merged = {**_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("erario").config(map=merged).getOrCreate()
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a session of their own, which has the caller's settings and these.
+
+    Changing the caller's session, even for a moment, would change the queries running beside it.
+    """
+    spark = rows.sparkSession
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    view = f"erario_{uuid.uuid4().hex}"
+    # Dropping a view of the rows themselves would also drop the caller's cache of them.
+    rows.where("true").createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -11,10 +11,14 @@ from erario.errors import ColumnMismatchError
 from erario.folders import entries, path_exists, read_text, write_text
 from erario.operators.control import control_rows, control_table
 from erario.operators.reuse import cached
+from erario.session import with_settings
 
 _OVERWRITE_MODE = "partitionOverwriteMode"
 _STAGED, _DELIVERED = "staged", "delivered"
 
+# Each open file buffers a row group. A task that reaches this many sorts its remaining rows.
+MAX_OPEN_FILES = 16
+
 
 @dataclass(frozen=True)
 class Table:
@@ -137,3 +141,16 @@ class PartitionedTable(Table):
     def _deliver(self) -> None:
         self.replace_partitions(self._staging.read())
         write_text(self.spark, self._state_file, _DELIVERED)
+
+
+@dataclass(frozen=True)
+class BulkTable(PartitionedTable):
+    """A table of many wide rows in few partitions, such as the whole ledger by year.
+
+    Spark normally sorts a task's rows by partition before it writes them, which holds them all,
+    uncompressed, and spills. Here a task keeps a file open for each partition instead.
+    """
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        settings = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}
+        return super()._writer(with_settings(rows, settings))
