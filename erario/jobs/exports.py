labelled_ledger_table: publish the years without sorting their rows

Symptom: Publishing the labelled ledger held all of a task's rows in memory, and spilled once splits were large.
Evidence: The only operator holding rows was Spark's sort by year before the write, at 336 MB in a task on 0.06 GB of input, which is too little to spill.
Fix: The table is written like the stored ledger, with one open file per year in each task. It still has a folder per year.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 423 -> 403 s, shuffle 0.00 -> 0.00 GB, spill 1.26 -> 0.00 GB, read 1.32 -> 1.28 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 906 -> 0 MB; at 6 GB of input CPU 1811 -> 1690 s, shuffle 0.00 -> 0.00 GB, spill 10.38 -> 0.00 GB, read 8.02 -> 7.75 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 2416 -> 0 MB; with hot keys, at 1 GB of input CPU 406 -> 386 s, shuffle 0.00 -> 0.00 GB, spill 1.32 -> 0.00 GB, read 1.37 -> 1.33 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 906 -> 0 MB.

@@ -101,7 +101,7 @@ def labelled_ledger_table(
 ) -> DataFrame:
     """Publish the whole ledger with labels and calendar columns, a folder per year."""
     rows = labelled_ledger(read_table(spark, data_dir, "ledger"))
-    return Outputs(spark, output_dir).publish("labelled_ledger", rows, by="ano_eje")
+    return Outputs(spark, output_dir).publish("labelled_ledger", rows, by="ano_eje", bulk=True)
 
 
 def code_name_history(

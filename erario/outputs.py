@@ -66,9 +66,12 @@ class Outputs:
         kind = BulkTable if bulk else PartitionedTable
         return kind(self.spark, f"{self.folder}/{name}", schema, by)
 
-    def publish(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
+    def publish(
+        self, name: str, rows: DataFrame, by: str | None = None, bulk: bool = False
+    ) -> DataFrame:
         """Replace the table of this name, partitioned `by` a column or not, and read it back."""
-        table = self.partitioned(name, rows.schema, by) if by else self.table(name, rows.schema)
+        schema = rows.schema
+        table = self.partitioned(name, schema, by, bulk) if by else self.table(name, schema)
         table.overwrite(rows)
         return table.read()
 
