@@ -4,8 +4,11 @@ The two jobs share one log, and the daily reports keep a closed year until histo
 Whichever runs first on the closing day, the year is never missing from both.
 """
 
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +16,13 @@ from erario.functions.money import as_doubles
 from erario.functions.periods import closing_day, in_years
 from erario.jobs.history import History, stored_history
 from erario.jobs.open_years import refresh_open_years, stored_reports
+from erario.jobs.running import guarded
 from erario.operators.control import control_rows, control_table
 from erario.outcomes import raise_errors
 from erario.outputs import Outputs
+from erario.plans.history import pending_years
 from erario.presets import CURRENT_YEAR
+from erario.reports.condensed import condensed_ledger
 from erario.reports.focus import TIER
 from erario.schemas import FILE_YEAR, STAMP
 from erario.sources.catalog import read_table
@@ -41,6 +47,20 @@ def stored_tiers(outputs: Outputs, written: Column) -> DataFrame:
     )
 
 
+@contextmanager
+def _shared_years(ledger: LedgerTable, years: Collection[int]) -> Iterator[LedgerTable]:
+    """These years condensed once for all runs, on disk so that the runs keep their memory.
+
+    If they cannot be read together, the runs get the whole ledger and save the years they can.
+    """
+    rows = condensed_ledger(ledger.ledger.where(in_years(years))).persist(StorageLevel.DISK_ONLY)
+    try:
+        is_readable = guarded(rows.count, lambda reason: None) is not None
+        yield LedgerTable(rows) if is_readable else ledger
+    finally:
+        rows.unpersist()
+
+
 def year_close_rollover(
     spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
@@ -49,22 +69,24 @@ def year_close_rollover(
     ledger = LedgerTable(read_table(spark, data_dir, "ledger"))
     manifest = read_table(spark, data_dir, "source_manifest")
 
-    def history(as_of: date) -> Column:
+    def history(ledger: LedgerTable, as_of: date) -> Column:
         outcomes = History(ledger, manifest, outputs).load_pending(as_of)
         raise_errors(outcomes)
         added = in_years((outcome.year for outcome in outcomes if not outcome.failed), FILE_YEAR)
         return (F.col("stored_in") == _HISTORY) & added
 
-    def daily(as_of: date) -> Column:
+    def daily(ledger: LedgerTable, as_of: date) -> Column:
         refresh = refresh_open_years(ledger, manifest, outputs, as_of)
         return (F.col("stored_in") == _DAILY) & F.lit(refresh.rebuilt)
 
     day = closing_day(year)
     eve = day - timedelta(days=1)
     runs = [(history, eve), (daily, eve), (daily, day), (history, day), (daily, day)]
+    years = {*pending_years(outputs.log.read(), day), year, year + 1}
     described = []
-    for run_no, (run, as_of) in enumerate(runs, 1):
-        written = run(as_of)
-        tiers = stored_tiers(outputs, written).select(F.lit(run_no).alias("run_no"), "*")
-        described += control_rows(tiers)
+    with _shared_years(ledger, years) as shared:
+        for run_no, (run, as_of) in enumerate(runs, 1):
+            written = run(shared, as_of)
+            tiers = stored_tiers(outputs, written).select(F.lit(run_no).alias("run_no"), "*")
+            described += control_rows(tiers)
     return as_doubles(control_table(spark, described, tiers.schema))
